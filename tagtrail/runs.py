@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtrail import config
-from tagtrail.plans import mail, visits
+from tagtrail.plans import line, mail, push, visits
 from tagtrail.plans.common import days, send_window
 from tagtrail.sources.tables import Tables
 
@@ -95,3 +95,53 @@ def new_arrival_hourly(spark: SparkSession, root: str) -> DataFrame:
 def mail_audience(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return mail.mail_audience(t.member_emails, t.mail_recipients, t.mail_sends, D)
+
+
+# ---------------------------------------------------------------- LINE and notices
+
+def line_daily(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return line.line_daily(t.web_sessions, t.campaign_mapping, *_mart_args())
+
+
+def notice_visits_daily(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    since, until = _daily_shards()
+    return line.notice_visits_daily(t.web_sessions, t.campaign_mapping, since, until + days(1),
+                                    since, until)
+
+
+# ---------------------------------------------------------------- push
+
+def push_sends(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return push.push_sends(t.push_log, *send_window(D))
+
+
+def push_clicks(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return push.push_clicks(t.web_sessions, t.campaign_mapping, *_mart_args())
+
+
+def push_campaign_results(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return push.push_campaign_results(t.push_log, t.web_sessions, t.campaign_mapping, *_mart_args())
+
+
+def push_daily(spark: SparkSession, root: str) -> DataFrame:
+    return push.push_daily(push_campaign_results(spark, root))
+
+
+def push_hourly(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return push.push_hourly(t.push_log, t.web_sessions, t.campaign_mapping, *_mart_args())
+
+
+def push_active_visitors(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return push.push_active_visitors(t.web_sessions, D)
+
+
+def push_audience(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return push.push_audience(t.push_log, push.push_active_visitors(t.web_sessions, D), D)
