@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tagtrail.functions.time import ntz_literal
 from tagtrail.session import fresh_path
 
 
@@ -197,7 +198,7 @@ def refresh_batch_range(table: StoredTable, batch: DataFrame, time_col: str, dat
         return table
     lo_day, hi_day = lo.date(), hi.date()
     touched = F.col(date_col).between(F.lit(lo_day), F.lit(hi_day))
-    survivors = table.read().where(touched & ~F.col(time_col).between(F.lit(lo), F.lit(hi)))
+    survivors = table.read().where(touched & ~F.col(time_col).between(ntz_literal(lo), ntz_literal(hi)))
     surv_path = fresh_path(spark, "survivors")
     survivors.write.parquet(surv_path)
     table.clear_where(lambda s: s[date_col] is not None and lo_day <= s[date_col] <= hi_day)

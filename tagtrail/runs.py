@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtrail import config
-from tagtrail.plans import line, mail, push, visits
+from tagtrail.plans import items, line, mail, push, visits
 from tagtrail.plans.common import days, send_window
 from tagtrail.sources.tables import Tables
 
@@ -145,3 +145,50 @@ def push_active_visitors(spark: SparkSession, root: str) -> DataFrame:
 def push_audience(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return push.push_audience(t.push_log, push.push_active_visitors(t.web_sessions, D), D)
+
+
+# ---------------------------------------------------------------- item attribution
+
+def purchases_by_goods(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return items.purchases_by_goods(t.shop_orders, t.order_lines, t.sku_catalog, config.OUTCOMES_SINCE)
+
+
+def favorites_by_goods(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return items.favorites_by_goods(t.favorite_log, t.sku_catalog, config.OUTCOMES_SINCE)
+
+
+def personal_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return items.personal_deliveries(t.offer_log, t.mail_sends, t.mail_recipients, t.member_emails,
+                                     *send_window(D))
+
+
+def personal_mail_item_attribution(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return items.personal_mail_item_attribution(t.offer_log, t.sku_catalog, t.shop_orders,
+                                                t.order_lines, t.favorite_log, *send_window(D))
+
+
+def personal_line_item_attribution(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return items.personal_line_item_attribution(t.offer_log, t.sku_catalog, t.shop_orders,
+                                                t.order_lines, t.favorite_log, *send_window(D))
+
+
+def personal_daily(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    since, until, s0, s1 = _mart_args()
+    return items.personal_daily(
+        items.personal_deliveries(t.offer_log, t.mail_sends, t.mail_recipients, t.member_emails, since, until),
+        personal_mail_item_attribution(spark, root), personal_line_item_attribution(spark, root),
+        items.personal_visits(t.web_sessions, t.campaign_mapping, s0, s1), since, until)
+
+
+def personal_hourly(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return items.personal_hourly(
+        items.personal_deliveries(t.offer_log, t.mail_sends, t.mail_recipients, t.member_emails,
+                                  *send_window(D)),
+        personal_mail_item_attribution(spark, root), personal_line_item_attribution(spark, root))
