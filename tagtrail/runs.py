@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtrail import config
-from tagtrail.plans import items, line, mail, push, visits
-from tagtrail.plans.common import days, send_window
+from tagtrail.plans import items, line, mail, push, reports, visits
+from tagtrail.plans.common import days, month_bounds, send_window
 from tagtrail.sources.tables import Tables
 
 D = config.RUN_DATE
@@ -192,3 +192,105 @@ def personal_hourly(spark: SparkSession, root: str) -> DataFrame:
         items.personal_deliveries(t.offer_log, t.mail_sends, t.mail_recipients, t.member_emails,
                                   *send_window(D)),
         personal_mail_item_attribution(spark, root), personal_line_item_attribution(spark, root))
+
+
+# ---------------------------------------------------------------- monthly reports
+
+M = config.REPORT_MONTH
+
+
+def flagged_bot_visitors(spark: SparkSession, root: str) -> DataFrame:
+    return reports.flagged_bot_visitors(Tables(spark, root).web_sessions, M)
+
+
+def classify_web_pages(spark: SparkSession, root: str) -> DataFrame:
+    return reports.classify_web_pages(Tables(spark, root).web_sessions)
+
+
+def web_page_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.web_page_report(Tables(spark, root).web_sessions, M)
+
+
+def app_screen_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.app_screen_report(Tables(spark, root).web_sessions, M)
+
+
+def landing_page_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.landing_page_report(Tables(spark, root).web_sessions, M)
+
+
+def price_type_visitors(spark: SparkSession, root: str) -> DataFrame:
+    return reports.price_type_visitors(Tables(spark, root).web_sessions, M)
+
+
+def valid_sales_lines(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.valid_sales_lines(t.shop_orders, t.order_lines, *month_bounds(M))
+
+
+def price_type_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.price_type_report(reports.price_type_visitors(t.web_sessions, M),
+                                     reports.valid_sales_lines(t.shop_orders, t.order_lines,
+                                                               *month_bounds(M)), M)
+
+
+def payment_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.payment_report(t.shop_orders, t.order_lines, M)
+
+
+def shop_sales_ranking(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.sales_ranking(t.shop_orders, t.order_lines, t.sku_catalog, M, "shop_name")
+
+
+def brand_sales_ranking(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.sales_ranking(t.shop_orders, t.order_lines, t.sku_catalog, M, "brand_name")
+
+
+def web_entity_visitors(spark: SparkSession, root: str) -> DataFrame:
+    return reports.web_entity_visitors(Tables(spark, root).web_sessions, M)
+
+
+def app_brand_visitors(spark: SparkSession, root: str) -> DataFrame:
+    return reports.app_brand_visitors(Tables(spark, root).web_sessions, M)
+
+
+def shop_visitor_ranking(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.shop_visitor_ranking(reports.web_entity_visitors(t.web_sessions, M), t.sku_catalog, M)
+
+
+def brand_visitor_ranking(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.brand_visitor_ranking(reports.web_entity_visitors(t.web_sessions, M),
+                                         reports.app_brand_visitors(t.web_sessions, M), t.sku_catalog, M)
+
+
+def new_visitor_report(spark: SparkSession, root: str) -> DataFrame:
+    return reports.new_visitor_report(Tables(spark, root).web_sessions, M)
+
+
+def member_visit_days(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.member_visit_days(t.web_sessions, t.shop_members, M)
+
+
+def audience_by_sex(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.audience_by_sex(reports.member_visit_days(t.web_sessions, t.shop_members, M),
+                                   t.shop_members, M)
+
+
+def audience_by_age(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.audience_by_age(reports.member_visit_days(t.web_sessions, t.shop_members, M),
+                                   t.shop_members, M)
+
+
+def audience_by_spend_decile(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reports.audience_by_spend_decile(reports.member_visit_days(t.web_sessions, t.shop_members, M),
+                                            t.shop_orders, t.order_lines, M)
