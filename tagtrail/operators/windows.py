@@ -34,13 +34,31 @@ def dedupe_known_keys(df: DataFrame, keys, order: list[Column]) -> DataFrame:
     return latest_per_key(df.where(known), keys, order).unionByName(df.where(~known))
 
 
-def keep_changes(df: DataFrame, key, order: list[Column], value: str) -> DataFrame:
-    """First row per ``key`` and every row whose ``value`` differs from the previous row's."""
-    w = Window.partitionBy(key).orderBy(*order)
-    prev = F.lag(value).over(w)
-    first = F.row_number().over(w) == 1
-    return (df.withColumn("_keep", first | ~prev.eqNullSafe(F.col(value)))
-            .where("_keep").drop("_keep"))
+def keep_changes(df: DataFrame, key: str, order: list[str], value: str, ranges: int = 64) -> DataFrame:
+    """First row per ``key`` and every row whose ``value`` differs from the previous row's.
+
+    Rows are ordered by ``key`` then ``order`` (ascending). Instead of one
+    window per key (a hot key would sit in one task), the rows are
+    range-partitioned on the full sort order; each range computes ``lag``
+    locally, and the first row of a range takes its predecessor from the last
+    row of the preceding non-empty range (a table of one row per range).
+    """
+    sort = [key, *order]
+    ranged = df.repartitionByRange(ranges, *sort).withColumn("_part", F.spark_partition_id())
+    w = Window.partitionBy("_part").orderBy(*sort)
+    local = (ranged.withColumn("_prev_key", F.lag(key).over(w))
+             .withColumn("_prev_val", F.lag(value).over(w))
+             .withColumn("_rn", F.row_number().over(w)))
+    lasts = local.groupBy("_part").agg(
+        F.max_by(F.struct(F.col(key).alias("k"), F.col(value).alias("v")), F.struct(*sort)).alias("last"))
+    prev_last = lasts.select(
+        "_part", F.lag("last").over(Window.orderBy("_part")).alias("_before"))
+    j = local.join(F.broadcast(prev_last), "_part", "left")
+    first_in_range = F.col("_rn") == 1
+    prev_key = F.when(first_in_range, F.col("_before.k")).otherwise(F.col("_prev_key"))
+    prev_val = F.when(first_in_range, F.col("_before.v")).otherwise(F.col("_prev_val"))
+    keep = prev_key.isNull() | (prev_key != F.col(key)) | ~prev_val.eqNullSafe(F.col(value))
+    return j.where(keep).drop("_part", "_prev_key", "_prev_val", "_rn", "_before")
 
 
 def with_previous(current: DataFrame, previous: DataFrame, keys, value: str,

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtrail import config
-from tagtrail.plans import items, line, mail, push, reports, visits
+from tagtrail.plans import extracts, items, line, mail, push, reports, visits
 from tagtrail.plans.common import days, month_bounds, send_window
 from tagtrail.sources.tables import Tables
 
@@ -294,3 +294,33 @@ def audience_by_spend_decile(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return reports.audience_by_spend_decile(reports.member_visit_days(t.web_sessions, t.shop_members, M),
                                             t.shop_orders, t.order_lines, M)
+
+
+# ---------------------------------------------------------------- extracts
+
+def session_hits_flat(spark: SparkSession, root: str) -> DataFrame:
+    return extracts.session_hits_flat(Tables(spark, root).web_sessions)
+
+
+def stitch_identities(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return extracts.stitch_identities(t.web_sessions, t.campaign_mapping, t.member_emails)
+
+
+def ab_test_visits(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return extracts.ab_test_visits(t.web_sessions, t.campaign_mapping, D - days(1))
+
+
+def app_error_events(spark: SparkSession, root: str) -> DataFrame:
+    return extracts.app_error_events(Tables(spark, root).web_sessions, *_daily_shards())
+
+
+def unsupported_app_devices(spark: SparkSession, root: str) -> DataFrame:
+    return extracts.unsupported_app_devices(Tables(spark, root).web_sessions)
+
+
+def unsupported_web_members(spark: SparkSession, root: str) -> DataFrame:
+    day = config.DEVICE_CHECK_DATE
+    return extracts.unsupported_web_members(Tables(spark, root).web_sessions,
+                                            extracts.two_months_before(day), day)
