@@ -77,7 +77,12 @@ class StoredTable:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({cols}) USING parquet "
             f"PARTITIONED BY ({part}) LOCATION '{self.path}'")
-        self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+        try:
+            self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+        except Exception as err:
+            # A new table has no folder yet, hence nothing to recover.
+            if "FileNotFoundException" not in str(err) and "does not exist" not in str(err):
+                raise
 
     # -- reading
 
@@ -117,9 +122,22 @@ class StoredTable:
         return n
 
     def overwrite_partitions(self, df: DataFrame) -> None:
-        """Rewrite exactly the partitions present in ``df`` with ``df``'s rows."""
-        (df.select(*[F.col(c).cast(self._types[c]).alias(c) for c in self.stored_order])
-         .write.option("partitionOverwriteMode", "dynamic").insertInto(self.name, overwrite=True))
+        """Rewrite exactly the partitions present in ``df`` with ``df``'s rows.
+
+        ``insertInto`` takes the overwrite mode from the session, so dynamic
+        mode is set for this write only and the previous value restored.
+        """
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(key, None)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            (df.select(*[F.col(c).cast(self._types[c]).alias(c) for c in self.stored_order])
+             .write.insertInto(self.name, overwrite=True))
+        finally:
+            if before is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, before)
 
     def append(self, df: DataFrame) -> None:
         (df.select(*[F.col(c).cast(self._types[c]).alias(c) for c in self.stored_order])
@@ -196,9 +214,11 @@ def refresh_batch_range(table: StoredTable, batch: DataFrame, time_col: str, dat
         table.clear_where(lambda s: s[date_col] is not None and s[date_col] < keep_from)
     if lo is None:
         return table
-    lo_day, hi_day = lo.date(), hi.date()
+    as_day = lambda v: v.date() if isinstance(v, datetime) else v
+    as_lit = lambda v: ntz_literal(v) if isinstance(v, datetime) else F.lit(v)
+    lo_day, hi_day = as_day(lo), as_day(hi)
     touched = F.col(date_col).between(F.lit(lo_day), F.lit(hi_day))
-    survivors = table.read().where(touched & ~F.col(time_col).between(ntz_literal(lo), ntz_literal(hi)))
+    survivors = table.read().where(touched & ~F.col(time_col).between(as_lit(lo), as_lit(hi)))
     surv_path = fresh_path(spark, "survivors")
     survivors.write.parquet(surv_path)
     table.clear_where(lambda s: s[date_col] is not None and lo_day <= s[date_col] <= hi_day)

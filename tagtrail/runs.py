@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtrail import config
-from tagtrail.plans import extracts, items, line, mail, push, reports, visits
+from tagtrail.plans import extracts, items, jobs, line, mail, push, reports, visits
 from tagtrail.plans.common import days, month_bounds, send_window
+from tagtrail.session import fresh_path
+from tagtrail.sources import files
 from tagtrail.sources.tables import Tables
 
 D = config.RUN_DATE
@@ -324,3 +326,36 @@ def unsupported_web_members(spark: SparkSession, root: str) -> DataFrame:
     day = config.DEVICE_CHECK_DATE
     return extracts.unsupported_web_members(Tables(spark, root).web_sessions,
                                             extracts.two_months_before(day), day)
+
+
+# ---------------------------------------------------------------- stored runs and file exchange
+
+def mass_mail_tsv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Unload the mass mail mart as TSV under the shared folder and read the lines back."""
+    t = Tables(spark, root)
+    out = fresh_path(spark, "mass-mail-tsv")
+    files.export_tsv(mail.mass_mail_daily(t.web_sessions, t.campaign_mapping, t.mail_sends,
+                                          t.mail_recipients, *_mart_args()), out)
+    return files.read_text_lines(spark, out)
+
+
+def visit_history_csv_exchange(spark: SparkSession, root: str) -> DataFrame:
+    """Export the visit history as gzip CSV shards and load them back strictly typed."""
+    t = Tables(spark, root)
+    vh = visits.visit_history(t.web_sessions, t.campaign_mapping, *_daily_shards())
+    out = fresh_path(spark, "visit-history-csv")
+    files.export_csv_shards(vh, out)
+    good, _rejected = files.read_csv_shards(spark, out, vh.schema)
+    return good
+
+
+def daily_channel_results(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole daily job into a new folder of stored tables; one row per table."""
+    t = Tables(spark, root)
+    return jobs.summary(spark, jobs.daily_channel_results(t, fresh_path(spark, "daily-run"), D))
+
+
+def monthly_site_report(spark: SparkSession, root: str) -> DataFrame:
+    """Run the whole monthly job into a new folder of stored tables; one row per table."""
+    t = Tables(spark, root)
+    return jobs.summary(spark, jobs.monthly_site_report(t, fresh_path(spark, "monthly-run"), M))
