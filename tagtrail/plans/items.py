@@ -234,3 +234,64 @@ def personal_hourly(deliveries: DataFrame, mail_items: DataFrame, line_items: Da
 def personal_visits(sessions: DataFrame, mapping: DataFrame, shard_start: date, shard_end: date) -> DataFrame:
     """Personalised mail and LINE visit rows of a shard range."""
     return visit_history(sessions, mapping, shard_start, shard_end, ("mail_personal", "line_personal"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Purchases since 2024-03-07 per order time, member and goods.
+PURCHASES_BY_GOODS_SQL = """
+SELECT o.ordered_at, o.member_id, k.goods_id,
+       CAST(sum(round(l.price * (1 + o.tax_rate), 0) * l.quantity) AS BIGINT) AS amount
+FROM shop_orders o JOIN order_lines l USING (order_id) JOIN sku_catalog k USING (sku_id)
+WHERE o.mall_id = 1 AND o.ordered_at >= TIMESTAMP '2024-03-07' AND l.cancel_flag = 0
+GROUP BY ALL
+"""
+
+# Favourites added since 2024-03-07, archived copy first.
+FAVORITES_BY_GOODS_SQL = """
+WITH one AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY favorite_id ORDER BY archived DESC) AS rn FROM favorite_log)
+  WHERE rn = 1
+)
+SELECT DISTINCT one.member_id, k.goods_id, one.added_at, one.deleted_at
+FROM one JOIN sku_catalog k USING (sku_id)
+WHERE one.added_at >= TIMESTAMP '2024-03-07'
+"""
+
+# LINE item attribution for send days 2024-03-07..2024-03-14: pairs of touch and credited outcome.
+PERSONAL_LINE_ITEM_ATTRIBUTION_SQL = """
+WITH touch AS (
+  SELECT DISTINCT o.offer_id, o.campaign_id, o.device, o.member_id, k.goods_id, o.sent_at
+  FROM offer_log o, unnest(o.contents) AS u(c) JOIN sku_catalog k ON k.sku_id = c.sku_id
+  WHERE o.status = '0' AND o.channel = 2
+    AND CAST(o.sent_at AS DATE) BETWEEN DATE '2024-03-07' AND DATE '2024-03-14'
+    AND c.contents_type = 'goods' AND c.deleted_at IS NULL
+), nxt AS (
+  SELECT *, lead(sent_at) OVER (PARTITION BY campaign_id, device, member_id, goods_id
+                                ORDER BY sent_at, offer_id) AS next_at
+  FROM touch
+), purchase AS (
+  SELECT o.member_id, k.goods_id, o.ordered_at AS outcome_at,
+         CAST(sum(round(l.price * (1 + o.tax_rate), 0) * l.quantity) AS BIGINT) AS amount
+  FROM shop_orders o JOIN order_lines l USING (order_id) JOIN sku_catalog k USING (sku_id)
+  WHERE o.mall_id = 1 AND l.cancel_flag = 0 GROUP BY ALL
+), fav AS (
+  SELECT DISTINCT f.member_id, k.goods_id, f.added_at AS outcome_at, f.deleted_at
+  FROM (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY favorite_id
+        ORDER BY archived DESC) AS rn FROM favorite_log) WHERE rn = 1) f
+  JOIN sku_catalog k USING (sku_id)
+)
+SELECT n.offer_id, n.campaign_id, CAST(n.device AS TINYINT) AS device, n.member_id, n.goods_id, n.sent_at,
+       'purchase' AS kind, p.outcome_at, p.amount
+FROM nxt n JOIN purchase p ON p.member_id = n.member_id AND p.goods_id = n.goods_id
+ AND p.outcome_at > n.sent_at AND p.outcome_at <= n.sent_at + INTERVAL 1 DAY
+ AND (n.next_at IS NULL OR p.outcome_at < n.next_at)
+UNION ALL
+SELECT n.offer_id, n.campaign_id, CAST(n.device AS TINYINT), n.member_id, n.goods_id, n.sent_at,
+       'favorite', f.outcome_at, CAST(NULL AS BIGINT)
+FROM nxt n JOIN fav f ON f.member_id = n.member_id AND f.goods_id = n.goods_id
+ AND f.outcome_at > n.sent_at AND f.outcome_at <= n.sent_at + INTERVAL 1 DAY
+ AND (n.next_at IS NULL OR f.outcome_at < n.next_at)
+ AND (f.deleted_at IS NULL OR f.deleted_at > n.sent_at)
+"""

@@ -445,3 +445,49 @@ def brand_visitor_ranking(web: DataFrame, app: DataFrame, catalog: DataFrame, mo
     out = cur.join(before, "brand_name", "left").withColumn("growth", growth("users", "previous_users"))
     return out.select(F.lit(month).alias("month"), "brand_name", "users", "previous_users", "growth",
                       rank_desc("users").alias("users_rank"), rank_desc("growth").alias("growth_rank"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Sales lines of March 2024.
+VALID_SALES_LINES_SQL = """
+SELECT l.line_id, l.order_id, o.member_id, o.ordered_at,
+       CAST(CASE WHEN o.uid LIKE 'S6%' OR o.uid LIKE 'S9%' THEN 3 WHEN o.site_id = 1 THEN 1
+                 WHEN o.site_id IN (2, 3, 4) THEN 2 END AS TINYINT) AS device,
+       l.sku_id, l.price, l.quantity, l.price_type
+FROM shop_orders o JOIN order_lines l USING (order_id)
+WHERE o.mall_id = 1 AND o.order_id = o.original_order_id AND o.payment_type <> 13
+  AND o.ordered_at >= TIMESTAMP '2024-03-01' AND o.ordered_at < TIMESTAMP '2024-04-01'
+  AND (l.discount_type IS NULL OR l.discount_type <> 2)
+  AND (o.uid LIKE 'S6%' OR o.uid LIKE 'S9%' OR o.site_id IN (1, 2, 3, 4))
+"""
+
+# Payment report of March 2024.
+PAYMENT_REPORT_SQL = """
+SELECT DATE '2024-03-01' AS month,
+       CAST(CASE WHEN o.uid LIKE 'S6%' OR o.uid LIKE 'S9%' THEN 3
+                 WHEN o.site_id = 1 AND NOT (o.uid LIKE 'S6%' OR o.uid LIKE 'S9%') THEN 1
+                 WHEN o.site_id IN (2, 3, 4) AND NOT (o.uid LIKE 'S6%' OR o.uid LIKE 'S9%') THEN 2 END AS TINYINT) AS device,
+       CAST(CASE WHEN o.member_id = 1000000 THEN 2 ELSE 1 END AS TINYINT) AS member_type,
+       CAST(CASE o.payment_type WHEN 2 THEN 1 WHEN 1 THEN 2 WHEN 12 THEN 3 WHEN 11 THEN 4 ELSE 5 END AS TINYINT)
+         AS payment_group,
+       CAST(count(DISTINCT o.order_id) AS BIGINT) AS orders
+FROM shop_orders o
+WHERE o.mall_id = 1 AND o.order_id = o.original_order_id AND o.payment_type <> 13
+  AND o.ordered_at >= TIMESTAMP '2024-03-01' AND o.ordered_at < TIMESTAMP '2024-04-01'
+  AND EXISTS (SELECT 1 FROM order_lines l WHERE l.order_id = o.order_id
+              AND (l.discount_type IS NULL OR l.discount_type <> 2))
+GROUP BY ALL
+"""
+
+# Crawler-flagged visitors of March 2024.
+FLAGGED_BOT_VISITORS_SQL = """
+WITH r AS (
+  SELECT DISTINCT * EXCLUDE (shard_date) FROM web_sessions
+  WHERE property = 'web_main' AND shard_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'
+)
+SELECT visitor_id, CAST(count(*) AS BIGINT) AS sessions,
+       CAST(count(*) FILTER (WHERE device.language = 'en-us' AND device.browser = 'Chrome'
+                             AND device.browser_version = '41.0.2272.96') AS BIGINT) AS signature_sessions
+FROM r GROUP BY visitor_id HAVING signature_sessions > 0
+"""

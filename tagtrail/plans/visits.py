@@ -328,3 +328,57 @@ def visits_layout(name: str, sessions: DataFrame, mapping: DataFrame, start: dat
     if name not in ALL_LAYOUTS:
         raise ValueError(f"unknown tag layout {name!r}")
     return visit_history(sessions, mapping, start, end, (name,))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Visit rows of web shards 2024-03-13..2024-03-14 (run date 2024-03-15).
+VISIT_SESSIONS_SQL = """
+WITH r AS (
+  SELECT DISTINCT * EXCLUDE (shard_date) FROM web_sessions
+  WHERE property IN ('web_main', 'web_other')
+    AND shard_date BETWEEN DATE '2024-03-13' AND DATE '2024-03-14'
+), v AS (
+  SELECT visitor_id, visit_id,
+         make_timestamp(start_epoch * 1000000) + INTERVAL 9 HOUR AS visit_time,
+         traffic.source AS source, traffic.medium AS medium, traffic.campaign AS campaign,
+         CASE WHEN regexp_matches(left(traffic.campaign, 8), '^[0-9]{8}$')
+              THEN CAST(try_strptime(left(traffic.campaign, 8), '%Y%m%d') AS DATE) END AS send_date,
+         coalesce(totals.revenue_micros // 1000000, 0) AS rev,
+         coalesce(traffic.source NOT IN ('ios', 'android')
+                  AND len(list_filter(hits, lambda h: h.type = 'PAGE'
+                      AND regexp_replace(h.page.path, '^/sp', '') = '/order/complete/')) > 0, false) AS conv
+  FROM r
+), w AS (
+  SELECT *, bool_or(conv) OVER (PARTITION BY visitor_id, visit_id) AS conv_any FROM v
+)
+SELECT visitor_id, visit_id, visit_time, source, medium, campaign, any_value(send_date) AS send_date,
+       CASE WHEN bool_or(conv_any) THEN visitor_id END AS converted_visitor_id,
+       CAST(sum(rev) AS BIGINT) AS revenue
+FROM w GROUP BY visitor_id, visit_id, visit_time, source, medium, campaign
+"""
+
+
+def _mass_mail_layout_sql(visit_rows_sql: str) -> str:
+    """Mass-mail visit-history rows over the visit rows of ``visit_rows_sql``."""
+    return f"""
+WITH vs AS ({visit_rows_sql}),
+t AS (
+  SELECT vs.*, m.campaign_id,
+         list_filter(string_split(vs.campaign, '_'), lambda x: x <> '')[2] AS tok2
+  FROM vs JOIN campaign_mapping m ON m.channel = 1 AND m.detail = 2 AND m.parameter = vs.source
+), d AS (
+  SELECT *, CASE left(upper(tok2), 2) WHEN 'PC' THEN 2 WHEN 'MO' THEN 1 ELSE 99 END AS device FROM t
+)
+SELECT send_date, CAST(1 AS TINYINT) AS channel, CAST(2 AS TINYINT) AS detail, campaign_id,
+       CAST(device AS TINYINT) AS device, CAST(NULL AS TINYINT) AS os, visitor_id,
+       CASE WHEN device = 2 AND length(campaign) >= 13 AND regexp_matches(right(campaign, 8), '^[0-9]{{8}}$')
+            THEN CAST(right(campaign, 8) AS BIGINT) END AS email_id,
+       CAST(NULL AS BIGINT) AS offer_id, visit_time, converted_visitor_id,
+       CAST(sum(revenue) AS BIGINT) AS revenue
+FROM d GROUP BY ALL
+"""
+
+
+# Mass-mail visit-history rows of the run's two shard days.
+VISITS_MAIL_MASS_SQL = _mass_mail_layout_sql(VISIT_SESSIONS_SQL)
