@@ -63,50 +63,61 @@ def _notice_label(h: Column) -> Column:
     return F.when(ok, F.substring_index(label, "!", 1))
 
 
-class VisitRows:
-    """Decoded web visit rows of a shard range, shared by every web layout.
-
-    One linear pipeline over one scan: copies of a session (same key fields
-    and content) are merged with a map-side combine; the rows are then
-    hash-partitioned by visitor and visit once, and both the per-tag
-    aggregation and the per-visit conversion window run inside that
-    partitioning without another shuffle. Notice labels travel along as a
-    small per-row set so the notice layout needs no self-join.
+def web_row_projection(web: DataFrame) -> DataFrame:
+    """Row-level pieces of web session rows that the visit rows need (no shuffle).
+
+    One row per input row: the visit key, whole-unit revenue, whether the row
+    itself shows a browser checkout, its cleaned notice labels, and a content
+    fingerprint that recognises copies of the row in other shards.
+    """
+    source = F.col("traffic.source")
+    converting = (source.isNotNull() & ~source.isin(*APP_PROPERTIES)
+                  & F.exists("hits", _is_checkout))
+    labels = F.array_sort(F.array_distinct(
+        F.filter(F.transform("hits", _notice_label), lambda x: x.isNotNull())))
+    return web.select(
+        "visitor_id", "visit_id",
+        local_from_epoch("start_epoch").alias("visit_time"),
+        F.col("traffic.source").alias("source"),
+        F.col("traffic.medium").alias("medium"),
+        F.col("traffic.campaign").alias("campaign"),
+        F.coalesce(F.expr("totals.revenue_micros div 1000000"), F.lit(0)).alias("rev"),
+        F.coalesce(converting, F.lit(False)).alias("converting"),
+        labels.alias("notice_labels"),
+        *content_fingerprint(web),
+    )
+
+
+def visit_rows_from_projection(rows: DataFrame) -> DataFrame:
+    """Visit rows from row projections: copies merged, one row per visit key,
+    conversion taken over every row of the visitor's visit.
+
+    The rows are hash-partitioned by visitor and visit once; the copy merge,
+    the per-key aggregation and the per-visit conversion window all run
+    inside that partitioning. A hot visitor is spread by its visit ids.
     """
+    parted = rows.repartition("visitor_id", "visit_id")
+    unique = parted.groupBy(*VISIT_KEY, "fp1", "fp2", "notice_labels", "converting").agg(
+        F.max("rev").alias("rev"))
+    per_key = (unique.groupBy(*VISIT_KEY)
+               .agg(F.sum("rev").cast("bigint").alias("revenue"),
+                    F.max("converting").alias("converting"),
+                    F.array_distinct(F.flatten(F.collect_set("notice_labels"))).alias("notice_labels")))
+    visit = Window.partitionBy("visitor_id", "visit_id")
+    return per_key.select(
+        *VISIT_KEY,
+        send_date_of(F.col("campaign")).alias("send_date"),
+        F.when(F.max("converting").over(visit), F.col("visitor_id")).alias("converted_visitor_id"),
+        "revenue", "notice_labels",
+    )
+
+
+class VisitRows:
+    """Decoded web visit rows of a shard range, shared by every web layout."""
 
-    def __init__(self, sessions: DataFrame, start: date, end: date):
+    def __init__(self, sessions: DataFrame, start: date | None, end: date | None):
         web = scan_sessions(sessions, WEB_PROPERTIES, start, end)
-        source = F.col("traffic.source")
-        converting = (source.isNotNull() & ~source.isin(*APP_PROPERTIES)
-                      & F.exists("hits", _is_checkout))
-        labels = F.array_sort(F.array_distinct(
-            F.filter(F.transform("hits", _notice_label), lambda x: x.isNotNull())))
-        rows = web.select(
-            "visitor_id", "visit_id",
-            local_from_epoch("start_epoch").alias("visit_time"),
-            F.col("traffic.source").alias("source"),
-            F.col("traffic.medium").alias("medium"),
-            F.col("traffic.campaign").alias("campaign"),
-            F.coalesce(F.expr("totals.revenue_micros div 1000000"), F.lit(0)).alias("rev"),
-            F.coalesce(converting, F.lit(False)).alias("converting"),
-            labels.alias("notice_labels"),
-            *content_fingerprint(web),
-        )
-        # Copies of one session in several shards: same key fields and content.
-        unique = rows.groupBy(*VISIT_KEY, "fp1", "fp2", "notice_labels", "converting").agg(
-            F.max("rev").alias("rev"))
-        per_key = (unique.repartition("visitor_id", "visit_id")
-                   .groupBy(*VISIT_KEY)
-                   .agg(F.sum("rev").cast("bigint").alias("revenue"),
-                        F.max("converting").alias("converting"),
-                        F.array_distinct(F.flatten(F.collect_set("notice_labels"))).alias("notice_labels")))
-        visit = Window.partitionBy("visitor_id", "visit_id")
-        self.rows = per_key.select(
-            *VISIT_KEY,
-            send_date_of(F.col("campaign")).alias("send_date"),
-            F.when(F.max("converting").over(visit), F.col("visitor_id")).alias("converted_visitor_id"),
-            "revenue", "notice_labels",
-        )
+        self.rows = visit_rows_from_projection(web_row_projection(web))
 
 
 def visit_sessions(sessions: DataFrame, start: date, end: date) -> DataFrame:
@@ -252,27 +263,30 @@ def _matches(df: DataFrame, rules: list[Column], extra: Column | None = None) ->
     return df.select(F.explode(F.filter(arr, lambda r: r.isNotNull())).alias("r")).select("r.*")
 
 
-def _web_matches(vr: VisitRows, names) -> DataFrame:
+def _web_matches(rows: DataFrame, names) -> DataFrame:
     notice = None
     if "notice_web" in names:
         # One match per session and distinct cleaned label.
         notice = F.transform("notice_labels", lambda label: rule(
             F.lit(True), "notice_web", m_class=cls(WEB_NOTICE), m_key=label, mode="inner",
             channel=WEB_NOTICE, send_date=F.lit(None)))
-    return _matches(vr.rows, web_rules(names), notice)
+    return _matches(rows, web_rules(names), notice)
 
 
-def _app_matches(sessions: DataFrame, start: date, end: date, names) -> DataFrame | None:
-    rules = app_rules(names)
-    if not rules:
-        return None
-    app = scan_sessions(sessions, APP_PROPERTIES, start, end)
+def app_hit_projection(app: DataFrame) -> DataFrame:
+    """Push-open and notice hits of app session rows, with visitor, Tokyo visit time and OS (no shuffle)."""
     os_code = F.when(F.col("property") == "ios", OS_CODES["ios"]).when(
         F.col("property") == "android", OS_CODES["android"])
     wanted = lambda h: (((h["type"] == "APPVIEW") & h["app"]["screen_name"].contains("push_type=PUSH_"))
                         | ((h["type"] == "EVENT") & (h["event"]["category"] == "notice")))
-    hits = app.select("visitor_id", local_from_epoch("start_epoch").alias("visit_time"),
+    return app.select("visitor_id", local_from_epoch("start_epoch").alias("visit_time"),
                       os_code.alias("os"), F.explode(F.filter("hits", wanted)).alias("hit"))
+
+
+def _app_matches(hits: DataFrame, names) -> DataFrame | None:
+    rules = app_rules(names)
+    if not rules:
+        return None
     return _matches(hits, rules)
 
 
@@ -308,18 +322,30 @@ APP_LAYOUTS = ("push_app", "notice_app")
 ALL_LAYOUTS = WEB_LAYOUTS + APP_LAYOUTS
 
 
-def visit_history(sessions: DataFrame, mapping: DataFrame, start: date, end: date,
+def history_from_parts(visit_rows: DataFrame | None, app_hits: DataFrame | None,
+                       mapping: DataFrame, layouts=ALL_LAYOUTS) -> DataFrame:
+    """Visit-history rows of the given layouts from decoded web visit rows and app hits."""
+    layouts = tuple(layouts)
+    parts = []
+    if visit_rows is not None and any(n in WEB_LAYOUTS for n in layouts):
+        parts.append(_web_matches(visit_rows, layouts))
+    if app_hits is not None:
+        app = _app_matches(app_hits, layouts)
+        if app is not None:
+            parts.append(app)
+    return resolve(reduce(DataFrame.unionByName, parts), mapping)
+
+
+def visit_history(sessions: DataFrame, mapping: DataFrame, start: date | None, end: date | None,
                   layouts=ALL_LAYOUTS) -> DataFrame:
     """Bag union of the visit-history rows of the given tag layouts for
     shards ``start..end``; a session may feed several layouts."""
     layouts = tuple(layouts)
-    parts = []
-    if any(n in WEB_LAYOUTS for n in layouts):
-        parts.append(_web_matches(VisitRows(sessions, start, end), layouts))
-    app = _app_matches(sessions, start, end, layouts)
-    if app is not None:
-        parts.append(app)
-    return resolve(reduce(DataFrame.unionByName, parts), mapping)
+    web = VisitRows(sessions, start, end).rows if any(n in WEB_LAYOUTS for n in layouts) else None
+    app = None
+    if any(n in APP_LAYOUTS for n in layouts):
+        app = app_hit_projection(scan_sessions(sessions, APP_PROPERTIES, start, end))
+    return history_from_parts(web, app, mapping, layouts)
 
 
 def visits_layout(name: str, sessions: DataFrame, mapping: DataFrame, start: date,
