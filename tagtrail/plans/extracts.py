@@ -166,3 +166,33 @@ def unsupported_web_members(sessions: DataFrame, since: date, until: date) -> Da
 def two_months_before(day: date) -> date:
     m = day.year * 12 + day.month - 1 - 2
     return date(m // 12, m % 12 + 1, 1)
+
+
+def clean_sql_text(text: Column, length: int = 200) -> Column:
+    """Query text cut to ``length`` characters with tabs, line breaks and quotes blanked."""
+    return F.translate(F.substring(text, 1, length), "\t\r\n'\"", "     ")
+
+
+def long_running_report(queries: DataFrame, db_sessions: DataFrame, as_of: datetime,
+                        exempt_users: list[str], query_seconds: int = 900,
+                        session_minutes: int = 60) -> DataFrame:
+    """Queries running longer than ``query_seconds`` and active sessions open
+    at least ``session_minutes``, without exempt users, as of ``as_of``.
+
+    ``queries``: (session_id, user_name, submitted_at, started_at, text);
+    a query not yet started has duration 0. ``db_sessions``: (session_id,
+    user_name, connected_at, status, text). Report only; nothing is stopped.
+    """
+    now = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
+    q = (queries.where(~F.col("user_name").isin(*exempt_users))
+         .withColumn("seconds", F.when(F.col("started_at").isNull(), F.lit(0))
+                     .otherwise(F.timestamp_diff("SECOND", F.col("started_at"), now)))
+         .where(F.col("seconds") > query_seconds)
+         .select(F.lit("query").alias("kind"), "session_id", "user_name",
+                 F.col("started_at").alias("since"), "seconds", clean_sql_text(F.col("text")).alias("text")))
+    s = (db_sessions.where(~F.col("user_name").isin(*exempt_users) & (F.col("status") == "active"))
+         .withColumn("seconds", F.timestamp_diff("SECOND", F.col("connected_at"), now))
+         .where(F.col("seconds") >= session_minutes * 60)
+         .select(F.lit("session").alias("kind"), "session_id", "user_name",
+                 F.col("connected_at").alias("since"), "seconds", clean_sql_text(F.col("text")).alias("text")))
+    return q.unionByName(s)

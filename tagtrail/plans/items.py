@@ -295,3 +295,54 @@ FROM nxt n JOIN fav f ON f.member_id = n.member_id AND f.goods_id = n.goods_id
  AND (n.next_at IS NULL OR f.outcome_at < n.next_at)
  AND (f.deleted_at IS NULL OR f.deleted_at > n.sent_at)
 """
+
+
+def new_arrival_item_attribution(deliveries: DataFrame, listed_goods: DataFrame,
+                                 member_emails: DataFrame, orders: DataFrame, lines: DataFrame,
+                                 catalog: DataFrame, favorites: DataFrame,
+                                 days_after: int = 8) -> DataFrame:
+    """Outcomes credited to a PC reader's last open of a new-arrival mail
+    listing the goods, within one day, per campaign, member and goods.
+
+    ``deliveries`` are new-arrival recipient rows (with ``device`` and
+    ``send_date``); ``listed_goods`` has (article_id, goods_id). Unopened rows
+    are dropped before ``lead``; the eight-day limit on the open is applied
+    after it.
+    """
+    members = member_emails.where(F.col("member_id").isNotNull()).select("email_id", "member_id")
+    opened = (deliveries.where((F.col("device") == 2) & F.col("opened_at").isNotNull())
+              .select("article_id", "campaign_id", "email_id", "send_date", "opened_at")
+              .join(members, "email_id"))
+    touches = opened.join(listed_goods.select("article_id", "goods_id").distinct(), "article_id").distinct()
+    touches = with_next_touch(touches, ["campaign_id", "member_id", "goods_id"], "opened_at", "article_id")
+    touches = touches.where(F.to_date("opened_at") < F.date_add("send_date", days_after))
+    credited = credit_outcomes(touches, outcomes(orders, lines, catalog, favorites), "opened_at")
+    return credited.select("article_id", "campaign_id", "email_id", "member_id", "goods_id",
+                           "opened_at", "kind", "outcome_at", F.col("amount").cast("bigint"))
+
+
+def legacy_personal_deliveries(old_mail: DataFrame, old_line: list[DataFrame]) -> DataFrame:
+    """Older personalised mail and LINE logs in the delivery schema.
+
+    Each log row carries an offer id, an email id or only a member id; the
+    send identity falls back from offer to email to member (``send_key``).
+    Mail rows are channel 1, LINE rows channel 2; older logs have no click
+    or conversion times.
+    """
+    def shape(df: DataFrame, channel: int) -> DataFrame:
+        cols = set(df.columns)
+        get = lambda c, t: (F.col(c) if c in cols else F.lit(None)).cast(t).alias(c)
+        return df.select(
+            F.lit(3).cast("tinyint").alias("system"), get("offer_id", "bigint"), get("campaign_id", "bigint"),
+            get("member_id", "bigint"), get("email_id", "bigint"), F.lit(channel).cast("tinyint").alias("channel"),
+            get("device", "tinyint"), get("sent_at", "timestamp_ntz"), get("opened_at", "timestamp_ntz"),
+            F.lit(None).cast("timestamp_ntz").alias("clicked_at"),
+            F.lit(None).cast("timestamp_ntz").alias("converted_at"))
+
+    out = shape(old_mail, 1)
+    for log in old_line:
+        out = out.unionByName(shape(log, 2))
+    key = F.coalesce(F.concat(F.lit("offer:"), F.col("offer_id").cast("string")),
+                     F.concat(F.lit("email:"), F.col("email_id").cast("string")),
+                     F.concat(F.lit("member:"), F.col("member_id").cast("string")))
+    return out.withColumn("send_key", key).distinct()

@@ -11,9 +11,10 @@ folder (``spark.checkpoint.dir``) and return the stored table read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagtrail import config
-from tagtrail.plans import extracts, items, jobs, line, mail, push, reports, visits
+from tagtrail.plans import extracts, items, jobs, line, mail, models, push, reports, visits
 from tagtrail.plans.common import days, month_bounds, send_window
 from tagtrail.session import fresh_path
 from tagtrail.sources import files
@@ -359,3 +360,17 @@ def monthly_site_report(spark: SparkSession, root: str) -> DataFrame:
     """Run the whole monthly job into a new folder of stored tables; one row per table."""
     t = Tables(spark, root)
     return jobs.summary(spark, jobs.monthly_site_report(t, fresh_path(spark, "monthly-run"), M))
+
+
+def export_model_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Publish model inputs under the shared folder and read the published rows back by dataset."""
+    t = Tables(spark, root)
+    out_root = fresh_path(spark, "model-inputs")
+    folders = models.export_model_inputs(t.shop_members, t.shop_orders, t.order_lines, D, out_root)
+    parts = [spark.read.option("header", True).csv(path).select(
+        F.lit(name).alias("dataset"), F.col("member_id").cast("bigint").alias("member_id"))
+        for name, path in sorted(folders.items())]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
