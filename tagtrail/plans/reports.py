@@ -37,17 +37,18 @@ GIVEAWAY_DISCOUNT = 2
 
 
 # ---------------------------------------------------------------- traffic
+#
+# Copies of a session row (re-stored in a later shard, or repeated) must count
+# once. Each row carries a content fingerprint over every column but the
+# shard date; rows are reduced to the narrow columns a report needs (hits
+# exploded with their array position) and then made distinct. Copies give
+# identical narrow rows and collapse, genuine repeats inside one row keep
+# their positions, and the distinct runs as a hash aggregation over narrow
+# rows instead of sorting whole nested sessions.
 
-def unique_rows(sessions: DataFrame, cols: list, keys: tuple = ()) -> DataFrame:
-    """Selected columns of session rows, rows identical except ``shard_date`` once.
 
-    Copies are recognised by a content fingerprint over every column but the
-    shard date, so only the selected (pruned) columns are shuffled.
-    """
-    fp = content_fingerprint(sessions)
-    return (sessions.select(*cols, *fp)
-            .dropDuplicates(["fp1", "fp2", "visitor_id", "visit_id", "start_epoch", *keys])
-            .drop("fp1", "fp2"))
+def _fp(df: DataFrame) -> list[Column]:
+    return content_fingerprint(df)
 
 
 def bot_signature(device: str = "device") -> Column:
@@ -57,24 +58,19 @@ def bot_signature(device: str = "device") -> Column:
                       & (d["browser_version"] == version), F.lit(False))
 
 
-def _session_cols() -> list:
+def _keys() -> list:
     return ["visitor_id", "visit_id", "start_epoch",
             F.trunc("shard_date", "month").alias("month"),
-            local_date_from_epoch("start_epoch").alias("day"),
-            F.col("traffic.source").alias("source"), F.col("traffic.medium").alias("medium"),
-            F.col("geo.network_location").alias("network"),
-            F.col("totals.bounces").alias("bounces"), F.col("totals.new_visits").alias("new_visits"),
-            bot_signature().alias("signature"), "hits"]
+            local_date_from_epoch("start_epoch").alias("day")]
 
 
-def report_sessions(sessions: DataFrame, start: date, end: date) -> DataFrame:
-    """Report traffic of shards ``start..end``: unique rows of the report web
-    property without flagged visitors and without in-app web views."""
+def _report_web(sessions: DataFrame, start: date, end: date) -> tuple[DataFrame, DataFrame]:
+    """Rows of the report property without in-app web views, and the visitors
+    seen with the crawler signature in the same period (to be removed)."""
     web = scan_sessions(sessions, [REPORT_WEB_PROPERTY], start, end)
-    rows = unique_rows(web, _session_cols(), ("month",))
-    flagged = rows.where("signature").select("visitor_id").distinct()
-    kept = rows.join(flagged, "visitor_id", "left_anti")
-    return kept.where(F.col("source").isNotNull() & ~F.col("source").isin(*APP_PROPERTIES))
+    flagged = web.where(bot_signature()).select("visitor_id").distinct()
+    source = F.col("traffic.source")
+    return web.where(source.isNotNull() & ~source.isin(*APP_PROPERTIES)), flagged
 
 
 def _report_hit(h: Column) -> Column:
@@ -85,31 +81,51 @@ def _is_checkout(h: Column) -> Column:
     return (h["type"] == "PAGE") & (F.regexp_replace(h["page"]["path"], "^/sp", "") == CHECKOUT_PATH)
 
 
+def report_sessions(sessions: DataFrame, start: date, end: date) -> DataFrame:
+    """Report-traffic sessions (copies once, flagged visitors removed) with
+    their new-visit flag and whether they have report page hits, some under '/sp/'."""
+    web, flagged = _report_web(sessions, start, end)
+    page_hits = F.filter("hits", _report_hit)
+    rows = web.select(*_keys(), F.col("totals.new_visits").alias("new_visits"),
+                      (F.size(page_hits) > 0).alias("has_page"),
+                      F.exists(page_hits, lambda h: h["page"]["path"].startswith("/sp/")).alias("any_sp"),
+                      *_fp(web)).distinct()
+    return rows.join(flagged, "visitor_id", "left_anti")
+
+
 def report_page_hits(sessions: DataFrame, start: date, end: date) -> DataFrame:
-    """Report-traffic page hits with device, labels and the session's last checkout hit number."""
-    s = report_sessions(sessions, start, end).withColumn(
-        "checkout_hit", F.array_max(F.transform(F.filter("hits", _is_checkout), lambda h: h["hit_number"])))
-    hits = s.select("visitor_id", "visit_id", "start_epoch", "month", "day", "source", "medium",
-                    "network", "bounces", "checkout_hit",
-                    F.explode(F.filter("hits", _report_hit)).alias("h"))
-    path = F.col("h.page.path")
-    return hits.select("visitor_id", "visit_id", "start_epoch", "month", "day", "source", "medium",
-                       "network", "bounces", "checkout_hit",
-                       F.col("h.hit_number").alias("hit_number"),
-                       F.coalesce(F.col("h.is_entrance"), F.lit(False)).alias("is_entrance"),
-                       path.alias("path"), web_device(path).alias("device"),
-                       web_page_labels(path).alias("labels"),
-                       F.col("h.custom_variables").alias("custom_variables"))
-
-
-def app_rows(sessions: DataFrame, start: date, end: date) -> DataFrame:
-    """Unique app session rows of shards ``start..end``."""
+    """Report-traffic page hits (copies once, flagged visitors removed) with
+    device, labels and the session's last checkout hit number."""
+    web, flagged = _report_web(sessions, start, end)
+    exploded = web.select(
+        *_keys(), F.col("traffic.source").alias("source"), F.col("traffic.medium").alias("medium"),
+        F.col("geo.network_location").alias("network"), F.col("totals.bounces").alias("bounces"),
+        F.array_max(F.transform(F.filter("hits", _is_checkout), lambda h: h["hit_number"])).alias("checkout_hit"),
+        *_fp(web), F.posexplode(F.filter("hits", _report_hit)).alias("pos", "h"))
+    hits = exploded.select(
+        "visitor_id", "visit_id", "start_epoch", "month", "day", "source", "medium", "network", "bounces",
+        "checkout_hit", "fp1", "fp2", "pos", F.col("h.hit_number").alias("hit_number"),
+        F.coalesce(F.col("h.is_entrance"), F.lit(False)).alias("is_entrance"),
+        F.col("h.page.path").alias("path"), F.col("h.custom_variables").alias("custom_variables")).distinct()
+    path = F.col("path")
+    return (hits.join(flagged, "visitor_id", "left_anti")
+            .withColumn("device", web_device(path)).withColumn("labels", web_page_labels(path)))
+
+
+def app_hits(sessions: DataFrame, start: date, end: date) -> DataFrame:
+    """Hits of app session rows of shards ``start..end``, copies of a row once."""
     app = scan_sessions(sessions, APP_PROPERTIES, start, end)
-    return unique_rows(app, ["visitor_id", "visit_id", "start_epoch", "property",
-                             F.trunc("shard_date", "month").alias("month"),
-                             local_date_from_epoch("start_epoch").alias("day"),
-                             F.col("totals.new_visits").alias("new_visits"),
-                             "custom_dimensions", "hits"], ("month",))
+    exploded = app.select(*_keys(), "property", *_fp(app), F.posexplode("hits").alias("pos", "h"))
+    return exploded.select("visitor_id", "visit_id", "start_epoch", "month", "day", "property",
+                           "fp1", "fp2", "pos", F.col("h.type").alias("hit_type"),
+                           F.col("h.app.screen_name").alias("screen_name"),
+                           F.col("h.app.app_version").alias("app_version")).distinct()
+
+
+def app_sessions(sessions: DataFrame, start: date, end: date) -> DataFrame:
+    """App session rows of shards ``start..end`` (copies once) with their new-visit flag."""
+    app = scan_sessions(sessions, APP_PROPERTIES, start, end)
+    return app.select(*_keys(), F.col("totals.new_visits").alias("new_visits"), *_fp(app)).distinct()
 
 
 def _month_shards(month: date) -> tuple[date, date]:
@@ -128,8 +144,8 @@ def sum_daily_uniques(df: DataFrame, keys: list[str], visitor: str = "visitor_id
 def flagged_bot_visitors(sessions: DataFrame, month: date) -> DataFrame:
     """Visitors with a crawler-signature row in the month, with their row counts."""
     start, end = _month_shards(month)
-    rows = unique_rows(scan_sessions(sessions, [REPORT_WEB_PROPERTY], start, end),
-                       ["visitor_id", "visit_id", "start_epoch", bot_signature().alias("signature")])
+    web = scan_sessions(sessions, [REPORT_WEB_PROPERTY], start, end)
+    rows = web.select("visitor_id", bot_signature().alias("signature"), *_fp(web)).distinct()
     per = rows.groupBy("visitor_id").agg(F.count(F.lit(1)).cast("bigint").alias("sessions"),
                                          count_if(F.col("signature")).alias("signature_sessions"))
     return per.where(F.col("signature_sessions") > 0)
@@ -138,12 +154,14 @@ def flagged_bot_visitors(sessions: DataFrame, month: date) -> DataFrame:
 def classify_web_pages(sessions: DataFrame) -> DataFrame:
     """One row per unique web page hit with a path and each of its categories."""
     web = scan_sessions(sessions, WEB_PROPERTIES)
-    rows = unique_rows(web, ["visitor_id", "visit_id", "start_epoch", "hits"])
-    hits = rows.select("visitor_id", "visit_id", "start_epoch", F.explode(F.filter(
-        "hits", lambda h: (h["type"] == "PAGE") & h["page"]["path"].isNotNull())).alias("h"))
-    labeled = hits.select("visitor_id", "visit_id", "start_epoch", F.col("h.hit_number").alias("hit_number"),
-                          F.col("h.page.path").alias("path"),
-                          F.explode(web_page_labels(F.col("h.page.path"))).alias("category"))
+    page = lambda h: (h["type"] == "PAGE") & h["page"]["path"].isNotNull()
+    hits = (web.select("visitor_id", "visit_id", "start_epoch", *_fp(web),
+                       F.posexplode(F.filter("hits", page)).alias("pos", "h"))
+            .select("visitor_id", "visit_id", "start_epoch", "fp1", "fp2", "pos",
+                    F.col("h.hit_number").alias("hit_number"), F.col("h.page.path").alias("path"))
+            .distinct())
+    labeled = hits.select("visitor_id", "visit_id", "start_epoch", "hit_number", "path",
+                          F.explode(web_page_labels(F.col("path"))).alias("category"))
     return labeled.withColumn("category", F.col("category").cast("int"))
 
 
@@ -170,10 +188,9 @@ def web_page_report(sessions: DataFrame, month: date) -> DataFrame:
 
 def app_screen_report(sessions: DataFrame, month: date) -> DataFrame:
     """Per screen category: users and views of the apps, as device 3, rates NULL."""
-    rows = app_rows(sessions, *_month_shards(month))
-    hits = rows.select("day", "visitor_id", "property", F.explode("hits").alias("h"))
-    labels = app_screen_labels(F.col("h.app.screen_name"), F.col("h.type"),
-                               F.col("h.app.app_version"), F.col("property"))
+    hits = app_hits(sessions, *_month_shards(month))
+    labels = app_screen_labels(F.col("screen_name"), F.col("hit_type"), F.col("app_version"),
+                               F.col("property"))
     labeled = hits.select("day", "visitor_id", F.explode(labels).alias("category"))
     per_visitor = labeled.groupBy("day", "category", "visitor_id").agg(F.count(F.lit(1)).alias("views"))
     out = per_visitor.groupBy("category").agg(F.count(F.lit(1)).cast("bigint").alias("users"),
@@ -206,10 +223,9 @@ def price_type_visitors(sessions: DataFrame, month: date) -> DataFrame:
     web = (report_page_hits(sessions, start, end)
            .where(F.array_contains("labels", PRODUCT))
            .select("day", "device", F.col("path").alias("page"), "visitor_id"))
-    screen = F.col("h.app.screen_name")
-    app = (app_rows(sessions, start, end)
-           .select("day", "visitor_id", F.explode("hits").alias("h"))
-           .where((F.col("h.type") == "APPVIEW") & (screen.contains("/goods/") | screen.startswith("goods-sale")))
+    screen = F.col("screen_name")
+    app = (app_hits(sessions, start, end)
+           .where((F.col("hit_type") == "APPVIEW") & (screen.contains("/goods/") | screen.startswith("goods-sale")))
            .select("day", F.lit(3).cast("tinyint").alias("device"), screen.alias("page"), "visitor_id"))
     both = web.unionByName(app).withColumn(
         "price_type", F.when(F.col("page").contains("goods-sale"), 2).otherwise(1).cast("tinyint"))
@@ -220,13 +236,10 @@ def price_type_visitors(sessions: DataFrame, month: date) -> DataFrame:
 def new_visitor_report(sessions: DataFrame, month: date) -> DataFrame:
     """Users per device and new-visit flag, web (sessions with a report page hit) and app."""
     start, end = _month_shards(month)
-    web = (report_sessions(sessions, start, end)
-           .withColumn("page_hits", F.filter("hits", _report_hit))
-           .where(F.size("page_hits") > 0)
+    web = (report_sessions(sessions, start, end).where("has_page")
            .select("day", "visitor_id", F.coalesce("new_visits", F.lit(0)).alias("new_visit"),
-                   F.when(F.exists("page_hits", lambda h: h["page"]["path"].startswith("/sp/")), 2)
-                   .otherwise(1).cast("tinyint").alias("device")))
-    app = app_rows(sessions, start, end).select(
+                   F.when(F.col("any_sp"), 2).otherwise(1).cast("tinyint").alias("device")))
+    app = app_sessions(sessions, start, end).select(
         "day", "visitor_id", F.coalesce("new_visits", F.lit(0)).alias("new_visit"),
         F.lit(3).cast("tinyint").alias("device"))
     out = sum_daily_uniques(web.unionByName(app), ["device", "new_visit"])
@@ -405,9 +418,9 @@ def app_brand_visitors(sessions: DataFrame, month: date) -> DataFrame:
     """App users per brand id from brand searches for the month and the one before."""
     prev = previous_month(month)
     start, end = month_bounds(prev)[0], _month_shards(month)[1]
-    screen = F.col("h.app.screen_name")
-    hits = (app_rows(sessions, start, end).select("month", "day", "visitor_id", F.explode("hits").alias("h"))
-            .where((F.col("h.type") == "APPVIEW") & (screen.startswith("search/") | screen.contains("/search/")))
+    screen = F.col("screen_name")
+    hits = (app_hits(sessions, start, end)
+            .where((F.col("hit_type") == "APPVIEW") & (screen.startswith("search/") | screen.contains("/search/")))
             .select("month", "day", "visitor_id", query_number(screen, "p_tbid").alias("brand_id"))
             .where(F.col("brand_id").isNotNull()))
     return sum_daily_uniques(hits, ["month", "brand_id"]).select("month", "brand_id", "users")
