@@ -51,6 +51,12 @@ def time_between(col: Column, since: date, until: date) -> Column:
     return (col >= lo) & (col < hi)
 
 
+def of_kind(visits: DataFrame, channel: int, detail) -> DataFrame:
+    """Visit-history rows of one channel and one detail (or a list of details)."""
+    details = detail if isinstance(detail, (list, tuple)) else [detail]
+    return visits.where((F.col("channel") == channel) & F.col("detail").isin(*details))
+
+
 def within_send_window(visits: DataFrame, since: date, until: date,
                        days_after: int = MART_WINDOW_DAYS) -> DataFrame:
     """Visit rows whose send day is in ``[since, until)`` and whose visit day is

@@ -21,7 +21,6 @@ from tagtrail.operators.lookup import bounded_broadcast
 from tagtrail.operators.rates import count_if
 from tagtrail.operators.windows import densify_hours, latest_per_key
 from tagtrail.plans.common import day_between
-from tagtrail.plans.visits import visit_history
 
 MAIN_MALL = 1
 
@@ -231,10 +230,6 @@ def personal_hourly(deliveries: DataFrame, mail_items: DataFrame, line_items: Da
                         F.col("hour").cast("int"), "sends", "opens", "clicks", "items")
 
 
-def personal_visits(sessions: DataFrame, mapping: DataFrame, shard_start: date, shard_end: date) -> DataFrame:
-    """Personalised mail and LINE visit rows of a shard range."""
-    return visit_history(sessions, mapping, shard_start, shard_end, ("mail_personal", "line_personal"))
-
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 

@@ -20,6 +20,7 @@ from tagtrail.operators.refresh import (StoredTable, refresh_batch_range, refres
                                         refresh_slice, refresh_snapshot, refresh_window)
 from tagtrail.plans import extracts, line, mail, push, reports, visits
 from tagtrail.plans.common import days, month_bounds, retention_start, send_window
+from tagtrail.session import fresh_path
 from tagtrail.sources.tables import Tables
 
 
@@ -27,17 +28,26 @@ def _table(spark: SparkSession, folder: str, name: str, df: DataFrame, partition
     return StoredTable(spark, f"{folder.rstrip('/')}/{name}", df.schema, partition_cols)
 
 
-def _mart_bounds(run_date: date):
+def mart_visits(t: Tables, run_date: date, layouts=visits.ALL_LAYOUTS) -> DataFrame:
+    """Visit-history rows of the shards a daily mart run reads (D-8..D-1)."""
     since, until = send_window(run_date)
-    return since, until, since, until - days(1)
+    return visits.visit_history(t.web_sessions, t.campaign_mapping, since, until - days(1), layouts)
+
+
+def staged(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back, so several
+    consumers share one computation and lineage is cut."""
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # ---------------------------------------------------------------- daily marts
 
-def refresh_mass_mail(t: Tables, folder: str, run_date: date) -> StoredTable:
+def refresh_mass_mail(t: Tables, folder: str, run_date: date, rows: DataFrame | None = None) -> StoredTable:
     """Replace send days ``[D-8, D)`` of the mass mail mart; drop rows past 25 months."""
-    fresh = mail.mass_mail_daily(t.web_sessions, t.campaign_mapping, t.mail_sends, t.mail_recipients,
-                                 *_mart_bounds(run_date))
+    rows = rows if rows is not None else mart_visits(t, run_date, ("mail_mass",))
+    fresh = mail.mass_mail_daily(rows, t.mail_sends, t.mail_recipients, *send_window(run_date))
     table = _table(t.spark, folder, "mass_mail_daily", fresh, ["send_date"])
     return refresh_window(table, fresh, "send_date", run_date - days(8), retention_start(run_date))
 
@@ -48,8 +58,8 @@ def backfill_mass_mail(t: Tables, folder: str, start: date, end: date) -> Stored
     Visits are read from shards ``start`` to ``end - 1 + 8`` days, so each send
     day sees its full eight-day visit window.
     """
-    fresh = mail.mass_mail_daily(t.web_sessions, t.campaign_mapping, t.mail_sends, t.mail_recipients,
-                                 start, end, start, end + days(7))
+    rows = visits.visit_history(t.web_sessions, t.campaign_mapping, start, end + days(7), ("mail_mass",))
+    fresh = mail.mass_mail_daily(rows, t.mail_sends, t.mail_recipients, start, end)
     table = _table(t.spark, folder, "mass_mail_daily", fresh, ["send_date"])
     return refresh_window(table, fresh, "send_date", start, until=end)
 
@@ -60,9 +70,10 @@ def visit_history_batch(t: Tables, run_date: date) -> DataFrame:
     return vh.withColumn("visit_date", F.to_date("visit_time"))
 
 
-def refresh_visit_history(t: Tables, folder: str, run_date: date) -> StoredTable:
+def refresh_visit_history(t: Tables, folder: str, run_date: date,
+                          batch: DataFrame | None = None) -> StoredTable:
     """Merge the run's visit history by its visit-time range; drop rows past 25 months."""
-    batch = visit_history_batch(t, run_date)
+    batch = batch if batch is not None else visit_history_batch(t, run_date)
     table = _table(t.spark, folder, "visit_history", batch, ["visit_date"])
     return refresh_batch_range(table, batch, "visit_time", "visit_date", retention_start(run_date))
 
@@ -81,35 +92,37 @@ def refresh_snapshot_table(t: Tables, folder: str, name: str, fresh: DataFrame,
 def daily_channel_results(t: Tables, folder: str, run_date: date) -> dict[str, StoredTable]:
     """The whole daily run: audience snapshots, visit history, then every
     daily and hourly channel mart over the last eight send days."""
-    bounds = _mart_bounds(run_date)
-    since, until = bounds[0], bounds[1]
-    s, m = t.web_sessions, t.campaign_mapping
+    since, until = send_window(run_date)
+    spark = t.spark
     out = {}
+    # Sessions are decoded once per shard range: the two-day batch feeds the
+    # history refresh and the notice mart, the eight-day window every other mart.
+    batch = staged(visit_history_batch(t, run_date), spark, "visit-batch")
+    window = staged(mart_visits(t, run_date), spark, "visit-window")
     out["mail_audience"] = refresh_snapshot_table(
         t, folder, "mail_audience", mail.mail_audience(t.member_emails, t.mail_recipients, t.mail_sends, run_date),
         run_date)
-    active = push.push_active_visitors(s, run_date)
+    active = push.push_active_visitors(t.web_sessions, run_date)
     out["push_audience"] = refresh_snapshot_table(
         t, folder, "push_audience", push.push_audience(t.push_log, active, run_date), run_date)
-    out["visit_history"] = refresh_visit_history(t, folder, run_date)
-    out["mass_mail_daily"] = refresh_mass_mail(t, folder, run_date)
+    out["visit_history"] = refresh_visit_history(t, folder, run_date, batch)
+    out["mass_mail_daily"] = refresh_mass_mail(t, folder, run_date, window)
     daily = {
         "transactional_mail_daily": (mail.transactional_mail_daily(
-            s, m, t.mail_sends, t.mail_recipients, *bounds), "send_date"),
-        "new_arrival_daily": (mail.new_arrival_daily(s, m, t.mail_sends, t.mail_recipients, *bounds),
+            window, t.mail_sends, t.mail_recipients, since, until), "send_date"),
+        "new_arrival_daily": (mail.new_arrival_daily(window, t.mail_sends, t.mail_recipients, since, until),
                               "send_date"),
-        "line_daily": (line.line_daily(s, m, *bounds), "day"),
+        "line_daily": (line.line_daily(window, since, until), "day"),
         "push_sends": (push.push_sends(t.push_log, since, until), "day"),
-        "push_clicks": (push.push_clicks(s, m, *bounds), "send_date"),
+        "push_clicks": (push.push_clicks(window, since, until), "send_date"),
     }
     for name, (fresh, col) in daily.items():
         out[name] = refresh_daily_mart(t, folder, name, fresh, col, run_date)
-    notice = line.notice_visits_daily(s, m, run_date - days(2), run_date, run_date - days(2),
-                                      run_date - days(1))
+    notice = line.notice_visits_daily(batch.drop("visit_date"), run_date - days(2), run_date)
     nt = _table(t.spark, folder, "notice_visits_daily", notice, ["day"])
     out["notice_visits_daily"] = refresh_window(nt, notice, "day", run_date - days(2),
                                                 retention_start(run_date))
-    hourly = mail.new_arrival_hourly(s, m, t.mail_sends, t.mail_recipients, *bounds).select(
+    hourly = mail.new_arrival_hourly(window, t.mail_sends, t.mail_recipients, since, until).select(
         F.lit(1).cast("tinyint").alias("channel"), F.lit(1).cast("tinyint").alias("detail"), "*")
     ht = _table(t.spark, folder, "hourly", hourly, ["channel", "detail"])
     out["hourly"] = refresh_slice(ht, hourly, {"channel": 1, "detail": 1})

@@ -21,6 +21,7 @@ from tagtrail.sources import files
 from tagtrail.sources.tables import Tables
 
 D = config.RUN_DATE
+PUSH_LAYOUTS = ("push_webview", "push_app")
 
 
 def _daily_shards(run_date=D):
@@ -29,9 +30,14 @@ def _daily_shards(run_date=D):
 
 
 def _mart_args(run_date=D):
-    """Send window and shard range of a daily mart run: send days and shards D-8..D-1."""
+    """Send window of a daily mart run: send days D-8..D-1."""
+    return send_window(run_date)
+
+
+def _mart_visits(t: Tables, layouts, run_date=D) -> DataFrame:
+    """Visit-history rows of the given layouts over the shards of a mart run (D-8..D-1)."""
     since, until = send_window(run_date)
-    return since, until, since, until - days(1)
+    return visits.visit_history(t.web_sessions, t.campaign_mapping, since, until - days(1), layouts)
 
 
 # ---------------------------------------------------------------- visit attribution
@@ -73,25 +79,25 @@ def visit_history(spark: SparkSession, root: str) -> DataFrame:
 
 def mass_mail_daily(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return mail.mass_mail_daily(t.web_sessions, t.campaign_mapping, t.mail_sends,
-                                t.mail_recipients, *_mart_args())
+    return mail.mass_mail_daily(_mart_visits(t, ("mail_mass",)), t.mail_sends, t.mail_recipients,
+                                *_mart_args())
 
 
 def transactional_mail_daily(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return mail.transactional_mail_daily(t.web_sessions, t.campaign_mapping, t.mail_sends,
+    return mail.transactional_mail_daily(_mart_visits(t, ("mail_transactional",)), t.mail_sends,
                                          t.mail_recipients, *_mart_args())
 
 
 def new_arrival_daily(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return mail.new_arrival_daily(t.web_sessions, t.campaign_mapping, t.mail_sends,
+    return mail.new_arrival_daily(_mart_visits(t, ("mail_new_arrival",)), t.mail_sends,
                                   t.mail_recipients, *_mart_args())
 
 
 def new_arrival_hourly(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return mail.new_arrival_hourly(t.web_sessions, t.campaign_mapping, t.mail_sends,
+    return mail.new_arrival_hourly(_mart_visits(t, ("mail_new_arrival",)), t.mail_sends,
                                    t.mail_recipients, *_mart_args())
 
 
@@ -104,14 +110,16 @@ def mail_audience(spark: SparkSession, root: str) -> DataFrame:
 
 def line_daily(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return line.line_daily(t.web_sessions, t.campaign_mapping, *_mart_args())
+    return line.line_daily(_mart_visits(t, ("line_mass", "line_timeline", "line_rich_menu")),
+                           *_mart_args())
 
 
 def notice_visits_daily(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     since, until = _daily_shards()
-    return line.notice_visits_daily(t.web_sessions, t.campaign_mapping, since, until + days(1),
-                                    since, until)
+    rows = visits.visit_history(t.web_sessions, t.campaign_mapping, since, until,
+                                ("notice_web", "notice_app"))
+    return line.notice_visits_daily(rows, since, until + days(1))
 
 
 # ---------------------------------------------------------------- push
@@ -123,12 +131,12 @@ def push_sends(spark: SparkSession, root: str) -> DataFrame:
 
 def push_clicks(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return push.push_clicks(t.web_sessions, t.campaign_mapping, *_mart_args())
+    return push.push_clicks(_mart_visits(t, PUSH_LAYOUTS), *_mart_args())
 
 
 def push_campaign_results(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return push.push_campaign_results(t.push_log, t.web_sessions, t.campaign_mapping, *_mart_args())
+    return push.push_campaign_results(t.push_log, _mart_visits(t, PUSH_LAYOUTS), *_mart_args())
 
 
 def push_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -137,7 +145,7 @@ def push_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def push_hourly(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return push.push_hourly(t.push_log, t.web_sessions, t.campaign_mapping, *_mart_args())
+    return push.push_hourly(t.push_log, _mart_visits(t, PUSH_LAYOUTS), *_mart_args())
 
 
 def push_active_visitors(spark: SparkSession, root: str) -> DataFrame:
@@ -182,11 +190,11 @@ def personal_line_item_attribution(spark: SparkSession, root: str) -> DataFrame:
 
 def personal_daily(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    since, until, s0, s1 = _mart_args()
+    since, until = _mart_args()
     return items.personal_daily(
         items.personal_deliveries(t.offer_log, t.mail_sends, t.mail_recipients, t.member_emails, since, until),
         personal_mail_item_attribution(spark, root), personal_line_item_attribution(spark, root),
-        items.personal_visits(t.web_sessions, t.campaign_mapping, s0, s1), since, until)
+        _mart_visits(t, ("mail_personal", "line_personal")), since, until)
 
 
 def personal_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -335,7 +343,7 @@ def mass_mail_tsv_export(spark: SparkSession, root: str) -> DataFrame:
     """Unload the mass mail mart as TSV under the shared folder and read the lines back."""
     t = Tables(spark, root)
     out = fresh_path(spark, "mass-mail-tsv")
-    files.export_tsv(mail.mass_mail_daily(t.web_sessions, t.campaign_mapping, t.mail_sends,
+    files.export_tsv(mail.mass_mail_daily(_mart_visits(t, ("mail_mass",)), t.mail_sends,
                                           t.mail_recipients, *_mart_args()), out)
     return files.read_text_lines(spark, out)
 
