@@ -408,3 +408,176 @@ FROM d GROUP BY ALL
 
 # Mass-mail visit-history rows of the run's two shard days.
 VISITS_MAIL_MASS_SQL = _mass_mail_layout_sql(VISIT_SESSIONS_SQL)
+
+
+def _tok(text: str, n: int) -> str:
+    """DuckDB: the nth non-empty '_' piece of ``text``."""
+    return f"list_filter(string_split({text}, '_'), lambda t: t <> '')[{n}]"
+
+
+def _int(text: str) -> str:
+    return f"CASE WHEN regexp_matches({text}, '^-?[0-9]+$') THEN TRY_CAST({text} AS BIGINT) END"
+
+
+_HISTORY_SELECT = """CAST({send_date} AS DATE) AS send_date, CAST({channel} AS TINYINT) AS channel,
+       CAST({detail} AS TINYINT) AS detail, CAST({campaign} AS BIGINT) AS campaign_id,
+       CAST({device} AS TINYINT) AS device, CAST({os} AS TINYINT) AS os, {visitor} AS visitor_id,
+       CAST({email} AS BIGINT) AS email_id, CAST({offer} AS BIGINT) AS offer_id, visit_time,
+       {converted} AS converted_visitor_id"""
+
+
+def _history_select(**kw) -> str:
+    base = dict(send_date="send_date", device="NULL", os="NULL", visitor="visitor_id", email="NULL",
+                offer="NULL", converted="converted_visitor_id")
+    base.update(kw)
+    return _HISTORY_SELECT.format(**base)
+
+
+def _web_layout_sql(select: str, source: str, where: str = "TRUE", revenue: str = "sum(revenue)") -> str:
+    return f"""
+WITH vs AS ({VISIT_SESSIONS_SQL})
+SELECT {select}, CAST({revenue} AS BIGINT) AS revenue
+FROM {source} WHERE {where} GROUP BY ALL
+"""
+
+
+def _mapped(channel: int, detail: int, key: str) -> str:
+    return (f"vs JOIN campaign_mapping m ON m.channel = {channel} AND m.detail = {detail} "
+            f"AND m.parameter = {key}")
+
+
+_MAIL_DEVICE = (f"CASE left(upper({_tok('campaign', 2)}), 2) WHEN 'PC' THEN 2 WHEN 'MO' THEN 1 ELSE 99 END")
+_CODED = lambda tok: f"CASE {tok} WHEN '1' THEN 1 WHEN '2' THEN 2 ELSE 99 END"
+
+VISITS_LINE_MASS_SQL = _web_layout_sql(_history_select(channel=2, detail=2, campaign="m.campaign_id"),
+                                       _mapped(2, 2, "vs.source"))
+VISITS_LINE_TIMELINE_SQL = _web_layout_sql(_history_select(channel=2, detail=5, campaign="m.campaign_id"),
+                                           _mapped(2, 5, "vs.source"))
+VISITS_LINE_RICH_MENU_SQL = _web_layout_sql(
+    _history_select(send_date="NULL", channel=2, detail=6, campaign="m.campaign_id"), _mapped(2, 6, "vs.source"))
+VISITS_MAIL_TRANSACTIONAL_SQL = _web_layout_sql(
+    _history_select(channel=1, detail=3, campaign="m.campaign_id"), _mapped(1, 3, "vs.source"))
+
+VISITS_LINE_PERSONAL_SQL = f"""
+WITH vs AS ({VISIT_SESSIONS_SQL}),
+t AS (SELECT *, {_tok('source', 3)} AS s3, {_tok('campaign', 2)} AS c2 FROM vs
+      WHERE medium = 'linepersonal' AND campaign IS NOT NULL)
+SELECT {_history_select(channel=2, detail=4, campaign="m.campaign_id")}, CAST(sum(revenue) AS BIGINT) AS revenue
+FROM t JOIN campaign_mapping m ON m.channel = 2 AND m.detail = 4 AND m.parameter = t.s3
+WHERE length(campaign) <= 12 GROUP BY ALL
+UNION ALL
+SELECT {_history_select(channel=2, detail=4, campaign=_int("s3"), offer=_int("c2"))},
+       CAST(sum(revenue) AS BIGINT) AS revenue
+FROM t WHERE length(campaign) > 12 GROUP BY ALL
+"""
+
+VISITS_MAIL_NEW_ARRIVAL_SQL = f"""
+WITH vs AS ({VISIT_SESSIONS_SQL}),
+t AS (SELECT *, substr({_tok('campaign', 1)}, 13) AS tail FROM vs
+      WHERE medium = 'mailmag' AND source IN ('ni_m', 'ni_u_m'))
+SELECT {_history_select(channel=1, detail=1, campaign="m.campaign_id", device=_MAIL_DEVICE,
+                        email="CASE WHEN regexp_matches(tail, '^[0-9]+$') THEN TRY_CAST(tail AS BIGINT) END")},
+       CAST(sum(revenue) AS BIGINT) AS revenue
+FROM t JOIN campaign_mapping m ON m.parameter = t.source GROUP BY ALL
+"""
+
+VISITS_MAIL_PERSONAL_SQL = f"""
+WITH vs AS ({VISIT_SESSIONS_SQL}),
+t AS (SELECT *, {_tok('source', 3)} AS s3, {_tok('source', 4)} AS s4, {_tok('source', 5)} AS s5,
+             {_tok('campaign', 2)} AS c2 FROM vs WHERE medium = 'mailpersonal')
+SELECT {_history_select(channel=1, detail=4, campaign="m.campaign_id", device=_CODED("s5"))},
+       CAST(sum(revenue) AS BIGINT) AS revenue
+FROM t JOIN campaign_mapping m ON m.channel = 1 AND m.detail = 4 AND m.parameter = left(t.s3, 10)
+GROUP BY ALL
+UNION ALL
+SELECT {_history_select(channel=1, detail=4, campaign=_int("s3"), device=_CODED("s4"), offer=_int("c2"))},
+       CAST(sum(revenue) AS BIGINT) AS revenue
+FROM t WHERE {_int("s3")} IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM campaign_mapping m WHERE m.channel = 1 AND m.detail = 4 AND m.parameter = t.s3)
+GROUP BY ALL
+"""
+
+_PUSH_RE = "PUSH_([MSNP])([0-9]{3})_([^_]+)_([0-9]{8})"
+
+VISITS_PUSH_WEBVIEW_SQL = f"""
+WITH vs AS ({VISIT_SESSIONS_SQL}),
+t AS (SELECT *, regexp_extract(campaign, '{_PUSH_RE}', 1) AS kind, regexp_extract(campaign, '{_PUSH_RE}', 2) AS num,
+             regexp_extract(campaign, '{_PUSH_RE}', 3) AS sub, regexp_extract(campaign, '{_PUSH_RE}', 4) AS d8
+      FROM vs WHERE source IN ('ios', 'android') AND regexp_matches(campaign, '{_PUSH_RE}')),
+k AS (SELECT *, CAST(try_strptime(d8, '%Y%m%d') AS DATE) AS sd,
+             CASE source WHEN 'ios' THEN 1 ELSE 2 END AS os_code FROM t)
+SELECT {_history_select(send_date="sd", channel=3, detail="m.detail", campaign="m.campaign_id", os="os_code",
+                        visitor="CASE WHEN kind = 'M' THEN visitor_id END", converted="CAST(NULL AS VARCHAR)")},
+       CAST(sum(revenue) AS BIGINT) AS revenue
+FROM k LEFT JOIN campaign_mapping m ON m.channel = 3 AND m.parameter = kind || num || '_' || sub
+WHERE kind <> 'P' GROUP BY ALL
+UNION ALL
+SELECT {_history_select(send_date="sd", channel=3, detail=4, campaign="CAST(num AS BIGINT)", os="os_code",
+                        visitor="CAST(NULL AS VARCHAR)", converted="CAST(NULL AS VARCHAR)")},
+       CAST(sum(revenue) AS BIGINT) AS revenue
+FROM k WHERE kind = 'P' GROUP BY ALL
+"""
+
+_APP_ROWS = """
+SELECT DISTINCT visitor_id, make_timestamp(start_epoch * 1000000) + INTERVAL 9 HOUR AS visit_time,
+       CASE property WHEN 'ios' THEN 1 ELSE 2 END AS os_code, h.type AS hit_type,
+       h.app.screen_name AS screen, h.event.category AS category, h.event.label AS label
+FROM (SELECT *, unnest(hits) AS h FROM web_sessions
+      WHERE property IN ('ios', 'android') AND shard_date BETWEEN DATE '2024-03-13' AND DATE '2024-03-14')
+"""
+
+_APP_PUSH_RE = "push_type=" + _PUSH_RE
+
+VISITS_PUSH_APP_SQL = f"""
+WITH a AS ({_APP_ROWS}),
+t AS (SELECT *, regexp_extract(screen, '{_APP_PUSH_RE}', 1) AS kind, regexp_extract(screen, '{_APP_PUSH_RE}', 2) AS num,
+             regexp_extract(screen, '{_APP_PUSH_RE}', 3) AS sub,
+             CAST(try_strptime(regexp_extract(screen, '{_APP_PUSH_RE}', 4), '%Y%m%d') AS DATE) AS sd
+      FROM a WHERE hit_type = 'APPVIEW' AND regexp_matches(screen, '{_APP_PUSH_RE}'))
+SELECT DISTINCT {_history_select(send_date="sd", channel=3, detail="m.detail", campaign="m.campaign_id", os="os_code",
+                                 converted="CAST(NULL AS VARCHAR)")}, CAST(0 AS BIGINT) AS revenue
+FROM t JOIN campaign_mapping m ON m.channel = 3 AND m.parameter = kind || num || '_' || sub
+ AND ((t.kind = 'S' AND m.detail = 2) OR (t.kind = 'N' AND m.detail = 1))
+UNION ALL
+SELECT DISTINCT {_history_select(send_date="sd", channel=3, detail=4, campaign="CAST(num AS BIGINT)", os="os_code",
+                                 converted="CAST(NULL AS VARCHAR)")}, CAST(0 AS BIGINT) AS revenue
+FROM t WHERE kind = 'P'
+"""
+
+VISITS_NOTICE_APP_SQL = f"""
+WITH a AS ({_APP_ROWS})
+SELECT DISTINCT {_history_select(send_date="NULL", channel=5, detail="m.detail", campaign="m.campaign_id",
+                                 os="os_code", converted="CAST(NULL AS VARCHAR)")}, CAST(0 AS BIGINT) AS revenue
+FROM a JOIN campaign_mapping m ON m.channel = 5 AND m.parameter = a.label
+WHERE a.hit_type = 'EVENT' AND a.category = 'notice'
+"""
+
+VISITS_NOTICE_WEB_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT * EXCLUDE (shard_date) FROM web_sessions
+  WHERE property IN ('web_main', 'web_other') AND shard_date BETWEEN DATE '2024-03-13' AND DATE '2024-03-14'
+), lab AS (
+  SELECT DISTINCT visitor_id, visit_id, make_timestamp(start_epoch * 1000000) + INTERVAL 9 HOUR AS visit_time,
+         traffic.source AS source, traffic.medium AS medium, traffic.campaign AS campaign,
+         split_part(h.event.label, '!', 1) AS label
+  FROM (SELECT *, unnest(hits) AS h FROM r)
+  WHERE h.type = 'EVENT' AND h.event.category = 'notice' AND h.event.label IS NOT NULL
+    AND NOT contains(h.event.label, '/')
+), vs AS ({VISIT_SESSIONS_SQL})
+SELECT {_history_select(send_date="NULL", channel=4, detail="m.detail", campaign="m.campaign_id",
+                        visitor="vs.visitor_id", converted="vs.converted_visitor_id")
+          .replace("visit_time,", "vs.visit_time,")},
+       CAST(sum(vs.revenue) AS BIGINT) AS revenue
+FROM vs JOIN lab ON vs.visitor_id = lab.visitor_id AND vs.visit_id = lab.visit_id
+ AND vs.visit_time = lab.visit_time AND vs.source IS NOT DISTINCT FROM lab.source
+ AND vs.medium IS NOT DISTINCT FROM lab.medium AND vs.campaign IS NOT DISTINCT FROM lab.campaign
+JOIN campaign_mapping m ON m.channel = 4 AND m.parameter = lab.label
+GROUP BY ALL
+"""
+
+VISIT_HISTORY_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({q})" for q in (
+        VISITS_LINE_MASS_SQL, VISITS_LINE_PERSONAL_SQL, VISITS_LINE_TIMELINE_SQL, VISITS_LINE_RICH_MENU_SQL,
+        VISITS_MAIL_MASS_SQL, VISITS_MAIL_NEW_ARRIVAL_SQL, VISITS_MAIL_PERSONAL_SQL,
+        VISITS_MAIL_TRANSACTIONAL_SQL, VISITS_PUSH_WEBVIEW_SQL, VISITS_PUSH_APP_SQL, VISITS_NOTICE_WEB_SQL,
+        VISITS_NOTICE_APP_SQL))
