@@ -504,3 +504,327 @@ SELECT visitor_id, CAST(count(*) AS BIGINT) AS sessions,
                              AND device.browser_version = '41.0.2272.96') AS BIGINT) AS signature_sessions
 FROM r GROUP BY visitor_id HAVING signature_sessions > 0
 """
+
+
+def _frac_sql(a: str, b: str, places: int = 4, precision: int = 10) -> str:
+    """Fraction rounded half up to ``places``, NULL on a zero denominator (integer arithmetic)."""
+    unit = 10 ** places
+    return (f"CASE WHEN {b} = 0 THEN NULL ELSE CAST(CAST((CAST({a} AS HUGEINT) * {2 * unit} + {b}) // (2 * {b})"
+            f" AS DECIMAL(38,0)) / {unit} AS DECIMAL({precision},{places})) END")
+
+
+def _web_labels_sql(path: str) -> str:
+    s = f"split_part(regexp_replace({path}, '^/sp', ''), '?', 1)"
+    product = f"(regexp_matches({s}, '^/shop/[^/]+/goods/[^/]+/$') OR contains({s}, 'goods-sale'))"
+    excl = (f"({s} IN ('/shop/', '/brand/', '/category/') OR {product} OR starts_with({s}, '/help/')"
+            f" OR ends_with({s}, '/info/'))")
+    top = f"({s} IN ('/', '/default.html'))"
+    listing = f"(regexp_matches({s}, '^/[a-z-]*(shop|brand|category|search)/') AND NOT {excl})"
+
+    def entity(kind):
+        pat = f"^/([a-z-]*){kind}/[^/]+/$"
+        return f"(regexp_matches({s}, '{pat}') AND regexp_extract({s}, '{pat}', 1) <> 'home-' AND NOT {excl})"
+
+    search = f"(regexp_matches({s}, '^/[a-z-]*search/') AND NOT {excl})"
+    return ("list_filter([" + ", ".join([
+        f"CASE WHEN {top} THEN 1 END", f"CASE WHEN {listing} THEN 2 END",
+        f"CASE WHEN {entity('shop')} THEN 3 END", f"CASE WHEN {entity('brand')} THEN 4 END",
+        f"CASE WHEN {entity('category')} THEN 5 END", f"CASE WHEN {search} THEN 6 END",
+        f"CASE WHEN {product} THEN 7 END", f"CASE WHEN NOT ({top} OR {listing} OR {product}) THEN 8 END",
+        "9"]) + "], lambda x: x IS NOT NULL)")
+
+
+def _report_hits_sql(first: str, last: str) -> str:
+    """Report-traffic page hits of web_main shards ``first..last`` (ISO dates)."""
+    return f"""
+WITH w AS (
+  SELECT DISTINCT date_trunc('month', shard_date) AS month, * EXCLUDE (shard_date) FROM web_sessions
+  WHERE property = 'web_main' AND shard_date BETWEEN DATE '{first}' AND DATE '{last}'
+), flagged AS (
+  SELECT DISTINCT visitor_id FROM w WHERE device.language = 'en-us' AND device.browser = 'Chrome'
+    AND device.browser_version = '41.0.2272.96'
+), t AS (
+  SELECT *, CAST(make_timestamp(start_epoch * 1000000) + INTERVAL 9 HOUR AS DATE) AS day,
+         list_max(list_transform(list_filter(hits, lambda h: h.type = 'PAGE'
+             AND regexp_replace(h.page.path, '^/sp', '') = '/order/complete/'), lambda h: h.hit_number)) AS checkout
+  FROM w WHERE traffic.source IS NOT NULL AND traffic.source NOT IN ('ios', 'android')
+    AND visitor_id NOT IN (SELECT visitor_id FROM flagged)
+), u AS (SELECT *, unnest(hits) AS h FROM t)
+SELECT CAST(month AS DATE) AS month, day, visitor_id, visit_id, traffic.source AS source, traffic.medium AS medium,
+       geo.network_location AS network, totals.bounces AS bounces, checkout, h.hit_number AS hit_number,
+       coalesce(h.is_entrance, false) AS entrance, h.page.path AS path, h.custom_variables AS vars,
+       CASE WHEN starts_with(h.page.path, '/sp/') THEN 2 ELSE 1 END AS device,
+       {_web_labels_sql('h.page.path')} AS labels
+FROM u WHERE h.type = 'PAGE' AND h.page.path IS NOT NULL AND NOT contains(h.page.path, '?app=1')
+"""
+
+
+WEB_PAGE_REPORT_SQL = f"""
+WITH ph AS ({_report_hits_sql('2024-03-01', '2024-03-31')}),
+l AS (SELECT *, unnest(labels) AS category FROM ph),
+g AS (
+  SELECT device, category, count(DISTINCT (day, visitor_id)) AS users, count(*) AS views,
+         count(*) FILTER (WHERE entrance) AS ent, count(*) FILTER (WHERE entrance AND bounces = 1) AS bounced,
+         count(DISTINCT (day, visitor_id)) FILTER (WHERE hit_number < checkout) AS conv
+  FROM l GROUP BY ALL
+)
+SELECT DATE '2024-03-01' AS month, CAST(device AS TINYINT) AS device, CAST(category AS INTEGER) AS category,
+       CAST(users AS BIGINT) AS users, CAST(views AS BIGINT) AS views,
+       {_frac_sql('bounced', 'ent')} AS bounce_rate, {_frac_sql('conv', 'users')} AS conversion_rate
+FROM g
+"""
+
+LANDING_PAGE_REPORT_SQL = f"""
+WITH ph AS ({_report_hits_sql('2024-03-01', '2024-03-31')}),
+l AS (SELECT *, unnest(labels) AS category,
+             CASE WHEN medium = 'organic' THEN 1 WHEN medium IN ('email', 'mailmag', 'mailpersonal') THEN 2
+                  WHEN medium = 'cpc' THEN 3
+                  WHEN source = '(direct)' AND network IS DISTINCT FROM 'cloud provider' THEN 4
+                  WHEN medium IN ('line', 'linepersonal') THEN 5 ELSE 6 END AS source_class
+      FROM ph WHERE entrance),
+g AS (
+  SELECT device, category, source_class, count(DISTINCT (day, visitor_id)) AS users, count(*) AS ent,
+         count(*) FILTER (WHERE bounces = 1) AS bounced
+  FROM l WHERE category <> 9 GROUP BY ALL
+)
+SELECT DATE '2024-03-01' AS month, CAST(device AS TINYINT) AS device, CAST(category AS INTEGER) AS category,
+       CAST(source_class AS INTEGER) AS source_class, CAST(users AS BIGINT) AS users,
+       {_frac_sql('bounced', 'ent')} AS bounce_rate
+FROM g
+"""
+
+_APP_HITS_SQL = """
+WITH a AS (
+  SELECT DISTINCT date_trunc('month', shard_date) AS month, * EXCLUDE (shard_date) FROM web_sessions
+  WHERE property IN ('ios', 'android') AND shard_date BETWEEN DATE '{first}' AND DATE '{last}'
+)
+SELECT CAST(month AS DATE) AS month, CAST(make_timestamp(start_epoch * 1000000) + INTERVAL 9 HOUR AS DATE) AS day,
+       visitor_id, property, totals.new_visits AS new_visits, h.type AS hit_type, h.app.screen_name AS screen,
+       h.app.app_version AS version
+FROM (SELECT *, unnest(hits) AS h FROM a)
+"""
+
+
+def _app_labels_sql() -> str:
+    parts = "list_transform(string_split(version, '.'), lambda x: TRY_CAST(x AS INTEGER))"
+    key = f"[coalesce({parts}[1], 0), coalesce({parts}[2], 0), coalesce({parts}[3], 0)]"
+    ok = "regexp_matches(version, '^[0-9]+(\\.[0-9]+)*$')"
+    new = (f"CASE WHEN NOT {ok} OR version IS NULL THEN NULL WHEN property = 'ios' THEN {key} >= [5, 4, 0]"
+           f" ELSE {key} >= [5, 0, 0] END")
+    view = "hit_type = 'APPVIEW'"
+    top = (f"({view} AND coalesce((({new}) AND starts_with(screen, 'home/')) OR "
+           f"(NOT ({new}) AND screen IN ('history', 'newitem', 'favorite')), false))")
+    product = f"({view} AND coalesce(contains(screen, '/goods/') OR starts_with(screen, 'goods-sale'), false))"
+    listing = (f"({view} AND coalesce((starts_with(screen, 'search/') OR contains(screen, '/search/'))"
+               f" AND NOT regexp_matches(screen, '^search/top($|\\?)'), false))")
+    brand = f"({listing} AND regexp_matches(screen, '[?&]p_tbid=[0-9]+(&|$)'))"
+    cat = f"({listing} AND NOT {brand} AND regexp_matches(screen, '[?&]p_tycid=[0-9]+(&|$)'))"
+    return ("list_filter([" + ", ".join([
+        f"CASE WHEN {top} THEN 1 END", f"CASE WHEN {listing} THEN 2 END", f"CASE WHEN {brand} THEN 4 END",
+        f"CASE WHEN {cat} THEN 5 END", f"CASE WHEN {listing} AND NOT {brand} AND NOT {cat} THEN 6 END",
+        f"CASE WHEN {product} THEN 7 END", f"CASE WHEN {view} AND NOT ({top} OR {listing} OR {product}) THEN 8 END",
+        "9"]) + "], lambda x: x IS NOT NULL)")
+
+
+APP_SCREEN_REPORT_SQL = f"""
+WITH a AS ({_APP_HITS_SQL.format(first='2024-03-01', last='2024-03-31')}),
+l AS (SELECT *, unnest({_app_labels_sql()}) AS category FROM a)
+SELECT DATE '2024-03-01' AS month, CAST(3 AS TINYINT) AS device, CAST(category AS INTEGER) AS category,
+       CAST(count(DISTINCT (day, visitor_id)) AS BIGINT) AS users, CAST(count(*) AS BIGINT) AS views,
+       CAST(NULL AS DECIMAL(10,4)) AS bounce_rate, CAST(NULL AS DECIMAL(10,4)) AS conversion_rate
+FROM l GROUP BY category
+"""
+
+PRICE_TYPE_VISITORS_SQL = f"""
+WITH ph AS ({_report_hits_sql('2024-03-01', '2024-03-31')}),
+a AS ({_APP_HITS_SQL.format(first='2024-03-01', last='2024-03-31')}),
+x AS (
+  SELECT day, device, path AS page, visitor_id FROM ph WHERE list_contains(labels, 7)
+  UNION ALL
+  SELECT day, 3, screen, visitor_id FROM a
+  WHERE hit_type = 'APPVIEW' AND (contains(screen, '/goods/') OR starts_with(screen, 'goods-sale'))
+)
+SELECT DATE '2024-03-01' AS month, CAST(device AS TINYINT) AS device,
+       CAST(CASE WHEN contains(page, 'goods-sale') THEN 2 ELSE 1 END AS TINYINT) AS price_type,
+       CAST(count(DISTINCT (day, visitor_id)) AS BIGINT) AS users
+FROM x GROUP BY ALL
+"""
+
+NEW_VISITOR_REPORT_SQL = f"""
+WITH ph AS ({_report_hits_sql('2024-03-01', '2024-03-31')}),
+s AS (
+  SELECT day, visitor_id, visit_id, bool_or(starts_with(path, '/sp/')) AS sp FROM ph GROUP BY ALL
+), web AS (
+  SELECT ph.day, ph.visitor_id, CASE WHEN s.sp THEN 2 ELSE 1 END AS device, coalesce(w.new_visits, 0) AS nv
+  FROM (SELECT DISTINCT month, day, visitor_id, visit_id FROM ph) ph
+  JOIN s USING (day, visitor_id, visit_id)
+  JOIN (SELECT DISTINCT visitor_id, visit_id, CAST(make_timestamp(start_epoch * 1000000) + INTERVAL 9 HOUR AS DATE)
+               AS day, totals.new_visits AS new_visits
+        FROM web_sessions WHERE property = 'web_main'
+          AND shard_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31') w USING (day, visitor_id, visit_id)
+), a AS ({_APP_HITS_SQL.format(first='2024-03-01', last='2024-03-31')}),
+x AS (SELECT day, visitor_id, device, nv FROM web
+      UNION ALL SELECT day, visitor_id, 3, coalesce(new_visits, 0) FROM a)
+SELECT DATE '2024-03-01' AS month, CAST(device AS TINYINT) AS device, CAST(nv AS INTEGER) AS new_visit,
+       CAST(count(DISTINCT (day, visitor_id)) AS BIGINT) AS users
+FROM x GROUP BY ALL
+"""
+
+MEMBER_VISIT_DAYS_SQL = f"""
+WITH ph AS ({_report_hits_sql('2024-03-01', '2024-03-31')}),
+web AS (
+  SELECT day, device, TRY_CAST(v.value AS BIGINT) AS member_id
+  FROM (SELECT day, device, unnest(vars) AS v FROM ph)
+  WHERE v.name = 'mid' AND regexp_matches(v.value, '^[0-9]+$')
+), uids AS (
+  SELECT DISTINCT CAST(make_timestamp(start_epoch * 1000000) + INTERVAL 9 HOUR AS DATE) AS day, d.value AS uid
+  FROM (SELECT *, unnest(custom_dimensions) AS d FROM web_sessions
+        WHERE property IN ('ios', 'android') AND shard_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31')
+  WHERE d.index = 2
+), tokens AS (SELECT DISTINCT member_id, unnest(app_uids) AS uid FROM shop_members)
+SELECT DISTINCT day, CAST(device AS TINYINT) AS device, member_id FROM web WHERE member_id IS NOT NULL
+UNION
+SELECT DISTINCT u.day, CAST(3 AS TINYINT), t.member_id FROM uids u JOIN tokens t USING (uid)
+"""
+
+AUDIENCE_BY_SEX_SQL = f"""
+SELECT DATE '2024-03-01' AS month, d.device, CAST(m.sex AS INTEGER) AS sex, CAST(count(*) AS BIGINT) AS users
+FROM ({MEMBER_VISIT_DAYS_SQL}) d JOIN shop_members m USING (member_id) GROUP BY ALL
+"""
+
+AUDIENCE_BY_AGE_SQL = f"""
+WITH j AS (
+  SELECT d.device, m.birthday, year(age(DATE '2024-02-29', m.birthday)) AS age
+  FROM ({MEMBER_VISIT_DAYS_SQL}) d JOIN shop_members m USING (member_id)
+)
+SELECT DATE '2024-03-01' AS month, device,
+       CAST(CASE WHEN birthday IS NULL OR birthday = DATE '1900-01-01' THEN 99 WHEN age < 20 THEN 1
+                 WHEN age >= 60 THEN 10 ELSE 2 + (age - 20) // 5 END AS INTEGER) AS age_band,
+       CAST(count(*) AS BIGINT) AS users
+FROM j GROUP BY ALL
+"""
+
+_SALES_LINES_SQL = """
+SELECT l.*, o.member_id, o.ordered_at FROM shop_orders o JOIN order_lines l USING (order_id)
+WHERE o.mall_id = 1 AND o.order_id = o.original_order_id AND o.payment_type <> 13
+  AND o.ordered_at >= TIMESTAMP '{first}' AND o.ordered_at < TIMESTAMP '{until}'
+  AND (l.discount_type IS NULL OR l.discount_type <> 2)
+  AND (o.uid LIKE 'S6%' OR o.uid LIKE 'S9%' OR o.site_id IN (1, 2, 3, 4))
+"""
+
+AUDIENCE_BY_SPEND_DECILE_SQL = f"""
+WITH spend AS (
+  SELECT member_id, sum(price * quantity) AS spend
+  FROM ({_SALES_LINES_SQL.format(first='2023-03-01', until='2024-03-01')}) WHERE member_id <> 1000000
+  GROUP BY member_id
+), dec AS (SELECT member_id, ntile(10) OVER (ORDER BY spend DESC, member_id) AS decile FROM spend)
+SELECT DATE '2024-03-01' AS month, d.device, CAST(coalesce(dec.decile, 99) AS INTEGER) AS decile,
+       CAST(count(*) AS BIGINT) AS users
+FROM ({MEMBER_VISIT_DAYS_SQL}) d LEFT JOIN dec USING (member_id) GROUP BY ALL
+"""
+
+
+def _ranking_sql(name_col: str) -> str:
+    sales = lambda first, until: f"""
+      SELECT k.{name_col} AS name, CAST(sum(s.price * s.quantity) AS DECIMAL(28,2)) AS sales
+      FROM ({_SALES_LINES_SQL.format(first=first, until=until)}) s JOIN sku_catalog k USING (sku_id)
+      WHERE k.{name_col} IS NOT NULL GROUP BY 1"""
+    return f"""
+WITH cur AS ({sales('2024-03-01', '2024-04-01')}), prev AS ({sales('2024-02-01', '2024-03-01')}),
+g AS (
+  SELECT cur.name, cur.sales, prev.sales AS previous_sales,
+         CASE WHEN prev.sales IS NULL OR prev.sales = 0 THEN NULL ELSE
+           CAST(CAST((CAST(cur.sales * 100 AS HUGEINT) * 20000 + CAST(prev.sales * 100 AS HUGEINT))
+                     // (2 * CAST(prev.sales * 100 AS HUGEINT)) AS DECIMAL(38,0)) / 10000 AS DECIMAL(20,4)) END AS growth
+  FROM cur LEFT JOIN prev USING (name)
+)
+SELECT DATE '2024-03-01' AS month, name AS {name_col}, sales, previous_sales, growth,
+       CAST(rank() OVER (ORDER BY sales DESC) AS INTEGER) AS sales_rank,
+       CAST(CASE WHEN growth IS NULL THEN NULL
+                 ELSE rank() OVER (PARTITION BY growth IS NULL ORDER BY growth DESC) END AS INTEGER) AS growth_rank
+FROM g
+"""
+
+
+SHOP_SALES_RANKING_SQL = _ranking_sql("shop_name")
+BRAND_SALES_RANKING_SQL = _ranking_sql("brand_name")
+
+WEB_ENTITY_VISITORS_SQL = f"""
+WITH ph AS ({_report_hits_sql('2024-02-01', '2024-03-31')}),
+e AS (
+  SELECT month, day, visitor_id,
+         CASE WHEN list_contains(labels, 3) THEN 1 WHEN list_contains(labels, 4) THEN 2 END AS kind,
+         regexp_extract(split_part(regexp_replace(path, '^/sp', ''), '?', 1),
+                        '^/[a-z-]*(shop|brand)/([^/]+)/$', 2) AS slug
+  FROM ph
+)
+SELECT month, CAST(kind AS TINYINT) AS kind, slug, CAST(count(DISTINCT (day, visitor_id)) AS BIGINT) AS users
+FROM e WHERE kind IS NOT NULL GROUP BY ALL
+"""
+
+APP_BRAND_VISITORS_SQL = f"""
+WITH a AS ({_APP_HITS_SQL.format(first='2024-02-01', last='2024-03-31')})
+SELECT month, CAST(regexp_extract(screen, '[?&]p_tbid=([0-9]+)(&|$)', 1) AS BIGINT) AS brand_id,
+       CAST(count(DISTINCT (day, visitor_id)) AS BIGINT) AS users
+FROM a WHERE hit_type = 'APPVIEW' AND (starts_with(screen, 'search/') OR contains(screen, '/search/'))
+  AND regexp_matches(screen, '[?&]p_tbid=[0-9]+(&|$)')
+GROUP BY ALL
+"""
+
+
+def _visitor_ranking_sql(users_sql: str, key: str, extra_col: str | None) -> str:
+    inner = f"cur.{extra_col}," if extra_col else ""
+    extra = f"{extra_col}," if extra_col else ""
+    return f"""
+WITH u AS ({users_sql}),
+g AS (
+  SELECT cur.{key}, {inner} cur.users, prev.users AS previous_users,
+         {_frac_sql('cur.users', 'prev.users', 4, 20)} AS growth
+  FROM (SELECT * FROM u WHERE month = DATE '2024-03-01') cur
+  LEFT JOIN (SELECT {key}, users FROM u WHERE month = DATE '2024-02-01') prev USING ({key})
+)
+SELECT DATE '2024-03-01' AS month, {key}, {extra} users, previous_users, growth,
+       CAST(rank() OVER (ORDER BY users DESC) AS INTEGER) AS users_rank,
+       CAST(CASE WHEN growth IS NULL THEN NULL
+                 ELSE rank() OVER (PARTITION BY growth IS NULL ORDER BY growth DESC) END AS INTEGER) AS growth_rank
+FROM g
+"""
+
+
+SHOP_VISITOR_RANKING_SQL = _visitor_ranking_sql(f"""
+  SELECT v.month, s.shop_id, any_value(s.shop_name) AS shop_name, CAST(sum(v.users) AS BIGINT) AS users
+  FROM ({WEB_ENTITY_VISITORS_SQL}) v
+  JOIN (SELECT DISTINCT shop_id, shop_name, shop_slug FROM sku_catalog WHERE shop_is_open AND mall_id = 1) s
+    ON v.kind = 1 AND v.slug = s.shop_slug
+  GROUP BY v.month, s.shop_id, s.shop_name""", "shop_id", "shop_name")
+
+BRAND_VISITOR_RANKING_SQL = _visitor_ranking_sql(f"""
+  WITH b AS (SELECT DISTINCT brand_id, brand_name, brand_slug FROM sku_catalog WHERE brand_id IS NOT NULL)
+  SELECT month, brand_name, CAST(sum(users) AS BIGINT) AS users FROM (
+    SELECT v.month, b.brand_name, v.users FROM ({WEB_ENTITY_VISITORS_SQL}) v JOIN b ON v.kind = 2 AND v.slug = b.brand_slug
+    UNION ALL
+    SELECT a.month, b.brand_name, a.users FROM ({APP_BRAND_VISITORS_SQL}) a JOIN b USING (brand_id))
+  GROUP BY ALL""", "brand_name", None)
+
+PRICE_TYPE_REPORT_SQL = f"""
+WITH s AS (
+  SELECT CAST(CASE WHEN o.uid LIKE 'S6%' OR o.uid LIKE 'S9%' THEN 3 WHEN o.site_id = 1 THEN 1 ELSE 2 END AS TINYINT)
+           AS device,
+         CAST(CASE WHEN l.price_type = 1 THEN 1 ELSE 2 END AS TINYINT) AS price_type,
+         CAST(sum(l.price * l.quantity) AS DECIMAL(28,2)) AS sales
+  FROM ({_SALES_LINES_SQL.format(first='2024-03-01', until='2024-04-01')}) l JOIN shop_orders o USING (order_id)
+  WHERE l.price_type IN (1, 2, 4) GROUP BY ALL
+), v AS ({PRICE_TYPE_VISITORS_SQL})
+SELECT DATE '2024-03-01' AS month, coalesce(v.device, s.device) AS device,
+       coalesce(v.price_type, s.price_type) AS price_type, v.users, s.sales
+FROM v FULL OUTER JOIN s ON v.device = s.device AND v.price_type = s.price_type
+"""
+
+CLASSIFY_WEB_PAGES_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT * EXCLUDE (shard_date) FROM web_sessions WHERE property IN ('web_main', 'web_other')
+), h AS (SELECT visitor_id, visit_id, start_epoch, unnest(hits) AS h FROM r)
+SELECT visitor_id, visit_id, start_epoch, h.hit_number AS hit_number, h.page.path AS path,
+       CAST(unnest({_web_labels_sql('h.page.path')}) AS INTEGER) AS category
+FROM h WHERE h.type = 'PAGE' AND h.page.path IS NOT NULL
+"""
