@@ -30,11 +30,14 @@ def scan_sessions(sessions: DataFrame, properties, start: date | None = None,
 
 
 def content_fingerprint(sessions: DataFrame) -> list[Column]:
-    """Two independent hashes over every column except ``shard_date``.
+    """Two independent hashes of every column except ``shard_date``.
 
     Copies of one session stored in several shards hash alike, so grouping on
     the hashes plus the session's key fields removes the copies without
-    shuffling the nested rows themselves (96 bits plus the key fields).
+    shuffling the nested rows themselves. The row is first rendered as JSON
+    with NULL fields kept, because Spark's hash functions skip NULLs: hashing
+    the values directly would not tell a NULL list from an empty one.
     """
-    body = [F.col(c) for c in sessions.columns if c != "shard_date"]
-    return [F.xxhash64(*body).alias("fp1"), F.hash(*body).alias("fp2")]
+    body = F.to_json(F.struct(*[F.col(c) for c in sessions.columns if c != "shard_date"]),
+                     {"ignoreNullFields": "false"})
+    return [F.xxhash64(body).alias("fp1"), F.hash(body).alias("fp2")]
