@@ -196,3 +196,114 @@ def long_running_report(queries: DataFrame, db_sessions: DataFrame, as_of: datet
          .select(F.lit("session").alias("kind"), "session_id", "user_name",
                  F.col("connected_at").alias("since"), "seconds", clean_sql_text(F.col("text")).alias("text")))
     return q.unionByName(s)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_TOKYO = "make_timestamp(start_epoch * 1000000) + INTERVAL 9 HOUR"
+_UID = "list_filter(custom_dimensions, lambda d: d.index = 2)[1].value"
+_UNSUPPORTED = ("((os = 'Android' AND NOT (coalesce(starts_with(model, 'SO-'), false) OR "
+                "coalesce(starts_with(model, 'SC-'), false) OR coalesce(starts_with(model, 'SH-'), false)))"
+                " OR (os = 'iOS' AND model IS DISTINCT FROM 'iPhone'))")
+
+SESSION_HITS_FLAT_SQL = f"""
+SELECT property, shard_date, visitor_id, visit_id, {_TOKYO} AS visit_time, h.hit_number AS hit_number,
+       h.type AS hit_type, h.is_entrance AS is_entrance, h.page.path AS path, h.app.screen_name AS screen_name,
+       h.event.category AS event_category, h.event.label AS event_label
+FROM (SELECT *, unnest(hits) AS h FROM web_sessions)
+"""
+
+STITCH_IDENTITIES_SQL = f"""
+WITH r AS (
+  SELECT visitor_id, {_TOKYO} AS accessed_at, traffic.source AS src, traffic.medium AS med,
+         traffic.campaign AS c, hits FROM web_sessions WHERE property IN ('web_main', 'web_other')
+), na AS (
+  SELECT visitor_id, accessed_at, substr(list_filter(string_split(c, '_'), lambda t: t <> '')[1], 13) AS tail
+  FROM r WHERE med = 'mailmag' AND src IN ('ni_m', 'ni_u_m') AND length(c) >= 19
+    AND src IN (SELECT parameter FROM campaign_mapping)
+), mass AS (
+  SELECT visitor_id, accessed_at, c FROM r WHERE length(c) >= 16
+    AND src IN (SELECT parameter FROM campaign_mapping WHERE channel = 1 AND detail = 2)
+    AND left(upper(list_filter(string_split(c, '_'), lambda t: t <> '')[2]), 2) = 'PC'
+    AND regexp_matches(right(c, 8), '^[0-9]{{8}}$')
+), ids AS (
+  SELECT visitor_id, accessed_at, TRY_CAST(tail AS BIGINT) AS email_id FROM na WHERE regexp_matches(tail, '^[0-9]+$')
+  UNION ALL SELECT visitor_id, accessed_at, CAST(right(c, 8) AS BIGINT) FROM mass
+), by_mail AS (
+  SELECT i.visitor_id, e.member_id, i.accessed_at FROM ids i JOIN member_emails e USING (email_id)
+  WHERE e.member_id IS NOT NULL
+), by_login AS (
+  SELECT visitor_id, TRY_CAST(v.value AS BIGINT) AS member_id, accessed_at
+  FROM (SELECT visitor_id, accessed_at, unnest(h.custom_variables) AS v
+        FROM (SELECT visitor_id, accessed_at, unnest(hits) AS h FROM r))
+  WHERE v.name = 'mid' AND regexp_matches(v.value, '^[0-9]+$')
+), links AS (
+  SELECT DISTINCT * FROM (SELECT * FROM by_mail UNION ALL SELECT * FROM by_login) WHERE member_id IS NOT NULL
+), o AS (
+  SELECT *, lag(member_id) OVER (PARTITION BY visitor_id ORDER BY accessed_at, member_id) AS prev FROM links
+)
+SELECT visitor_id, member_id, accessed_at FROM o WHERE prev IS NULL OR prev <> member_id
+"""
+
+APP_ERROR_EVENTS_SQL = f"""
+SELECT DISTINCT * FROM (
+  SELECT make_timestamp(start_epoch * 1000000) AS started_at, visitor_id, {_UID} AS uid,
+         CAST(visit_id AS VARCHAR) AS visit_id, h.event.category AS category, h.app.app_version AS app_version,
+         device.marketing_name AS marketing_name, device.info AS device_info, device.model AS model,
+         device.os AS os, device.os_version AS os_version
+  FROM (SELECT *, unnest(hits) AS h FROM web_sessions
+        WHERE property IN ('ios', 'android') AND shard_date BETWEEN DATE '2024-03-13' AND DATE '2024-03-14')
+  WHERE h.type = 'EVENT' AND (starts_with(h.event.category, 'scan_error') OR h.event.category = 'measurement_error'))
+WHERE started_at IS NOT NULL AND visitor_id IS NOT NULL AND uid IS NOT NULL AND visit_id IS NOT NULL
+"""
+
+UNSUPPORTED_APP_DEVICES_SQL = f"""
+WITH r AS (
+  SELECT {_UID} AS uid, start_epoch, visit_id, device.info AS device_info, device.model AS model, device.os AS os
+  FROM web_sessions WHERE property IN ('ios', 'android')
+), n AS (
+  SELECT *, row_number() OVER (PARTITION BY uid ORDER BY start_epoch DESC, visit_id DESC, model ASC NULLS LAST) AS rn
+  FROM r WHERE uid IS NOT NULL AND {_UNSUPPORTED}
+)
+SELECT uid, {_TOKYO} AS started_at, device_info, model, os FROM n WHERE rn = 1
+"""
+
+UNSUPPORTED_WEB_MEMBERS_SQL = f"""
+WITH r AS (
+  SELECT start_epoch, visit_id, device.os AS os, device.model AS model, hits FROM web_sessions
+  WHERE property IN ('web_main', 'web_other') AND device.os IN ('iOS', 'Android')
+    AND CAST({_TOKYO} AS DATE) >= DATE '2024-02-01' AND CAST({_TOKYO} AS DATE) < DATE '2024-04-01'
+), m AS (
+  SELECT DISTINCT start_epoch, visit_id, os, model, TRY_CAST(v.value AS BIGINT) AS member_id
+  FROM (SELECT *, unnest(h.custom_variables) AS v FROM (SELECT *, unnest(hits) AS h FROM r))
+  WHERE v.name = 'mid' AND regexp_matches(v.value, '^[0-9]+$')
+), n AS (
+  SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY start_epoch DESC, visit_id DESC, model ASC NULLS LAST)
+           AS rn
+  FROM m WHERE member_id IS NOT NULL
+)
+SELECT member_id, {_TOKYO} AS started_at, os, model FROM n WHERE rn = 1 AND {_UNSUPPORTED}
+"""
+
+
+def _ab_test_sql() -> str:
+    from tagtrail.plans.visits import VISIT_SESSIONS_SQL
+    one_day = VISIT_SESSIONS_SQL.replace("DATE '2024-03-13'", "DATE '2024-03-14'")
+    return f"""
+WITH vs AS ({one_day}),
+t AS (
+  SELECT *, list_filter(string_split(campaign, '_'), lambda t: t <> '') AS toks FROM vs
+  WHERE medium = 'mailmag' AND source IN ('ni_m', 'ni_u_m') AND source IN (SELECT parameter FROM campaign_mapping)
+), e AS (
+  SELECT send_date, revenue, visit_time, campaign, substr(toks[1], 13) AS tail,
+         CASE left(upper(toks[2]), 2) WHEN 'PC' THEN 2 WHEN 'MO' THEN 1 ELSE 99 END AS device FROM t
+)
+SELECT send_date, TRY_CAST(tail AS BIGINT) AS email_id,
+       CAST(CASE WHEN ends_with(campaign, '_PC_03') THEN 1 ELSE 0 END AS TINYINT) AS topics_flag,
+       CAST(sum(revenue) AS BIGINT) AS revenue
+FROM e WHERE device = 2 AND regexp_matches(tail, '^[0-9]+$') AND CAST(visit_time AS DATE) = send_date
+GROUP BY ALL
+"""
+
+
+AB_TEST_VISITS_SQL = _ab_test_sql()

@@ -341,3 +341,57 @@ def legacy_personal_deliveries(old_mail: DataFrame, old_line: list[DataFrame]) -
                      F.concat(F.lit("email:"), F.col("email_id").cast("string")),
                      F.concat(F.lit("member:"), F.col("member_id").cast("string")))
     return out.withColumn("send_key", key).distinct()
+
+# Personalised deliveries of send days 2024-03-07..2024-03-14.
+PERSONAL_DELIVERIES_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT CAST(1 AS TINYINT) AS system, offer_id, campaign_id, member_id, email_id, CAST(channel AS TINYINT) AS channel,
+         CAST(device AS TINYINT) AS device, sent_at, opened_at, clicked_at, converted_at
+  FROM offer_log WHERE status = '0' AND CAST(sent_at AS DATE) BETWEEN DATE '2024-03-07' AND DATE '2024-03-14'
+  UNION ALL
+  SELECT CAST(2 AS TINYINT), CAST(NULL AS BIGINT), s.campaign_id, e.member_id, r.email_id, CAST(1 AS TINYINT),
+         CAST(CASE WHEN s.mobile_flag = 1 THEN 1 ELSE 2 END AS TINYINT), s.sent_at, r.opened_at,
+         CAST(NULL AS TIMESTAMP), CAST(NULL AS TIMESTAMP)
+  FROM mail_sends s JOIN mail_recipients r USING (article_id)
+  JOIN member_emails e ON e.email_id = r.email_id AND e.is_default
+  WHERE starts_with(s.type_name, 'PA_M') AND CAST(s.sent_at AS DATE) BETWEEN DATE '2024-03-07' AND DATE '2024-03-14'
+)
+"""
+
+# Mail item attribution for send days 2024-03-07..2024-03-14 (last open, per page area).
+PERSONAL_MAIL_ITEM_ATTRIBUTION_SQL = """
+WITH touch AS (
+  SELECT DISTINCT o.offer_id, o.campaign_id, o.device, c.area_type, o.member_id, k.goods_id, o.sent_at, o.opened_at
+  FROM offer_log o, unnest(o.contents) AS u(c) JOIN sku_catalog k ON k.sku_id = c.sku_id
+  WHERE o.status = '0' AND o.channel = 1 AND o.opened_at IS NOT NULL
+    AND CAST(o.sent_at AS DATE) BETWEEN DATE '2024-03-07' AND DATE '2024-03-14'
+    AND c.contents_type = 'goods' AND c.deleted_at IS NULL
+), nxt AS (
+  SELECT *, lead(opened_at) OVER (PARTITION BY campaign_id, device, member_id, area_type, goods_id
+                                  ORDER BY opened_at, offer_id) AS next_at
+  FROM touch
+), kept AS (SELECT * FROM nxt WHERE CAST(opened_at AS DATE) < CAST(sent_at AS DATE) + 8),
+purchase AS (
+  SELECT o.member_id, k.goods_id, o.ordered_at AS outcome_at,
+         CAST(sum(round(l.price * (1 + o.tax_rate), 0) * l.quantity) AS BIGINT) AS amount
+  FROM shop_orders o JOIN order_lines l USING (order_id) JOIN sku_catalog k USING (sku_id)
+  WHERE o.mall_id = 1 AND l.cancel_flag = 0 GROUP BY ALL
+), fav AS (
+  SELECT DISTINCT f.member_id, k.goods_id, f.added_at AS outcome_at, f.deleted_at
+  FROM (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY favorite_id
+        ORDER BY archived DESC) AS rn FROM favorite_log) WHERE rn = 1) f
+  JOIN sku_catalog k USING (sku_id)
+)
+SELECT n.offer_id, n.campaign_id, CAST(n.device AS TINYINT) AS device, CAST(n.area_type AS INTEGER) AS area_type,
+       n.member_id, n.goods_id, n.opened_at, 'purchase' AS kind, p.outcome_at, p.amount
+FROM kept n JOIN purchase p ON p.member_id = n.member_id AND p.goods_id = n.goods_id
+ AND p.outcome_at > n.opened_at AND p.outcome_at <= n.opened_at + INTERVAL 1 DAY
+ AND (n.next_at IS NULL OR p.outcome_at < n.next_at)
+UNION ALL
+SELECT n.offer_id, n.campaign_id, CAST(n.device AS TINYINT), CAST(n.area_type AS INTEGER), n.member_id, n.goods_id,
+       n.opened_at, 'favorite', f.outcome_at, CAST(NULL AS BIGINT)
+FROM kept n JOIN fav f ON f.member_id = n.member_id AND f.goods_id = n.goods_id
+ AND f.outcome_at > n.opened_at AND f.outcome_at <= n.opened_at + INTERVAL 1 DAY
+ AND (n.next_at IS NULL OR f.outcome_at < n.next_at)
+ AND (f.deleted_at IS NULL OR f.deleted_at > n.opened_at)
+"""
