@@ -148,13 +148,16 @@ def monthly_site_report(t: Tables, folder: str, month: date) -> dict[str, Stored
     """The whole monthly run: page, screen, landing, price-type, payment and
     audience reports replace their month; rankings are replaced whole."""
     s = t.web_sessions
+    # The month's page and app hits (with the month before, for rankings) are
+    # computed once and staged; every report below reads them.
+    traffic = reports.MonthTraffic(s, month, stage=lambda df, name: staged(df, t.spark, name))
     sales = reports.valid_sales_lines(t.shop_orders, t.order_lines, *month_bounds(month))
-    member_days = reports.member_visit_days(s, t.shop_members, month)
-    visitors = reports.price_type_visitors(s, month)
+    member_days = staged(reports.member_visit_days(s, t.shop_members, month, traffic), t.spark, "member-days")
+    visitors = reports.price_type_visitors(s, month, traffic)
     monthly = {
-        "web_page_report": reports.web_page_report(s, month),
-        "app_screen_report": reports.app_screen_report(s, month),
-        "landing_page_report": reports.landing_page_report(s, month),
+        "web_page_report": reports.web_page_report(s, month, traffic),
+        "app_screen_report": reports.app_screen_report(s, month, traffic),
+        "landing_page_report": reports.landing_page_report(s, month, traffic),
         "price_type_report": reports.price_type_report(visitors, sales, month),
         "payment_report": reports.payment_report(t.shop_orders, t.order_lines, month),
         "new_visitor_report": reports.new_visitor_report(s, month),
@@ -164,8 +167,8 @@ def monthly_site_report(t: Tables, folder: str, month: date) -> dict[str, Stored
             member_days, t.shop_orders, t.order_lines, month),
     }
     out = {name: refresh_month(t, folder, name, df, month) for name, df in monthly.items()}
-    web = reports.web_entity_visitors(s, month)
-    app = reports.app_brand_visitors(s, month)
+    web = reports.web_entity_visitors(s, month, traffic)
+    app = reports.app_brand_visitors(s, month, traffic)
     rankings = {
         "shop_sales_ranking": reports.sales_ranking(t.shop_orders, t.order_lines, t.sku_catalog, month, "shop_name"),
         "brand_sales_ranking": reports.sales_ranking(t.shop_orders, t.order_lines, t.sku_catalog, month, "brand_name"),

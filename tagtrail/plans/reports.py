@@ -93,10 +93,15 @@ def report_sessions(sessions: DataFrame, start: date, end: date) -> DataFrame:
     return rows.join(flagged, "visitor_id", "left_anti")
 
 
-def report_page_hits(sessions: DataFrame, start: date, end: date) -> DataFrame:
-    """Report-traffic page hits (copies once, flagged visitors removed) with
-    device, labels and the session's last checkout hit number."""
-    web, flagged = _report_web(sessions, start, end)
+def flagged_visitors(sessions: DataFrame, start: date, end: date) -> DataFrame:
+    """Visitors with a crawler-signature row on the report property in shards ``start..end``."""
+    return _report_web(sessions, start, end)[1]
+
+
+def page_hits(sessions: DataFrame, start: date, end: date) -> DataFrame:
+    """Page hits of the report property's rows without in-app web views, copies
+    once, flagged visitors *not yet* removed (see :func:`report_page_hits`)."""
+    web, _flagged = _report_web(sessions, start, end)
     exploded = web.select(
         *_keys(), F.col("traffic.source").alias("source"), F.col("traffic.medium").alias("medium"),
         F.col("geo.network_location").alias("network"), F.col("totals.bounces").alias("bounces"),
@@ -108,8 +113,55 @@ def report_page_hits(sessions: DataFrame, start: date, end: date) -> DataFrame:
         F.coalesce(F.col("h.is_entrance"), F.lit(False)).alias("is_entrance"),
         F.col("h.page.path").alias("path"), F.col("h.custom_variables").alias("custom_variables")).distinct()
     path = F.col("path")
-    return (hits.join(flagged, "visitor_id", "left_anti")
-            .withColumn("device", web_device(path)).withColumn("labels", web_page_labels(path)))
+    return hits.withColumn("device", web_device(path)).withColumn("labels", web_page_labels(path))
+
+
+def report_page_hits(sessions: DataFrame, start: date, end: date) -> DataFrame:
+    """Report-traffic page hits (copies once, flagged visitors removed) with
+    device, labels and the session's last checkout hit number."""
+    return page_hits(sessions, start, end).join(flagged_visitors(sessions, start, end), "visitor_id", "left_anti")
+
+
+class MonthTraffic:
+    """The session-log inputs of one report month and the month before it.
+
+    Built once per monthly run and passed to every report: page hits and app
+    hits of both months are computed (copies removed) once, optionally staged
+    in the shared folder, and each report takes its month (and, for the web,
+    removes the visitors flagged in its own period).
+    """
+
+    def __init__(self, sessions: DataFrame, month: date, stage=None):
+        self.sessions = sessions
+        self.month = month.replace(day=1)
+        self.prev = previous_month(self.month)
+        first, last = month_bounds(self.prev)[0], _month_shards(self.month)[1]
+        keep = stage if stage is not None else (lambda df, name: df)
+        self.web2 = keep(page_hits(sessions, first, last), "report-page-hits")
+        self.app2 = keep(app_hits(sessions, first, last), "report-app-hits")
+        self.flag1 = flagged_visitors(sessions, *_month_shards(self.month))
+        self.flag2 = flagged_visitors(sessions, first, last)
+
+    def web_month(self) -> DataFrame:
+        return (self.web2.where(F.col("month") == F.lit(self.month))
+                .join(self.flag1, "visitor_id", "left_anti"))
+
+    def web_two_months(self) -> DataFrame:
+        return self.web2.join(self.flag2, "visitor_id", "left_anti")
+
+    def app_month(self) -> DataFrame:
+        return self.app2.where(F.col("month") == F.lit(self.month))
+
+    def app_two_months(self) -> DataFrame:
+        return self.app2
+
+
+def _web_hits(sessions, month, traffic):
+    return traffic.web_month() if traffic is not None else report_page_hits(sessions, *_month_shards(month))
+
+
+def _app_hits(sessions, month, traffic):
+    return traffic.app_month() if traffic is not None else app_hits(sessions, *_month_shards(month))
 
 
 def app_hits(sessions: DataFrame, start: date, end: date) -> DataFrame:
@@ -167,9 +219,9 @@ def classify_web_pages(sessions: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- page, screen and landing reports
 
-def web_page_report(sessions: DataFrame, month: date) -> DataFrame:
+def web_page_report(sessions: DataFrame, month: date, traffic: MonthTraffic | None = None) -> DataFrame:
     """Per device and page category: users, views, bounce rate and later-checkout conversion rate."""
-    hits = report_page_hits(sessions, *_month_shards(month))
+    hits = _web_hits(sessions, month, traffic)
     labeled = hits.select("*", F.explode("labels").alias("category"))
     later_checkout = F.coalesce(F.col("hit_number") < F.col("checkout_hit"), F.lit(False))
     per_visitor = labeled.groupBy("day", "device", "category", "visitor_id").agg(
@@ -186,9 +238,9 @@ def web_page_report(sessions: DataFrame, month: date) -> DataFrame:
                       fraction("converted", "users").alias("conversion_rate"))
 
 
-def app_screen_report(sessions: DataFrame, month: date) -> DataFrame:
+def app_screen_report(sessions: DataFrame, month: date, traffic: MonthTraffic | None = None) -> DataFrame:
     """Per screen category: users and views of the apps, as device 3, rates NULL."""
-    hits = app_hits(sessions, *_month_shards(month))
+    hits = _app_hits(sessions, month, traffic)
     labels = app_screen_labels(F.col("screen_name"), F.col("hit_type"), F.col("app_version"),
                                F.col("property"))
     labeled = hits.select("day", "visitor_id", F.explode(labels).alias("category"))
@@ -201,9 +253,9 @@ def app_screen_report(sessions: DataFrame, month: date) -> DataFrame:
                       F.lit(None).cast("decimal(10,4)").alias("conversion_rate"))
 
 
-def landing_page_report(sessions: DataFrame, month: date) -> DataFrame:
+def landing_page_report(sessions: DataFrame, month: date, traffic: MonthTraffic | None = None) -> DataFrame:
     """Entrance hits per device, page category (1-8) and source class: users and bounce rate."""
-    hits = report_page_hits(sessions, *_month_shards(month)).where("is_entrance")
+    hits = _web_hits(sessions, month, traffic).where("is_entrance")
     labeled = hits.select("*", F.explode(F.filter("labels", lambda x: x != ALL)).alias("category"),
                           traffic_source_class(F.col("medium"), F.col("source"), F.col("network"))
                           .alias("source_class"))
@@ -217,14 +269,13 @@ def landing_page_report(sessions: DataFrame, month: date) -> DataFrame:
                       fraction("bounced", "entrances").alias("bounce_rate"))
 
 
-def price_type_visitors(sessions: DataFrame, month: date) -> DataFrame:
+def price_type_visitors(sessions: DataFrame, month: date, traffic: MonthTraffic | None = None) -> DataFrame:
     """Product-page users per device and price type (1 full, 2 sale), web and app."""
-    start, end = _month_shards(month)
-    web = (report_page_hits(sessions, start, end)
+    web = (_web_hits(sessions, month, traffic)
            .where(F.array_contains("labels", PRODUCT))
            .select("day", "device", F.col("path").alias("page"), "visitor_id"))
     screen = F.col("screen_name")
-    app = (app_hits(sessions, start, end)
+    app = (_app_hits(sessions, month, traffic)
            .where((F.col("hit_type") == "APPVIEW") & (screen.contains("/goods/") | screen.startswith("goods-sale")))
            .select("day", F.lit(3).cast("tinyint").alias("device"), screen.alias("page"), "visitor_id"))
     both = web.unionByName(app).withColumn(
@@ -248,11 +299,12 @@ def new_visitor_report(sessions: DataFrame, month: date) -> DataFrame:
 
 # ---------------------------------------------------------------- members
 
-def member_visit_days(sessions: DataFrame, members: DataFrame, month: date) -> DataFrame:
+def member_visit_days(sessions: DataFrame, members: DataFrame, month: date,
+                      traffic: MonthTraffic | None = None) -> DataFrame:
     """Distinct (day, device, member) of logged-in visits: web by the member
     variable on page hits, app by the app token of the session."""
     start, end = _month_shards(month)
-    web = (report_page_hits(sessions, start, end)
+    web = (_web_hits(sessions, month, traffic)
            .select("day", "device", F.explode("custom_variables").alias("v"))
            .where(F.col("v.name") == "mid")
            .select("day", "device", member_id_of(F.col("v.value")).alias("member_id"))
@@ -398,11 +450,11 @@ def sales_ranking(orders: DataFrame, lines: DataFrame, catalog: DataFrame, month
 
 # ---------------------------------------------------------------- entity visitors and rankings
 
-def web_entity_visitors(sessions: DataFrame, month: date) -> DataFrame:
+def web_entity_visitors(sessions: DataFrame, month: date, traffic: MonthTraffic | None = None) -> DataFrame:
     """Web users per shop slug (kind 1) and brand slug (kind 2) for the month and the one before."""
     prev = previous_month(month)
     start, end = month_bounds(prev)[0], _month_shards(month)[1]
-    hits = report_page_hits(sessions, start, end)
+    hits = traffic.web_two_months() if traffic is not None else report_page_hits(sessions, start, end)
     s = stripped_path(F.col("path"))
     shop = F.array_contains("labels", 3)
     brand = F.array_contains("labels", 4)
@@ -414,12 +466,12 @@ def web_entity_visitors(sessions: DataFrame, month: date) -> DataFrame:
     return out.select("month", "kind", "slug", "users")
 
 
-def app_brand_visitors(sessions: DataFrame, month: date) -> DataFrame:
+def app_brand_visitors(sessions: DataFrame, month: date, traffic: MonthTraffic | None = None) -> DataFrame:
     """App users per brand id from brand searches for the month and the one before."""
     prev = previous_month(month)
     start, end = month_bounds(prev)[0], _month_shards(month)[1]
     screen = F.col("screen_name")
-    hits = (app_hits(sessions, start, end)
+    hits = ((traffic.app_two_months() if traffic is not None else app_hits(sessions, start, end))
             .where((F.col("hit_type") == "APPVIEW") & (screen.startswith("search/") | screen.contains("/search/")))
             .select("month", "day", "visitor_id", query_number(screen, "p_tbid").alias("brand_id"))
             .where(F.col("brand_id").isNotNull()))
