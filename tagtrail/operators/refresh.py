@@ -149,6 +149,17 @@ class StoredTable:
         self.append(df)
 
 
+def materialize(table: StoredTable, df: DataFrame, mode: str = "replace") -> StoredTable:
+    """Recreate the table from ``df`` (``mode='replace'``) or append ``df`` to it."""
+    if mode == "replace":
+        table.replace_all(df)
+    elif mode == "append":
+        table.append(df)
+    else:
+        raise ValueError(f"unknown mode {mode!r}")
+    return table
+
+
 def _in_window(value, since, until) -> bool:
     return value is not None and value >= since and (until is None or value < until)
 

@@ -53,15 +53,36 @@ def refresh_mass_mail(t: Tables, folder: str, run_date: date, rows: DataFrame |
 
 
 def backfill_mass_mail(t: Tables, folder: str, start: date, end: date) -> StoredTable:
-    """Recompute the mass mail mart for send days ``[start, end)`` and replace only that range.
-
-    Visits are read from shards ``start`` to ``end - 1 + 8`` days, so each send
-    day sees its full eight-day visit window.
+    """Recompute the mass mail mart for send days ``[start, end)`` and replace only that range."""
+    return backfill_range(t, folder, "mass_mail_daily", start, end)
+
+
+# Daily marts a backfill can recompute: (function of visit rows and tables, layouts, date column).
+BACKFILL_MARTS = {
+    "mass_mail_daily": (lambda t, v, a, b: mail.mass_mail_daily(v, t.mail_sends, t.mail_recipients, a, b),
+                        ("mail_mass",), "send_date"),
+    "transactional_mail_daily": (
+        lambda t, v, a, b: mail.transactional_mail_daily(v, t.mail_sends, t.mail_recipients, a, b),
+        ("mail_transactional",), "send_date"),
+    "new_arrival_daily": (lambda t, v, a, b: mail.new_arrival_daily(v, t.mail_sends, t.mail_recipients, a, b),
+                          ("mail_new_arrival",), "send_date"),
+    "line_daily": (lambda t, v, a, b: line.line_daily(v, a, b),
+                   ("line_mass", "line_timeline", "line_rich_menu"), "day"),
+    "push_clicks": (lambda t, v, a, b: push.push_clicks(v, a, b), ("push_webview", "push_app"), "send_date"),
+}
+
+
+def backfill_range(t: Tables, folder: str, name: str, start: date, end: date) -> StoredTable:
+    """Recompute the daily mart ``name`` for days ``[start, end)`` and replace only that range.
+
+    Sessions are read up to eight days past the range, so every send day in
+    it gets its whole visit window (the same cap as the daily run).
     """
-    rows = visits.visit_history(t.web_sessions, t.campaign_mapping, start, end + days(7), ("mail_mass",))
-    fresh = mail.mass_mail_daily(rows, t.mail_sends, t.mail_recipients, start, end)
-    table = _table(t.spark, folder, "mass_mail_daily", fresh, ["send_date"])
-    return refresh_window(table, fresh, "send_date", start, until=end)
+    compute, layouts, col = BACKFILL_MARTS[name]
+    rows = visits.visit_history(t.web_sessions, t.campaign_mapping, start, end + days(7), layouts)
+    fresh = compute(t, rows, start, end)
+    table = _table(t.spark, folder, name, fresh, [col])
+    return refresh_window(table, fresh, col, start, until=end)
 
 
 def visit_history_batch(t: Tables, run_date: date) -> DataFrame:

@@ -107,3 +107,10 @@ def test_last_touch_credit_matches_brute_force(spark):
             if (mo, go) == (m, g) and at < oat <= at + timedelta(days=1) and (nxt_at is None or oat < nxt_at):
                 want.append((off, oat, amt))
     assert got == sorted(want)
+
+
+def test_normalize_timestamps_shifts_zone_and_format(spark):
+    from tagtrail.functions.time import normalize_timestamps
+    df = spark.createDataFrame([("2024-03-01 15:30:00",), ("bad",)], "t string")
+    got = [r.t for r in normalize_timestamps(df, ["t"], "yyyy-MM-dd HH:mm:ss", "yyyy/MM/dd HH:mm").collect()]
+    assert got == ["2024/03/02 00:30", None]
