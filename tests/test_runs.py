@@ -33,3 +33,19 @@ def test_daily_run_matches_each_mart(spark, data_root, tmp_path):
     hourly = stored["hourly"].read()
     expected = runs.new_arrival_hourly(spark, root)
     assert _bag(hourly, expected.columns) == _bag(expected, expected.columns)
+
+
+def test_csv_exchange_returns_the_visit_history(spark, data_root):
+    root = os.path.join(data_root, "sf0.1")
+    expected = runs.visit_history(spark, root)
+    loaded = runs.visit_history_csv_exchange(spark, root)
+    assert _bag(loaded, expected.columns) == _bag(expected, expected.columns)
+
+
+def test_tsv_export_has_one_line_per_mart_row(spark, data_root):
+    root = os.path.join(data_root, "sf0.1")
+    mart = runs.mass_mail_daily(spark, root)
+    lines = [r.line.split("\t") for r in runs.mass_mail_tsv_export(spark, root).collect()]
+    assert len(lines) == mart.count() and all(len(f) == len(mart.columns) for f in lines)
+    days = {f[0] for f in lines}
+    assert all(len(d) == 10 and d[4] == "/" and d[7] == "/" for d in days)
