@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtrail.functions.time import ntz_literal
-from tagtrail.operators.attribution import credit_outcomes, with_next_touch
+from tagtrail.operators.attribution import attribute_last_touch
 from tagtrail.operators.lookup import bounded_broadcast
 from tagtrail.operators.rates import count_if
 from tagtrail.operators.windows import densify_hours, latest_per_key
@@ -135,12 +135,13 @@ def personal_mail_item_attribution(offers: DataFrame, catalog: DataFrame, orders
     Unopened touches are dropped before ``lead``; the eight-day limit on the
     open is applied after it, so a late open still ends the previous touch.
     """
-    touches = advertised_goods(offers, catalog, 1, since, until, with_area=True).where(
-        F.col("opened_at").isNotNull())
-    touches = with_next_touch(touches, ["campaign_id", "device", "member_id", "area_type", "goods_id"],
-                              "opened_at", "offer_id")
-    touches = touches.where(F.to_date("opened_at") < F.date_add(F.to_date("sent_at"), days_after))
-    credited = credit_outcomes(touches, outcomes(orders, lines, catalog, favorites), "opened_at")
+    touches = (advertised_goods(offers, catalog, 1, since, until, with_area=True)
+               .where(F.col("opened_at").isNotNull())
+               .withColumn("eligible", F.to_date("opened_at") < F.date_add(F.to_date("sent_at"), days_after)))
+    credited = attribute_last_touch(
+        touches, outcomes(orders, lines, catalog, favorites),
+        ["campaign_id", "device", "member_id", "area_type", "goods_id"], "opened_at", "offer_id",
+        eligible_col="eligible")
     return credited.select("offer_id", "campaign_id", F.col("device").cast("tinyint"),
                            F.col("area_type").cast("int"), "member_id", "goods_id", "opened_at",
                            "kind", "outcome_at", F.col("amount").cast("bigint"))
@@ -152,9 +153,8 @@ def personal_line_item_attribution(offers: DataFrame, catalog: DataFrame, orders
     """Outcomes credited to the last LINE delivery of an advertised goods within
     one day, per campaign, device, member and goods (no page area)."""
     touches = advertised_goods(offers, catalog, 2, since, until, with_area=False)
-    touches = with_next_touch(touches, ["campaign_id", "device", "member_id", "goods_id"],
-                              "sent_at", "offer_id")
-    credited = credit_outcomes(touches, outcomes(orders, lines, catalog, favorites), "sent_at")
+    credited = attribute_last_touch(touches, outcomes(orders, lines, catalog, favorites),
+                                    ["campaign_id", "device", "member_id", "goods_id"], "sent_at", "offer_id")
     return credited.select("offer_id", "campaign_id", F.col("device").cast("tinyint"),
                            "member_id", "goods_id", "sent_at", "kind", "outcome_at",
                            F.col("amount").cast("bigint"))
@@ -308,10 +308,11 @@ def new_arrival_item_attribution(deliveries: DataFrame, listed_goods: DataFrame,
     opened = (deliveries.where((F.col("device") == 2) & F.col("opened_at").isNotNull())
               .select("article_id", "campaign_id", "email_id", "send_date", "opened_at")
               .join(members, "email_id"))
-    touches = opened.join(listed_goods.select("article_id", "goods_id").distinct(), "article_id").distinct()
-    touches = with_next_touch(touches, ["campaign_id", "member_id", "goods_id"], "opened_at", "article_id")
-    touches = touches.where(F.to_date("opened_at") < F.date_add("send_date", days_after))
-    credited = credit_outcomes(touches, outcomes(orders, lines, catalog, favorites), "opened_at")
+    touches = (opened.join(listed_goods.select("article_id", "goods_id").distinct(), "article_id").distinct()
+               .withColumn("eligible", F.to_date("opened_at") < F.date_add("send_date", days_after)))
+    credited = attribute_last_touch(touches, outcomes(orders, lines, catalog, favorites),
+                                    ["campaign_id", "member_id", "goods_id"], "opened_at", "article_id",
+                                    eligible_col="eligible")
     return credited.select("article_id", "campaign_id", "email_id", "member_id", "goods_id",
                            "opened_at", "kind", "outcome_at", F.col("amount").cast("bigint"))
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tagtrail.operators.attribution import credit_outcomes, with_next_touch
+from tagtrail.operators.attribution import attribute_last_touch
 from tagtrail.operators.rates import fraction, percent
 from tagtrail.operators.windows import (densify_hours, dedupe_known_keys, equal_count_buckets,
                                         keep_changes, rank_desc)
@@ -89,23 +89,27 @@ def test_densify_hours_gives_24_rows_per_key(spark):
 def test_last_touch_credit_matches_brute_force(spark):
     rng = random.Random(11)
     base = datetime(2024, 3, 1)
-    touches = [(i, 1, rng.randint(1, 3), rng.randint(1, 3), base + timedelta(hours=rng.randint(0, 96)))
-               for i in range(60)]
-    outs = [(rng.randint(1, 3), rng.randint(1, 3), "purchase", base + timedelta(hours=rng.randint(0, 120)),
-             rng.randint(1, 9), None) for _ in range(80)]
-    tdf = spark.createDataFrame(touches, "offer_id long, campaign_id long, member_id long, goods_id long, at timestamp_ntz")
+    touches = [(i, 1, rng.randint(1, 3), rng.randint(1, 3), base + timedelta(hours=rng.randint(0, 96)),
+                rng.random() < 0.8) for i in range(60)]
+    outs = [(rng.randint(1, 3), rng.randint(1, 3), rng.choice(["purchase", "favorite"]),
+             base + timedelta(hours=rng.randint(0, 120)), rng.randint(1, 9),
+             rng.choice([None, base + timedelta(hours=rng.randint(0, 120))])) for _ in range(120)]
+    tdf = spark.createDataFrame(touches, "offer_id long, campaign_id long, member_id long, goods_id long, "
+                                         "at timestamp_ntz, ok boolean")
     odf = spark.createDataFrame(outs, "member_id long, goods_id long, kind string, outcome_at timestamp_ntz, "
                                       "amount long, deleted_at timestamp_ntz")
-    nxt = with_next_touch(tdf, ["campaign_id", "member_id", "goods_id"], "at", "offer_id")
-    got = sorted((r.offer_id, r.outcome_at, r.amount) for r in credit_outcomes(nxt, odf, "at").collect())
+    credited = attribute_last_touch(tdf, odf, ["campaign_id", "member_id", "goods_id"], "at", "offer_id",
+                                    eligible_col="ok")
+    got = sorted((r.offer_id, r.kind, r.outcome_at, r.amount) for r in credited.collect())
     want = []
-    for off, c, m, g, at in touches:
-        later = [(t2, o2) for o2, c2, m2, g2, t2 in touches
+    for off, c, m, g, at, ok in touches:
+        later = [(t2, o2) for o2, c2, m2, g2, t2, _ in touches
                  if (c2, m2, g2) == (c, m, g) and (t2, o2) > (at, off)]
         nxt_at = min(later)[0] if later else None
-        for mo, go, _, oat, amt, _ in outs:
-            if (mo, go) == (m, g) and at < oat <= at + timedelta(days=1) and (nxt_at is None or oat < nxt_at):
-                want.append((off, oat, amt))
+        for mo, go, kind, oat, amt, gone in outs:
+            if (ok and (mo, go) == (m, g) and at < oat <= at + timedelta(days=1)
+                    and (nxt_at is None or oat < nxt_at) and (gone is None or gone > at)):
+                want.append((off, kind, oat, amt))
     assert got == sorted(want)
 
 
