@@ -64,6 +64,16 @@ def _keys() -> list:
             local_date_from_epoch("start_epoch").alias("day")]
 
 
+def without_flagged(df: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Rows of visitors not in ``flagged``.
+
+    The flagged set (the crawler and the few visitors sharing its signature)
+    is broadcast behind a size check, so the anti join runs map-side and the
+    crawler's rows, a large share of all traffic, never meet in one task.
+    """
+    return df.join(bounded_broadcast(flagged), "visitor_id", "left_anti")
+
+
 def _report_web(sessions: DataFrame, start: date, end: date) -> tuple[DataFrame, DataFrame]:
     """Rows of the report property without in-app web views, and the visitors
     seen with the crawler signature in the same period (to be removed)."""
@@ -90,7 +100,7 @@ def report_sessions(sessions: DataFrame, start: date, end: date) -> DataFrame:
                       (F.size(page_hits) > 0).alias("has_page"),
                       F.exists(page_hits, lambda h: h["page"]["path"].startswith("/sp/")).alias("any_sp"),
                       *_fp(web)).distinct()
-    return rows.join(flagged, "visitor_id", "left_anti")
+    return without_flagged(rows, flagged)
 
 
 def flagged_visitors(sessions: DataFrame, start: date, end: date) -> DataFrame:
@@ -119,7 +129,7 @@ def page_hits(sessions: DataFrame, start: date, end: date) -> DataFrame:
 def report_page_hits(sessions: DataFrame, start: date, end: date) -> DataFrame:
     """Report-traffic page hits (copies once, flagged visitors removed) with
     device, labels and the session's last checkout hit number."""
-    return page_hits(sessions, start, end).join(flagged_visitors(sessions, start, end), "visitor_id", "left_anti")
+    return without_flagged(page_hits(sessions, start, end), flagged_visitors(sessions, start, end))
 
 
 class MonthTraffic:
@@ -143,11 +153,10 @@ class MonthTraffic:
         self.flag2 = flagged_visitors(sessions, first, last)
 
     def web_month(self) -> DataFrame:
-        return (self.web2.where(F.col("month") == F.lit(self.month))
-                .join(self.flag1, "visitor_id", "left_anti"))
+        return without_flagged(self.web2.where(F.col("month") == F.lit(self.month)), self.flag1)
 
     def web_two_months(self) -> DataFrame:
-        return self.web2.join(self.flag2, "visitor_id", "left_anti")
+        return without_flagged(self.web2, self.flag2)
 
     def app_month(self) -> DataFrame:
         return self.app2.where(F.col("month") == F.lit(self.month))
