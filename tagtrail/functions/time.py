@@ -26,10 +26,6 @@ def local_date_from_epoch(epoch: Column | str, zone: str = BUSINESS_ZONE) -> Col
     return F.to_date(local_from_epoch(epoch, zone))
 
 
-def month_start(col: Column) -> Column:
-    return F.trunc(col, "month")
-
-
 def ntz_literal(value) -> Column:
     """A wall-clock literal (datetime or date) as timestamp_ntz, independent of the session zone."""
     text = value.isoformat(sep=" ") if hasattr(value, "hour") else value.isoformat()

@@ -21,40 +21,17 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(dim) if n <= max_rows else dim
 
 
-def mapping_for(mapping: DataFrame, channel: int | None = None, detail: int | None = None) -> DataFrame:
-    """(parameter, campaign_id, detail) rows of one mapping channel/detail."""
+def lookup_campaign(df: DataFrame, mapping: DataFrame, key, channel: int | None = None,
+                    detail: int | None = None, how: str = "inner") -> DataFrame:
+    """Join tag parameters to campaigns through the mapping slice of a channel
+    (and detail): adds ``campaign_id`` and ``mapped_detail``. ``how`` is
+    'inner' (unmapped rows dropped) or 'left' (kept with NULLs)."""
     m = mapping
     if channel is not None:
         m = m.where(F.col("channel") == channel)
     if detail is not None:
         m = m.where(F.col("detail") == detail)
-    return m.select(
-        F.col("parameter").alias("m_parameter"),
-        F.col("campaign_id").alias("m_campaign_id"),
-        F.col("detail").cast("tinyint").alias("m_detail"),
-    )
-
-
-def lookup(df: DataFrame, key, dim: DataFrame, how: str = "inner") -> DataFrame:
-    """Join ``df`` to a mapping slice on ``key == m_parameter``."""
-    return df.join(bounded_broadcast(dim), key == F.col("m_parameter"), how)
-
-
-class CampaignMapping:
-    """The tag-parameter → campaign mapping, size-checked once per job.
-
-    Every slice of a mapping within the bound is itself within the bound, so
-    slices are broadcast without checking again.
-    """
-
-    def __init__(self, mapping: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT):
-        self.mapping = mapping
-        self.small = mapping.limit(max_rows + 1).count() <= max_rows
-
-    def slice(self, channel: int | None = None, detail: int | None = None) -> DataFrame:
-        dim = mapping_for(self.mapping, channel, detail)
-        return F.broadcast(dim) if self.small else dim
-
-    def join(self, df: DataFrame, key, channel: int | None = None, detail: int | None = None,
-             how: str = "inner") -> DataFrame:
-        return df.join(self.slice(channel, detail), key == F.col("m_parameter"), how)
+    dim = m.select(F.col("parameter").alias("_parameter"), "campaign_id",
+                   F.col("detail").cast("tinyint").alias("mapped_detail"))
+    key_col = F.col(key) if isinstance(key, str) else key
+    return df.join(bounded_broadcast(dim), key_col == F.col("_parameter"), how).drop("_parameter")

@@ -46,8 +46,3 @@ def fraction(num, den, places: int = 4, precision: int = 10) -> Column:
 def count_if(cond: Column) -> Column:
     """Number of rows where ``cond`` holds, as bigint (0 for none)."""
     return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
-
-
-def sum_if(cond: Column, value) -> Column:
-    """Sum of ``value`` over rows where ``cond`` holds, 0 for none."""
-    return F.coalesce(F.sum(F.when(cond, _c(value))), F.lit(0)).cast("bigint")

@@ -44,13 +44,6 @@ def day_between(col: Column, since: date, until: date) -> Column:
     return (col >= F.lit(since)) & (col < F.lit(until))
 
 
-def time_between(col: Column, since: date, until: date) -> Column:
-    """``since <= col < until`` for a timestamp_ntz column, day bounds at midnight."""
-    lo = F.lit(since).cast("timestamp_ntz")
-    hi = F.lit(until).cast("timestamp_ntz")
-    return (col >= lo) & (col < hi)
-
-
 def of_kind(visits: DataFrame, channel: int, detail) -> DataFrame:
     """Visit-history rows of one channel and one detail (or a list of details)."""
     details = detail if isinstance(detail, (list, tuple)) else [detail]

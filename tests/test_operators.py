@@ -118,3 +118,26 @@ def test_normalize_timestamps_shifts_zone_and_format(spark):
     df = spark.createDataFrame([("2024-03-01 15:30:00",), ("bad",)], "t string")
     got = [r.t for r in normalize_timestamps(df, ["t"], "yyyy-MM-dd HH:mm:ss", "yyyy/MM/dd HH:mm").collect()]
     assert got == ["2024/03/02 00:30", None]
+
+
+def test_lookup_campaign_inner_and_left(spark):
+    from tagtrail.operators.lookup import lookup_campaign
+    mapping = spark.createDataFrame([(1, 2, "mm001", 1001), (2, 2, "mm001", 5001), (3, 1, "N001_01", 6101)],
+                                    "channel int, detail int, parameter string, campaign_id long")
+    tags = spark.createDataFrame([("mm001",), ("zz",), (None,)], "source string")
+    inner = lookup_campaign(tags, mapping, "source", channel=1, detail=2)
+    assert [(r.source, r.campaign_id) for r in inner.collect()] == [("mm001", 1001)]
+    left = lookup_campaign(tags, mapping, "source", channel=3, how="left")
+    assert sorted((r.source or "", r.campaign_id or 0) for r in left.collect()) == [("", 0), ("mm001", 0), ("zz", 0)]
+
+
+def test_materialize_replace_and_append(spark, tmp_path):
+    from datetime import date
+    from tagtrail.operators.refresh import StoredTable, materialize
+    schema = "d date, v long"
+    t = StoredTable(spark, str(tmp_path / "t"), spark.createDataFrame([], schema).schema, ["d"])
+    materialize(t, spark.createDataFrame([(date(2024, 1, 1), 1)], schema), "append")
+    materialize(t, spark.createDataFrame([(date(2024, 1, 2), 2)], schema), "append")
+    assert t.read().count() == 2
+    materialize(t, spark.createDataFrame([(date(2024, 1, 3), 3)], schema), "replace")
+    assert [tuple(r) for r in t.read().collect()] == [(date(2024, 1, 3), 3)]
