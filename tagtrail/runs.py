@@ -43,6 +43,7 @@ def _mart_visits(t: Tables, layouts, run_date=D) -> DataFrame:
 # ---------------------------------------------------------------- visit attribution
 
 def visit_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Visit rows of the run's two web shard days: Tokyo visit time, tag send date, conversion flag, whole-unit revenue."""
     t = Tables(spark, root)
     return visits.visit_sessions(t.web_sessions, *_daily_shards())
 
@@ -71,6 +72,7 @@ visits_notice_app = _layout("notice_app")
 
 
 def visit_history(spark: SparkSession, root: str) -> DataFrame:
+    """The visit history of the run's two shard days: every tag layout, bag union."""
     t = Tables(spark, root)
     return visits.visit_history(t.web_sessions, t.campaign_mapping, *_daily_shards())
 
@@ -78,30 +80,35 @@ def visit_history(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- mail
 
 def mass_mail_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Mass mail funnel per send day (D-8..D-1) and campaign: sends, PC opens, clickers, converters, revenue, rates."""
     t = Tables(spark, root)
     return mail.mass_mail_daily(_mart_visits(t, ("mail_mass",)), t.mail_sends, t.mail_recipients,
                                 *_mart_args())
 
 
 def transactional_mail_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Transactional mail per send day and campaign: sends by carrier, opens, visit rows, conversions, revenue."""
     t = Tables(spark, root)
     return mail.transactional_mail_daily(_mart_visits(t, ("mail_transactional",)), t.mail_sends,
                                          t.mail_recipients, *_mart_args())
 
 
 def new_arrival_daily(spark: SparkSession, root: str) -> DataFrame:
+    """New-arrival mail per send day, campaign and edition: distinct emails sent, opened, clicked, converted; revenue."""
     t = Tables(spark, root)
     return mail.new_arrival_daily(_mart_visits(t, ("mail_new_arrival",)), t.mail_sends,
                                   t.mail_recipients, *_mart_args())
 
 
 def new_arrival_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """New-arrival mail by hour of day: distinct sends, opens and clicks per campaign and edition, 24 rows each."""
     t = Tables(spark, root)
     return mail.new_arrival_hourly(_mart_visits(t, ("mail_new_arrival",)), t.mail_sends,
                                    t.mail_recipients, *_mart_args())
 
 
 def mail_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Daily snapshot per mail list type: reachable subscribed addresses and openers of the past year."""
     t = Tables(spark, root)
     return mail.mail_audience(t.member_emails, t.mail_recipients, t.mail_sends, D)
 
@@ -109,12 +116,14 @@ def mail_audience(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- LINE and notices
 
 def line_daily(spark: SparkSession, root: str) -> DataFrame:
+    """LINE clickers, converters and revenue: mass and timeline by send day, rich menu by visit day."""
     t = Tables(spark, root)
     return line.line_daily(_mart_visits(t, ("line_mass", "line_timeline", "line_rich_menu")),
                            *_mart_args())
 
 
 def notice_visits_daily(spark: SparkSession, root: str) -> DataFrame:
+    """On-site and in-app notice clickers, converters and revenue per visit day and campaign, all/iOS/Android."""
     t = Tables(spark, root)
     since, until = _daily_shards()
     rows = visits.visit_history(t.web_sessions, t.campaign_mapping, since, until,
@@ -125,35 +134,42 @@ def notice_visits_daily(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- push
 
 def push_sends(spark: SparkSession, root: str) -> DataFrame:
+    """Push sends per day, OS, category (and item for personalised pushes), a member's send time once."""
     t = Tables(spark, root)
     return push.push_sends(t.push_log, *send_window(D))
 
 
 def push_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """Push clicks, conversions and revenue per send day, detail, OS and campaign, with campaigns per day."""
     t = Tables(spark, root)
     return push.push_clicks(_mart_visits(t, PUSH_LAYOUTS), *_mart_args())
 
 
 def push_campaign_results(spark: SparkSession, root: str) -> DataFrame:
+    """Push sends and clicks per campaign under the campaign rules (mass sends split evenly)."""
     t = Tables(spark, root)
     return push.push_campaign_results(t.push_log, _mart_visits(t, PUSH_LAYOUTS), *_mart_args())
 
 
 def push_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily push mart: iOS, Android and total measures per campaign with per-OS rates."""
     return push.push_daily(push_campaign_results(spark, root))
 
 
 def push_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Push sends and clicks by hour of day, campaign and OS, 24 rows each."""
     t = Tables(spark, root)
     return push.push_hourly(t.push_log, _mart_visits(t, PUSH_LAYOUTS), *_mart_args())
 
 
 def push_active_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct OS and visitor with a native or web-view push open in the past year."""
     t = Tables(spark, root)
     return push.push_active_visitors(t.web_sessions, D)
 
 
 def push_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Daily push audience per OS: opted-in members per category on their newest device, active visitors."""
     t = Tables(spark, root)
     return push.push_audience(t.push_log, push.push_active_visitors(t.web_sessions, D), D)
 
@@ -161,34 +177,40 @@ def push_audience(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- item attribution
 
 def purchases_by_goods(spark: SparkSession, root: str) -> DataFrame:
+    """Uncancelled main-mall spend per order time, member and goods (tax included, rounded per unit)."""
     t = Tables(spark, root)
     return items.purchases_by_goods(t.shop_orders, t.order_lines, t.sku_catalog, config.OUTCOMES_SINCE)
 
 
 def favorites_by_goods(spark: SparkSession, root: str) -> DataFrame:
+    """Favourites merged by id (archived copy wins): distinct member, goods, added and deleted times."""
     t = Tables(spark, root)
     return items.favorites_by_goods(t.favorite_log, t.sku_catalog, config.OUTCOMES_SINCE)
 
 
 def personal_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Personalised mail and LINE deliveries of the send window in one schema."""
     t = Tables(spark, root)
     return items.personal_deliveries(t.offer_log, t.mail_sends, t.mail_recipients, t.member_emails,
                                      *send_window(D))
 
 
 def personal_mail_item_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases and favourites credited to the last open of an advertised goods within one day."""
     t = Tables(spark, root)
     return items.personal_mail_item_attribution(t.offer_log, t.sku_catalog, t.shop_orders,
                                                 t.order_lines, t.favorite_log, *send_window(D))
 
 
 def personal_line_item_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases and favourites credited to the last LINE delivery of an advertised goods within one day."""
     t = Tables(spark, root)
     return items.personal_line_item_attribution(t.offer_log, t.sku_catalog, t.shop_orders,
                                                 t.order_lines, t.favorite_log, *send_window(D))
 
 
 def personal_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Personalised results per send day, campaign, channel, device and page area."""
     t = Tables(spark, root)
     since, until = _mart_args()
     return items.personal_daily(
@@ -198,6 +220,7 @@ def personal_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def personal_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Personalised sends, opens, clicks and bought items by hour of day, 24 rows per key."""
     t = Tables(spark, root)
     return items.personal_hourly(
         items.personal_deliveries(t.offer_log, t.mail_sends, t.mail_recipients, t.member_emails,
@@ -211,35 +234,43 @@ M = config.REPORT_MONTH
 
 
 def flagged_bot_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors removed from the month's web reports for the crawler signature, with session counts."""
     return reports.flagged_bot_visitors(Tables(spark, root).web_sessions, M)
 
 
 def classify_web_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every unique web page hit with each of its page categories."""
     return reports.classify_web_pages(Tables(spark, root).web_sessions)
 
 
 def web_page_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly web page report per device and category: users, views, bounce and conversion rates."""
     return reports.web_page_report(Tables(spark, root).web_sessions, M)
 
 
 def app_screen_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly app screen report per category: users and views."""
     return reports.app_screen_report(Tables(spark, root).web_sessions, M)
 
 
 def landing_page_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly landing report per device, category and traffic source class: users and bounce rate."""
     return reports.landing_page_report(Tables(spark, root).web_sessions, M)
 
 
 def price_type_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly product-page users per device and price type, web and app."""
     return reports.price_type_visitors(Tables(spark, root).web_sessions, M)
 
 
 def valid_sales_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines of the report month that count as sales."""
     t = Tables(spark, root)
     return reports.valid_sales_lines(t.shop_orders, t.order_lines, *month_bounds(M))
 
 
 def price_type_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly sales per device and price type merged with product-page users."""
     t = Tables(spark, root)
     return reports.price_type_report(reports.price_type_visitors(t.web_sessions, M),
                                      reports.valid_sales_lines(t.shop_orders, t.order_lines,
@@ -247,61 +278,73 @@ def price_type_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly distinct orders per device, member type and payment group."""
     t = Tables(spark, root)
     return reports.payment_report(t.shop_orders, t.order_lines, M)
 
 
 def shop_sales_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Last month's shop sales ranked by sales and by growth over the month before."""
     t = Tables(spark, root)
     return reports.sales_ranking(t.shop_orders, t.order_lines, t.sku_catalog, M, "shop_name")
 
 
 def brand_sales_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Last month's brand sales ranked by sales and by growth over the month before."""
     t = Tables(spark, root)
     return reports.sales_ranking(t.shop_orders, t.order_lines, t.sku_catalog, M, "brand_name")
 
 
 def web_entity_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly web users per shop and brand slug for the report month and the one before."""
     return reports.web_entity_visitors(Tables(spark, root).web_sessions, M)
 
 
 def app_brand_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly app users per brand id from brand searches, two months."""
     return reports.app_brand_visitors(Tables(spark, root).web_sessions, M)
 
 
 def shop_visitor_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Open main-mall shops ranked by last month's web users and by growth."""
     t = Tables(spark, root)
     return reports.shop_visitor_ranking(reports.web_entity_visitors(t.web_sessions, M), t.sku_catalog, M)
 
 
 def brand_visitor_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Brands ranked by last month's web and app users and by growth."""
     t = Tables(spark, root)
     return reports.brand_visitor_ranking(reports.web_entity_visitors(t.web_sessions, M),
                                          reports.app_brand_visitors(t.web_sessions, M), t.sku_catalog, M)
 
 
 def new_visitor_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly users per device and new-visit flag, web and app."""
     return reports.new_visitor_report(Tables(spark, root).web_sessions, M)
 
 
 def member_visit_days(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct day, device and member of logged-in visits in the report month."""
     t = Tables(spark, root)
     return reports.member_visit_days(t.web_sessions, t.shop_members, M)
 
 
 def audience_by_sex(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly logged-in member-days per device and sex."""
     t = Tables(spark, root)
     return reports.audience_by_sex(reports.member_visit_days(t.web_sessions, t.shop_members, M),
                                    t.shop_members, M)
 
 
 def audience_by_age(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly logged-in member-days per device and age band."""
     t = Tables(spark, root)
     return reports.audience_by_age(reports.member_visit_days(t.web_sessions, t.shop_members, M),
                                    t.shop_members, M)
 
 
 def audience_by_spend_decile(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly logged-in member-days per device and spend decile of the previous year."""
     t = Tables(spark, root)
     return reports.audience_by_spend_decile(reports.member_visit_days(t.web_sessions, t.shop_members, M),
                                             t.shop_orders, t.order_lines, M)
@@ -310,28 +353,34 @@ def audience_by_spend_decile(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- extracts
 
 def session_hits_flat(spark: SparkSession, root: str) -> DataFrame:
+    """One row per hit of every session row with the session's key fields and Tokyo visit time."""
     return extracts.session_hits_flat(Tables(spark, root).web_sessions)
 
 
 def stitch_identities(spark: SparkSession, root: str) -> DataFrame:
+    """Visitor-to-member timeline: first link and each change of member per visitor."""
     t = Tables(spark, root)
     return extracts.stitch_identities(t.web_sessions, t.campaign_mapping, t.member_emails)
 
 
 def ab_test_visits(spark: SparkSession, root: str) -> DataFrame:
+    """Yesterday's PC new-arrival visits on their send day: revenue per send day, email and topics flag."""
     t = Tables(spark, root)
     return extracts.ab_test_visits(t.web_sessions, t.campaign_mapping, D - days(1))
 
 
 def app_error_events(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct app measurement-error events of the last two days with uid, version and device."""
     return extracts.app_error_events(Tables(spark, root).web_sessions, *_daily_shards())
 
 
 def unsupported_app_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Each app uid's newest session on an unsupported device."""
     return extracts.unsupported_app_devices(Tables(spark, root).web_sessions)
 
 
 def unsupported_web_members(spark: SparkSession, root: str) -> DataFrame:
+    """Members whose newest mobile web device of the last two months is unsupported."""
     day = config.DEVICE_CHECK_DATE
     return extracts.unsupported_web_members(Tables(spark, root).web_sessions,
                                             extracts.two_months_before(day), day)
