@@ -141,3 +141,24 @@ def test_materialize_replace_and_append(spark, tmp_path):
     assert t.read().count() == 2
     materialize(t, spark.createDataFrame([(date(2024, 1, 3), 3)], schema), "replace")
     assert [tuple(r) for r in t.read().collect()] == [(date(2024, 1, 3), 3)]
+
+
+def test_long_running_report(spark):
+    from tagtrail.plans.extracts import long_running_report
+    now = datetime(2024, 3, 15, 12, 0, 0)
+    # Made-up query and session log rows for the test.
+    queries = spark.createDataFrame([
+        (1, "etl", now - timedelta(minutes=30), now - timedelta(minutes=20), "select 'a'\tfrom t"),
+        (2, "etl", now - timedelta(minutes=10), now - timedelta(seconds=100), "select 1"),
+        (3, "etl", now - timedelta(minutes=50), None, "queued"),
+        (4, "admin", now - timedelta(hours=2), now - timedelta(hours=2), "vacuum")],
+        "session_id long, user_name string, submitted_at timestamp_ntz, started_at timestamp_ntz, text string")
+    sessions = spark.createDataFrame([
+        (7, "bi", now - timedelta(minutes=61), "active", "x" * 300),
+        (8, "bi", now - timedelta(minutes=59), "active", "y"),
+        (9, "bi", now - timedelta(hours=3), "idle", "z")],
+        "session_id long, user_name string, connected_at timestamp_ntz, status string, text string")
+    out = {(r.kind, r.session_id): r for r in long_running_report(queries, sessions, now, ["admin"]).collect()}
+    assert set(out) == {("query", 1), ("session", 7)}
+    assert out[("query", 1)].seconds == 1200 and "\t" not in out[("query", 1)].text
+    assert len(out[("session", 7)].text) == 200
