@@ -73,13 +73,26 @@ def growth(value: str, prev: str) -> Column:
     return fraction(value, prev, places=4, precision=20)
 
 
-def rank_desc(metric: str, ties: list[str] | None = None) -> Column:
-    """Descending rank with gaps over the whole (small, aggregated) frame; NULL metric gets NULL.
-
-    The frame is one report month of shops or brands, a few thousand rows.
+def with_rank_desc(df: DataFrame, metric: str, out: str, ranges: int = 16) -> DataFrame:
+    """``df`` with ``out`` = descending rank with gaps of ``metric`` over the
+    whole frame; a NULL metric gets a NULL rank.
+
+    Rows are range-partitioned on the metric, which keeps equal values in one
+    range, so a rank is the rank inside its range plus the number of rows in
+    the ranges before it (a table of one row per range). No step gathers the
+    frame into one task.
     """
-    w = Window.partitionBy(F.col(metric).isNull()).orderBy(F.col(metric).desc())
-    return F.when(F.col(metric).isNotNull(), F.rank().over(w)).cast("int")
+    order = F.col(metric).desc()
+    known = df.where(F.col(metric).isNotNull())
+    ranged = known.repartitionByRange(ranges, order).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn("_r", F.rank().over(Window.partitionBy("_part").orderBy(order)))
+    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    ranked = (local.join(F.broadcast(offsets), "_part")
+              .withColumn(out, (F.col("_r") + F.col("_offset")).cast("int"))
+              .drop("_part", "_r", "_offset"))
+    return ranked.unionByName(df.where(F.col(metric).isNull()).withColumn(out, F.lit(None).cast("int")))
 
 
 def equal_count_buckets(df: DataFrame, value: str, tie: str, n: int = 10,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tagtrail.operators.attribution import attribute_last_touch
 from tagtrail.operators.rates import fraction, percent
 from tagtrail.operators.windows import (densify_hours, dedupe_known_keys, equal_count_buckets,
-                                        keep_changes, rank_desc)
+                                        keep_changes, with_rank_desc)
 
 
 def test_percent_rounds_exact_halves_up(spark):
@@ -75,10 +75,20 @@ def test_dedupe_known_keys_keeps_all_anonymous_rows(spark):
 
 def test_rank_desc_gaps_and_null_metric(spark):
     df = spark.createDataFrame([("a", 5.0), ("b", 5.0), ("c", 3.0), ("d", None)], "k string, m double")
-    got = {r.k: r.rk for r in df.select("k", rank_desc("m").alias("rk")).collect()}
+    got = {r.k: r.rk for r in with_rank_desc(df, "m", "rk").collect()}
     assert got == {"a": 1, "b": 1, "c": 3, "d": None}
 
 
+def test_rank_desc_matches_brute_force(spark):
+    rng = random.Random(5)
+    rows = [(i, rng.choice([None, 1.0, 2.0, 2.0, 3.5, rng.random()])) for i in range(200)]
+    df = spark.createDataFrame(rows, "k long, m double")
+    got = {r.k: r.rk for r in with_rank_desc(df, "m", "rk", ranges=7).collect()}
+    vals = [m for _, m in rows if m is not None]
+    want = {k: (None if m is None else 1 + sum(v > m for v in vals)) for k, m in rows}
+    assert got == want
+
+
 def test_densify_hours_gives_24_rows_per_key(spark):
     df = spark.createDataFrame([(1, 3, 5), (2, 23, 1)], "campaign_id long, hour int, sends long")
     out = densify_hours(df, ["campaign_id"], ["sends"]).collect()
