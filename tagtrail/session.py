@@ -10,12 +10,16 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None,
-                  app_name: str = "tagtrail") -> SparkSession:
+                  app_name: str = "tagtrail", initial_partitions: int | None = None,
+                  file_partition_bytes: str | None = None) -> SparkSession:
     """Session with the settings the jobs rely on.
 
-    AQE re-plans joins and coalesces shuffle partitions at run time, and its
-    skew-join handling splits hot keys (guest orders, the crawler visitor).
-    The UI is off: the jobs run unattended.
+    AQE re-plans joins, coalesces shuffle partitions at run time, and splits
+    skewed partitions of joins (guest orders, the crawler visitor). On a
+    cluster (no local master) shuffles start from ``initial_partitions``
+    (default 16384) and AQE coalesces them towards 256 MB each; input splits
+    are ``file_partition_bytes`` (default 256 MB). Local runs use
+    ``shuffle_partitions`` directly. The UI is off: the jobs run unattended.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,8 +33,15 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    local = master is not None and master.startswith("local")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if not local:
+        builder = (builder
+                   .config("spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+                           str(initial_partitions or 16384))
+                   .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256m")
+                   .config("spark.sql.files.maxPartitionBytes", file_partition_bytes or "256m"))
     return builder.getOrCreate()
 
 
