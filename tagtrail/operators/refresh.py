@@ -213,8 +213,9 @@ def refresh_batch_range(table: StoredTable, batch: DataFrame, time_col: str, dat
 
     The bounds are one aggregate row. Only the partitions (days) the range
     touches are rewritten: their surviving rows are staged in the shared
-    folder first, then those days are cleared and rewritten as survivors plus
-    batch rows. An empty batch only drops expired rows.
+    folder first, then those days are overwritten with survivors plus batch
+    rows (days left without rows are emptied afterwards). An empty batch only
+    drops expired rows.
     """
     spark = table.spark
     staged_batch_path = fresh_path(spark, "batch")
@@ -232,9 +233,15 @@ def refresh_batch_range(table: StoredTable, batch: DataFrame, time_col: str, dat
     survivors = table.read().where(touched & ~F.col(time_col).between(as_lit(lo), as_lit(hi)))
     surv_path = fresh_path(spark, "survivors")
     survivors.write.parquet(surv_path)
-    table.clear_where(lambda s: s[date_col] is not None and lo_day <= s[date_col] <= hi_day)
     kept = spark.read.parquet(surv_path)
     if keep_from is not None:
         staged = staged.where(F.col(date_col) >= F.lit(keep_from))
-    table.overwrite_partitions(kept.unionByName(staged))
+    rewritten = kept.unionByName(staged)
+    # Rewrite the touched days in one dynamic overwrite first, so a failure
+    # before its commit leaves the table as it was; then empty the touched
+    # days that kept no row at all.
+    table.overwrite_partitions(rewritten)
+    present = {r[0] for r in rewritten.select(date_col).distinct().collect()}
+    table.clear_where(lambda s: s[date_col] is not None and lo_day <= s[date_col] <= hi_day
+                      and s[date_col] not in present)
     return table

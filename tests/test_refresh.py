@@ -54,3 +54,16 @@ def test_batch_range_keeps_rows_outside_the_range(spark, tmp_path):
                                     (date(2024, 3, 14), datetime(2024, 3, 14, 8, 30), 50)], schema)
     refresh_batch_range(t, batch2, "t", "d")
     assert sorted(r.v for r in t.read().collect()) == [1, 3, 40, 50]
+
+
+def test_batch_range_empties_days_fully_inside_the_range(spark, tmp_path):
+    schema = "d date, t timestamp_ntz, v long"
+    t = StoredTable(spark, str(tmp_path / "c"), spark.createDataFrame([], schema).schema, ["d"])
+    t.append(spark.createDataFrame([(date(2024, 3, 13), datetime(2024, 3, 13, 5, 0), 1),
+                                    (date(2024, 3, 14), datetime(2024, 3, 14, 5, 0), 2),
+                                    (date(2024, 3, 15), datetime(2024, 3, 15, 5, 0), 3)], schema))
+    batch = spark.createDataFrame([(date(2024, 3, 13), datetime(2024, 3, 13, 6, 0), 10),
+                                   (date(2024, 3, 15), datetime(2024, 3, 15, 4, 0), 30)], schema)
+    refresh_batch_range(t, batch, "t", "d")
+    assert sorted(r.v for r in t.read().collect()) == [1, 3, 10, 30]
+    assert date(2024, 3, 14) not in {s["d"] for s in t.partitions()}
