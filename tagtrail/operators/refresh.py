@@ -105,12 +105,14 @@ class StoredTable:
     # -- writing
 
     def clear(self, spec: dict) -> None:
-        """Empty one partition, removing its files."""
+        """Empty one partition: Spark's writer removes its files, then the
+        partition entry is dropped from the catalog."""
         where = ", ".join(f"`{k}` = {_sql_literal(v)}" for k, v in spec.items())
         nulls = ", ".join(f"CAST(NULL AS {self._types[c]}) AS `{c}`"
                           for c in self.stored_order if c not in spec)
         self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({where}) "
                        f"SELECT {nulls} WHERE false")
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({where})")
 
     def clear_where(self, predicate) -> int:
         """Empty every present partition whose spec satisfies ``predicate``; returns how many."""
