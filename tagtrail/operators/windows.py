@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtrail.operators.rates import fraction
+from tagtrail.session import cut_lineage
 
 
 def latest_per_key(df: DataFrame, keys, order: list[Column]) -> DataFrame:
@@ -44,7 +45,7 @@ def keep_changes(df: DataFrame, key: str, order: list[str], value: str, ranges:
     row of the preceding non-empty range (a table of one row per range).
     """
     sort = [key, *order]
-    ranged = df.repartitionByRange(ranges, *sort).withColumn("_part", F.spark_partition_id())
+    ranged = cut_lineage(df).repartitionByRange(ranges, *sort).withColumn("_part", F.spark_partition_id())
     w = Window.partitionBy("_part").orderBy(*sort)
     local = (ranged.withColumn("_prev_key", F.lag(key).over(w))
              .withColumn("_prev_val", F.lag(value).over(w))
@@ -95,6 +96,29 @@ def with_rank_desc(df: DataFrame, metric: str, out: str, ranges: int = 16) -> Da
     return ranked.unionByName(df.where(F.col(metric).isNull()).withColumn(out, F.lit(None).cast("int")))
 
 
+# Frames up to this many rows are ranked by one window sort; larger ones over ranges.
+SINGLE_SORT_ROWS = 2_000_000
+
+
+def with_ranks_desc(df: DataFrame, ranks: dict[str, str], single_sort_rows: int = SINGLE_SORT_ROWS) -> DataFrame:
+    """``df`` with descending ranks (gaps for ties, NULL metric -> NULL rank)
+    for each ``metric -> output column`` of ``ranks``.
+
+    The frame is saved once; its row count decides the plan: within
+    ``single_sort_rows`` one window sort per rank (an aggregated report of
+    shops or brands), above it the range-partitioned :func:`with_rank_desc`.
+    """
+    df = cut_lineage(df)
+    small = df.limit(single_sort_rows + 1).count() <= single_sort_rows
+    for metric, out in ranks.items():
+        if small:
+            w = Window.partitionBy(F.col(metric).isNull()).orderBy(F.col(metric).desc())
+            df = df.withColumn(out, F.when(F.col(metric).isNotNull(), F.rank().over(w)).cast("int"))
+        else:
+            df = with_rank_desc(df, metric, out)
+    return df
+
+
 def equal_count_buckets(df: DataFrame, value: str, tie: str, n: int = 10,
                         bucket_col: str = "bucket", ranges: int = 64) -> DataFrame:
     """``ntile(n)`` over ``value`` descending (ties by ``tie`` ascending), without a global sort in one task.
@@ -106,7 +130,7 @@ def equal_count_buckets(df: DataFrame, value: str, tie: str, n: int = 10,
     buckets hold ``q + 1`` rows.
     """
     order = [F.col(value).desc(), F.col(tie).asc()]
-    ranged = df.repartitionByRange(ranges, *order).withColumn("_part", F.spark_partition_id())
+    ranged = cut_lineage(df).repartitionByRange(ranges, *order).withColumn("_part", F.spark_partition_id())
     pos_in = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     local = ranged.withColumn("_pos", pos_in)
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))

@@ -28,7 +28,7 @@ from tagtrail.functions.pages import (ALL, PRODUCT, app_screen_labels, is_app_ui
 from tagtrail.functions.time import local_date_from_epoch, ntz_literal
 from tagtrail.operators.lookup import bounded_broadcast
 from tagtrail.operators.rates import count_if, fraction
-from tagtrail.operators.windows import equal_count_buckets, growth, with_previous, with_rank_desc
+from tagtrail.operators.windows import equal_count_buckets, growth, with_previous, with_ranks_desc
 from tagtrail.plans.common import DAY, month_bounds, previous_month
 from tagtrail.sources.sessions import content_fingerprint, scan_sessions
 
@@ -444,7 +444,7 @@ def _rank_months(totals: DataFrame, prev: date, month: date, key: str, value: st
     before = totals.where(F.col("month") == F.lit(prev))
     out = with_previous(cur, before, [key], value, prev_name)
     out = out.withColumn("growth", growth(value, prev_name))
-    return with_rank_desc(with_rank_desc(out, value, f"{value}_rank"), "growth", "growth_rank")
+    return with_ranks_desc(out, {value: f"{value}_rank", "growth": "growth_rank"})
 
 
 def sales_ranking(orders: DataFrame, lines: DataFrame, catalog: DataFrame, month: date,
@@ -497,7 +497,7 @@ def shop_visitor_ranking(web: DataFrame, catalog: DataFrame, month: date) -> Dat
     cur = users.where(F.col("month") == F.lit(month))
     before = users.where(F.col("month") == F.lit(prev)).select("shop_id", F.col("users").alias("previous_users"))
     out = cur.join(before, "shop_id", "left").withColumn("growth", growth("users", "previous_users"))
-    out = with_rank_desc(with_rank_desc(out, "users", "users_rank"), "growth", "growth_rank")
+    out = with_ranks_desc(out, {"users": "users_rank", "growth": "growth_rank"})
     return out.select(F.lit(month).alias("month"), "shop_id", "shop_name", "users", "previous_users",
                       "growth", "users_rank", "growth_rank")
 
@@ -517,7 +517,7 @@ def brand_visitor_ranking(web: DataFrame, app: DataFrame, catalog: DataFrame, mo
     before = totals.where(F.col("month") == F.lit(prev)).select(
         "brand_name", F.col("users").alias("previous_users"))
     out = cur.join(before, "brand_name", "left").withColumn("growth", growth("users", "previous_users"))
-    out = with_rank_desc(with_rank_desc(out, "users", "users_rank"), "growth", "growth_rank")
+    out = with_ranks_desc(out, {"users": "users_rank", "growth": "growth_rank"})
     return out.select(F.lit(month).alias("month"), "brand_name", "users", "previous_users", "growth",
                       "users_rank", "growth_rank")
 

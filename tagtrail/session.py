@@ -67,3 +67,13 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df):
+    """``df`` computed once and saved in the shared checkpoint folder.
+
+    Used before range partitioning: its sampling pass and the main pass then
+    read the saved rows instead of recomputing the whole upstream plan.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

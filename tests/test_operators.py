@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tagtrail.operators.attribution import attribute_last_touch
 from tagtrail.operators.rates import fraction, percent
 from tagtrail.operators.windows import (densify_hours, dedupe_known_keys, equal_count_buckets,
-                                        keep_changes, with_rank_desc)
+                                        keep_changes, with_rank_desc, with_ranks_desc)
 
 
 def test_percent_rounds_exact_halves_up(spark):
@@ -83,10 +83,12 @@ def test_rank_desc_matches_brute_force(spark):
     rng = random.Random(5)
     rows = [(i, rng.choice([None, 1.0, 2.0, 2.0, 3.5, rng.random()])) for i in range(200)]
     df = spark.createDataFrame(rows, "k long, m double")
-    got = {r.k: r.rk for r in with_rank_desc(df, "m", "rk", ranges=7).collect()}
     vals = [m for _, m in rows if m is not None]
     want = {k: (None if m is None else 1 + sum(v > m for v in vals)) for k, m in rows}
-    assert got == want
+    assert {r.k: r.rk for r in with_rank_desc(df, "m", "rk", ranges=7).collect()} == want
+    for limit in (10, 10_000):
+        got = {r.k: r.rk for r in with_ranks_desc(df, {"m": "rk"}, single_sort_rows=limit).collect()}
+        assert got == want
 
 
 def test_densify_hours_gives_24_rows_per_key(spark):
