@@ -166,23 +166,38 @@ def _in_window(value, since, until) -> bool:
     return value is not None and value >= since and (until is None or value < until)
 
 
+def _stage(table: StoredTable, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back (small, computed rows)."""
+    path = fresh_path(table.spark, name)
+    df.write.parquet(path)
+    return table.spark.read.parquet(path)
+
+
 def refresh_window(table: StoredTable, fresh: DataFrame, date_col: str, since: date,
                    keep_from: date | None = None, until: date | None = None) -> StoredTable:
     """Replace ``[since, until)`` of ``date_col`` with ``fresh`` and drop rows before ``keep_from``.
 
-    Days of the window without fresh rows end empty; partitions outside the
-    window and after ``keep_from`` are not touched.
+    The fresh rows are staged once; the days they cover are rewritten by one
+    dynamic overwrite, and only then are the window's days without fresh rows
+    and the expired days emptied, so a failure never leaves a half-empty
+    window behind what was stored. Partitions outside the window and after
+    ``keep_from`` are not touched.
     """
-    def doomed(spec):
-        v = spec[date_col]
-        return _in_window(v, since, until) or (keep_from is not None and v is not None and v < keep_from)
-    table.clear_where(doomed)
     cond = F.col(date_col) >= F.lit(since)
     if until is not None:
         cond = cond & (F.col(date_col) < F.lit(until))
     if keep_from is not None:
         cond = cond & (F.col(date_col) >= F.lit(keep_from))
-    table.overwrite_partitions(fresh.where(cond))
+    staged = _stage(table, fresh.where(cond), "fresh")
+    table.overwrite_partitions(staged)
+    present = {r[0] for r in staged.select(date_col).distinct().collect()}
+
+    def doomed(spec):
+        v = spec[date_col]
+        if v is None:
+            return False
+        return (_in_window(v, since, until) and v not in present) or (keep_from is not None and v < keep_from)
+    table.clear_where(doomed)
     return table
 
 
@@ -195,11 +210,14 @@ def refresh_snapshot(table: StoredTable, fresh: DataFrame, day_col: str, day: da
 
 def refresh_slice(table: StoredTable, fresh: DataFrame, spec: dict) -> StoredTable:
     """Replace one slice (one partition spec) of a shared table."""
-    table.clear(spec)
     cond = F.lit(True)
     for k, v in spec.items():
         cond = cond & (F.col(k) == F.lit(v))
-    table.overwrite_partitions(fresh.where(cond))
+    staged = _stage(table, fresh.where(cond), "slice")
+    if staged.take(1):
+        table.overwrite_partitions(staged)
+    else:
+        table.clear(spec)
     return table
 
 
