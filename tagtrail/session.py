@@ -53,10 +53,11 @@ def shared_dir(spark: SparkSession) -> str:
     and registered as the checkpoint folder.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    ctx_dir = spark.sparkContext.getCheckpointDir()
     if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
+        if not ctx_dir:
+            spark.sparkContext.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
-    ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
     local = tempfile.mkdtemp(prefix="tagtrail-")
