@@ -49,3 +49,57 @@ def test_tsv_export_has_one_line_per_mart_row(spark, data_root):
     assert len(lines) == mart.count() and all(len(f) == len(mart.columns) for f in lines)
     days = {f[0] for f in lines}
     assert all(len(d) == 10 and d[4] == "/" and d[7] == "/" for d in days)
+
+
+def test_hourly_profiles_are_dense_and_sum_to_window_totals(spark, data_root):
+    from collections import defaultdict
+    root = os.path.join(data_root, "sf0.1")
+    for name, keys in (("push_hourly", ("campaign_id", "os")),
+                       ("personal_hourly", ("channel", "campaign_id", "device")),
+                       ("new_arrival_hourly", ("campaign_id", "device"))):
+        rows = getattr(runs, name)(spark, root).collect()
+        per_key = defaultdict(list)
+        for r in rows:
+            per_key[tuple(r[k] for k in keys)].append(r.hour)
+        assert per_key and all(sorted(h) == list(range(24)) for h in per_key.values()), name
+    rows = runs.personal_hourly(spark, root).collect()
+    sends = Counter()
+    for r in rows:
+        sends[(r.channel, r.campaign_id, r.device)] += r.sends
+    from pyspark.sql import functions as F
+    deliveries = runs.personal_deliveries(spark, root).withColumn(
+        "k", F.coalesce(F.concat(F.lit("o"), F.col("offer_id").cast("string")),
+                        F.concat(F.lit("e"), F.col("email_id").cast("string"))))
+    want = Counter()
+    for r in deliveries.select("channel", "campaign_id", "device", F.hour("sent_at").alias("h"), "k").distinct().collect():
+        want[(r.channel, r.campaign_id, r.device)] += 1
+    assert sends == want
+
+
+def test_push_daily_totals_and_rates(spark, data_root):
+    from decimal import ROUND_HALF_UP, Decimal
+    root = os.path.join(data_root, "sf0.1")
+    results = runs.push_campaign_results(spark, root).collect()
+    daily = runs.push_daily(spark, root).collect()
+    assert len(daily) == len({(r.send_date, r.detail, r.campaign_id) for r in results})
+    for d in daily:
+        assert d.sends_total == d.sends_ios + d.sends_android
+        assert d.clicks_total == d.clicks_ios + d.clicks_android
+        for os_name in ("ios", "android"):
+            s, c = d[f"sends_{os_name}"], d[f"clicks_{os_name}"]
+            want = Decimal(0) if s == 0 else (Decimal(c) * 100 / Decimal(s)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+            assert d[f"click_rate_{os_name}"] == want
+
+
+def test_model_inputs_round_trip(spark, data_root):
+    from tagtrail.plans import models
+    root = os.path.join(data_root, "sf0.01")
+    t = Tables(spark, root)
+    published = _bag(runs.export_model_inputs(spark, root), ["dataset", "member_id"])
+    sets = {r.member_id: r.model_set for r in models.model_sets(t.shop_members).collect()}
+    want = Counter()
+    for m, s in sets.items():
+        want[(f"features_{s}", m)] += 1
+        want[(f"members_{s}", m)] += 1
+        want[("training", m)] += 1
+    assert published == want
