@@ -88,13 +88,16 @@ def web_row_projection(web: DataFrame) -> DataFrame:
     )
 
 
-def visit_rows_from_projection(rows: DataFrame) -> DataFrame:
+def visit_rows_from_projection(rows: DataFrame, visit_flags: DataFrame | None = None) -> DataFrame:
     """Visit rows from row projections: copies merged, one row per visit key,
     conversion taken over every row of the visitor's visit.
 
     The rows are hash-partitioned by visitor and visit once; the copy merge,
     the per-key aggregation and the per-visit conversion window all run
     inside that partitioning. A hot visitor is spread by its visit ids.
+    ``visit_flags`` (visitor_id, visit_id, converting), when given, supplies
+    each visit's conversion flag instead, for rows that are only part of
+    their visits (as in the streaming history).
     """
     parted = rows.repartition("visitor_id", "visit_id")
     unique = parted.groupBy(*VISIT_KEY, "fp1", "fp2", "notice_labels", "converting").agg(
@@ -103,11 +106,16 @@ def visit_rows_from_projection(rows: DataFrame) -> DataFrame:
                .agg(F.sum("rev").cast("bigint").alias("revenue"),
                     F.max("converting").alias("converting"),
                     F.array_distinct(F.flatten(F.collect_set("notice_labels"))).alias("notice_labels")))
-    visit = Window.partitionBy("visitor_id", "visit_id")
+    if visit_flags is None:
+        converted = F.max("converting").over(Window.partitionBy("visitor_id", "visit_id"))
+    else:
+        per_key = per_key.drop("converting").join(
+            visit_flags.select("visitor_id", "visit_id", "converting"), ["visitor_id", "visit_id"], "left")
+        converted = F.coalesce(F.col("converting"), F.lit(False))
     return per_key.select(
         *VISIT_KEY,
         send_date_of(F.col("campaign")).alias("send_date"),
-        F.when(F.max("converting").over(visit), F.col("visitor_id")).alias("converted_visitor_id"),
+        F.when(converted, F.col("visitor_id")).alias("converted_visitor_id"),
         "revenue", "notice_labels",
     )
 
