@@ -35,7 +35,20 @@ def dedupe_known_keys(df: DataFrame, keys, order: list[Column]) -> DataFrame:
     return latest_per_key(df.where(known), keys, order).unionByName(df.where(~known))
 
 
-def keep_changes(df: DataFrame, key: str, order: list[str], value: str, ranges: int = 64) -> DataFrame:
+# Rows per range of the range-partitioned operators (each range is sorted by one task).
+ROWS_PER_RANGE = 2_000_000
+
+
+def _saved_with_ranges(df: DataFrame, ranges: int | None) -> tuple[DataFrame, int]:
+    """``df`` saved once (see :func:`cut_lineage`) and a range count for it:
+    ``ranges`` if given, else one range per ``ROWS_PER_RANGE`` rows."""
+    saved = cut_lineage(df)
+    if ranges is None:
+        ranges = max(1, -(-saved.count() // ROWS_PER_RANGE))
+    return saved, ranges
+
+
+def keep_changes(df: DataFrame, key: str, order: list[str], value: str, ranges: int | None = None) -> DataFrame:
     """First row per ``key`` and every row whose ``value`` differs from the previous row's.
 
     Rows are ordered by ``key`` then ``order`` (ascending). Instead of one
@@ -45,7 +58,8 @@ def keep_changes(df: DataFrame, key: str, order: list[str], value: str, ranges:
     row of the preceding non-empty range (a table of one row per range).
     """
     sort = [key, *order]
-    ranged = cut_lineage(df).repartitionByRange(ranges, *sort).withColumn("_part", F.spark_partition_id())
+    saved, ranges = _saved_with_ranges(df, ranges)
+    ranged = saved.repartitionByRange(ranges, *sort).withColumn("_part", F.spark_partition_id())
     w = Window.partitionBy("_part").orderBy(*sort)
     local = (ranged.withColumn("_prev_key", F.lag(key).over(w))
              .withColumn("_prev_val", F.lag(value).over(w))
@@ -74,7 +88,7 @@ def growth(value: str, prev: str) -> Column:
     return fraction(value, prev, places=4, precision=20)
 
 
-def with_rank_desc(df: DataFrame, metric: str, out: str, ranges: int = 16) -> DataFrame:
+def with_rank_desc(df: DataFrame, metric: str, out: str, ranges: int | None = None) -> DataFrame:
     """``df`` with ``out`` = descending rank with gaps of ``metric`` over the
     whole frame; a NULL metric gets a NULL rank.
 
@@ -84,6 +98,7 @@ def with_rank_desc(df: DataFrame, metric: str, out: str, ranges: int = 16) -> Da
     frame into one task.
     """
     order = F.col(metric).desc()
+    df, ranges = _saved_with_ranges(df, ranges)
     known = df.where(F.col(metric).isNotNull())
     ranged = known.repartitionByRange(ranges, order).withColumn("_part", F.spark_partition_id())
     local = ranged.withColumn("_r", F.rank().over(Window.partitionBy("_part").orderBy(order)))
@@ -120,7 +135,7 @@ def with_ranks_desc(df: DataFrame, ranks: dict[str, str], single_sort_rows: int
 
 
 def equal_count_buckets(df: DataFrame, value: str, tie: str, n: int = 10,
-                        bucket_col: str = "bucket", ranges: int = 64) -> DataFrame:
+                        bucket_col: str = "bucket", ranges: int | None = None) -> DataFrame:
     """``ntile(n)`` over ``value`` descending (ties by ``tie`` ascending), without a global sort in one task.
 
     Rows are range-partitioned on (value desc, tie), a row's global position is
@@ -130,7 +145,8 @@ def equal_count_buckets(df: DataFrame, value: str, tie: str, n: int = 10,
     buckets hold ``q + 1`` rows.
     """
     order = [F.col(value).desc(), F.col(tie).asc()]
-    ranged = cut_lineage(df).repartitionByRange(ranges, *order).withColumn("_part", F.spark_partition_id())
+    saved, ranges = _saved_with_ranges(df, ranges)
+    ranged = saved.repartitionByRange(ranges, *order).withColumn("_part", F.spark_partition_id())
     pos_in = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     local = ranged.withColumn("_pos", pos_in)
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
