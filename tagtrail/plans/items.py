@@ -192,8 +192,12 @@ def personal_daily(deliveries: DataFrame, mail_items: DataFrame, line_items: Dat
     v = (visits.where(F.col("channel").isin(1, 2) & (F.col("detail") == 4)
                       & day_between(F.col("send_date"), since, until))
          .withColumn("device", F.coalesce(F.col("device"), F.lit(2)).cast("tinyint")))
-    system1 = v.where(F.col("offer_id").isNotNull())
-    vrev = system1.groupBy(*keys).agg(F.sum("revenue").cast("bigint").alias("visit_revenue"))
+    # Sends of the offer log (system 1) earn only visits whose tag carries an
+    # offer id; older personalised mails (system 2) earn the rest.
+    systems = d.groupBy(*keys).agg(F.max(F.col("system") == 2).alias("older_mail"))
+    vrev = (v.join(systems, keys)
+            .where(F.col("older_mail") | F.col("offer_id").isNotNull())
+            .groupBy(*keys).agg(F.sum("revenue").cast("bigint").alias("visit_revenue")))
     base = sends.join(items, keys, "left").join(vrev, keys, "left")
     return base.select(*keys, "area_type", "sends", "opens", "clicks", "conversions",
                        F.coalesce("items_bought", F.lit(0)).cast("bigint").alias("items_bought"),
