@@ -103,3 +103,25 @@ def test_model_inputs_round_trip(spark, data_root):
         want[(f"members_{s}", m)] += 1
         want[("training", m)] += 1
     assert published == want
+
+
+def test_personal_daily_send_measures(spark, data_root):
+    from collections import defaultdict
+    root = os.path.join(data_root, "sf0.1")
+    per_key = defaultdict(lambda: defaultdict(lambda: [False, False, False]))
+    for r in runs.personal_deliveries(spark, root).collect():
+        key = (r.sent_at.date(), r.campaign_id, r.channel, r.device)
+        send = f"o{r.offer_id}" if r.offer_id is not None else f"e{r.email_id}"
+        flags = per_key[key][send]
+        flags[0] |= r.opened_at is not None
+        flags[1] |= r.clicked_at is not None
+        flags[2] |= r.converted_at is not None
+    got = {}
+    for r in runs.personal_daily(spark, root).collect():
+        got.setdefault((r.send_date, r.campaign_id, r.channel, r.device), set()).add(
+            (r.sends, r.opens, r.clicks, r.conversions))
+    assert set(got) == set(per_key)
+    for key, sends in per_key.items():
+        want = (len(sends), sum(f[0] for f in sends.values()), sum(f[1] for f in sends.values()),
+                sum(f[2] for f in sends.values()))
+        assert got[key] == {want}, key
