@@ -125,3 +125,13 @@ def test_personal_daily_send_measures(spark, data_root):
         want = (len(sends), sum(f[0] for f in sends.values()), sum(f[1] for f in sends.values()),
                 sum(f[2] for f in sends.values()))
         assert got[key] == {want}, key
+
+
+def test_outcomes_credited_at_most_once_per_partition(spark, data_root):
+    root = os.path.join(data_root, "sf0.1")
+    mail = Counter((r.campaign_id, r.device, r.member_id, r.area_type, r.goods_id, r.kind, r.outcome_at)
+                   for r in runs.personal_mail_item_attribution(spark, root).collect())
+    line = Counter((r.campaign_id, r.device, r.member_id, r.goods_id, r.kind, r.outcome_at)
+                   for r in runs.personal_line_item_attribution(spark, root).collect())
+    assert mail and line
+    assert max(mail.values()) == 1 and max(line.values()) == 1
