@@ -135,3 +135,22 @@ def test_outcomes_credited_at_most_once_per_partition(spark, data_root):
                    for r in runs.personal_line_item_attribution(spark, root).collect())
     assert mail and line
     assert max(mail.values()) == 1 and max(line.values()) == 1
+
+
+def test_results_ignore_input_partitioning(spark, data_root):
+    from datetime import date
+    from tagtrail.plans import extracts, reports, visits
+    root = os.path.join(data_root, "odd")
+    t = Tables(spark, root)
+    jobs_of = {
+        "visit_history": lambda s: visits.visit_history(s, t.campaign_mapping, date(2024, 3, 13), date(2024, 3, 14)),
+        "web_page_report": lambda s: reports.web_page_report(s, date(2024, 3, 1)),
+        "unsupported_app_devices": lambda s: extracts.unsupported_app_devices(s),
+        "stitch_identities": lambda s: extracts.stitch_identities(s, t.campaign_mapping, t.member_emails),
+    }
+    for name, job in jobs_of.items():
+        base = job(t.web_sessions)
+        cols = base.columns
+        want = _bag(base, cols)
+        for n in (1, 7):
+            assert _bag(job(t.web_sessions.repartition(n)), cols) == want, (name, n)
