@@ -30,8 +30,13 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
+        # Each table is opened once per instance: opening lists its files,
+        # which for a session log of thousands of shard folders is not free.
         if name in Tables.NAMES:
-            return read_table(self.spark, self.root, name)
+            if name not in self._frames:
+                self._frames[name] = read_table(self.spark, self.root, name)
+            return self._frames[name]
         raise AttributeError(name)
