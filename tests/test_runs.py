@@ -154,3 +154,28 @@ def test_results_ignore_input_partitioning(spark, data_root):
         want = _bag(base, cols)
         for n in (1, 7):
             assert _bag(job(t.web_sessions.repartition(n)), cols) == want, (name, n)
+
+
+def test_mass_push_sends_split_evenly_keep_the_total(spark, data_root):
+    from collections import defaultdict
+    root = os.path.join(data_root, "sf0.1")
+    totals = {(r.day, r.os): r.sends for r in runs.push_sends(spark, root).collect() if r.category == 6}
+    clicks = runs.push_clicks(spark, root).collect()
+    campaigns = defaultdict(set)
+    for r in clicks:
+        if r.detail == 2 and r.campaign_id is not None:
+            campaigns[r.send_date].add(r.campaign_id)
+    split = defaultdict(int)
+    count = defaultdict(int)
+    clicked = {(r.send_date, r.os, r.campaign_id) for r in clicks if r.campaign_id is not None}
+    for r in runs.push_campaign_results(spark, root).collect():
+        if r.detail == 2:
+            split[(r.send_date, r.os)] += r.sends
+            count[(r.send_date, r.os)] += 1
+    assert split
+    for key, got in split.items():
+        day, os_code = key
+        share = totals[key] / len(campaigns[day])
+        kept = sum(1 for c in campaigns[day] if (day, os_code, c) in clicked)
+        assert count[key] == kept
+        assert abs(got - share * kept) <= kept / 2 + 1e-9
