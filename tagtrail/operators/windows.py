@@ -39,13 +39,35 @@ def dedupe_known_keys(df: DataFrame, keys, order: list[Column]) -> DataFrame:
 ROWS_PER_RANGE = 2_000_000
 
 
-def _saved_with_ranges(df: DataFrame, ranges: int | None) -> tuple[DataFrame, int]:
-    """``df`` saved once (see :func:`cut_lineage`) and a range count for it:
-    ``ranges`` if given, else one range per ``ROWS_PER_RANGE`` rows."""
-    saved = cut_lineage(df)
+def in_ranges(df: DataFrame, order: list[Column], ranges: int | None = None) -> DataFrame:
+    """``df`` in range partitions of ``order``, saved together with their number ``_part``.
+
+    Boundaries come from a sample, and another run of the same plan may draw
+    other ones. So the rows are saved with the number of their range, and sizes,
+    last rows and positions are all derived from those saved rows. ``ranges``
+    defaults to one per ``ROWS_PER_RANGE`` rows.
+    """
+    saved = cut_lineage(df)  # sampling and partitioning read the rows, not the plan behind them
     if ranges is None:
         ranges = max(1, -(-saved.count() // ROWS_PER_RANGE))
-    return saved, ranges
+    return cut_lineage(saved.repartitionByRange(ranges, *order).withColumn("_part", F.spark_partition_id()))
+
+
+def with_positions(df: DataFrame, order: list[Column], out: str = "position", total: str = "total",
+                   ranges: int | None = None) -> DataFrame:
+    """``df`` with each row's place in ``order``, counted from 0, and the number of all rows.
+
+    ``order`` must be total. A place is the place inside the range plus the rows
+    of the ranges before it (one row per range), so no task sorts everything.
+    """
+    ranged = in_ranges(df, order, ranges)
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+                           F.sum("_size").over(Window.partitionBy()).alias(total))
+    inside = F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
+    return (ranged.withColumn("_inside", inside).join(F.broadcast(offsets), "_part")
+            .withColumn(out, F.col("_inside") + F.col("_offset")).drop("_part", "_inside", "_offset"))
 
 
 def keep_changes(df: DataFrame, key: str, order: list[str], value: str, ranges: int | None = None) -> DataFrame:
@@ -58,13 +80,12 @@ def keep_changes(df: DataFrame, key: str, order: list[str], value: str, ranges:
     row of the preceding non-empty range (a table of one row per range).
     """
     sort = [key, *order]
-    saved, ranges = _saved_with_ranges(df, ranges)
-    ranged = saved.repartitionByRange(ranges, *sort).withColumn("_part", F.spark_partition_id())
+    ranged = in_ranges(df, [F.col(c) for c in sort], ranges)
     w = Window.partitionBy("_part").orderBy(*sort)
     local = (ranged.withColumn("_prev_key", F.lag(key).over(w))
              .withColumn("_prev_val", F.lag(value).over(w))
              .withColumn("_rn", F.row_number().over(w)))
-    lasts = local.groupBy("_part").agg(
+    lasts = ranged.groupBy("_part").agg(
         F.max_by(F.struct(F.col(key).alias("k"), F.col(value).alias("v")), F.struct(*sort)).alias("last"))
     prev_last = lasts.select(
         "_part", F.lag("last").over(Window.orderBy("_part")).alias("_before"))
@@ -95,42 +116,24 @@ def with_rank_desc(df: DataFrame, metric: str, out: str, ranges: int | None = No
     Rows are range-partitioned on the metric, which keeps equal values in one
     range, so a rank is the rank inside its range plus the number of rows in
     the ranges before it (a table of one row per range). No step gathers the
-    frame into one task.
+    frame into one task. NULLs sort last and so move no rank.
     """
-    order = F.col(metric).desc()
-    df, ranges = _saved_with_ranges(df, ranges)
-    known = df.where(F.col(metric).isNotNull())
-    ranged = known.repartitionByRange(ranges, order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn("_r", F.rank().over(Window.partitionBy("_part").orderBy(order)))
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    order = F.col(metric).desc_nulls_last()
+    ranged = in_ranges(df, [order], ranges)
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    ranked = (local.join(F.broadcast(offsets), "_part")
-              .withColumn(out, (F.col("_r") + F.col("_offset")).cast("int"))
-              .drop("_part", "_r", "_offset"))
-    return ranked.unionByName(df.where(F.col(metric).isNull()).withColumn(out, F.lit(None).cast("int")))
-
-
-# Frames up to this many rows are ranked by one window sort; larger ones over ranges.
-SINGLE_SORT_ROWS = 2_000_000
+    rank = F.rank().over(Window.partitionBy("_part").orderBy(order)) + F.col("_offset")
+    return (ranged.join(F.broadcast(offsets), "_part")
+            .withColumn(out, F.when(F.col(metric).isNotNull(), rank).cast("int"))
+            .drop("_part", "_offset"))
 
 
-def with_ranks_desc(df: DataFrame, ranks: dict[str, str], single_sort_rows: int = SINGLE_SORT_ROWS) -> DataFrame:
+def with_ranks_desc(df: DataFrame, ranks: dict[str, str]) -> DataFrame:
     """``df`` with descending ranks (gaps for ties, NULL metric -> NULL rank)
-    for each ``metric -> output column`` of ``ranks``.
-
-    The frame is saved once; its row count decides the plan: within
-    ``single_sort_rows`` one window sort per rank (an aggregated report of
-    shops or brands), above it the range-partitioned :func:`with_rank_desc`.
-    """
-    df = cut_lineage(df)
-    small = df.limit(single_sort_rows + 1).count() <= single_sort_rows
+    for each ``metric -> output column`` of ``ranks``."""
     for metric, out in ranks.items():
-        if small:
-            w = Window.partitionBy(F.col(metric).isNull()).orderBy(F.col(metric).desc())
-            df = df.withColumn(out, F.when(F.col(metric).isNotNull(), F.rank().over(w)).cast("int"))
-        else:
-            df = with_rank_desc(df, metric, out)
+        df = with_rank_desc(df, metric, out)
     return df
 
 
@@ -138,31 +141,17 @@ def equal_count_buckets(df: DataFrame, value: str, tie: str, n: int = 10,
                         bucket_col: str = "bucket", ranges: int | None = None) -> DataFrame:
     """``ntile(n)`` over ``value`` descending (ties by ``tie`` ascending), without a global sort in one task.
 
-    Rows are range-partitioned on (value desc, tie), a row's global position is
-    its position inside its range plus the sizes of the ranges before it (a
-    small per-range count table), and the bucket follows from the ntile rule:
-    with ``N`` rows, ``q = N div n`` and ``r = N mod n``, the first ``r``
-    buckets hold ``q + 1`` rows.
+    The bucket follows from a row's position by the ntile rule: with ``N`` rows,
+    ``q = N div n`` and ``r = N mod n``, the first ``r`` buckets hold ``q + 1`` rows.
     """
-    order = [F.col(value).desc(), F.col(tie).asc()]
-    saved, ranges = _saved_with_ranges(df, ranges)
-    ranged = saved.repartitionByRange(ranges, *order).withColumn("_part", F.spark_partition_id())
-    pos_in = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    local = ranged.withColumn("_pos", pos_in)
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    w_all = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(F.sum("_size").over(w_all), F.lit(0)).alias("_offset"),
-        F.sum("_size").over(Window.partitionBy()).alias("_total"))
-    pos = local.join(F.broadcast(offsets), "_part").withColumn("_p", F.col("_pos") + F.col("_offset") - 1)
+    pos = with_positions(df, [F.col(value).desc(), F.col(tie).asc()], "_p", "_total", ranges)
     div = lambda a, b: F.call_function("div", a, b)
     q = div(F.col("_total"), F.lit(n))
     r = F.col("_total") % n
     big = r * (q + 1)
     bucket = (F.when(F.col("_p") < big, div(F.col("_p"), q + 1) + 1)
               .otherwise(r + div(F.col("_p") - big, F.greatest(q, F.lit(1))) + 1))
-    return pos.withColumn(bucket_col, bucket.cast("int")).drop("_part", "_pos", "_offset", "_total", "_p")
+    return pos.withColumn(bucket_col, bucket.cast("int")).drop("_total", "_p")
 
 
 def densify_hours(counts: DataFrame, keys: list[str], measures: list[str],

@@ -33,7 +33,7 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
-    local = master is not None and master.startswith("local")
+    local = master is not None and is_local(master)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     if not local:
@@ -45,12 +45,18 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     return builder.getOrCreate()
 
 
+def is_local(master: str) -> bool:
+    """Whether ``master`` runs everything in one process; ``local-cluster`` doesn't."""
+    return master == "local" or master.startswith("local[")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and staged tables.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder). Only
-    when neither is set, as in a local run, a fresh private folder is created
-    and registered as the checkpoint folder.
+    when neither is set and the session is local, a fresh private folder is
+    created and registered as the checkpoint folder. On a cluster a folder of
+    one machine would lose rows, so a missing setting is an error there.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     ctx_dir = spark.sparkContext.getCheckpointDir()
@@ -60,6 +66,8 @@ def shared_dir(spark: SparkSession) -> str:
         return conf_dir.rstrip("/")
     if ctx_dir:
         return ctx_dir.rstrip("/")
+    if not is_local(spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="tagtrail-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

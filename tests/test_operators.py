@@ -6,8 +6,12 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tagtrail import session
+from tagtrail.operators import windows
 from tagtrail.operators.attribution import attribute_last_touch
 from tagtrail.operators.rates import fraction, percent
 from tagtrail.operators.windows import (densify_hours, dedupe_known_keys, equal_count_buckets,
@@ -86,9 +90,7 @@ def test_rank_desc_matches_brute_force(spark):
     vals = [m for _, m in rows if m is not None]
     want = {k: (None if m is None else 1 + sum(v > m for v in vals)) for k, m in rows}
     assert {r.k: r.rk for r in with_rank_desc(df, "m", "rk", ranges=7).collect()} == want
-    for limit in (10, 10_000):
-        got = {r.k: r.rk for r in with_ranks_desc(df, {"m": "rk"}, single_sort_rows=limit).collect()}
-        assert got == want
+    assert {r.k: r.rk for r in with_ranks_desc(df, {"m": "rk"}).collect()} == want
 
 
 def test_densify_hours_gives_24_rows_per_key(spark):
@@ -174,3 +176,34 @@ def test_long_running_report(spark):
     assert set(out) == {("query", 1), ("session", 7)}
     assert out[("query", 1)].seconds == 1200 and "\t" not in out[("query", 1)].text
     assert len(out[("session", 7)].text) == 200
+
+
+def test_ranges_equal_one_plain_window_on_many_rows(spark):
+    """Positions, ranks, buckets and changes over 8 ranges of 200,000 rows."""
+    rows = spark.range(200_000).select(
+        "id", F.xxhash64("id").alias("noise"), (F.abs(F.xxhash64("id", F.lit(1))) % 30_000).alias("value"),
+        (F.abs(F.xxhash64("id", F.lit(2))) % 500).alias("key"), F.repeat(F.lit("x"), 20).alias("extra"))
+    best = Window.orderBy(F.col("value").desc())
+    ranked = windows.with_rank_desc(rows, "value", "r", ranges=8).withColumn("want", F.rank().over(best))
+    assert ranked.count() == 200_000 and ranked.where("r <> want").isEmpty()
+    tied = Window.orderBy(F.col("value").desc(), "id")
+    split = windows.equal_count_buckets(rows, "value", "id", ranges=8).withColumn("want", F.ntile(10).over(tied))
+    assert split.count() == 200_000 and split.where("bucket <> want").isEmpty()
+    states = rows.withColumn("state", F.col("value") % 2)
+    last = F.lag("state").over(Window.partitionBy("key").orderBy("id"))
+    want = states.withColumn("last", last).where("last is null or last <> state").select("id")
+    got = windows.keep_changes(states, "key", ["id"], "state", ranges=8).select("id")
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_cluster_without_shared_folder_is_refused():
+    class Context:
+        master = "spark://head:7077"
+        getCheckpointDir = staticmethod(lambda: None)
+
+    class Session:
+        sparkContext = Context
+        conf = {}
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        session.shared_dir(Session)
