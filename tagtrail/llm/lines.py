@@ -83,6 +83,7 @@ def drop_repeated_passages(documents: DataFrame, count_column: str = "lines_remo
     left = F.array_join(F.flatten(F.transform(F.array(_lines(F.col("text"))), lambda x: F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(x) - 1), F.col("gone")), lambda i: F.get(x, i)))), "\n")
     text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(left)
-    return (docs.join(gone, docs.doc_id.eqNullSafe(gone["_id"]) & (docs.version == gone["_version"]), "left")
+    # Always by a shuffle: the removals grow with the documents.
+    return (docs.join(gone.hint("merge"), docs.doc_id.eqNullSafe(gone["_id"]) & (docs.version == gone["_version"]), "left")
             .select(*[text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in kept.columns],
                     F.coalesce(F.size("gone"), F.lit(0)).alias(count_column)))
