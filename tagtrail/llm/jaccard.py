@@ -9,8 +9,14 @@ both hold, and the kind of key depends on the size of the sets:
 * **Large sets** enter inverted lists. The hash range is cut into cells whose
   number follows the size class, and a list holds the sets with exactly the same
   shingles in one cell. At similarity 0.75 a pair shares each cell with a chance
-  of about a third or more; over ``LISTS`` cells it misses all of them less
-  than once in a million pairs.
+  of about a third or more; over ``LISTS`` cells it has fewer than ``LEAST_LISTS``
+  in common about once in a million pairs.
+
+Some shingles are heavy: they stand in so many documents, for example in a widely
+copied passage, that keys made of them would bring together documents with little
+else in common. Light shingles therefore come first in the order of prefixes, and
+cells hold light shingles only. A set that is heavy in large part also enters lists
+of its whole cells.
 
 The boundary is the size at which subsets cost more rows than lists do. Sets
 just below it also enter the lists, since a partner may lie above.
@@ -37,8 +43,16 @@ from tagtrail.operators.lookup import bounded_broadcast
 SIMILARITY_PERCENT = 75
 # Inverted lists that a large set enters for each size class it may meet.
 LISTS = 40
+# Documents that a shingle must be in to be heavy: this many, and one in so many.
+HEAVY_ROWS = 100
+HEAVY_SHARE = 2000
+# Share of heavy shingles, among those of its lists, from which a set also enters lists of whole cells.
+HEAVY_PERCENT = 60
 # Rounds of hub comparisons before the remaining pairs are compared one by one.
 HUB_ROUNDS = 3
+PAIRS_PER_ENTRY = 8
+# Common lists that two large sets need to be compared at all.
+LEAST_LISTS = 2
 
 
 def required_overlap(n: int, percent: int) -> int:
@@ -55,34 +69,69 @@ def small_set_limit(percent: int) -> int:
     return n
 
 
+def _cells(s: np.ndarray, size_class: int) -> np.ndarray:
+    """The cell of each shingle, up to the last cell that makes a list."""
+    cell = (s >> np.uint64(64 - max(6, size_class - 1))).astype(np.int64)
+    return cell[:np.searchsorted(cell, LISTS)]
+
+
 def _subset_keys(s: np.ndarray, percent: int) -> np.ndarray:
     prefix = s[:len(s) - required_overlap(len(s), percent) + 2]
     i, j = np.triu_indices(len(prefix), 1)
-    return mixed(prefix[i] * np.uint64(3) + prefix[j])
+    return mixed(np.minimum(prefix[i], prefix[j]) * np.uint64(3) + np.maximum(prefix[i], prefix[j]))
 
 
-def _list_keys(s: np.ndarray, size_class: int) -> np.ndarray:
-    bits = max(6, size_class - 1)
-    cell = (s >> np.uint64(64 - bits)).astype(np.int64)
-    cell = cell[:np.searchsorted(cell, LISTS)]
+def _list_keys(s: np.ndarray, size_class: int, kind: int) -> np.ndarray:
+    cell = _cells(s, size_class)
     if not len(cell):
         return np.empty(0, np.uint64)
     starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
     content = np.add.reduceat(mixed(s[:len(cell)]), starts)
-    return mixed(content + (cell[starts] * 64 + size_class).astype(np.uint64))
+    return mixed(content + (cell[starts] * 128 + size_class * 2 + kind).astype(np.uint64))
 
 
-def join_keys(s: np.ndarray, percent: int, limit: int) -> np.ndarray:
+def join_keys(s: np.ndarray, percent: int, limit: int, heavy: np.ndarray) -> np.ndarray:
     """Keys of one sorted shingle set; sets that are alike share one of them."""
     n, keys = len(s), []
+    at = np.searchsorted(heavy, s)
+    is_heavy = heavy[np.minimum(at, len(heavy) - 1)] == s if len(heavy) else np.zeros(n, bool)
+    light = s[~is_heavy]
     if 3 <= n <= limit:
-        keys.append(_subset_keys(s, percent))
+        keys.append(_subset_keys(np.r_[light, s[is_heavy]], percent))
     if n * 100 >= limit * percent:
-        keys += [_list_keys(s, c) for c in {n.bit_length() - 1, (n * 100 // percent).bit_length() - 1}]
+        for c in {n.bit_length() - 1, (n * 100 // percent).bit_length() - 1}:
+            keys.append(_list_keys(light, c, 0))
+            part = len(_cells(s, c))  # only these were counted, so only they can be heavy
+            if is_heavy[:part].sum() * 100 >= part * HEAVY_PERCENT:
+                keys.append(_list_keys(s, c, 1))
     return np.unique(np.concatenate(keys)) if keys else np.empty(0, np.uint64)
 
 
-def _described(percent: int):
+def heavy_shingles(docs: DataFrame) -> np.ndarray:
+    """Sorted shingles that stand in more than ``HEAVY_ROWS`` documents, and in more than one in ``HEAVY_SHARE``.
+
+    Only shingles that keys are made of count: at most a few hundred a document,
+    so that the share bounds how many there are, whatever the input. Each batch
+    counts first and leaves out what it has seen once, by which the total falls
+    short by one a batch at most.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [np.empty(0, np.uint64)]
+            for text in as_bytes(batch.column(0)):
+                s = shingles(text)
+                parts.append(s[:len(_cells(s, len(s).bit_length() - 1))] if len(s) else s)
+            each, times = np.unique(np.concatenate(parts), return_counts=True)
+            often = times > 1
+            yield pa.RecordBatch.from_arrays([pa.array(each[often].view(np.int64)), pa.array(times[often])], ["shingle", "n"])
+
+    least = max(HEAVY_ROWS, docs.count() // HEAVY_SHARE)
+    counts = docs.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    found = counts.where(F.col("n") > least).select("shingle").toPandas()["shingle"].to_numpy(np.int64)
+    return np.sort(found.view(np.uint64))
+
+
+def _described(percent: int, heavy: np.ndarray):
     limit = small_set_limit(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +141,7 @@ def _described(percent: int):
                 s = shingles(text)
                 sizes.append(len(s))
                 digests.append(int(mixed(s + np.uint64(len(s))).sum().astype(np.int64)) if len(s) else 0)
-                keys.append(join_keys(s, percent, limit).view(np.int64))
+                keys.append(join_keys(s, percent, limit, heavy).view(np.int64))
             ends = np.cumsum([0, *map(len, keys)])
             flat = np.concatenate(keys) if keys else np.empty(0, np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -112,9 +161,21 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "shingles"])
 
 
+def _worth_verifying(met: DataFrame, percent: int) -> DataFrame:
+    """The distinct pairs ``a, b`` of sets that share keys and may be alike.
+
+    Sizes must be close enough. Two large sets that are alike share a third of
+    their lists, so a single common list is chance.
+    """
+    small, large = F.least("n_shingles", "_nb"), F.greatest("n_shingles", "_nb")
+    return (met.where(small * 100 >= large * percent)
+            .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+            .agg(F.count(F.lit(1)).alias("_lists"), F.min(small).alias("_small"))
+            .where((F.col("_lists") >= LEAST_LISTS) | (F.col("_small") <= small_set_limit(percent))).select("a", "b"))
+
+
 def _verified(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` that are alike, by exact intersection of the full sets."""
-    pairs = staged(pairs, "jaccard-pairs")
     ids = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "jaccard-ids")
     texts = docs.join(bounded_broadcast(ids, 1_000_000), "doc_id", "left_semi")
     sets = staged(texts.mapInArrow(_whole_sets, "doc_id bigint, shingles array<bigint>")
@@ -139,7 +200,7 @@ def jaccard_groups(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> D
     """
     docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     described = staged(docs.mapInArrow(
-        _described(percent), "doc_id bigint, n_shingles bigint, digest bigint, keys array<bigint>"), "jaccard-described")
+        _described(percent, heavy_shingles(docs)), "doc_id bigint, n_shingles bigint, digest bigint, keys array<bigint>"), "jaccard-described")
     filled = described.where("n_shingles > 0 and doc_id is not null")
     nodes = staged(filled.groupBy("n_shingles", "digest")
                    .agg(F.min("doc_id").alias("node"), F.min_by("keys", "doc_id").alias("keys")), "jaccard-nodes")
@@ -148,7 +209,7 @@ def jaccard_groups(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> D
                     "jaccard-shared-keys")
     entries = staged(entries.join(shared, "key"), "jaccard-entries")
 
-    links = None
+    links, tested = None, None
     grouped = entries.withColumn("component", F.col("node"))
     for turn in range(HUB_ROUNDS + 1):
         # Keys whose sets are in several groups, with the pairs left between groups.
@@ -161,7 +222,7 @@ def jaccard_groups(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> D
         if not left:
             break
         open_entries = staged(grouped.join(open_keys.select("key"), "key"), "jaccard-open-entries")
-        last = turn == HUB_ROUNDS or turn > 0 and left <= 4 * open_entries.count()
+        last = turn == HUB_ROUNDS or turn > 0 and left <= PAIRS_PER_ENTRY * open_entries.count()
         if last:
             other = open_entries.select("key", F.col("node").alias("b"), F.col("n_shingles").alias("_nb"),
                                         F.col("component").alias("_cb"))
@@ -173,9 +234,12 @@ def jaccard_groups(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> D
                                   F.col("component").alias("_cb")), order).alias("_hub")).select("key", "_hub.*"),
                 "jaccard-hubs")
             met = open_entries.join(hubs, "key").where("component <> _cb").withColumnRenamed("node", "a")
-        close = F.least("n_shingles", "_nb") * 100 >= F.greatest("n_shingles", "_nb") * percent
-        found = staged(_verified(docs, met.where(close).select(
-            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), percent), "jaccard-links")
+        pairs = _worth_verifying(met, percent)
+        if tested is not None:
+            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        pairs = staged(pairs, "jaccard-pairs")
+        tested = pairs if tested is None else tested.union(pairs)
+        found = staged(_verified(docs, pairs, percent), "jaccard-links")
         links = found if links is None else links.union(found)
         groups = connected_components(links)
         if last:
