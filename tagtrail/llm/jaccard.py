@@ -49,8 +49,10 @@ HEAVY_SHARE = 2000
 # Share of heavy shingles, among those of its lists, from which a set also enters lists of whole cells.
 HEAVY_PERCENT = 60
 # Rounds of hub comparisons before the remaining pairs are compared one by one.
-HUB_ROUNDS = 3
+HUB_ROUNDS = 1
 PAIRS_PER_ENTRY = 8
+# Sets with this many shingles together (32 MB) are broadcast to be verified.
+BROADCAST_SHINGLES = 4_000_000
 # Common lists that two large sets need to be compared at all.
 LEAST_LISTS = 2
 
@@ -180,6 +182,9 @@ def _verified(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     texts = docs.join(bounded_broadcast(ids, 1_000_000), "doc_id", "left_semi")
     sets = staged(texts.mapInArrow(_whole_sets, "doc_id bigint, shingles array<bigint>")
                   .dropDuplicates(["doc_id"]), "jaccard-sets")
+    # Many pairs among few sets: a size-checked copy of the sets goes to each task, not one per pair.
+    if (sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= BROADCAST_SHINGLES:
+        sets = F.broadcast(sets)
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"))
     both = F.size(F.array_intersect("sa", "sb"))
