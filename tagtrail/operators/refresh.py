@@ -146,9 +146,14 @@ class StoredTable:
          .write.insertInto(self.name, overwrite=False))
 
     def replace_all(self, df: DataFrame) -> None:
-        """Truncate and reload (full refresh)."""
+        """Truncate and reload (full refresh).
+
+        The new rows are computed and saved before anything is emptied: if they
+        fail, the old table stays, and ``df`` may read this very table.
+        """
+        fresh = _stage(self, df, "replacement")
         self.clear_where(lambda spec: True)
-        self.append(df)
+        self.append(fresh)
 
 
 def materialize(table: StoredTable, df: DataFrame, mode: str = "replace") -> StoredTable:

@@ -5,6 +5,9 @@ from __future__ import annotations
 from collections import Counter
 from datetime import date, datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from tagtrail.operators.refresh import (StoredTable, refresh_batch_range, refresh_slice,
                                         refresh_snapshot, refresh_window)
 
@@ -67,3 +70,14 @@ def test_batch_range_empties_days_fully_inside_the_range(spark, tmp_path):
     refresh_batch_range(t, batch, "t", "d")
     assert sorted(r.v for r in t.read().collect()) == [1, 3, 10, 30]
     assert date(2024, 3, 14) not in {s["d"] for s in t.partitions()}
+
+
+def test_full_replace_keeps_the_old_rows_if_the_new_ones_fail(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "n int, part string")
+    table = StoredTable(spark, str(tmp_path / "whole"), rows.schema, ["part"])
+    table.replace_all(rows)
+    with pytest.raises(Exception, match="no rows today"):
+        table.replace_all(rows.withColumn("n", F.expr("cast(raise_error('no rows today') as int)")))
+    assert sorted(tuple(r) for r in table.read().select("n", "part").collect()) == [(1, "a"), (2, "b")]
+    table.replace_all(table.read().where("n = 2"))
+    assert [tuple(r) for r in table.read().select("n", "part").collect()] == [(2, "b")]
