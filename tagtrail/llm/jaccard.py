@@ -15,8 +15,14 @@ both hold, and the kind of key depends on the size of the sets:
 Some shingles are heavy: they stand in so many documents, for example in a widely
 copied passage, that keys made of them would bring together documents with little
 else in common. Light shingles therefore come first in the order of prefixes, and
-cells hold light shingles only. A set that is heavy in large part also enters lists
-of its whole cells.
+cells hold light shingles only. Two large sets with many heavy shingles are found
+in one of two other ways:
+
+* They share a light shingle. Each enters a list for every light shingle of its prefix.
+* All they share is heavy. Then the heavy shingles of either set alone must be enough
+  for the similarity, given the size of the other. A set therefore enters lists of its
+  heavy shingles only for those bands of partner sizes for which it has enough. An
+  altered copy of a widespread text mostly has too few, and meets no other altered copy.
 
 The boundary is the size at which subsets cost more rows than lists do. Sets
 just below it also enter the lists, since a partner may lie above.
@@ -46,8 +52,13 @@ LISTS = 40
 # Documents that a shingle must be in to be heavy: this many, and one in so many.
 HEAVY_ROWS = 100
 HEAVY_SHARE = 2000
-# Share of heavy shingles, among those of its lists, from which a set also enters lists of whole cells.
-HEAVY_PERCENT = 60
+# Share of heavy shingles from which a large set also enters a list for each light one.
+HEAVY_PERCENT = 30
+# Smallest sizes of the bands of partner sizes, each 4 % above the one before.
+BANDS = np.unique(np.ceil(1.04 ** np.arange(550))).astype(np.int64)
+# The two low bits of a key say whom a set meets there: sets of the other band (as the
+# smaller or the larger side), or all; alone, such a key is reason to compare two sets.
+SMALLER, LARGER, ALL, ALONE = range(4)
 # Rounds of hub comparisons before the remaining pairs are compared one by one.
 HUB_ROUNDS = 1
 PAIRS_PER_ENTRY = 8
@@ -83,13 +94,34 @@ def _subset_keys(s: np.ndarray, percent: int) -> np.ndarray:
     return mixed(np.minimum(prefix[i], prefix[j]) * np.uint64(3) + np.maximum(prefix[i], prefix[j]))
 
 
-def _list_keys(s: np.ndarray, size_class: int, kind: int) -> np.ndarray:
+def _list_keys(s: np.ndarray, size_class: int, tag: int) -> np.ndarray:
     cell = _cells(s, size_class)
     if not len(cell):
         return np.empty(0, np.uint64)
     starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
     content = np.add.reduceat(mixed(s[:len(cell)]), starts)
-    return mixed(content + (cell[starts] * 128 + size_class * 2 + kind).astype(np.uint64))
+    return mixed(content + mixed((cell[starts] + tag * 64).astype(np.uint64)))
+
+
+def _band(n: int) -> int:
+    return int(np.searchsorted(BANDS, n, "right")) - 1
+
+
+def _heavy_keys(heavy: np.ndarray, n: int, percent: int) -> list[np.ndarray]:
+    """Lists of the heavy shingles of a set of ``n``, for each band of partners that could be alike by these alone."""
+    own, least, keys = _band(n), required_overlap(n, percent), []
+    for other in range(_band(least), _band(n * 100 // percent) + 1):
+        if len(heavy) * (100 + percent) < percent * (n + max(least, int(BANDS[other]))):
+            break
+        low, high = sorted((own, other))
+        side = ALL if low == high else LARGER if own == high else SMALLER
+        found = _list_keys(heavy, int(BANDS[low]).bit_length() - 1, (low + 1) * 1024 + high)
+        keys.append(_marked(found, side))
+    return keys
+
+
+def _marked(keys: np.ndarray, side: int) -> np.ndarray:
+    return keys << np.uint64(2) | np.uint64(side)
 
 
 def join_keys(s: np.ndarray, percent: int, limit: int, heavy: np.ndarray) -> np.ndarray:
@@ -99,31 +131,27 @@ def join_keys(s: np.ndarray, percent: int, limit: int, heavy: np.ndarray) -> np.
     is_heavy = heavy[np.minimum(at, len(heavy) - 1)] == s if len(heavy) else np.zeros(n, bool)
     light = s[~is_heavy]
     if 3 <= n <= limit:
-        keys.append(_subset_keys(np.r_[light, s[is_heavy]], percent))
+        keys.append(_marked(_subset_keys(np.r_[light, s[is_heavy]], percent), ALL))
     if n * 100 >= limit * percent:
         for c in {n.bit_length() - 1, (n * 100 // percent).bit_length() - 1}:
-            keys.append(_list_keys(light, c, 0))
-            part = len(_cells(s, c))  # only these were counted, so only they can be heavy
-            if is_heavy[:part].sum() * 100 >= part * HEAVY_PERCENT:
-                keys.append(_list_keys(s, c, 1))
+            keys.append(_marked(_list_keys(light, c, c), ALL))
+        if is_heavy.sum() * 100 >= n * HEAVY_PERCENT:
+            keys.append(_marked(mixed(light[:n - required_overlap(n, percent) + 1]), ALONE))
+            keys += _heavy_keys(s[is_heavy], n, percent)
     return np.unique(np.concatenate(keys)) if keys else np.empty(0, np.uint64)
 
 
 def heavy_shingles(docs: DataFrame) -> np.ndarray:
     """Sorted shingles that stand in more than ``HEAVY_ROWS`` documents, and in more than one in ``HEAVY_SHARE``.
 
-    Only shingles that keys are made of count: at most a few hundred a document,
-    so that the share bounds how many there are, whatever the input. Each batch
-    counts first and leaves out what it has seen once, by which the total falls
-    short by one a batch at most.
+    Their number is bounded by ``HEAVY_SHARE`` times the mean size of a set, whatever
+    the number of documents. Each batch counts first and leaves out what it has
+    seen once, by which the total falls short by one a batch at most.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [np.empty(0, np.uint64)]
-            for text in as_bytes(batch.column(0)):
-                s = shingles(text)
-                parts.append(s[:len(_cells(s, len(s).bit_length() - 1))] if len(s) else s)
-            each, times = np.unique(np.concatenate(parts), return_counts=True)
+            sets = [np.empty(0, np.uint64), *map(shingles, as_bytes(batch.column(0)))]
+            each, times = np.unique(np.concatenate(sets), return_counts=True)
             often = times > 1
             yield pa.RecordBatch.from_arrays([pa.array(each[often].view(np.int64)), pa.array(times[often])], ["shingle", "n"])
 
@@ -172,7 +200,7 @@ def _worth_verifying(met: DataFrame, percent: int) -> DataFrame:
     small, large = F.least("n_shingles", "_nb"), F.greatest("n_shingles", "_nb")
     return (met.where(small * 100 >= large * percent)
             .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .agg(F.count(F.lit(1)).alias("_lists"), F.min(small).alias("_small"))
+            .agg(F.sum(F.when(F.col("side") == ALONE, LEAST_LISTS).otherwise(1)).alias("_lists"), F.min(small).alias("_small"))
             .where((F.col("_lists") >= LEAST_LISTS) | (F.col("_small") <= small_set_limit(percent))).select("a", "b"))
 
 
@@ -209,8 +237,11 @@ def jaccard_groups(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> D
     filled = described.where("n_shingles > 0 and doc_id is not null")
     nodes = staged(filled.groupBy("n_shingles", "digest")
                    .agg(F.min("doc_id").alias("node"), F.min_by("keys", "doc_id").alias("keys")), "jaccard-nodes")
-    entries = nodes.select("node", "n_shingles", F.explode("keys").alias("key"))
-    shared = staged(entries.groupBy("key").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("key"),
+    entries = (nodes.select("node", "n_shingles", F.explode("keys").alias("_marked"))
+               .select("node", "n_shingles", F.shiftright("_marked", 2).alias("key"),
+                       F.col("_marked").bitwiseAND(3).cast("int").alias("side")))
+    shared = staged(entries.groupBy("key").agg(F.count(F.lit(1)).alias("_n"), F.min("side").alias("_low"), F.max("side").alias("_high"))
+                    .where((F.col("_n") > 1) & ((F.col("_high") >= ALL) | (F.col("_low") < F.col("_high")))).select("key"),
                     "jaccard-shared-keys")
     entries = staged(entries.join(shared, "key"), "jaccard-entries")
 
@@ -229,9 +260,10 @@ def jaccard_groups(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> D
         open_entries = staged(grouped.join(open_keys.select("key"), "key"), "jaccard-open-entries")
         last = turn == HUB_ROUNDS or turn > 0 and left <= PAIRS_PER_ENTRY * open_entries.count()
         if last:
-            other = open_entries.select("key", F.col("node").alias("b"), F.col("n_shingles").alias("_nb"),
+            other = open_entries.where(F.col("side") != SMALLER).select("key", F.col("node").alias("b"), F.col("n_shingles").alias("_nb"),
                                         F.col("component").alias("_cb"))
-            met = open_entries.join(other, "key").where("node < b and component <> _cb").withColumnRenamed("node", "a")
+            met = (open_entries.where(F.col("side") != LARGER).join(other, "key").where("component <> _cb")
+                   .where((F.col("side") == SMALLER) | (F.col("node") < F.col("b"))).withColumnRenamed("node", "a"))
         else:
             order = F.xxhash64("node", F.lit(turn)) if turn else F.col("node")
             hubs = staged(open_entries.groupBy("key").agg(
@@ -250,7 +282,7 @@ def jaccard_groups(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> D
         if last:
             break
         grouped = (entries.join(groups, "node", "left")
-                   .select("key", "node", "n_shingles", F.coalesce("component", "node").alias("component")))
+                   .select("key", "side", "node", "n_shingles", F.coalesce("component", "node").alias("component")))
 
     of_node = nodes.select("node", F.col("n_shingles").alias("_n"), F.col("digest").alias("_digest"))
     if links is not None:

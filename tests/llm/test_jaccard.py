@@ -65,6 +65,25 @@ def test_edited_copies_of_all_sizes(spark):
     check(spark, rows)
 
 
+def test_altered_copies_of_widespread_texts(spark):
+    # Made-up texts with more than a hundred copies each: words changed, some of them
+    # alike in several copies, ends cut off, own words added.
+    rng = random.Random(8)
+    rows = []
+    for size in [24, 60, 150, 420]:
+        base = [f"w{rng.randrange(10**6)}" for _ in range(size)]
+        for _ in range(260):
+            words = list(base)
+            for _ in range(rng.randrange(2 + size // 20)):
+                at = rng.randrange(size)
+                words[at] = f"e{at}.{rng.choice([rng.randrange(3), rng.randrange(10**6)])}"
+            words = words[:size - rng.choice([0, 0, rng.randrange(size // 3)])]
+            words += [f"t{rng.randrange(10**6)}" for _ in range(rng.choice([0, 0, rng.randrange(size // 3)]))]
+            rows.append((3 * len(rows) + 1, " ".join(words)))
+    rng.shuffle(rows)
+    check(spark, rows)
+
+
 def test_odd_rows(spark):
     check(spark, [(1, None), (2, ""), (3, " \n\t"), (4, "One two"), (5, "one  TWO"), (6, "one"), (7, "É é"), (8, "é é"),
                   (9, "a b c d e " * 5000), (10, "b c d e a " * 5000), (11, "x"), (12, " ")])
