@@ -145,7 +145,8 @@ def write_shards(documents: DataFrame, folder: str, key: int = 0, window: int =
     shard = F.floor(F.col("slot") / per_shard)
     padded = F.call_function("rpad", F.col("record"), F.lit(HEAD.itemsize + 2 * window), F.lit(bytearray(1)))
     rows = docs.mapInArrow(run, "slot long, record binary").withColumn("shard", shard)
-    (rows.repartitionByRange(max(1, -(-total // per_shard)), "shard").sortWithinPartitions("shard", "slot")
+    # The ranges are known, so no sample is taken, for which every text would be encoded once more.
+    (rows.repartitionById(max(1, -(-total // per_shard)), F.col("shard").cast("int")).sortWithinPartitions("shard", "slot")
      .select("shard", padded.cast("string").alias("record"))
      .write.partitionBy("shard").option("lineSep", RECORD_END).text(folder))
 
