@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import random
 
-from tagtrail.llm.lines import PAIR_WORDS, PARAGRAPH_WORDS, drop_repeated_passages
+from tagtrail.llm.lines import PARAGRAPH_WORDS, RUN_WORDS, drop_repeated_passages
 
 SCHEMA = "doc_id long, text string, version string, gone string, i int"
 
 
 def plain_scan(rows):
-    """Later places of line pairs and paragraphs, in order of doc_id and position."""
+    """Later places of paragraphs and of long runs of line pairs, in order of doc_id and position."""
     seen, out = set(), {}
     for i, text in sorted(rows):
         if text is None:
@@ -19,14 +19,21 @@ def plain_scan(rows):
         lines, gone = text.split("\n"), set()
         full = [k for k, line in enumerate(lines) if line.strip(" ")]
         words = lambda k: lines[k].count(" ") + 1
+        run = []
         for k, nxt in zip(full, [*full[1:], None], strict=False):
-            seams = [((lines[k],), {k})] if words(k) >= PARAGRAPH_WORDS else []
-            if nxt is not None and words(k) + words(nxt) >= PAIR_WORDS:
-                seams.append(((lines[k], lines[nxt]), {k, nxt}))
-            for key, places in seams:
-                if key in seen:
-                    gone |= places
-                seen.add(key)
+            if words(k) >= PARAGRAPH_WORDS:
+                if lines[k] in seen:
+                    gone.add(k)
+                seen.add(lines[k])
+            pair = nxt is not None and (lines[k], lines[nxt])
+            if pair in seen:
+                run = [*(run or [k]), nxt]
+            if pair not in seen or nxt == full[-1]:
+                if sum(map(words, run)) >= RUN_WORDS:
+                    gone |= set(run)
+                run = []
+            if pair:
+                seen.add(pair)
         out[i] = ("\n".join(line for k, line in enumerate(lines) if k not in gone), len(gone))
     return out
 
@@ -59,3 +66,18 @@ def test_repeated_and_unnumbered_rows(spark):
     got = drop_repeated_passages(df).collect()
     assert len(got) == 3
     assert text.split("\n")[0] in "\n".join(r.text for r in got)
+
+
+def test_passages_of_short_lines_and_without_spaces(spark):
+    # Made-up passages: many short lines, and lines in scripts that put no spaces between words.
+    short = "\n".join(f"line {k} of verse" for k in range(15))
+    chinese = "春天来了花都开了\n小河里的冰也化了\n孩子们在草地上跑"
+    thai = "วันนี้อากาศดีมากและท้องฟ้าแจ่มใส\nเราจึงออกไปเดินเล่นที่สวนสาธารณะ"
+    paragraph = "山上的树很高" * 12
+    notice = "all rights\nreserved"
+    passages = [short, chinese, thai, paragraph, notice, "版权\n所有"]
+    rows = [(10 * k + c, f"own {k} {c}\n{p}\nend {k} {c}") for k, p in enumerate(passages) for c in range(2)]
+    got = {r.doc_id: r.text for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for k, p in enumerate(passages):
+        assert got[10 * k] == rows[2 * k][1]
+        assert got[10 * k + 1] == (rows[2 * k + 1][1] if k >= 4 else f"own {k} 1\nend {k} 1")
