@@ -1,6 +1,7 @@
 """WARC archives: writing, reading, and a fixity audit of replicas with hash trees.
 
-Every record of an archive is hashed. Hashes of the records that begin in one
+Every record is a gzip member of its own, so damage to stored bytes spoils no other.
+The stored bytes of every record of an archive are hashed. Hashes of the records that begin in one
 range of offsets are hashed together in offset order, ranges are joined
 ``2 ** FAN_BITS`` at a time, and so on up to one root per archive. Two
 replicas with equal roots are equal. Where roots differ, only the differing
@@ -10,7 +11,10 @@ branches are followed down, level by level, to the damaged records.
 from __future__ import annotations
 
 import gzip
+import re
+import zlib
 from collections.abc import Iterator
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +23,11 @@ from pyspark.sql import functions as F
 from tagtrail.llm.texts import staged
 
 RECORD_GAP = "\r\n\r\n"
+HEAD = re.compile(rb"WARC/[\d.]+\r\n(?:[^\r\n]+\r\n)*?(?i:content-length):[ \t]*(\d{1,18})[ \t]*\r\n(?:[^\r\n]+\r\n)*\r\n")
+MEMBER_START = b"\x1f\x8b\x08"
+# Bytes that are unpacked at a time, and bytes of records that are passed on together.
+UNPACK_BYTES = 1 << 16
+BATCH_BYTES = 1 << 24
 # A leaf range covers 2 ** LEAF_BITS bytes; each level joins 2 ** FAN_BITS ranges.
 LEAF_BITS = 16
 FAN_BITS = 4
@@ -34,15 +43,39 @@ def warc_record(page_id: Column, url: Column, html: Column, date: str) -> Column
                     F.octet_length(body).cast("string"), F.lit(RECORD_GAP), body)
 
 
-def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> None:
-    """Write ``pages`` (page_id, url, html) as gzipped archives, one per input partition.
+def _packed(record: bytes) -> bytes:
+    """A gzip member that ends with a zero byte, as the length at its end does below 16 MB."""
+    member = gzip.compress(record, 6, mtime=0)
+    return member if member[-1] == 0 else member + gzip.compress(b"", mtime=0)
+
+
+def packed_records(pages: DataFrame, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
+    """``archive, page_id, record`` of ``pages`` (page_id, url, html): one archive per input partition, each record a gzip member."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = [_packed(x.as_py()) for x in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(members, pa.binary())], ["archive", "page_id", "record"])
+
+    record = warc_record(F.col("page_id"), F.col("url"), F.col("html"), date)
+    return (pages.select(F.spark_partition_id().alias("archive"), F.col("page_id").cast("string"), F.concat(record, F.lit(RECORD_GAP)).cast("binary").alias("record"))
+            .mapInArrow(run, "archive int, page_id string, record binary").withColumn("page_id", F.col("page_id").cast(pages.schema["page_id"].dataType)))
+
+
+def write_packed(records: DataFrame, folder: str) -> None:
+    """Write ``records`` as ``packed_records`` gives them.
 
     An archive is a folder ``archive=<number>`` with one file, its records in order
     of page_id. Nothing is shuffled, so archives are as large as input partitions.
     """
-    (pages.select(F.spark_partition_id().alias("archive"), "page_id", warc_record(F.col("page_id"), F.col("url"), F.col("html"), date).alias("record"))
-     .sortWithinPartitions("archive", "page_id", "record").select("archive", "record")
-     .write.partitionBy("archive").option("lineSep", RECORD_GAP).option("compression", "gzip").text(folder))
+    # The writer ends each row with a zero byte, which is the last one of the record.
+    stored = F.substring("record", F.lit(1), F.octet_length("record") - 1).cast("string")
+    (records.sortWithinPartitions("archive", "page_id", "record").select("archive", stored.alias("record"))
+     .write.partitionBy("archive").option("lineSep", "\0").text(folder))
+
+
+def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> None:
+    """Write ``pages`` (page_id, url, html) as archives, each record gzipped by itself."""
+    write_packed(packed_records(pages, date), folder)
 
 
 def split_records(content: bytes) -> Iterator[tuple[int, bytes]]:
@@ -59,23 +92,78 @@ def split_records(content: bytes) -> Iterator[tuple[int, bytes]]:
         at = end
 
 
+def _unpacked(data: bytes, at: int, step: int = UNPACK_BYTES, most: int | None = None) -> tuple[bytes, int | None]:
+    """What the gzip member at ``at`` holds, and its end; without an end if it is damaged or longer than ``most``."""
+    stream, parts, last = zlib.decompressobj(31), [], len(data) if most is None else min(len(data), at + most)
+    try:
+        while at < last and not stream.eof:
+            parts.append(stream.decompress(data[at:min(at + step, last)]))
+            at = min(at + step, last)
+    except zlib.error:
+        return b"".join(parts), None
+    return b"".join(parts), at - len(stream.unused_data) if stream.eof else None
+
+
+def _next_member(data: bytes, at: int) -> int:
+    """The first place from ``at`` on where a gzip member with a WARC record begins, or the end."""
+    while (at := data.find(MEMBER_START, at)) >= 0:
+        if _unpacked(data, at, 64, 1024)[0].startswith(b"WARC/"):
+            return at
+        at += 1
+    return len(data)
+
+
+def stored_records(data: bytes) -> Iterator[tuple[int, bytes, bool, str]]:
+    """Offset, content, whether it could be unpacked, and hash of each record of a stored archive, gzipped or not.
+
+    Of a damaged gzip member, the content is what could be unpacked before the damage.
+    Records that share a member have its offset and are hashed unpacked.
+    """
+    if data.startswith(b"WARC/") or _next_member(data, 0) == len(data) and HEAD.search(data):
+        yield from ((at, record, True, sha256(record).hexdigest()) for at, record in split_records(data))
+        return
+    at = 0
+    while at < len(data):
+        content, end = _unpacked(data, at)
+        whole = end is not None
+        if not whole:
+            content, end = _unpacked(data, at, 16)[0], _next_member(data, at + 1)
+        stored, records = data[at:end], [x for _, x in split_records(content)]
+        if len(records) > 1:
+            yield from ((at, x, whole or k < len(records) - 1, sha256(x).hexdigest()) for k, x in enumerate(records))
+        elif records or not whole and stored.strip(b"\0"):  # neither empty members nor padding
+            yield at, content, whole, sha256(stored).hexdigest()
+        at = end
+
+
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """``archive, offset, record`` of all archives under ``folder``.
+    """``archive, offset, record, readable, hash`` of all archives under ``folder``.
 
-    ``archive`` is the path below ``folder`` without the file's own name, and
-    ``offset`` counts unpacked bytes. A task holds one archive at a time.
+    ``archive`` is the path below ``folder`` without the file's own name, ``offset``
+    counts stored bytes and ``hash`` is that of the stored bytes. A record that can't
+    be unpacked isn't ``readable``. A task holds one archive at a time.
     """
+    names = ["archive", "offset", "record", "readable", "hash"]
+
+    def as_batch(name: str, found: list) -> pa.RecordBatch:
+        kinds = [pa.int64(), pa.binary(), pa.bool_(), pa.string()]
+        return pa.RecordBatch.from_arrays([pa.array([name] * len(found)), *[pa.array(x, t) for x, t in zip(zip(*found, strict=True), kinds, strict=True)]], names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                data = content.as_py()
-                found = list(split_records(gzip.decompress(data) if path.endswith(".gz") else data))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([path.split("/")[-2]] * len(found)), pa.array([x for x, _ in found], pa.int64()), pa.array([x for _, x in found], pa.binary())],
-                    ["archive", "offset", "record"])
+                found, size = [], 0
+                for record in stored_records(content.as_py()):
+                    found.append(record)
+                    size += len(record[1])
+                    if size >= BATCH_BYTES:
+                        yield as_batch(path.split("/")[-2], found)
+                        found, size = [], 0
+                if found:
+                    yield as_batch(path.split("/")[-2], found)
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select("path", "content").mapInArrow(run, "archive string, offset long, record binary")
+    return files.select("path", "content").mapInArrow(run, "archive string, offset long, record binary, readable boolean, hash string")
 
 
 def _joined(nodes: DataFrame, bits: int) -> DataFrame:
@@ -85,10 +173,14 @@ def _joined(nodes: DataFrame, bits: int) -> DataFrame:
             .select("archive", F.col("up").alias("at"), F.sha2(F.to_json("c"), 256).alias("hash")))
 
 
-def hash_tree(records: DataFrame) -> list[DataFrame]:
-    """Levels of ``archive, at, hash`` from single records (``at`` = offset) up to the roots."""
-    leaves = records.select("archive", F.col("offset").alias("at"), F.regexp_extract(
-        F.substring("record", 1, 200).cast("string"), "urn:page:(-?\\d+)>", 1).alias("page"), F.sha2("record", 256).alias("hash"))
+def hash_tree(records: DataFrame, replica: int = 0) -> list[DataFrame]:
+    """Levels of ``archive, at, hash`` from single records (``at`` = offset) up to the roots.
+
+    Records that can't be unpacked are equal to none of another ``replica``.
+    """
+    name = F.regexp_extract(F.substring("record", 1, 2000).cast("string"), r"(?i)\nWARC-Record-ID:[ \t]*([^\r\n]+)\r\n", 1)
+    leaves = records.select("archive", F.col("offset").alias("at"), F.when(name != "", name).alias("id"), "readable",
+                            F.when(F.col("readable"), F.col("hash")).otherwise(F.concat("hash", F.lit(f" {replica}"))).alias("hash"))
     levels = [staged(leaves, "fixity-records")]
     for bits in (LEAF_BITS, *[FAN_BITS] * (LEVELS - 1), 62):
         levels.append(staged(_joined(levels[-1], bits), "fixity-level"))
@@ -98,13 +190,14 @@ def hash_tree(records: DataFrame) -> list[DataFrame]:
 def damaged_records(one: DataFrame, two: DataFrame) -> DataFrame:
     """``archive, offset, page_id, state`` of the records in which two replicas differ.
 
-    Takes the records (``archive, offset, record``) of both. ``state`` is
-    ``changed``, ``missing`` (only in the first) or ``extra`` (only in the second);
-    a record whose length changed moves those after it, which then count as both.
-    ``page_id`` is null where the record's head can't be read. Equal replicas,
-    empty ones too, give no row.
+    Takes the records of both, as ``read_warc`` gives them. ``state`` is ``damaged``
+    (can't be unpacked in one of them, or in both), ``changed``, ``missing`` (only in
+    the first) or ``extra`` (only in the second); a record whose stored length changed
+    moves those after it, which then count as both.
+    ``page_id`` is null where the record's head can't be read in either. Equal replicas
+    without damage, empty ones too, give no row.
     """
-    trees = [hash_tree(one), hash_tree(two)]
+    trees = [hash_tree(one, 1), hash_tree(two, 2)]
     open_nodes = None
     for level in range(len(trees[0]) - 1, -1, -1):
         sides = []
@@ -119,6 +212,7 @@ def damaged_records(one: DataFrame, two: DataFrame) -> DataFrame:
         both = a.join(b, ["archive", "at"], "full").where(~F.col("a.hash").eqNullSafe(F.col("b.hash")))
         if level:
             open_nodes = staged(both.select("archive", "at"), "fixity-open")
-    state = F.when(F.col("b.hash").isNull(), "missing").when(F.col("a.hash").isNull(), "extra").otherwise("changed")
-    page = F.expr("try_cast(coalesce(nullif(a.page, ''), nullif(b.page, '')) as bigint)")
+    state = (F.when(~F.coalesce("a.readable", F.lit(True)) | ~F.coalesce("b.readable", F.lit(True)), "damaged")
+             .when(F.col("b.hash").isNull(), "missing").when(F.col("a.hash").isNull(), "extra").otherwise("changed"))
+    page = F.regexp_extract(F.coalesce("a.id", "b.id"), r"urn:page:(-?\d+)>", 1).try_cast("bigint")
     return both.select("archive", F.col("at").alias("offset"), page.alias("page_id"), state.alias("state"))

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
+from collections import Counter
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
-from tagtrail.llm.warc import damaged_records, read_warc, split_records, write_warc
+from tagtrail.llm.warc import damaged_records, read_warc, split_records, stored_records, write_warc
 
 SCHEMA = "page_id long, url string, html string, archive string"
 
@@ -48,3 +52,38 @@ def test_unreadable_heads():
     assert list(split_records(b"garbage")) == [(0, b"garbage")]
     good = b"WARC/1.0\r\nContent-Length: 2\r\n\r\nab\r\n\r\n"
     assert list(split_records(good + b"WARC/1.0\r\nContent-Length: x\r\n\r\nab")) == [(0, good), (len(good), b"WARC/1.0\r\nContent-Length: x\r\n\r\nab")]
+
+
+def test_damage_to_stored_bytes_is_located(spark, tmp_path):
+    # Made-up damage to written files: bytes flipped in the middle and at the start of
+    # records, and the end of a file cut off.
+    write_warc(pages(spark), f"{tmp_path}/a")
+    one = read_warc(spark, f"{tmp_path}/a")
+    assert one.where("not readable").isEmpty()
+    expected = []
+    for number, file in enumerate(sorted(Path(tmp_path, "a").glob("archive=*/part-*"))):
+        data = file.read_bytes()
+        assert gzip.decompress(data).startswith(b"WARC/")
+        found = list(stored_records(data))
+        page = lambda k, found=found: int(found[k][1].split(b"urn:page:")[1].split(b">")[0])
+        at = [x[0] for x in found]
+        new = bytearray(data)
+        new[(at[20] + at[21]) // 2] ^= 64
+        new[at[30]] ^= 1
+        expected += [(page(20), "damaged"), (page(30), "damaged")]
+        if number == 0:
+            new = new[:-9]
+            expected.append((page(-1), "damaged"))
+        target = Path(tmp_path, "b", file.parent.name, file.name)
+        target.parent.mkdir(parents=True)
+        target.write_bytes(new)
+    two = read_warc(spark, f"{tmp_path}/b")
+    assert Counter((r.page_id, r.state) for r in damaged_records(one, two).collect()) == Counter(expected)
+    assert damaged_records(two, two).where("state = 'damaged'").count() == two.where("not readable").count() > 0
+
+
+def test_other_layouts():
+    records = [b"WARC/1.0\r\nContent-Length: 2\r\n\r\n%02d\r\n\r\n" % k for k in range(9)]
+    for stored in (b"".join(records), gzip.compress(b"".join(records)), b"".join(map(gzip.compress, records)) + bytes(9)):
+        assert [x[1:3] for x in stored_records(stored)] == [(x, True) for x in records]
+    assert list(stored_records(b"")) == []
