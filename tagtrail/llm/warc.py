@@ -5,7 +5,8 @@ The stored bytes of every record of an archive are hashed. Hashes of the records
 range of offsets are hashed together in offset order, ranges are joined
 ``2 ** FAN_BITS`` at a time, and so on up to one root per archive. Two
 replicas with equal roots are equal. Where roots differ, only the differing
-branches are followed down, level by level, to the damaged records.
+branches are followed down, level by level, to the damaged records. There, records
+are matched by content and record id as well, as a changed length moves all later ones.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtrail.llm.texts import staged
@@ -78,16 +79,27 @@ def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z"
     write_packed(packed_records(pages, date), folder)
 
 
+def _record_end(content: bytes, at: int) -> int | None:
+    """Where the record at ``at`` ends by its stated length, if the gap after it is there."""
+    head = HEAD.match(content, at)
+    end = head.end() + int(head[1]) if head else 0
+    return end + 4 if head and content.startswith(RECORD_GAP.encode(), end) else None
+
+
 def split_records(content: bytes) -> Iterator[tuple[int, bytes]]:
     """Offset and bytes of each record, by the lengths that the records state.
 
-    What follows a record without a readable head or length is one last record.
+    A record without a readable head or a right length reaches to the next one that has both.
     """
     at = 0
     while at < len(content):
-        head = content.find(RECORD_GAP.encode(), at)
-        length = [x[15:].strip() for x in content[at:max(head, at)].split(b"\r\n") if x[:15].lower() == b"content-length:"]
-        end = head + 8 + int(length[0]) if content.startswith(b"WARC/", at) and length and length[0].isdigit() else len(content)
+        end, start = _record_end(content, at), at
+        while end is None:
+            start = content.find(b"WARC/", start + 1)
+            if start < 0:
+                end = len(content)
+            elif content.endswith(RECORD_GAP.encode(), at, start) and _record_end(content, start):
+                end = start
         yield at, content[at:end]
         at = end
 
@@ -187,13 +199,30 @@ def hash_tree(records: DataFrame, replica: int = 0) -> list[DataFrame]:
     return levels
 
 
+def _matched(one: DataFrame, two: DataFrame) -> DataFrame:
+    """``archive, a, b``: the records of both sides that aren't equal, with their partner if there is one."""
+    record = F.struct("at", "id", "readable", "hash", "side")
+    sides = [F.array_sort(F.collect_list(F.when(F.col("side") == n, record))) for n in (1, -1)]
+    # Equal records at one place cancel out, then equal ones that have moved.
+    left = (one.withColumn("side", F.lit(1)).union(two.withColumn("side", F.lit(-1)))
+            .groupBy("archive", "at", "id", "readable", "hash").agg(F.sum("side").alias("n")).where("n <> 0")
+            .select("archive", "at", "id", "readable", "hash", F.explode(F.array_repeat(F.signum("n").cast("int"), F.abs("n").cast("int"))).alias("side"))
+            .groupBy("archive", "hash").agg(sides[0].alias("a"), sides[1].alias("b"))
+            .select("archive", F.inline(F.concat(F.slice("a", F.size("b") + 1, F.size("a")), F.slice("b", F.size("a") + 1, F.size("b"))))))
+    # A record whose id can't be read, or trusted, is taken for the one at its place in the other replica.
+    there = F.max(F.when(F.col("readable"), F.col("id"))).over(Window.partitionBy("archive", "at"))
+    known = left.withColumn("id", F.when(F.col("readable"), F.coalesce("id", there)).otherwise(F.coalesce(there, "id")))
+    return (known.groupBy("archive", F.coalesce("id", F.col("at").cast("string"))).agg(sides[0].alias("a"), sides[1].alias("b"))
+            .select("archive", F.inline(F.arrays_zip("a", "b"))))
+
+
 def damaged_records(one: DataFrame, two: DataFrame) -> DataFrame:
     """``archive, offset, page_id, state`` of the records in which two replicas differ.
 
     Takes the records of both, as ``read_warc`` gives them. ``state`` is ``damaged``
     (can't be unpacked in one of them, or in both), ``changed``, ``missing`` (only in
-    the first) or ``extra`` (only in the second); a record whose stored length changed
-    moves those after it, which then count as both.
+    the first) or ``extra`` (only in the second). Intact records that have only moved
+    aren't reported. ``offset`` is the place in the first replica, or else in the second.
     ``page_id`` is null where the record's head can't be read in either. Equal replicas
     without damage, empty ones too, give no row.
     """
@@ -208,11 +237,11 @@ def damaged_records(one: DataFrame, two: DataFrame) -> DataFrame:
                 up = open_nodes.select("archive", F.col("at").alias("up"))
                 nodes = nodes.withColumn("up", F.shiftright("at", bits)).join(up, ["archive", "up"], "left_semi").drop("up")
             sides.append(nodes)
-        a, b = sides[0].alias("a"), sides[1].alias("b")
-        both = a.join(b, ["archive", "at"], "full").where(~F.col("a.hash").eqNullSafe(F.col("b.hash")))
         if level:
+            a, b = sides[0].alias("a"), sides[1].alias("b")
+            both = a.join(b, ["archive", "at"], "full").where(~F.col("a.hash").eqNullSafe(F.col("b.hash")))
             open_nodes = staged(both.select("archive", "at"), "fixity-open")
     state = (F.when(~F.coalesce("a.readable", F.lit(True)) | ~F.coalesce("b.readable", F.lit(True)), "damaged")
-             .when(F.col("b.hash").isNull(), "missing").when(F.col("a.hash").isNull(), "extra").otherwise("changed"))
+             .when(F.col("b").isNull(), "missing").when(F.col("a").isNull(), "extra").otherwise("changed"))
     page = F.regexp_extract(F.coalesce("a.id", "b.id"), r"urn:page:(-?\d+)>", 1).try_cast("bigint")
-    return both.select("archive", F.col("at").alias("offset"), page.alias("page_id"), state.alias("state"))
+    return _matched(*sides).select("archive", F.coalesce("a.at", "b.at").alias("offset"), page.alias("page_id"), state.alias("state"))

@@ -52,11 +52,14 @@ def test_unreadable_heads():
     assert list(split_records(b"garbage")) == [(0, b"garbage")]
     good = b"WARC/1.0\r\nContent-Length: 2\r\n\r\nab\r\n\r\n"
     assert list(split_records(good + b"WARC/1.0\r\nContent-Length: x\r\n\r\nab")) == [(0, good), (len(good), b"WARC/1.0\r\nContent-Length: x\r\n\r\nab")]
+    # Made-up damage: a wrong length and a broken head, each followed by an intact record.
+    for bad in (good.replace(b": 2", b": 3"), b"#" + good[1:], good.replace(b"Length", b"Lengxh")):
+        assert list(split_records(good + bad + good)) == [(0, good), (len(good), bad), (len(good + bad), good)]
 
 
 def test_damage_to_stored_bytes_is_located(spark, tmp_path):
     # Made-up damage to written files: bytes flipped in the middle and at the start of
-    # records, and the end of a file cut off.
+    # records, a byte put in, a record taken out, and the end of a file cut off.
     write_warc(pages(spark), f"{tmp_path}/a")
     one = read_warc(spark, f"{tmp_path}/a")
     assert one.where("not readable").isEmpty()
@@ -74,6 +77,10 @@ def test_damage_to_stored_bytes_is_located(spark, tmp_path):
         if number == 0:
             new = new[:-9]
             expected.append((page(-1), "damaged"))
+        if number == 1:
+            del new[at[50]:at[51]]
+            new.insert(at[41] - 12, 7)
+            expected += [(page(50), "missing"), (page(40), "damaged")]
         target = Path(tmp_path, "b", file.parent.name, file.name)
         target.parent.mkdir(parents=True)
         target.write_bytes(new)
@@ -82,6 +89,15 @@ def test_damage_to_stored_bytes_is_located(spark, tmp_path):
     assert damaged_records(two, two).where("state = 'damaged'").count() == two.where("not readable").count() > 0
 
 
+def test_moved_records_are_intact(spark, tmp_path):
+    # Made-up change: one page is longer in the second replica.
+    table = pages(spark)
+    write_warc(table, f"{tmp_path}/a")
+    write_warc(table.withColumn("html", F.when(F.col("page_id") == 5, F.concat("html", F.lit("one more"))).otherwise(F.col("html"))), f"{tmp_path}/b")
+    got = damaged_records(read_warc(spark, f"{tmp_path}/a"), read_warc(spark, f"{tmp_path}/b")).collect()
+    assert [(r.page_id, r.state) for r in got] == [(5, "changed")]
+
+
 def test_other_layouts():
     records = [b"WARC/1.0\r\nContent-Length: 2\r\n\r\n%02d\r\n\r\n" % k for k in range(9)]
     for stored in (b"".join(records), gzip.compress(b"".join(records)), b"".join(map(gzip.compress, records)) + bytes(9)):
