@@ -16,10 +16,29 @@ from tagtrail.session import fresh_path
 from tagtrail.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` whose doc_id isn't among ``ids``; rows without doc_id stay."""
-    gone = staged(ids.select("doc_id").distinct(), "dropped-documents")
-    return docs.join(bounded_broadcast(gone, 1_000_000), "doc_id", "left_anti").select(*docs.columns)
+def _without(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """``docs`` whose ``key`` isn't among the doc_id of ``ids``; rows without ``key`` stay."""
+    gone = staged(ids.select(F.col("doc_id").alias(key)).distinct(), "dropped-documents")
+    return docs.join(bounded_broadcast(gone, 1_000_000), key, "left_anti").select(*docs.columns)
+
+
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each doc_id and text, with a number ``_row`` that no other has.
+
+    The number is the doc_id, where there is one. Rows without doc_id, and further
+    texts under the same doc_id, get a high number made from their content.
+    """
+    version = F.xxhash64("text")
+    unclear = staged(docs.groupBy(F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("_n"), F.min(version).alias("_first"))
+                     .where("_n > 1 or _id is null").select("_id", "_first"), "unclear-ids")
+    numbered = F.col("doc_id").cast("long").alias("_row")
+    if unclear.isEmpty():
+        return docs.select("*", numbered)
+    marked = docs.join(bounded_broadcast(unclear, 1_000_000), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    made = F.xxhash64("doc_id", "text").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)
+    again = marked.where("_first is not null").dropDuplicates(["doc_id", "text"])
+    own = F.when(F.col("doc_id").isNotNull() & (version == F.col("_first")), F.col("doc_id").cast("long")).otherwise(made)
+    return staged(marked.where("_first is null").select(*docs.columns, numbered).union(again.select(*docs.columns, own.alias("_row"))), "single-documents")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,8 +55,10 @@ def cut_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near copies."""
-    return _without(docs, jaccard.jaccard_groups(docs).where("component_id <> doc_id"))
+    """Keeps one document of each group of near copies, and one row of each document."""
+    rows = _told_apart(docs)
+    groups = jaccard.jaccard_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    return _without(rows, groups.where("component_id <> doc_id"), "_row").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
