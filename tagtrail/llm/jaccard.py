@@ -6,26 +6,26 @@ both hold, and the kind of key depends on the size of the sets:
 * **Small sets** write every subset of two shingles of their prefix. Of ``n``
   shingles in hash order, a partner shares at least ``c = ceil(t * n)``, so the
   first ``n - c + 2`` of both sets have two in common: no pair is missed.
-* **Large sets** enter inverted lists. The hash range is cut into cells whose
-  number follows the size class, and a list holds the sets with exactly the same
-  shingles in one cell. At similarity 0.75 a pair shares each cell with a chance
-  of about a third or more; over ``LISTS`` cells it has fewer than ``LEAST_LISTS``
-  in common about once in a million pairs.
+* **Large sets** enter a list for each single shingle of the same prefix. Two sets that
+  are alike share ``LEAST_LISTS`` = 2 of these lists, again without exception; pairs that
+  share fewer are not compared.
 
 Some shingles are heavy: they stand in so many documents, for example in a widely
 copied passage, that keys made of them would bring together documents with little
 else in common. Light shingles therefore come first in the order of prefixes, and
-cells hold light shingles only. Two large sets with many heavy shingles are found
-in one of two other ways:
-
-* They share a light shingle. Each enters a list for every light shingle of its prefix.
-* All they share is heavy. Then the heavy shingles of either set alone must be enough
-  for the similarity, given the size of the other. A set therefore enters lists of its
-  heavy shingles only for those bands of partner sizes for which it has enough. An
-  altered copy of a widespread text mostly has too few, and meets no other altered copy.
-
-The boundary is the size at which subsets cost more rows than lists do. Sets
-just below it also enter the lists, since a partner may lie above.
+large sets enter lists of light shingles only. If the light ones of a set don't fill its
+prefix, one common list is enough to compare it. Two large sets that share heavy shingles only
+are found in another way: the heavy shingles of either set alone must be enough for the
+similarity, given the size of the other. A set therefore enters lists of its heavy
+shingles for those bands of partner sizes for which it has enough. An altered copy of a
+widespread text mostly has too few, and meets no other altered copy. For these lists the
+hash range is cut into cells, and a list holds the sets with exactly the same heavy
+shingles in one cell. At similarity 0.75 a pair shares each cell with a chance of about a
+third or more; over ``LISTS`` cells it has fewer than ``LEAST_LISTS`` in common about
+once in a million pairs.
+
+Sets just below the boundary between small and large also enter the lists, since a
+partner may lie above.
 
 Equal sets are one node from the start. Within a key, sets are compared with one
 hub instead of each other; only sets that are still in different groups
@@ -47,17 +47,17 @@ from tagtrail.llm.texts import as_bytes, mixed, shingles, staged
 from tagtrail.operators.lookup import bounded_broadcast
 
 SIMILARITY_PERCENT = 75
-# Inverted lists that a large set enters for each size class it may meet.
+# Lists of heavy shingles that a large set enters for each band of sizes it may meet.
 LISTS = 40
 # Documents that a shingle must be in to be heavy: this many, and one in so many.
 HEAVY_ROWS = 100
 HEAVY_SHARE = 2000
-# Share of heavy shingles from which a large set also enters a list for each light one.
+# Share of heavy shingles from which a large set enters lists of these as well.
 HEAVY_PERCENT = 30
 # Smallest sizes of the bands of partner sizes, each 4 % above the one before.
 BANDS = np.unique(np.ceil(1.04 ** np.arange(550))).astype(np.int64)
 # The two low bits of a key say whom a set meets there: sets of the other band (as the
-# smaller or the larger side), or all; alone, such a key is reason to compare two sets.
+# smaller or the larger side), or all; alone, a key of the last kind is reason to compare two sets.
 SMALLER, LARGER, ALL, ALONE = range(4)
 # Rounds of hub comparisons before the remaining pairs are compared one by one.
 HUB_ROUNDS = 1
@@ -74,8 +74,8 @@ def required_overlap(n: int, percent: int) -> int:
 
 
 def small_set_limit(percent: int) -> int:
-    """Largest size whose two-shingle subsets are no more rows than its lists."""
-    lists = LISTS * 1.4  # a set near the top of its size class enters two classes
+    """Largest size whose two-shingle subsets are no more rows than ``1.4 * LISTS``."""
+    lists = LISTS * 1.4
     n = 1
     while comb(n + 1 - required_overlap(n + 1, percent) + 2, 2) <= lists:
         n += 1
@@ -133,10 +133,9 @@ def join_keys(s: np.ndarray, percent: int, limit: int, heavy: np.ndarray) -> np.
     if 3 <= n <= limit:
         keys.append(_marked(_subset_keys(np.r_[light, s[is_heavy]], percent), ALL))
     if n * 100 >= limit * percent:
-        for c in {n.bit_length() - 1, (n * 100 // percent).bit_length() - 1}:
-            keys.append(_marked(_list_keys(light, c, c), ALL))
+        length = n - required_overlap(n, percent) + LEAST_LISTS
+        keys.append(_marked(mixed(light[:length]), ALL if len(light) >= length else ALONE))
         if is_heavy.sum() * 100 >= n * HEAVY_PERCENT:
-            keys.append(_marked(mixed(light[:n - required_overlap(n, percent) + 1]), ALONE))
             keys += _heavy_keys(s[is_heavy], n, percent)
     return np.unique(np.concatenate(keys)) if keys else np.empty(0, np.uint64)
 
@@ -194,13 +193,13 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _worth_verifying(met: DataFrame, percent: int) -> DataFrame:
     """The distinct pairs ``a, b`` of sets that share keys and may be alike.
 
-    Sizes must be close enough. Two large sets that are alike share a third of
-    their lists, so a single common list is chance.
+    Sizes must be close enough. Two large sets that are alike share ``LEAST_LISTS``
+    lists, unless the light shingles of one of them don't fill its prefix.
     """
     small, large = F.least("n_shingles", "_nb"), F.greatest("n_shingles", "_nb")
     return (met.where(small * 100 >= large * percent)
             .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .agg(F.sum(F.when(F.col("side") == ALONE, LEAST_LISTS).otherwise(1)).alias("_lists"), F.min(small).alias("_small"))
+            .agg(F.sum(F.when(F.greatest("side", "_sb") == ALONE, LEAST_LISTS).otherwise(1)).alias("_lists"), F.min(small).alias("_small"))
             .where((F.col("_lists") >= LEAST_LISTS) | (F.col("_small") <= small_set_limit(percent))).select("a", "b"))
 
 
@@ -261,14 +260,14 @@ def jaccard_groups(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> D
         last = turn == HUB_ROUNDS or turn > 0 and left <= PAIRS_PER_ENTRY * open_entries.count()
         if last:
             other = open_entries.where(F.col("side") != SMALLER).select("key", F.col("node").alias("b"), F.col("n_shingles").alias("_nb"),
-                                        F.col("component").alias("_cb"))
+                                        F.col("component").alias("_cb"), F.col("side").alias("_sb"))
             met = (open_entries.where(F.col("side") != LARGER).join(other, "key").where("component <> _cb")
                    .where((F.col("side") == SMALLER) | (F.col("node") < F.col("b"))).withColumnRenamed("node", "a"))
         else:
             order = F.xxhash64("node", F.lit(turn)) if turn else F.col("node")
             hubs = staged(open_entries.groupBy("key").agg(
                 F.min_by(F.struct(F.col("node").alias("b"), F.col("n_shingles").alias("_nb"),
-                                  F.col("component").alias("_cb")), order).alias("_hub")).select("key", "_hub.*"),
+                                  F.col("component").alias("_cb"), F.col("side").alias("_sb")), order).alias("_hub")).select("key", "_hub.*"),
                 "jaccard-hubs")
             met = open_entries.join(hubs, "key").where("component <> _cb").withColumnRenamed("node", "a")
         pairs = _worth_verifying(met, percent)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from tagtrail.llm.jaccard import jaccard_groups
+import numpy as np
+
+from tagtrail.llm.jaccard import ALONE, LEAST_LISTS, jaccard_groups, join_keys, small_set_limit
 
 SCHEMA = "doc_id long, text string, keys string, component string"
 
@@ -97,3 +99,20 @@ def test_the_tables(spark, data_root):
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_groups(docs).collect()}
     assert got == every_pair(rows)
+
+
+def test_large_sets_that_are_alike_always_share_lists():
+    # Made-up sets just at the threshold, some with a share of heavy shingles, some with
+    # all their hashes in the last quarter of the range.
+    rng = np.random.default_rng(3)
+    limit = small_set_limit(75)
+    for size in [44] * 3000 + [60, 100, 400] * 200:
+        low = int(rng.choice([0, 3])) << 62
+        s = np.unique(rng.integers(low, 1 << 64, size, np.uint64))
+        changed = size // 7
+        other = np.unique(np.r_[s[rng.permutation(len(s))[changed:]], rng.integers(low, 1 << 64, changed, np.uint64)])
+        heavy = np.sort(rng.permutation(np.union1d(s, other))[:size * rng.integers(0, 4) // 10])
+        a, b = (join_keys(x, 75, limit, heavy) for x in (s, other))
+        alone = {int(k) >> 2 for k in np.r_[a, b] if k & np.uint64(3) == ALONE}
+        common = {int(k) >> 2 for k in a} & {int(k) >> 2 for k in b}
+        assert len(common) >= LEAST_LISTS or common & alone
