@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtrail.llm import contamination, embeddings, jaccard, licenses, lines, ordering, pieces, quality, sharding
+from tagtrail.llm import contamination, embeddings, jaccard, licenses, lines, ordering, pieces, quality, sharding, token_counts, whitening
 from tagtrail.session import fresh_path
 from tagtrail.sources.tables import read_table
 
 SHARD_DIMENSIONS = ["lang", "source", "n_chars"]
+# Steps of the grid to which embeddings are rounded before they are whitened.
+GRID = 256
+CONTEXT_TOKENS = 512
 
 
 def held_out(doc_id) -> F.Column:
@@ -69,3 +72,28 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents contain by 0.75 or more of their shingles."""
     return contamination.contained_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's place along the four components of widest spread, one row for each,
+    with its squared distance from the mean vector in whole numbers.
+
+    Vectors are rounded down to a grid first, so that sums over them are exact.
+    """
+    rows = read_table(spark, folder, "embeddings").where(whitening.is_usable("embedding"))
+    on_grid = F.transform("embedding", lambda c: F.floor(c.cast("double") * GRID).cast("double"))
+    whitened, model = whitening.whiten(rows.select("vec_id", on_grid.alias("embedding")))
+    number = lambda x: F.try_multiply(F.lit(model.count), x)
+    sums = F.array(*[F.lit(int(s)) for s in model.sums]).cast("array<bigint>")
+    apart = F.zip_with(F.col("vector").cast("array<bigint>"), sums, lambda x, s: F.try_subtract(number(x), s))
+    squares = F.aggregate(apart, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    explained = F.array(*[F.lit(float(e / model.total)) for e in model.variances]).cast("array<double>")
+    return (whitened.select("vec_id", squares.alias("deviation"), F.posexplode("whitened").alias("_at", "whitened"))
+            .select("vec_id", (F.col("_at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("_at")).alias("explained"), F.lit(model.identity_error).alias("identity_error")))
+
+
+def token_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed a context of 512 tokens."""
+    counts = token_counts.count_tokens(read_table(spark, folder, "documents"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
