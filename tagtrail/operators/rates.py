@@ -8,7 +8,7 @@ positive ``d``, ``round_half_up(n / d, p) = ((2 * n * 10^p + d) div (2 * d)) / 1
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -46,3 +46,25 @@ def fraction(num, den, places: int = 4, precision: int = 10) -> Column:
 def count_if(cond: Column) -> Column:
     """Number of rows where ``cond`` holds, as bigint (0 for none)."""
     return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+
+
+def allocate(amounts: DataFrame, targets: DataFrame, keys: list[str], measure: str, names: list[str],
+             weight: str | None = None) -> DataFrame:
+    """Split each whole number ``amounts.measure`` over the rows of ``targets`` with equal ``keys``.
+
+    Shares are whole numbers that add up exactly (largest remainder): each target gets
+    its quota rounded down, by ``weight`` (a positive whole number) or evenly, and what is left goes in
+    single units to the largest remainders, of equal ones to the first ``names``. The
+    result has the columns of ``amounts`` and ``names``; an amount without a target
+    stays whole, with NULL ``names``. Rows of ``amounts`` must differ in more than the measure.
+    """
+    dealt = targets.select(*keys, *names, (F.col(weight) if weight else F.lit(1)).cast("decimal(18,0)").alias("_weight"))
+    rows = amounts.join(dealt, keys, "left")
+    each = Window.partitionBy(*[c for c in amounts.columns if c != measure])
+    total, whole = F.col(measure).cast("decimal(19,0)"), F.coalesce(F.sum("_weight").over(each), F.lit(1))
+    quota = (rows.withColumn("_product", total * F.coalesce("_weight", F.lit(1))).withColumn("_whole", whole)
+             .withColumn("_share", F.expr("_product div _whole")).withColumn("_rest", F.expr("_product % _whole")))
+    first = each.orderBy(F.col("_rest").desc(), *names)
+    left = F.col(measure) - F.sum("_share").over(each)
+    share = F.col("_share") + F.when(F.row_number().over(first) <= left, 1).otherwise(0)
+    return quota.withColumn(measure, share.cast("bigint")).select(*amounts.columns, *names)

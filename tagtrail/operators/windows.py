@@ -162,5 +162,7 @@ def densify_hours(counts: DataFrame, keys: list[str], measures: list[str],
     """
     spine = counts.sparkSession.range(24).select(F.col("id").cast("int").alias(hour_col))
     base = counts.select(*keys).distinct().crossJoin(F.broadcast(spine))
-    out = base.join(counts, keys + [hour_col], "left")
-    return out.fillna(0, subset=measures)
+    same = [F.col(f"b.{k}").eqNullSafe(F.col(f"c.{k}")) for k in [*keys, hour_col]]
+    out = base.alias("b").join(counts.alias("c"), same, "left")
+    return out.select(*[f"b.{k}" for k in [*keys, hour_col]],
+                      *[f"c.{k}" for k in counts.columns if k not in [*keys, hour_col]]).fillna(0, subset=measures)

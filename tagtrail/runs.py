@@ -148,7 +148,7 @@ def push_clicks(spark: SparkSession, root: str) -> DataFrame:
 def push_campaign_results(spark: SparkSession, root: str) -> DataFrame:
     """Push sends and clicks per campaign under the campaign rules (mass sends split evenly)."""
     t = Tables(spark, root)
-    return push.push_campaign_results(t.push_log, _mart_visits(t, PUSH_LAYOUTS), *_mart_args())
+    return push.push_campaign_results(t.push_log, t.notice_log, _mart_visits(t, PUSH_LAYOUTS), *_mart_args())
 
 
 def push_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -159,7 +159,7 @@ def push_daily(spark: SparkSession, root: str) -> DataFrame:
 def push_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Push sends and clicks by hour of day, campaign and OS, 24 rows each."""
     t = Tables(spark, root)
-    return push.push_hourly(t.push_log, _mart_visits(t, PUSH_LAYOUTS), *_mart_args())
+    return push.push_hourly(t.push_log, t.notice_log, _mart_visits(t, PUSH_LAYOUTS), *_mart_args())
 
 
 def push_active_visitors(spark: SparkSession, root: str) -> DataFrame:

@@ -24,7 +24,8 @@ class Tables:
     NAMES = (
         "web_sessions", "campaign_mapping", "mail_sends", "mail_recipients",
         "member_emails", "offer_log", "push_log", "shop_orders", "order_lines",
-        "sku_catalog", "favorite_log", "shop_members",
+        "sku_catalog", "favorite_log", "shop_members", "notice_log",
+        "new_arrival_lists", "legacy_log", "db_log",
     )
 
     def __init__(self, spark: SparkSession, root: str):

@@ -207,3 +207,24 @@ def test_cluster_without_shared_folder_is_refused():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         session.shared_dir(Session)
+
+
+def test_allocation_in_whole_numbers(spark):
+    from fractions import Fraction
+
+    from tagtrail.operators.rates import allocate
+    amounts = [("a", 1, 10), ("a", 2, 2), ("b", 1, 7), ("c", 1, 5), ("a", 3, 0), (None, 1, 3)]
+    targets = [("a", "x", 1), ("a", "y", 1), ("a", "z", 5), ("b", "x", 9)]
+    df = spark.createDataFrame(amounts, "k string, os int, n long")
+    to = spark.createDataFrame(targets, "k string, name string, w int")
+    for weight in ("w", None):
+        want = []
+        for k, os_code, n in amounts:
+            mine = [(name, w if weight else 1) for j, name, w in targets if j == k] or [(None, 1)]
+            quota = {name: Fraction(n * w, sum(w for _, w in mine)) for name, w in mine}
+            share = {name: int(q) for name, q in quota.items()}
+            for name in sorted(quota, key=lambda c: (share[c] - quota[c], c))[:n - sum(share.values())]:
+                share[name] += 1
+            want += [(k, os_code, s, name) for name, s in share.items()]
+        got = [tuple(r) for r in allocate(df, to, ["k"], "n", ["name"], weight).collect()]
+        assert sorted(got, key=str) == sorted(want, key=str)

@@ -54,7 +54,7 @@ def test_tsv_export_has_one_line_per_mart_row(spark, data_root):
 def test_hourly_profiles_are_dense_and_sum_to_window_totals(spark, data_root):
     from collections import defaultdict
     root = os.path.join(data_root, "sf0.1")
-    for name, keys in (("push_hourly", ("campaign_id", "os")),
+    for name, keys in (("push_hourly", ("detail", "campaign_id", "os")),
                        ("personal_hourly", ("channel", "campaign_id", "device")),
                        ("new_arrival_hourly", ("campaign_id", "device"))):
         rows = getattr(runs, name)(spark, root).collect()
@@ -156,26 +156,42 @@ def test_results_ignore_input_partitioning(spark, data_root):
             assert _bag(job(t.web_sessions.repartition(n)), cols) == want, (name, n)
 
 
-def test_mass_push_sends_split_evenly_keep_the_total(spark, data_root):
-    from collections import defaultdict
+def test_push_results_count_every_send_and_click_once(spark, data_root):
     root = os.path.join(data_root, "sf0.1")
-    totals = {(r.day, r.os): r.sends for r in runs.push_sends(spark, root).collect() if r.category == 6}
-    clicks = runs.push_clicks(spark, root).collect()
-    campaigns = defaultdict(set)
-    for r in clicks:
-        if r.detail == 2 and r.campaign_id is not None:
-            campaigns[r.send_date].add(r.campaign_id)
-    split = defaultdict(int)
-    count = defaultdict(int)
-    clicked = {(r.send_date, r.os, r.campaign_id) for r in clicks if r.campaign_id is not None}
-    for r in runs.push_campaign_results(spark, root).collect():
-        if r.detail == 2:
-            split[(r.send_date, r.os)] += r.sends
-            count[(r.send_date, r.os)] += 1
-    assert split
-    for key, got in split.items():
-        day, os_code = key
-        share = totals[key] / len(campaigns[day])
-        kept = sum(1 for c in campaigns[day] if (day, os_code, c) in clicked)
-        assert count[key] == kept
-        assert abs(got - share * kept) <= kept / 2 + 1e-9
+    detail_of = {1: 4, 7: 4, 2: 1, 3: 1, 6: 2}
+    sends, by_os = Counter(), Counter()
+    for r in runs.push_sends(spark, root).collect():
+        sends[r.day, r.os, detail_of[r.category]] += r.sends
+        by_os[r.os] += r.sends
+    clicks, campaigns = Counter(), {}
+    for r in runs.push_clicks(spark, root).collect():
+        clicks[r.send_date, r.os, r.detail, r.campaign_id] += r.clicks
+        if r.detail == 2 and r.campaign_id:
+            campaigns.setdefault(r.send_date, set()).add(r.campaign_id)
+    results = runs.push_campaign_results(spark, root).collect()
+    got, shares = Counter(), {}
+    for r in results:
+        got[r.send_date, r.os, r.detail] += r.sends
+        if r.detail == 2 and r.sends:
+            shares.setdefault((r.send_date, r.os), {})[r.campaign_id] = r.sends
+    assert +got == sends
+    assert +Counter({(r.send_date, r.os, r.detail, r.campaign_id): r.clicks for r in results}) == clicks
+    for (day, _), split in shares.items():
+        assert split.keys() <= campaigns.get(day, {None}) and max(split.values()) - min(split.values()) <= 1
+    assert any(r.detail == 4 and r.campaign_id and r.campaign_id > 7000 and r.sends for r in results)
+    hourly = runs.push_hourly(spark, root).collect()
+    assert sum(r.clicks for r in hourly) == sum(clicks.values())
+    assert {o: sum(r.sends for r in hourly if r.os == o) for o in by_os} == by_os
+
+
+def test_announced_campaign(spark):
+    from datetime import datetime
+
+    from tagtrail.plans.push import announced_campaign
+    t1, t2 = datetime(2024, 3, 1, 10), datetime(2024, 3, 1, 11)
+    sends = spark.createDataFrame([(1, "S6a", t1), (1, "S6a", t2), (None, "S6a", t1), (None, "1", t1), (2, None, t1)],
+                                  "member_id long, uid string, sent_at timestamp_ntz")
+    notices = spark.createDataFrame([(1, "member", 1, None, 7001, t1), (9, "member", 1, None, 7002, t1), (3, "device", None, "S6a", 7003, t1)],
+                                    "notice_id long, kind string, member_id long, uid string, campaign_id long, sent_at timestamp_ntz")
+    got = {(r.member_id, r.uid, r.sent_at): r.notice_campaign for r in announced_campaign(sends, notices).collect()}
+    assert got == {(1, "S6a", t1): 7002, (1, "S6a", t2): None, (None, "S6a", t1): 7003, (None, "1", t1): None, (2, None, t1): None}
