@@ -72,3 +72,5 @@ REPORT_MONTH = date(2024, 3, 1)
 DEVICE_CHECK_DATE = date(2024, 4, 1)
 # Item-attribution inputs (purchases, favourites) start here by default.
 OUTCOMES_SINCE = date(2024, 3, 7)
+# First order day of the credit over all channels: eight days into the session log.
+CREDIT_SINCE = date(2024, 1, 9)

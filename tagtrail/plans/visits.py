@@ -364,6 +364,42 @@ def visits_layout(name: str, sessions: DataFrame, mapping: DataFrame, start: dat
     return visit_history(sessions, mapping, start, end, (name,))
 
 
+# Traffic mediums of mail, LINE and push tags.
+TAG_MEDIUMS = ("email", "mailmag", "mailpersonal", "line", "linepersonal", "push")
+TAG_LAYOUTS = tuple(n for n in WEB_LAYOUTS if n != "notice_web")
+
+
+def with_mapped(visit_rows: DataFrame, mapping: DataFrame, layouts=TAG_LAYOUTS) -> DataFrame:
+    """``visit_rows`` with ``mapped``: whether any rule of ``layouts`` gives the row a campaign.
+
+    All rules are tried on each row and looked up together. The answers are gathered by
+    visit key, by which the rows are partitioned already.
+    """
+    rules = F.filter(F.array(*web_rules(layouts)), lambda r: r.isNotNull())
+    tried = visit_rows.withColumn("_rule", F.explode_outer(rules))
+    looked_up = tried.join(lookup_dimension(mapping), (F.col("_rule.m_class") == F.col("d_class")) & (F.col("_rule.m_key") == F.col("d_key")), "left")
+    mode = F.col("_rule.mode")
+    from_tag = (mode == "none") | ((mode == "anti") & F.col("d_key").isNull())
+    campaign = F.when(mode.isin("inner", "left"), F.col("d_campaign_id")).when(from_tag, F.col("_rule.tag_campaign_id"))
+    others = [c for c in visit_rows.columns if c not in VISIT_KEY]
+    return looked_up.groupBy(*VISIT_KEY).agg(*[F.first(c).alias(c) for c in others], F.max(campaign.isNotNull()).alias("mapped"))
+
+
+def unmapped_campaign_tags(sessions: DataFrame, mapping: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+    """Campaign tags that lead to no campaign, per medium, source and push key, with visits,
+    visitors, revenue and the time of the first and last visit.
+
+    A tag counts as mapped if any mail, LINE or push rule finds a campaign for the row.
+    """
+    rows = VisitRows(sessions, start, end).rows.where(F.col("medium").isin(*TAG_MEDIUMS))
+    tag = push_tag_parts(F.col("campaign"))
+    key = F.when(F.col("source").isin(*APP_PROPERTIES) & tag["found"], tag["key"])
+    return (with_mapped(rows, mapping).where("not mapped")
+            .groupBy("medium", "source", key.alias("push_key"))
+            .agg(F.count(F.lit(1)).alias("visits"), F.countDistinct("visitor_id").alias("visitors"), F.sum("revenue").alias("revenue"),
+                 F.min("visit_time").alias("first_visit"), F.max("visit_time").alias("last_visit")))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 # Visit rows of web shards 2024-03-13..2024-03-14 (run date 2024-03-15).
@@ -589,3 +625,31 @@ VISIT_HISTORY_SQL = "\nUNION ALL\n".join(
         VISITS_MAIL_MASS_SQL, VISITS_MAIL_NEW_ARRIVAL_SQL, VISITS_MAIL_PERSONAL_SQL,
         VISITS_MAIL_TRANSACTIONAL_SQL, VISITS_PUSH_WEBVIEW_SQL, VISITS_PUSH_APP_SQL, VISITS_NOTICE_WEB_SQL,
         VISITS_NOTICE_APP_SQL))
+
+# Tags of all shard days that no mail, LINE or push rule maps to a campaign.
+UNMAPPED_CAMPAIGN_TAGS_SQL = f"""
+WITH vs AS ({VISIT_SESSIONS_SQL.replace("DATE '2024-03-13'", "DATE '2000-01-01'").replace("DATE '2024-03-14'", "DATE '2100-01-01'")}),
+t AS (
+  SELECT *, list_filter(string_split(source, '_'), lambda x: x <> '')[3] AS tok3,
+         CASE WHEN source IN ('ios', 'android') THEN regexp_extract(campaign, 'PUSH_([MSNP][0-9]{{3}}_[^_]+)_[0-9]{{8}}', 1) END AS k
+  FROM vs WHERE medium IN ('email', 'mailmag', 'mailpersonal', 'line', 'linepersonal', 'push')
+), u AS (
+  SELECT *, nullif(k, '') AS push_key,
+    EXISTS (SELECT 1 FROM campaign_mapping m WHERE m.parameter = source
+            AND (m.channel = 2 AND m.detail IN (2, 5, 6) OR m.channel = 1 AND m.detail IN (2, 3)
+                 OR medium = 'mailmag' AND source IN ('ni_m', 'ni_u_m'))) AS by_source,
+    EXISTS (SELECT 1 FROM campaign_mapping m WHERE m.channel = 2 AND m.detail = 4 AND m.parameter = tok3) AS by_line,
+    EXISTS (SELECT 1 FROM campaign_mapping m WHERE m.channel = 1 AND m.detail = 4 AND m.parameter = left(tok3, 10)) AS by_mail,
+    EXISTS (SELECT 1 FROM campaign_mapping m WHERE m.channel = 1 AND m.detail = 4 AND m.parameter = tok3) AS known_mail,
+    EXISTS (SELECT 1 FROM campaign_mapping m WHERE m.channel = 3 AND m.parameter = k) AS by_push,
+    regexp_full_match(tok3, '-?[0-9]+') AS numeric
+  FROM t
+)
+SELECT medium, source, push_key, count(*) AS visits, count(DISTINCT visitor_id) AS visitors, CAST(sum(revenue) AS BIGINT) AS revenue,
+       min(visit_time) AS first_visit, max(visit_time) AS last_visit
+FROM u
+WHERE NOT coalesce(by_source OR by_push OR k LIKE 'P%', false)
+  AND NOT coalesce(medium = 'linepersonal' AND (length(campaign) <= 12 AND by_line OR length(campaign) > 12 AND numeric), false)
+  AND NOT coalesce(medium = 'mailpersonal' AND (by_mail OR numeric AND NOT known_mail), false)
+GROUP BY ALL
+"""

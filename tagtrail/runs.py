@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrail import config
-from tagtrail.plans import extracts, items, jobs, line, mail, models, push, reports, visits
+from tagtrail.plans import extracts, items, jobs, line, mail, members, models, push, reports, visits
 from tagtrail.plans.common import days, month_bounds, send_window
 from tagtrail.session import fresh_path
 from tagtrail.sources import files
@@ -131,6 +131,28 @@ def notice_visits_daily(spark: SparkSession, root: str) -> DataFrame:
     return line.notice_visits_daily(rows, since, until + days(1))
 
 
+# ---------------------------------------------------------------- members and tags over all channels
+
+def cross_channel_order_credit(spark: SparkSession, root: str) -> DataFrame:
+    """Members' orders, each credited to the member's last campaign visit in any channel."""
+    t = Tables(spark, root)
+    identities = extracts.stitch_identities(t.web_sessions, t.campaign_mapping, t.member_emails)
+    visited = members.member_visits(visits.visit_history(t.web_sessions, t.campaign_mapping, None, None), identities, t.member_emails, t.offer_log)
+    return members.cross_channel_order_credit(members.order_amounts(t.shop_orders, t.order_lines, config.CREDIT_SINCE), visited)
+
+
+def member_contact_load(spark: SparkSession, root: str) -> DataFrame:
+    """Messages per member and week over mail, LINE, push and notices."""
+    t = Tables(spark, root)
+    return members.member_contact_load(t.mail_sends, t.mail_recipients, t.member_emails, t.offer_log, t.push_log, t.notice_log)
+
+
+def unmapped_campaign_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Campaign tags of the session log that lead to no campaign, with their visits and revenue."""
+    t = Tables(spark, root)
+    return visits.unmapped_campaign_tags(t.web_sessions, t.campaign_mapping)
+
+
 # ---------------------------------------------------------------- push
 
 def push_sends(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ("web_sessions", "campaign_mapping", "mail_sends", "mail_recipients", "member_emails",
           "offer_log", "push_log", "shop_orders", "order_lines", "sku_catalog", "favorite_log",
-          "shop_members")
+          "shop_members", "notice_log", "new_arrival_lists", "legacy_log", "db_log")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -228,3 +228,24 @@ def test_allocation_in_whole_numbers(spark):
             want += [(k, os_code, s, name) for name, s in share.items()]
         got = [tuple(r) for r in allocate(df, to, ["k"], "n", ["name"], weight).collect()]
         assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_latest_history_row_at_a_time(spark):
+    import random
+    from datetime import datetime, timedelta
+
+    from tagtrail.operators.attribution import latest_at
+    rng, start = random.Random(2), datetime(2024, 1, 1)
+    time = lambda: start + timedelta(hours=rng.randint(0, 60))
+    key = lambda: rng.choice(["hot"] * 6 + ["a", "b", None])
+    history = [(key(), time(), rng.randint(1, 4), i) for i in range(150)] + [("only", start, 1, -1)]
+    rows = [(key(), time(), i) for i in range(200)] + [("none", start, -1)]
+    df = spark.createDataFrame(rows, "k string, at timestamp_ntz, n long")
+    past = spark.createDataFrame(history, "k string, since timestamp_ntz, member long, id long")
+    want = {}
+    for k, at, n in rows:
+        seen = [(since, -member, -i) for j, since, member, i in history if j == k and since <= at]
+        want[n] = (-max(s for s in seen)[1], -max(s for s in seen)[2]) if seen and k else (None, None)
+    for ranges in (1, 7):
+        got = latest_at(df, past, "k", "at", "since", ["member", "id"], F.struct("member", "id"), ranges).collect()
+        assert {r.n: (r.member, r.id) for r in got} == want and len(got) == len(rows)
