@@ -6,9 +6,12 @@ depend on input partitioning.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagtrail.operators.lookup import bounded_broadcast
 from tagtrail.operators.rates import fraction
 from tagtrail.session import cut_lineage
 
@@ -45,11 +48,13 @@ def in_ranges(df: DataFrame, order: list[Column], ranges: int | None = None) ->
     Boundaries come from a sample, and another run of the same plan may draw
     other ones. So the rows are saved with the number of their range, and sizes,
     last rows and positions are all derived from those saved rows. ``ranges``
-    defaults to one per ``ROWS_PER_RANGE`` rows.
+    defaults to one per ``ROWS_PER_RANGE`` rows; a single range needs no boundaries.
     """
     saved = cut_lineage(df)  # sampling and partitioning read the rows, not the plan behind them
     if ranges is None:
         ranges = max(1, -(-saved.count() // ROWS_PER_RANGE))
+    if ranges == 1:
+        return saved.withColumn("_part", F.pmod(F.spark_partition_id(), F.lit(1)))  # always 0, and still a column to join on
     return cut_lineage(saved.repartitionByRange(ranges, *order).withColumn("_part", F.spark_partition_id()))
 
 
@@ -97,11 +102,17 @@ def keep_changes(df: DataFrame, key: str, order: list[str], value: str, ranges:
     return j.where(keep).drop("_part", "_prev_key", "_prev_val", "_rn", "_before")
 
 
-def with_previous(current: DataFrame, previous: DataFrame, keys, value: str,
-                  prev_name: str) -> DataFrame:
-    """``current`` with ``prev_name`` = ``value`` of the same keys in ``previous`` (NULL if none)."""
-    prev = previous.select(*keys, F.col(value).alias(prev_name))
-    return current.join(prev, list(keys), "left")
+def with_previous(totals: DataFrame, keys, period: str, current, value: str, prev_name: str) -> DataFrame:
+    """``keys`` and ``value`` of the ``current`` period, with ``prev_name`` = the value of the one before (NULL if none).
+
+    ``totals`` holds both periods, with one row per ``keys`` and ``period``; it is read once. A NULL
+    key names nothing, so it has no value before.
+    """
+    now = F.col(period) == F.lit(current)
+    named = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
+    return (totals.groupBy(*keys).agg(F.max(F.when(now, F.col(value))).alias(value),
+                                      F.max(F.when(~now & named, F.col(value))).alias(prev_name))
+            .where(F.col(value).isNotNull()))
 
 
 def growth(value: str, prev: str) -> Column:
@@ -111,30 +122,39 @@ def growth(value: str, prev: str) -> Column:
 
 def with_rank_desc(df: DataFrame, metric: str, out: str, ranges: int | None = None) -> DataFrame:
     """``df`` with ``out`` = descending rank with gaps of ``metric`` over the
-    whole frame; a NULL metric gets a NULL rank.
-
-    Rows are range-partitioned on the metric, which keeps equal values in one
-    range, so a rank is the rank inside its range plus the number of rows in
-    the ranges before it (a table of one row per range). No step gathers the
-    frame into one task. NULLs sort last and so move no rank.
-    """
-    order = F.col(metric).desc_nulls_last()
-    ranged = in_ranges(df, [order], ranges)
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    rank = F.rank().over(Window.partitionBy("_part").orderBy(order)) + F.col("_offset")
-    return (ranged.join(F.broadcast(offsets), "_part")
-            .withColumn(out, F.when(F.col(metric).isNotNull(), rank).cast("int"))
-            .drop("_part", "_offset"))
+    whole frame; a NULL metric gets a NULL rank."""
+    return with_ranks_desc(df, {metric: out}, ranges)
 
 
-def with_ranks_desc(df: DataFrame, ranks: dict[str, str]) -> DataFrame:
+def with_ranks_desc(df: DataFrame, ranks: dict[str, str], ranges: int | None = None) -> DataFrame:
     """``df`` with descending ranks (gaps for ties, NULL metric -> NULL rank)
-    for each ``metric -> output column`` of ``ranks``."""
+    for each ``metric -> output column`` of ``ranks``.
+
+    A rank is one more than the number of rows with a larger value. So the rows are
+    counted per value, and running totals over the different values give all
+    ranks. However many rows share a value, or have none, they are only counted, and
+    none of them is sorted. The rows are saved once for all ranks.
+    """
+    ranked = saved = cut_lineage(df)
     for metric, out in ranks.items():
-        df = with_rank_desc(df, metric, out)
-    return df
+        counts = saved.where(F.col(metric).isNotNull()).groupBy(F.col(metric).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+        table = bounded_broadcast(_running_totals(counts, F.col("_value").desc(), "_n", "_larger", ranges))
+        with_value = (ranked.where(F.col(metric).isNotNull()).join(table, F.col(metric) == F.col("_value"))
+                      .select(*ranked.columns, (F.col("_larger") + 1).cast("int").alias(out)))
+        ranked = with_value.unionByName(ranked.where(F.col(metric).isNull()).withColumn(out, F.lit(None).cast("int")))
+    return ranked
+
+
+def _running_totals(df: DataFrame, order: Column, value: str, out: str, ranges: int | None = None) -> DataFrame:
+    """``df`` with ``out`` = sum of ``value`` over all rows before this one in ``order``.
+
+    Each range adds up its own rows and starts from the totals of the ranges before it.
+    """
+    ranged = in_ranges(df, [order], ranges)
+    before = lambda w: F.coalesce(F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = ranged.groupBy("_part").agg(F.sum(value).alias(value)).select("_part", before(Window.orderBy("_part")).alias("_start"))
+    return (ranged.withColumn(out, before(Window.partitionBy("_part").orderBy(order)))
+            .join(F.broadcast(starts), "_part").withColumn(out, F.col(out) + F.col("_start")).drop("_part", "_start"))
 
 
 def equal_count_buckets(df: DataFrame, value: str, tie: str, n: int = 10,

@@ -30,7 +30,7 @@ from tagtrail.operators.lookup import bounded_broadcast
 from tagtrail.operators.rates import count_if, fraction
 from tagtrail.operators.windows import equal_count_buckets, growth, with_previous, with_ranks_desc
 from tagtrail.plans.common import DAY, month_bounds, previous_month
-from tagtrail.sources.sessions import content_fingerprint, scan_sessions
+from tagtrail.sources.sessions import scan_sessions, with_fingerprint
 
 SUBSCRIPTION_PAYMENT = 13
 GIVEAWAY_DISCOUNT = 2
@@ -39,16 +39,13 @@ GIVEAWAY_DISCOUNT = 2
 # ---------------------------------------------------------------- traffic
 #
 # Copies of a session row (re-stored in a later shard, or repeated) must count
-# once. Each row carries a content fingerprint over every column but the
-# shard date; rows are reduced to the narrow columns a report needs (hits
+# once. Rows whose visit key repeats carry a content fingerprint over every
+# column but the shard date; rows are reduced to the narrow columns a report needs (hits
 # exploded with their array position) and then made distinct. Copies give
 # identical narrow rows and collapse, genuine repeats inside one row keep
 # their positions, and the distinct runs as a hash aggregation over narrow
-# rows instead of sorting whole nested sessions.
-
-
-def _fp(df: DataFrame) -> list[Column]:
-    return content_fingerprint(df)
+# rows instead of sorting whole nested sessions. Reports of distinct visitors
+# only are the same with copies and leave both steps out.
 
 
 def bot_signature(device: str = "device") -> Column:
@@ -92,14 +89,13 @@ def _is_checkout(h: Column) -> Column:
 
 
 def report_sessions(sessions: DataFrame, start: date, end: date) -> DataFrame:
-    """Report-traffic sessions (copies once, flagged visitors removed) with
+    """Report-traffic sessions (copies included, flagged visitors removed) with
     their new-visit flag and whether they have report page hits, some under '/sp/'."""
     web, flagged = _report_web(sessions, start, end)
     page_hits = F.filter("hits", _report_hit)
     rows = web.select(*_keys(), F.col("totals.new_visits").alias("new_visits"),
                       (F.size(page_hits) > 0).alias("has_page"),
-                      F.exists(page_hits, lambda h: h["page"]["path"].startswith("/sp/")).alias("any_sp"),
-                      *_fp(web)).distinct()
+                      F.exists(page_hits, lambda h: h["page"]["path"].startswith("/sp/")).alias("any_sp"))
     return without_flagged(rows, flagged)
 
 
@@ -108,28 +104,30 @@ def flagged_visitors(sessions: DataFrame, start: date, end: date) -> DataFrame:
     return _report_web(sessions, start, end)[1]
 
 
-def page_hits(sessions: DataFrame, start: date, end: date) -> DataFrame:
-    """Page hits of the report property's rows without in-app web views, copies
-    once, flagged visitors *not yet* removed (see :func:`report_page_hits`)."""
+def page_hits(sessions: DataFrame, start: date, end: date, once: bool = True) -> DataFrame:
+    """Page hits of the report property's rows without in-app web views, flagged
+    visitors *not yet* removed (see :func:`report_page_hits`). ``once`` drops copies."""
     web, _flagged = _report_web(sessions, start, end)
+    web = with_fingerprint(web) if once else web
+    copies = ["fp1", "fp2"] if once else []
     exploded = web.select(
         *_keys(), F.col("traffic.source").alias("source"), F.col("traffic.medium").alias("medium"),
         F.col("geo.network_location").alias("network"), F.col("totals.bounces").alias("bounces"),
         F.array_max(F.transform(F.filter("hits", _is_checkout), lambda h: h["hit_number"])).alias("checkout_hit"),
-        *_fp(web), F.posexplode(F.filter("hits", _report_hit)).alias("pos", "h"))
+        *copies, F.posexplode(F.filter("hits", _report_hit)).alias("pos", "h"))
     hits = exploded.select(
         "visitor_id", "visit_id", "start_epoch", "month", "day", "source", "medium", "network", "bounces",
-        "checkout_hit", "fp1", "fp2", "pos", F.col("h.hit_number").alias("hit_number"),
+        "checkout_hit", *copies, "pos", F.col("h.hit_number").alias("hit_number"),
         F.coalesce(F.col("h.is_entrance"), F.lit(False)).alias("is_entrance"),
-        F.col("h.page.path").alias("path"), F.col("h.custom_variables").alias("custom_variables")).distinct()
+        F.col("h.page.path").alias("path"), F.col("h.custom_variables").alias("custom_variables"))
     path = F.col("path")
-    return hits.withColumn("device", web_device(path)).withColumn("labels", web_page_labels(path))
+    return (hits.distinct() if once else hits).withColumn("device", web_device(path)).withColumn("labels", web_page_labels(path))
 
 
-def report_page_hits(sessions: DataFrame, start: date, end: date) -> DataFrame:
-    """Report-traffic page hits (copies once, flagged visitors removed) with
-    device, labels and the session's last checkout hit number."""
-    return without_flagged(page_hits(sessions, start, end), flagged_visitors(sessions, start, end))
+def report_page_hits(sessions: DataFrame, start: date, end: date, once: bool = True) -> DataFrame:
+    """Report-traffic page hits (flagged visitors removed) with
+    device, labels and the session's last checkout hit number. ``once`` drops copies."""
+    return without_flagged(page_hits(sessions, start, end, once), flagged_visitors(sessions, start, end))
 
 
 class MonthTraffic:
@@ -149,8 +147,8 @@ class MonthTraffic:
         keep = stage if stage is not None else (lambda df, name: df)
         self.web2 = keep(page_hits(sessions, first, last), "report-page-hits")
         self.app2 = keep(app_hits(sessions, first, last), "report-app-hits")
-        self.flag1 = flagged_visitors(sessions, *_month_shards(self.month))
-        self.flag2 = flagged_visitors(sessions, first, last)
+        self.flag1 = keep(flagged_visitors(sessions, *_month_shards(self.month)), "report-flagged-month")
+        self.flag2 = keep(flagged_visitors(sessions, first, last), "report-flagged-two-months")
 
     def web_month(self) -> DataFrame:
         return without_flagged(self.web2.where(F.col("month") == F.lit(self.month)), self.flag1)
@@ -165,28 +163,31 @@ class MonthTraffic:
         return self.app2
 
 
-def _web_hits(sessions, month, traffic):
-    return traffic.web_month() if traffic is not None else report_page_hits(sessions, *_month_shards(month))
+def _web_hits(sessions, month, traffic, once=True):
+    return traffic.web_month() if traffic is not None else report_page_hits(sessions, *_month_shards(month), once)
 
 
-def _app_hits(sessions, month, traffic):
-    return traffic.app_month() if traffic is not None else app_hits(sessions, *_month_shards(month))
+def _app_hits(sessions, month, traffic, once=True):
+    return traffic.app_month() if traffic is not None else app_hits(sessions, *_month_shards(month), once)
 
 
-def app_hits(sessions: DataFrame, start: date, end: date) -> DataFrame:
-    """Hits of app session rows of shards ``start..end``, copies of a row once."""
+def app_hits(sessions: DataFrame, start: date, end: date, once: bool = True) -> DataFrame:
+    """Hits of app session rows of shards ``start..end``. ``once`` drops copies of rows."""
     app = scan_sessions(sessions, APP_PROPERTIES, start, end)
-    exploded = app.select(*_keys(), "property", *_fp(app), F.posexplode("hits").alias("pos", "h"))
-    return exploded.select("visitor_id", "visit_id", "start_epoch", "month", "day", "property",
-                           "fp1", "fp2", "pos", F.col("h.type").alias("hit_type"),
+    app = with_fingerprint(app) if once else app
+    copies = ["fp1", "fp2"] if once else []
+    exploded = app.select(*_keys(), "property", *copies, F.posexplode("hits").alias("pos", "h"))
+    hits = exploded.select("visitor_id", "visit_id", "start_epoch", "month", "day", "property",
+                           *copies, "pos", F.col("h.type").alias("hit_type"),
                            F.col("h.app.screen_name").alias("screen_name"),
-                           F.col("h.app.app_version").alias("app_version")).distinct()
+                           F.col("h.app.app_version").alias("app_version"))
+    return hits.distinct() if once else hits
 
 
 def app_sessions(sessions: DataFrame, start: date, end: date) -> DataFrame:
-    """App session rows of shards ``start..end`` (copies once) with their new-visit flag."""
+    """App session rows of shards ``start..end`` (copies included) with their new-visit flag."""
     app = scan_sessions(sessions, APP_PROPERTIES, start, end)
-    return app.select(*_keys(), F.col("totals.new_visits").alias("new_visits"), *_fp(app)).distinct()
+    return app.select(*_keys(), F.col("totals.new_visits").alias("new_visits"))
 
 
 def _month_shards(month: date) -> tuple[date, date]:
@@ -206,7 +207,8 @@ def flagged_bot_visitors(sessions: DataFrame, month: date) -> DataFrame:
     """Visitors with a crawler-signature row in the month, with their row counts."""
     start, end = _month_shards(month)
     web = scan_sessions(sessions, [REPORT_WEB_PROPERTY], start, end)
-    rows = web.select("visitor_id", bot_signature().alias("signature"), *_fp(web)).distinct()
+    rows = (with_fingerprint(web).select("visitor_id", "visit_id", "start_epoch", bot_signature().alias("signature"), "fp1", "fp2")
+            .distinct())
     per = rows.groupBy("visitor_id").agg(F.count(F.lit(1)).cast("bigint").alias("sessions"),
                                          count_if(F.col("signature")).alias("signature_sessions"))
     return per.where(F.col("signature_sessions") > 0)
@@ -216,9 +218,9 @@ def classify_web_pages(sessions: DataFrame) -> DataFrame:
     """One row per unique web page hit with a path and each of its categories."""
     web = scan_sessions(sessions, WEB_PROPERTIES)
     page = lambda h: (h["type"] == "PAGE") & h["page"]["path"].isNotNull()
-    hits = (web.select("visitor_id", "visit_id", "start_epoch", *_fp(web),
+    hits = (with_fingerprint(web).select("visitor_id", "visit_id", "start_epoch", "property", "fp1", "fp2",
                        F.posexplode(F.filter("hits", page)).alias("pos", "h"))
-            .select("visitor_id", "visit_id", "start_epoch", "fp1", "fp2", "pos",
+            .select("visitor_id", "visit_id", "start_epoch", "property", "fp1", "fp2", "pos",
                     F.col("h.hit_number").alias("hit_number"), F.col("h.page.path").alias("path"))
             .distinct())
     labeled = hits.select("visitor_id", "visit_id", "start_epoch", "hit_number", "path",
@@ -280,11 +282,11 @@ def landing_page_report(sessions: DataFrame, month: date, traffic: MonthTraffic
 
 def price_type_visitors(sessions: DataFrame, month: date, traffic: MonthTraffic | None = None) -> DataFrame:
     """Product-page users per device and price type (1 full, 2 sale), web and app."""
-    web = (_web_hits(sessions, month, traffic)
+    web = (_web_hits(sessions, month, traffic, once=False)
            .where(F.array_contains("labels", PRODUCT))
            .select("day", "device", F.col("path").alias("page"), "visitor_id"))
     screen = F.col("screen_name")
-    app = (_app_hits(sessions, month, traffic)
+    app = (_app_hits(sessions, month, traffic, once=False)
            .where((F.col("hit_type") == "APPVIEW") & (screen.contains("/goods/") | screen.startswith("goods-sale")))
            .select("day", F.lit(3).cast("tinyint").alias("device"), screen.alias("page"), "visitor_id"))
     both = web.unionByName(app).withColumn(
@@ -313,7 +315,7 @@ def member_visit_days(sessions: DataFrame, members: DataFrame, month: date,
     """Distinct (day, device, member) of logged-in visits: web by the member
     variable on page hits, app by the app token of the session."""
     start, end = _month_shards(month)
-    web = (_web_hits(sessions, month, traffic)
+    web = (_web_hits(sessions, month, traffic, once=False)
            .select("day", "device", F.explode("custom_variables").alias("v"))
            .where(F.col("v.name") == "mid")
            .select("day", "device", member_id_of(F.col("v.value")).alias("member_id"))
@@ -425,25 +427,17 @@ def payment_report(orders: DataFrame, lines: DataFrame, month: date) -> DataFram
 
 
 def _two_month_sales(orders, lines, catalog, month, name_col):
-    prev = previous_month(month)
-    parts = []
-    for m in (prev, month):
-        start, nxt = month_bounds(m)
-        s = valid_sales_lines(orders, lines, start, nxt).withColumn("month", F.lit(m))
-        parts.append(s)
-    sales = parts[0].unionByName(parts[1])
+    sales = (valid_sales_lines(orders, lines, previous_month(month), month_bounds(month)[1])
+             .withColumn("month", F.trunc(F.to_date("ordered_at"), "month")))
     dim = bounded_broadcast(catalog.select("sku_id", F.col(name_col).alias("name")))
     return (sales.join(dim, "sku_id").where(F.col("name").isNotNull())
             .groupBy("month", "name").agg(F.sum(F.col("price") * F.col("quantity"))
-                                          .cast("decimal(28,2)").alias("sales"))), prev
+                                          .cast("decimal(28,2)").alias("sales")))
 
 
-def _rank_months(totals: DataFrame, prev: date, month: date, key: str, value: str,
-                 prev_name: str) -> DataFrame:
-    cur = totals.where(F.col("month") == F.lit(month))
-    before = totals.where(F.col("month") == F.lit(prev))
-    out = with_previous(cur, before, [key], value, prev_name)
-    out = out.withColumn("growth", growth(value, prev_name))
+def _rank_months(totals: DataFrame, month: date, keys: list[str], value: str, prev_name: str) -> DataFrame:
+    """This month's ``totals`` with the month before, growth, and ranks by value and growth."""
+    out = with_previous(totals, keys, "month", month, value, prev_name).withColumn("growth", growth(value, prev_name))
     return with_ranks_desc(out, {value: f"{value}_rank", "growth": "growth_rank"})
 
 
@@ -451,8 +445,7 @@ def sales_ranking(orders: DataFrame, lines: DataFrame, catalog: DataFrame, month
                   name_col: str) -> DataFrame:
     """Last month's sales per name (shop or brand), with the month before,
     growth and ranks. No top-k cut."""
-    totals, prev = _two_month_sales(orders, lines, catalog, month, name_col)
-    out = _rank_months(totals, prev, month, "name", "sales", "previous_sales")
+    out = _rank_months(_two_month_sales(orders, lines, catalog, month, name_col), month, ["name"], "sales", "previous_sales")
     return out.select(F.lit(month).alias("month"), F.col("name").alias(name_col), "sales",
                       "previous_sales", "growth", "sales_rank", "growth_rank")
 
@@ -463,7 +456,7 @@ def web_entity_visitors(sessions: DataFrame, month: date, traffic: MonthTraffic
     """Web users per shop slug (kind 1) and brand slug (kind 2) for the month and the one before."""
     prev = previous_month(month)
     start, end = month_bounds(prev)[0], _month_shards(month)[1]
-    hits = traffic.web_two_months() if traffic is not None else report_page_hits(sessions, start, end)
+    hits = traffic.web_two_months() if traffic is not None else report_page_hits(sessions, start, end, once=False)
     s = stripped_path(F.col("path"))
     shop = F.array_contains("labels", 3)
     brand = F.array_contains("labels", 4)
@@ -480,7 +473,7 @@ def app_brand_visitors(sessions: DataFrame, month: date, traffic: MonthTraffic |
     prev = previous_month(month)
     start, end = month_bounds(prev)[0], _month_shards(month)[1]
     screen = F.col("screen_name")
-    hits = ((traffic.app_two_months() if traffic is not None else app_hits(sessions, start, end))
+    hits = ((traffic.app_two_months() if traffic is not None else app_hits(sessions, start, end, once=False))
             .where((F.col("hit_type") == "APPVIEW") & (screen.startswith("search/") | screen.contains("/search/")))
             .select("month", "day", "visitor_id", query_number(screen, "p_tbid").alias("brand_id"))
             .where(F.col("brand_id").isNotNull()))
@@ -493,11 +486,7 @@ def shop_visitor_ranking(web: DataFrame, catalog: DataFrame, month: date) -> Dat
              .select("shop_id", "shop_name", F.col("shop_slug").alias("slug")).distinct())
     users = web.where(F.col("kind") == 1).join(bounded_broadcast(shops), "slug").select(
         "month", "shop_id", "shop_name", "users")
-    prev = previous_month(month)
-    cur = users.where(F.col("month") == F.lit(month))
-    before = users.where(F.col("month") == F.lit(prev)).select("shop_id", F.col("users").alias("previous_users"))
-    out = cur.join(before, "shop_id", "left").withColumn("growth", growth("users", "previous_users"))
-    out = with_ranks_desc(out, {"users": "users_rank", "growth": "growth_rank"})
+    out = _rank_months(users, month, ["shop_id", "shop_name"], "users", "previous_users")
     return out.select(F.lit(month).alias("month"), "shop_id", "shop_name", "users", "previous_users",
                       "growth", "users_rank", "growth_rank")
 
@@ -512,12 +501,7 @@ def brand_visitor_ranking(web: DataFrame, app: DataFrame, catalog: DataFrame, mo
     a = app.join(dim, "brand_id").select("month", "brand_name", "users")
     totals = (w.unionByName(a).groupBy("month", "brand_name")
               .agg(F.sum("users").cast("bigint").alias("users")))
-    prev = previous_month(month)
-    cur = totals.where(F.col("month") == F.lit(month))
-    before = totals.where(F.col("month") == F.lit(prev)).select(
-        "brand_name", F.col("users").alias("previous_users"))
-    out = cur.join(before, "brand_name", "left").withColumn("growth", growth("users", "previous_users"))
-    out = with_ranks_desc(out, {"users": "users_rank", "growth": "growth_rank"})
+    out = _rank_months(totals, month, ["brand_name"], "users", "previous_users")
     return out.select(F.lit(month).alias("month"), "brand_name", "users", "previous_users", "growth",
                       "users_rank", "growth_rank")
 

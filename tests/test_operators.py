@@ -249,3 +249,12 @@ def test_latest_history_row_at_a_time(spark):
     for ranges in (1, 7):
         got = latest_at(df, past, "k", "at", "since", ["member", "id"], F.struct("member", "id"), ranges).collect()
         assert {r.n: (r.member, r.id) for r in got} == want and len(got) == len(rows)
+
+
+def test_rows_are_rendered_only_where_visits_repeat(spark):
+    from tagtrail.sources.sessions import with_fingerprint
+    schema = "property string, shard_date int, visitor_id string, visit_id long, start_epoch long, hits array<string>"
+    rows = [("ios", 1, "a", 1, 5, []), ("ios", 2, "a", 1, 5, []), ("ios", 2, "a", 1, 5, None), ("ios", 1, "b", 1, 5, []), (None, 1, "c", 1, 5, None)]
+    got = with_fingerprint(spark.createDataFrame(rows, schema)).collect()
+    assert [r.fp1 == 0 for r in sorted(got, key=lambda r: (r.visitor_id, r.shard_date))] == [False] * 3 + [True] * 2
+    assert len({(r.visitor_id, r.fp1, r.fp2) for r in got}) == 4
