@@ -32,7 +32,7 @@ from tagtrail.functions.tags import (
     send_date_of, token,
 )
 from tagtrail.functions.time import local_from_epoch
-from tagtrail.operators.lookup import bounded_broadcast
+from tagtrail.operators.lookup import lookup_join
 from tagtrail.sources.sessions import content_fingerprint, scan_sessions
 
 HISTORY_SCHEMA = [
@@ -88,16 +88,13 @@ def web_row_projection(web: DataFrame) -> DataFrame:
     )
 
 
-def visit_rows_from_projection(rows: DataFrame, visit_flags: DataFrame | None = None) -> DataFrame:
+def visit_rows_from_projection(rows: DataFrame) -> DataFrame:
     """Visit rows from row projections: copies merged, one row per visit key,
     conversion taken over every row of the visitor's visit.
 
     The rows are hash-partitioned by visitor and visit once; the copy merge,
     the per-key aggregation and the per-visit conversion window all run
     inside that partitioning. A hot visitor is spread by its visit ids.
-    ``visit_flags`` (visitor_id, visit_id, converting), when given, supplies
-    each visit's conversion flag instead, for rows that are only part of
-    their visits (as in the streaming history).
     """
     parted = rows.repartition("visitor_id", "visit_id")
     unique = parted.groupBy(*VISIT_KEY, "fp1", "fp2", "notice_labels", "converting").agg(
@@ -106,12 +103,7 @@ def visit_rows_from_projection(rows: DataFrame, visit_flags: DataFrame | None =
                .agg(F.sum("rev").cast("bigint").alias("revenue"),
                     F.max("converting").alias("converting"),
                     F.array_distinct(F.flatten(F.collect_set("notice_labels"))).alias("notice_labels")))
-    if visit_flags is None:
-        converted = F.max("converting").over(Window.partitionBy("visitor_id", "visit_id"))
-    else:
-        per_key = per_key.drop("converting").join(
-            visit_flags.select("visitor_id", "visit_id", "converting"), ["visitor_id", "visit_id"], "left")
-        converted = F.coalesce(F.col("converting"), F.lit(False))
+    converted = F.max("converting").over(Window.partitionBy("visitor_id", "visit_id"))
     return per_key.select(
         *VISIT_KEY,
         send_date_of(F.col("campaign")).alias("send_date"),
@@ -171,10 +163,9 @@ def lookup_dimension(mapping: DataFrame) -> DataFrame:
     """The mapping addressed three ways: by channel and detail, by channel, by parameter only."""
     classes = F.array(F.concat_ws("/", "channel", "detail"),
                       F.concat(F.col("channel").cast("string"), F.lit("/*")), F.lit("*/*"))
-    dim = mapping.select(
+    return mapping.select(
         F.explode(classes).alias("d_class"), F.col("parameter").alias("d_key"),
         F.col("campaign_id").alias("d_campaign_id"), F.col("detail").cast("tinyint").alias("d_detail"))
-    return bounded_broadcast(dim)
 
 
 def web_rules(names) -> list[Column]:
@@ -300,9 +291,7 @@ def _app_matches(hits: DataFrame, names) -> DataFrame | None:
 
 def resolve(matches: DataFrame, mapping: DataFrame) -> DataFrame:
     """Apply the mapping lookups of rule matches and group each layout's rows."""
-    dim = lookup_dimension(mapping)
-    joined = matches.join(dim, (F.col("m_class") == F.col("d_class")) & (F.col("m_key") == F.col("d_key")),
-                          "left")
+    joined = lookup_join(matches, lookup_dimension(mapping), {"m_class": "d_class", "m_key": "d_key"}, "left")
     mode = F.col("mode")
     found = F.col("d_key").isNotNull()
     kept = joined.where((mode.isin("left", "none")) | ((mode == "inner") & found)
@@ -376,8 +365,9 @@ def with_mapped(visit_rows: DataFrame, mapping: DataFrame, layouts=TAG_LAYOUTS)
     visit key, by which the rows are partitioned already.
     """
     rules = F.filter(F.array(*web_rules(layouts)), lambda r: r.isNotNull())
-    tried = visit_rows.withColumn("_rule", F.explode_outer(rules))
-    looked_up = tried.join(lookup_dimension(mapping), (F.col("_rule.m_class") == F.col("d_class")) & (F.col("_rule.m_key") == F.col("d_key")), "left")
+    tried = (visit_rows.withColumn("_rule", F.explode_outer(rules))
+             .withColumns({"m_class": F.col("_rule.m_class"), "m_key": F.col("_rule.m_key")}))
+    looked_up = lookup_join(tried, lookup_dimension(mapping), {"m_class": "d_class", "m_key": "d_key"}, "left")
     mode = F.col("_rule.mode")
     from_tag = (mode == "none") | ((mode == "anti") & F.col("d_key").isNull())
     campaign = F.when(mode.isin("inner", "left"), F.col("d_campaign_id")).when(from_tag, F.col("_rule.tag_campaign_id"))

@@ -258,3 +258,14 @@ def test_rows_are_rendered_only_where_visits_repeat(spark):
     got = with_fingerprint(spark.createDataFrame(rows, schema)).collect()
     assert [r.fp1 == 0 for r in sorted(got, key=lambda r: (r.visitor_id, r.shard_date))] == [False] * 3 + [True] * 2
     assert len({(r.visitor_id, r.fp1, r.fp2) for r in got}) == 4
+
+
+def test_hot_keys_of_a_large_dimension_are_split(spark):
+    from tagtrail.operators.lookup import lookup_join
+    rows = [(f"s{i % 50}" if i % 2 else "hot", i) for i in range(2000)] + [(None, -i) for i in range(1, 30)]
+    df = spark.createDataFrame(rows, "source string, n int")
+    dim = spark.createDataFrame([(f"s{i}", i) for i in range(40)] + [("hot", 1), ("hot", 2), (None, 3)], "parameter string, campaign int")
+    for how in ("inner", "left"):
+        want = sorted(map(str, df.join(dim, df.source == dim.parameter, how).collect()))
+        split = lookup_join(df, dim, {"source": "parameter"}, how, max_rows=10, rows_per_key=100)
+        assert sorted(map(str, split.collect())) == want
