@@ -74,3 +74,8 @@ DEVICE_CHECK_DATE = date(2024, 4, 1)
 OUTCOMES_SINCE = date(2024, 3, 7)
 # First order day of the credit over all channels: eight days into the session log.
 CREDIT_SINCE = date(2024, 1, 9)
+# The first quarter of the current mail system; before it the older one sent everything.
+QUARTER = (date(2024, 1, 1), date(2024, 4, 1))
+
+# Database users whose queries and sessions may run for long: the administrator, the scheduler and batch jobs.
+EXEMPT_DB_USERS = "ADMIN|SCHEDULER|.*_BATCH"

@@ -146,14 +146,16 @@ class StoredTable:
          .write.insertInto(self.name, overwrite=False))
 
     def replace_all(self, df: DataFrame) -> None:
-        """Truncate and reload (full refresh).
+        """Replace all rows (full refresh).
 
-        The new rows are computed and saved before anything is emptied: if they
-        fail, the old table stays, and ``df`` may read this very table.
+        The new rows are computed and saved first: if they fail, the old table stays,
+        and ``df`` may read this very table. Their partitions are then overwritten, and
+        only afterwards are the others emptied, so the table is never empty in between.
         """
         fresh = _stage(self, df, "replacement")
-        self.clear_where(lambda spec: True)
-        self.append(fresh)
+        self.overwrite_partitions(fresh)
+        present = {tuple(r) for r in fresh.select(*self.partition_cols).distinct().collect()}
+        self.clear_where(lambda spec: tuple(spec[c] for c in self.partition_cols) not in present)
 
 
 def materialize(table: StoredTable, df: DataFrame, mode: str = "replace") -> StoredTable:
@@ -259,8 +261,6 @@ def refresh_batch_range(table: StoredTable, batch: DataFrame, time_col: str, dat
     surv_path = fresh_path(spark, "survivors")
     survivors.write.parquet(surv_path)
     kept = spark.read.parquet(surv_path)
-    if keep_from is not None:
-        staged = staged.where(F.col(date_col) >= F.lit(keep_from))
     rewritten = kept.unionByName(staged)
     # Rewrite the touched days in one dynamic overwrite first, so a failure
     # before its commit leaves the table as it was; then empty the touched

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtrail.config import (APP_PROPERTIES, ERROR_EVENT_NAME, ERROR_EVENT_PREFIX,
+from tagtrail.config import (APP_PROPERTIES, ERROR_EVENT_NAME, ERROR_EVENT_PREFIX, EXEMPT_DB_USERS,
                              SUPPORTED_ANDROID_MODEL_PREFIXES, SUPPORTED_IOS_MODEL, WEB_PROPERTIES)
 from tagtrail.functions.pages import member_id_of
 from tagtrail.functions.tags import mail_device, new_arrival_email_id
@@ -173,29 +173,42 @@ def clean_sql_text(text: Column, length: int = 200) -> Column:
     return F.translate(F.substring(text, 1, length), "\t\r\n'\"", "     ")
 
 
-def long_running_report(queries: DataFrame, db_sessions: DataFrame, as_of: datetime,
-                        exempt_users: list[str], query_seconds: int = 900,
+def running_in(db_log: DataFrame, as_of: datetime | None) -> tuple[DataFrame, DataFrame]:
+    """Queries and sessions of the database's log that had begun and not ended at ``as_of``.
+
+    A query has the user of its session, if that is in the log.
+    """
+    now = F.lit(as_of).cast("timestamp_ntz")
+    sessions = db_log.where(F.col("kind") == "session")
+    alive = lambda df: df.where((F.col("started_at") <= now) & F.coalesce(F.col("ended_at") > now, F.lit(True)))
+    users = sessions.select(F.col("entry_id").alias("session_id"), "user_name")
+    queries = (alive(db_log.where(F.col("kind") == "query")).select("session_id", "submitted_at", "started_at", F.col("sql_text").alias("text"))
+               .join(users, "session_id", "left"))
+    return queries, alive(sessions).select(F.col("entry_id").alias("session_id"), "user_name", F.col("started_at").alias("connected_at"),
+                                           "status", F.col("sql_text").alias("text"))
+
+
+def long_running_report(queries: DataFrame, db_sessions: DataFrame, as_of: datetime | None,
+                        exempt: str = EXEMPT_DB_USERS, query_seconds: int = 900,
                         session_minutes: int = 60) -> DataFrame:
     """Queries running longer than ``query_seconds`` and active sessions open
-    at least ``session_minutes``, without exempt users, as of ``as_of``.
+    at least ``session_minutes`` as of ``as_of``, without users whose whole name matches ``exempt``.
 
     ``queries``: (session_id, user_name, submitted_at, started_at, text);
     a query not yet started has duration 0. ``db_sessions``: (session_id,
     user_name, connected_at, status, text). Report only; nothing is stopped.
     """
-    now = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
-    q = (queries.where(~F.col("user_name").isin(*exempt_users))
-         .withColumn("seconds", F.when(F.col("started_at").isNull(), F.lit(0))
-                     .otherwise(F.timestamp_diff("SECOND", F.col("started_at"), now)))
-         .where(F.col("seconds") > query_seconds)
-         .select(F.lit("query").alias("kind"), "session_id", "user_name",
-                 F.col("started_at").alias("since"), "seconds", clean_sql_text(F.col("text")).alias("text")))
-    s = (db_sessions.where(~F.col("user_name").isin(*exempt_users) & (F.col("status") == "active"))
-         .withColumn("seconds", F.timestamp_diff("SECOND", F.col("connected_at"), now))
-         .where(F.col("seconds") >= session_minutes * 60)
-         .select(F.lit("session").alias("kind"), "session_id", "user_name",
-                 F.col("connected_at").alias("since"), "seconds", clean_sql_text(F.col("text")).alias("text")))
-    return q.unionByName(s)
+    now = F.lit(as_of).cast("timestamp_ntz")
+    watched = ~F.coalesce(F.col("user_name").rlike(f"^(?:{exempt})$"), F.lit(False))
+
+    def report(rows: DataFrame, kind: str, since: str) -> DataFrame:
+        seconds = F.coalesce(F.timestamp_diff("SECOND", F.col(since), now), F.lit(0))
+        return rows.where(watched).select(F.lit(kind).alias("kind"), "session_id", "user_name", F.col(since).alias("since"),
+                                          seconds.alias("seconds"), clean_sql_text(F.col("text")).alias("text"))
+
+    return (report(queries, "query", "started_at").where(F.col("seconds") > query_seconds)
+            .unionByName(report(db_sessions.where(F.col("status") == "active"), "session", "connected_at")
+                         .where(F.col("seconds") >= session_minutes * 60)))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from tagtrail.functions.time import ntz_literal
 from tagtrail.operators.attribution import attribute_last_touch
-from tagtrail.operators.lookup import bounded_broadcast
+from tagtrail.operators.lookup import bounded_broadcast, lookup_campaign
 from tagtrail.operators.rates import count_if
 from tagtrail.operators.windows import densify_hours, latest_per_key
 from tagtrail.plans.common import day_between
+from tagtrail.plans.mail import legacy_mails
+from tagtrail.plans.visits import PERSONAL
 
 MAIN_MALL = 1
 
@@ -75,8 +77,10 @@ def outcomes(orders: DataFrame, lines: DataFrame, catalog: DataFrame, favorites:
     return p.unionByName(f)
 
 
-DELIVERY_COLUMNS = ["system", "offer_id", "campaign_id", "member_id", "email_id", "channel",
-                    "device", "sent_at", "opened_at", "clicked_at", "converted_at"]
+DELIVERY_TYPES = {"system": "tinyint", "offer_id": "bigint", "campaign_id": "bigint",
+                  "member_id": "bigint", "email_id": "bigint", "channel": "tinyint", "device": "tinyint",
+                  "sent_at": "timestamp_ntz", "opened_at": "timestamp_ntz",
+                  "clicked_at": "timestamp_ntz", "converted_at": "timestamp_ntz"}
 
 
 def personal_deliveries(offers: DataFrame, mail_sends: DataFrame, recipients: DataFrame,
@@ -100,11 +104,7 @@ def personal_deliveries(offers: DataFrame, mail_sends: DataFrame, recipients: Da
                   F.when(F.col("mobile_flag") == 1, 1).otherwise(2).alias("device"),
                   "sent_at", "opened_at", F.lit(None).cast("timestamp_ntz").alias("clicked_at"),
                   F.lit(None).cast("timestamp_ntz").alias("converted_at")))
-    types = {"system": "tinyint", "offer_id": "bigint", "campaign_id": "bigint",
-             "member_id": "bigint", "email_id": "bigint", "channel": "tinyint", "device": "tinyint",
-             "sent_at": "timestamp_ntz", "opened_at": "timestamp_ntz",
-             "clicked_at": "timestamp_ntz", "converted_at": "timestamp_ntz"}
-    cast = lambda df: df.select(*[F.col(c).cast(types[c]).alias(c) for c in DELIVERY_COLUMNS])
+    cast = lambda df: df.select(*[F.col(c).cast(t).alias(c) for c, t in DELIVERY_TYPES.items()])
     return cast(s1).unionByName(cast(s2)).distinct()
 
 
@@ -160,68 +160,89 @@ def personal_line_item_attribution(offers: DataFrame, catalog: DataFrame, orders
                            F.col("amount").cast("bigint"))
 
 
-def personal_daily(deliveries: DataFrame, mail_items: DataFrame, line_items: DataFrame,
-                   visits: DataFrame, since: date, until: date) -> DataFrame:
+def shown_goods(offers: DataFrame, catalog: DataFrame, since: date, until: date) -> DataFrame:
+    """Every goods shown in the personalised mails and LINE messages sent on ``[since, until)``, by page area."""
+    mail = advertised_goods(offers, catalog, 1, since, until, with_area=True).withColumn("channel", F.lit(1))
+    line = advertised_goods(offers, catalog, 2, since, until, with_area=False).withColumn("channel", F.lit(2))
+    return mail.unionByName(line, allowMissingColumns=True).withColumn("channel", F.col("channel").cast("tinyint"))
+
+
+def _with_send_key(deliveries: DataFrame) -> DataFrame:
+    return deliveries.withColumn("send_key", F.coalesce(F.concat(F.lit("o"), F.col("offer_id").cast("string")),
+                                                        F.concat(F.lit("e"), F.col("email_id").cast("string"))))
+
+
+def _is_pc_mail():
+    """Only PC mails tell reliably whether they were opened."""
+    return (F.col("channel") == 1) & (F.col("device") == 2)
+
+
+def _credited_items(mail_items: DataFrame, line_items: DataFrame) -> DataFrame:
+    """Credited purchases and favourites of both channels; a LINE message has no page areas."""
+    both = mail_items.withColumn("channel", F.lit(1)).unionByName(line_items.withColumn("channel", F.lit(2)), allowMissingColumns=True)
+    return both.withColumn("channel", F.col("channel").cast("tinyint"))
+
+
+def personal_daily(deliveries: DataFrame, shown: DataFrame, mail_items: DataFrame, line_items: DataFrame,
+                   visits: DataFrame, since: date, until: date, days_after: int = 8) -> DataFrame:
     """Personalised results per send day, campaign, channel, device and page area.
 
-    Send-level measures (sends, opens, offer-log clicks and conversions; a
-    send is its offer id, else its email id) repeat on every area row of a
-    campaign, as the mart defines them; bought items and item revenue come
-    from the item attribution per area; visit revenue comes from the visit
-    history, where a NULL device counts as PC.
+    Each area that showed goods has a row with the goods shown, bought and favourited
+    there (a goods counts once for each offer) and their revenue. Measures of the send (a send is its offer id, else
+    its email id) repeat on every area row: PC mail opens and offer clicks within
+    ``days_after`` days, the conversions of these clicks, and the revenue of visits from the send day on,
+    where a NULL device counts as PC.
     """
-    d = deliveries.withColumn("send_date", F.to_date("sent_at")).withColumn(
-        "send_key", F.coalesce(F.concat(F.lit("o"), F.col("offer_id").cast("string")),
-                               F.concat(F.lit("e"), F.col("email_id").cast("string"))))
     keys = ["send_date", "campaign_id", "channel", "device"]
+    d = _with_send_key(deliveries).withColumn("send_date", F.to_date("sent_at"))
+    in_time = lambda at: F.coalesce(F.to_date(at) < F.date_add("send_date", days_after), F.lit(False))
+    clicked = in_time("clicked_at") & F.col("offer_id").isNotNull()
     per_send = d.groupBy(*keys, "send_key").agg(
-        F.max(F.col("opened_at").isNotNull()).alias("o"), F.max(F.col("clicked_at").isNotNull()).alias("c"),
-        F.max(F.col("converted_at").isNotNull()).alias("v"))
+        F.max(in_time("opened_at") & _is_pc_mail()).alias("o"), F.max(clicked).alias("c"),
+        F.max(clicked & F.col("converted_at").isNotNull()).alias("v"), F.max(F.col("system") == 2).alias("older"))
     sends = per_send.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("sends"), count_if(F.col("o")).alias("opens"),
-        count_if(F.col("c")).alias("clicks"), count_if(F.col("v")).alias("conversions"))
-    offer_day = d.where(F.col("system") == 1).select("offer_id", "send_date").distinct()
-    mi = mail_items.select("offer_id", "campaign_id", "device", "area_type", "kind", "goods_id",
-                           "amount", F.lit(1).cast("tinyint").alias("channel"))
-    li = line_items.select("offer_id", "campaign_id", "device", F.lit(None).cast("int").alias("area_type"),
-                           "kind", "goods_id", "amount", F.lit(2).cast("tinyint").alias("channel"))
-    items = (mi.unionByName(li).where(F.col("kind") == "purchase").join(offer_day, "offer_id")
-             .groupBy(*keys, "area_type")
-             .agg(F.count_distinct("offer_id", "goods_id").alias("items_bought"),
-                  F.sum("amount").cast("bigint").alias("item_revenue")))
-    v = (visits.where(F.col("channel").isin(1, 2) & (F.col("detail") == 4)
-                      & day_between(F.col("send_date"), since, until))
-         .withColumn("device", F.coalesce(F.col("device"), F.lit(2)).cast("tinyint")))
-    # Sends of the offer log (system 1) earn only visits whose tag carries an
-    # offer id; older personalised mails (system 2) earn the rest.
-    systems = d.groupBy(*keys).agg(F.max(F.col("system") == 2).alias("older_mail"))
-    vrev = (v.join(systems, keys)
-            .where(F.col("older_mail") | F.col("offer_id").isNotNull())
-            .groupBy(*keys).agg(F.sum("revenue").cast("bigint").alias("visit_revenue")))
-    base = sends.join(items, keys, "left").join(vrev, keys, "left")
-    return base.select(*keys, "area_type", "sends", "opens", "clicks", "conversions",
-                       F.coalesce("items_bought", F.lit(0)).cast("bigint").alias("items_bought"),
-                       F.coalesce("item_revenue", F.lit(0)).cast("bigint").alias("item_revenue"),
-                       F.coalesce("visit_revenue", F.lit(0)).cast("bigint").alias("visit_revenue"))
+        F.count(F.lit(1)).alias("sends"), count_if(F.col("o")).alias("opens"), count_if(F.col("c")).alias("clicks"),
+        count_if(F.col("v")).alias("conversions"), F.max("older").alias("_older"))
+
+    # A goods shown by an offer, with what it led to: one row each, so that areas without outcomes stay.
+    goods = ["offer_id", "campaign_id", "channel", "device", "area_type", "goods_id"]
+    is_purchase = F.col("kind") == "purchase"
+    outcome = (_credited_items(mail_items, line_items)
+               .groupBy(*goods).agg(F.max(is_purchase).alias("bought"), F.max(~is_purchase).alias("liked"),
+                                    F.sum(F.when(is_purchase, F.col("amount"))).alias("amount")))
+    displayed = shown.select(F.to_date("sent_at").alias("send_date"), *[F.col(c).cast(outcome.schema[c].dataType) for c in goods]).distinct()
+    areas = (displayed.unionByName(outcome, allowMissingColumns=True)
+             .groupBy(*goods).agg(F.max("send_date").alias("send_date"), F.max("bought").alias("bought"), F.max("liked").alias("liked"),
+                                  F.sum("amount").alias("amount"))
+             .groupBy(*keys, "area_type").agg(
+                 F.count(F.lit(1)).alias("items_shown"), count_if(F.col("bought")).alias("items_bought"),
+                 F.sum("amount").alias("item_revenue"), count_if(F.col("liked")).alias("items_favourited")))
+
+    # Sends of the offer log earn only visits whose tag carries an offer id; older mails earn the rest, too.
+    revenue = (visits.where(F.col("channel").isin(1, 2) & (F.col("detail") == 4) & day_between(F.col("send_date"), since, until)
+                            & (F.to_date("visit_time") >= F.col("send_date")))
+               .groupBy("send_date", "campaign_id", "channel", F.coalesce("device", F.lit(2)).cast("tinyint").alias("device"))
+               .agg(F.sum("revenue").alias("_all"), F.sum(F.when(F.col("offer_id").isNotNull(), F.col("revenue"))).alias("_of_offers")))
+    measures = {"items_shown": F.col("items_shown"), "items_bought": F.col("items_bought"), "item_revenue": F.col("item_revenue"),
+                "items_favourited": F.col("items_favourited"),
+                "visit_revenue": F.when(F.col("_older"), F.col("_all")).otherwise(F.col("_of_offers"))}
+    return (sends.join(areas, keys, "left").join(revenue, keys, "left")
+            .select(*keys, "area_type", "sends", "opens", "clicks", "conversions",
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(n) for n, c in measures.items()]))
 
 
 def personal_hourly(deliveries: DataFrame, mail_items: DataFrame, line_items: DataFrame) -> DataFrame:
-    """Hour-of-day profile per channel, campaign and device: sends, opens and
+    """Hour-of-day profile per channel, campaign and device: sends, opens of PC mails and
     offer-log clicks by their own hour, and bought items by purchase hour, 24
     rows per key."""
-    d = deliveries.withColumn("send_key", F.coalesce(
-        F.concat(F.lit("o"), F.col("offer_id").cast("string")),
-        F.concat(F.lit("e"), F.col("email_id").cast("string"))))
+    d = _with_send_key(deliveries)
     keys = ["channel", "campaign_id", "device"]
     ev = (d.select(*keys, F.hour("sent_at").alias("hour"), "send_key", F.lit("send").alias("event"))
-          .unionByName(d.where(F.col("opened_at").isNotNull()).select(
+          .unionByName(d.where(F.col("opened_at").isNotNull() & _is_pc_mail()).select(
               *keys, F.hour("opened_at").alias("hour"), "send_key", F.lit("open").alias("event")))
           .unionByName(d.where(F.col("clicked_at").isNotNull()).select(
               *keys, F.hour("clicked_at").alias("hour"), "send_key", F.lit("click").alias("event"))))
-    items = (mail_items.select("offer_id", "campaign_id", "device", "kind", "goods_id", "outcome_at",
-                               F.lit(1).cast("tinyint").alias("channel"))
-             .unionByName(line_items.select("offer_id", "campaign_id", "device", "kind", "goods_id",
-                                            "outcome_at", F.lit(2).cast("tinyint").alias("channel")))
+    items = (_credited_items(mail_items, line_items)
              .where(F.col("kind") == "purchase")
              .select(*keys, F.hour("outcome_at").alias("hour"),
                      F.concat_ws(":", F.col("offer_id").cast("string"), F.col("goods_id").cast("string")).alias("send_key"),
@@ -234,7 +255,6 @@ def personal_hourly(deliveries: DataFrame, mail_items: DataFrame, line_items: Da
                         F.col("hour").cast("int"), "sends", "opens", "clicks", "items")
 
 
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 # Purchases since 2024-03-07 per order time, member and goods.
@@ -296,56 +316,82 @@ FROM nxt n JOIN fav f ON f.member_id = n.member_id AND f.goods_id = n.goods_id
 """
 
 
-def new_arrival_item_attribution(deliveries: DataFrame, listed_goods: DataFrame,
-                                 member_emails: DataFrame, orders: DataFrame, lines: DataFrame,
-                                 catalog: DataFrame, favorites: DataFrame,
-                                 days_after: int = 8) -> DataFrame:
-    """Outcomes credited to a PC reader's last open of a new-arrival mail
-    listing the goods, within one day, per campaign, member and goods.
+def new_arrival_item_attribution(mail_sends: DataFrame, recipients: DataFrame, member_emails: DataFrame, lists: DataFrame,
+                                 orders: DataFrame, lines: DataFrame, catalog: DataFrame, favorites: DataFrame,
+                                 since: date, until: date, days_after: int = 8) -> DataFrame:
+    """Purchases and favourites credited to each open of a PC new-arrival mail that listed the goods.
 
-    ``deliveries`` are new-arrival recipient rows (with ``device`` and
-    ``send_date``); ``listed_goods`` has (article_id, goods_id). Unopened rows
-    are dropped before ``lead``; the eight-day limit on the open is applied
-    after it.
+    One row per send day, campaign, member, goods and time of opening, credited or not. An outcome
+    counts for the last open at most one day before it. Opens ``days_after`` days after the
+    send or later get no row, but still end the one before.
     """
+    sent = (mail_sends.where((F.col("mail_kind") == "new_arrival") & (F.col("mobile_flag") == 0)
+                             & day_between(F.to_date("sent_at"), since, until))
+            .select("article_id", "campaign_id", F.to_date("sent_at").alias("send_date")))
     members = member_emails.where(F.col("member_id").isNotNull()).select("email_id", "member_id")
-    opened = (deliveries.where((F.col("device") == 2) & F.col("opened_at").isNotNull())
-              .select("article_id", "campaign_id", "email_id", "send_date", "opened_at")
-              .join(members, "email_id"))
-    touches = (opened.join(listed_goods.select("article_id", "goods_id").distinct(), "article_id").distinct()
-               .withColumn("eligible", F.to_date("opened_at") < F.date_add("send_date", days_after)))
-    credited = attribute_last_touch(touches, outcomes(orders, lines, catalog, favorites),
-                                    ["campaign_id", "member_id", "goods_id"], "opened_at", "article_id",
-                                    eligible_col="eligible")
-    return credited.select("article_id", "campaign_id", "email_id", "member_id", "goods_id",
-                           "opened_at", "kind", "outcome_at", F.col("amount").cast("bigint"))
+    listed = lists.select("campaign_id", "send_date", "email_id", F.explode("goods_ids").alias("goods_id"))
+    touches = (recipients.where(F.col("opened_at").isNotNull()).select("article_id", "email_id", "opened_at")
+               .join(sent, "article_id").join(members, "email_id").join(listed, ["campaign_id", "send_date", "email_id"])
+               .select("send_date", "campaign_id", "member_id", "goods_id", "opened_at").distinct())
+    touch = ["campaign_id", "member_id", "goods_id", "opened_at"]
+    opens = touches.select(*touch).distinct()
+    is_purchase = F.col("kind") == "purchase"
+    credited = (attribute_last_touch(opens, outcomes(orders, lines, catalog, favorites), touch[:3], "opened_at", "goods_id")
+                .groupBy(*touch).agg(count_if(is_purchase).alias("purchases"), F.sum("amount").alias("revenue"),
+                                     count_if(~is_purchase).alias("favourites")))
+    measures = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("purchases", "revenue", "favourites")]
+    return (touches.where(F.to_date("opened_at") < F.date_add("send_date", days_after)).join(credited, touch, "left")
+            .select("send_date", *touch, *measures))
+
+
+def legacy_personal_deliveries(legacy_log: DataFrame, mapping: DataFrame, cutover: date) -> DataFrame:
+    """Personalised mails and LINE messages of the older system before ``cutover``, in the delivery schema.
+
+    These logs know no offers, clicks or conversions: a send is known by its email id,
+    or else by its member (``send_key``). A send without either can't be counted and is left out.
+    """
+    mails = legacy_mails(legacy_log, mapping, PERSONAL, cutover).withColumn("channel", F.lit(1))
+    messages = (lookup_campaign(legacy_log.where(F.col("kind") == "line"), mapping, "campaign_code", 2, PERSONAL)
+                .where(F.col("sent_at") < ntz_literal(cutover)).select("campaign_id", "member_id", "sent_at", F.lit(2).alias("channel")))
+    rows = mails.unionByName(messages, allowMissingColumns=True).withColumn("system", F.lit(3))
+    key = F.coalesce(F.concat(F.lit("email:"), F.col("email_id").cast("string")), F.concat(F.lit("member:"), F.col("member_id").cast("string")))
+    return (rows.select(*[(F.col(c) if c in rows.columns else F.lit(None)).cast(t).alias(c) for c, t in DELIVERY_TYPES.items()])
+            .withColumn("send_key", key).where("send_key is not null").distinct())
 
 
-def legacy_personal_deliveries(old_mail: DataFrame, old_line: list[DataFrame]) -> DataFrame:
-    """Older personalised mail and LINE logs in the delivery schema.
+# ---------------------------------------------------------------- more reference SQL (DuckDB)
 
-    Each log row carries an offer id, an email id or only a member id; the
-    send identity falls back from offer to email to member (``send_key``).
-    Mail rows are channel 1, LINE rows channel 2; older logs have no click
-    or conversion times.
-    """
-    def shape(df: DataFrame, channel: int) -> DataFrame:
-        cols = set(df.columns)
-        get = lambda c, t: (F.col(c) if c in cols else F.lit(None)).cast(t).alias(c)
-        return df.select(
-            F.lit(3).cast("tinyint").alias("system"), get("offer_id", "bigint"), get("campaign_id", "bigint"),
-            get("member_id", "bigint"), get("email_id", "bigint"), F.lit(channel).cast("tinyint").alias("channel"),
-            get("device", "tinyint"), get("sent_at", "timestamp_ntz"), get("opened_at", "timestamp_ntz"),
-            F.lit(None).cast("timestamp_ntz").alias("clicked_at"),
-            F.lit(None).cast("timestamp_ntz").alias("converted_at"))
-
-    out = shape(old_mail, 1)
-    for log in old_line:
-        out = out.unionByName(shape(log, 2))
-    key = F.coalesce(F.concat(F.lit("offer:"), F.col("offer_id").cast("string")),
-                     F.concat(F.lit("email:"), F.col("email_id").cast("string")),
-                     F.concat(F.lit("member:"), F.col("member_id").cast("string")))
-    return out.withColumn("send_key", key).distinct()
+_OUTCOMES = """
+  SELECT o.member_id, k.goods_id, o.ordered_at AS at, CAST(sum(round(l.price * (1 + o.tax_rate), 0) * l.quantity) AS BIGINT) AS amount,
+         CAST(NULL AS TIMESTAMP) AS deleted_at, true AS bought
+  FROM shop_orders o JOIN order_lines l USING (order_id) JOIN sku_catalog k USING (sku_id)
+  WHERE o.mall_id = 1 AND l.cancel_flag = 0 GROUP BY o.member_id, k.goods_id, o.ordered_at
+  UNION ALL
+  SELECT DISTINCT f.member_id, k.goods_id, f.added_at, 0, f.deleted_at, false
+  FROM (SELECT *, row_number() OVER (PARTITION BY favorite_id ORDER BY archived DESC) AS rn FROM favorite_log) f
+  JOIN sku_catalog k USING (sku_id) WHERE rn = 1
+"""
+
+# Credit of PC new-arrival mails sent from January to March 2024.
+NEW_ARRIVAL_ITEM_ATTRIBUTION_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT CAST(s.sent_at AS DATE) AS send_date, s.campaign_id, e.member_id, g.goods_id, r.opened_at
+  FROM mail_sends s JOIN mail_recipients r USING (article_id) JOIN member_emails e USING (email_id)
+  JOIN (SELECT campaign_id, send_date, email_id, unnest(goods_ids) AS goods_id FROM new_arrival_lists) g
+    ON g.campaign_id = s.campaign_id AND g.send_date = CAST(s.sent_at AS DATE) AND g.email_id = r.email_id
+  WHERE s.mail_kind = 'new_arrival' AND s.mobile_flag = 0 AND r.opened_at IS NOT NULL AND e.member_id IS NOT NULL
+    AND g.goods_id IS NOT NULL AND s.sent_at >= TIMESTAMP '2024-01-01' AND s.sent_at < TIMESTAMP '2024-04-01'
+), n AS (
+  SELECT *, (SELECT min(u.opened_at) FROM t u WHERE u.campaign_id = t.campaign_id AND u.member_id = t.member_id
+             AND u.goods_id = t.goods_id AND u.opened_at > t.opened_at) AS next_at FROM t
+), o AS ({_OUTCOMES})
+SELECT n.send_date, n.campaign_id, n.member_id, n.goods_id, n.opened_at, count(*) FILTER (o.bought) AS purchases,
+       CAST(coalesce(sum(o.amount), 0) AS BIGINT) AS revenue, count(*) FILTER (NOT o.bought) AS favourites
+FROM n LEFT JOIN o ON o.member_id = n.member_id AND o.goods_id = n.goods_id AND o.at > n.opened_at AND o.at <= n.opened_at + INTERVAL 1 DAY
+  AND (n.next_at IS NULL OR o.at < n.next_at) AND (o.deleted_at IS NULL OR o.deleted_at > n.opened_at)
+WHERE CAST(n.opened_at AS DATE) < n.send_date + 8
+GROUP BY ALL
+"""
 
 # Personalised deliveries of send days 2024-03-07..2024-03-14.
 PERSONAL_DELIVERIES_SQL = """

@@ -10,15 +10,18 @@ time range. Rerunning any job for the same date leaves its table unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagtrail import config
 from tagtrail.operators.refresh import (StoredTable, refresh_batch_range, refresh_full,
                                         refresh_slice, refresh_snapshot, refresh_window)
-from tagtrail.plans import extracts, line, mail, push, reports, visits
+from tagtrail.plans import extracts, items, line, mail, push, reports, visits
 from tagtrail.plans.common import days, month_bounds, retention_start, send_window
 from tagtrail.session import fresh_path
 from tagtrail.sources.tables import Tables
@@ -44,45 +47,94 @@ def staged(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
 
 # ---------------------------------------------------------------- daily marts
 
-def refresh_mass_mail(t: Tables, folder: str, run_date: date, rows: DataFrame | None = None) -> StoredTable:
-    """Replace send days ``[D-8, D)`` of the mass mail mart; drop rows past 25 months."""
-    rows = rows if rows is not None else mart_visits(t, run_date, ("mail_mass",))
-    fresh = mail.mass_mail_daily(rows, t.mail_sends, t.mail_recipients, *send_window(run_date))
-    table = _table(t.spark, folder, "mass_mail_daily", fresh, ["send_date"])
-    return refresh_window(table, fresh, "send_date", run_date - days(8), retention_start(run_date))
-
-
-def backfill_mass_mail(t: Tables, folder: str, start: date, end: date) -> StoredTable:
-    """Recompute the mass mail mart for send days ``[start, end)`` and replace only that range."""
-    return backfill_range(t, folder, "mass_mail_daily", start, end)
-
-
-# Daily marts a backfill can recompute: (function of visit rows and tables, layouts, date column).
-BACKFILL_MARTS = {
-    "mass_mail_daily": (lambda t, v, a, b: mail.mass_mail_daily(v, t.mail_sends, t.mail_recipients, a, b),
-                        ("mail_mass",), "send_date"),
-    "transactional_mail_daily": (
-        lambda t, v, a, b: mail.transactional_mail_daily(v, t.mail_sends, t.mail_recipients, a, b),
-        ("mail_transactional",), "send_date"),
-    "new_arrival_daily": (lambda t, v, a, b: mail.new_arrival_daily(v, t.mail_sends, t.mail_recipients, a, b),
-                          ("mail_new_arrival",), "send_date"),
-    "line_daily": (lambda t, v, a, b: line.line_daily(v, a, b),
-                   ("line_mass", "line_timeline", "line_rich_menu"), "day"),
-    "push_clicks": (lambda t, v, a, b: push.push_clicks(v, a, b), ("push_webview", "push_app"), "send_date"),
+class DailyMart(NamedTuple):
+    """How a daily mart is computed from the tables and visit rows for days ``[since, until)``.
+
+    ``date_col`` is its day, ``layouts`` the tag layouts whose visits it counts, and
+    ``window`` the number of days that a daily run recomputes.
+    """
+
+    compute: Callable[[Tables, DataFrame, date, date], DataFrame]
+    layouts: tuple
+    date_col: str = "send_date"
+    window: int = config.MART_WINDOW_DAYS
+
+
+def personal_results(t: Tables, rows: DataFrame, since: date, until: date) -> DataFrame:
+    """Personalised mail and LINE results of send days ``[since, until)``."""
+    goods = (t.offer_log, t.sku_catalog, t.shop_orders, t.order_lines, t.favorite_log, since, until)
+    return items.personal_daily(
+        items.personal_deliveries(t.offer_log, t.mail_sends, t.mail_recipients, t.member_emails, since, until),
+        items.shown_goods(t.offer_log, t.sku_catalog, since, until), items.personal_mail_item_attribution(*goods),
+        items.personal_line_item_attribution(*goods), rows, since, until)
+
+
+PUSH_LAYOUTS = ("push_webview", "push_app")
+DAILY_MARTS = {
+    "mass_mail_daily": DailyMart(lambda t, v, a, b: mail.mass_mail_daily(v, t.mail_sends, t.mail_recipients, a, b), ("mail_mass",)),
+    "transactional_mail_daily": DailyMart(lambda t, v, a, b: mail.transactional_mail_daily(v, t.mail_sends, t.mail_recipients, a, b),
+                                          ("mail_transactional",)),
+    "new_arrival_daily": DailyMart(lambda t, v, a, b: mail.new_arrival_daily(v, t.mail_sends, t.mail_recipients, a, b), ("mail_new_arrival",)),
+    "line_daily": DailyMart(lambda t, v, a, b: line.line_daily(v, a, b), ("line_mass", "line_timeline", "line_rich_menu"), "day"),
+    "notice_sends_daily": DailyMart(lambda t, v, a, b: line.notice_sends_daily(t.notice_log, t.campaign_mapping, a, b), (), "day", 1),
+    "notice_visits_daily": DailyMart(lambda t, v, a, b: line.notice_visits_daily(v, a, b), ("notice_web", "notice_app"), "day", 2),
+    "push_daily": DailyMart(lambda t, v, a, b: push.push_daily(push.push_campaign_results(t.push_log, t.notice_log, v, a, b)), PUSH_LAYOUTS),
+    "personal_daily": DailyMart(personal_results, ("mail_personal", "line_personal")),
+    "push_sends": DailyMart(lambda t, v, a, b: push.push_sends(t.push_log, a, b), (), "day"),
+    "push_clicks": DailyMart(lambda t, v, a, b: push.push_clicks(v, a, b), PUSH_LAYOUTS),
 }
+# The marts that show results, without the two that only feed the push results.
+CHANNEL_MARTS = tuple(n for n in DAILY_MARTS if n not in ("push_sends", "push_clicks"))
+
+
+def refresh_daily_mart(t: Tables, folder: str, name: str, run_date: date, rows: DataFrame | None = None) -> StoredTable:
+    """Replace the mart's last days before ``run_date`` and drop rows past 25 months.
 
+    ``rows`` are visit-history rows of the run's shards, read here if missing."""
+    mart = DAILY_MARTS[name]
+    since = run_date - days(mart.window)
+    if rows is None and mart.layouts:
+        rows = visits.visit_history(t.web_sessions, t.campaign_mapping, since, run_date - days(1), mart.layouts)
+    fresh = mart.compute(t, rows, since, run_date)
+    return refresh_window(_table(t.spark, folder, name, fresh, [mart.date_col]), fresh, mart.date_col, since, retention_start(run_date))
 
-def backfill_range(t: Tables, folder: str, name: str, start: date, end: date) -> StoredTable:
+
+def backfill_range(t: Tables, folder: str, name: str, start: date, end: date, rows: DataFrame | None = None) -> StoredTable:
     """Recompute the daily mart ``name`` for days ``[start, end)`` and replace only that range.
 
     Sessions are read up to eight days past the range, so every send day in
     it gets its whole visit window (the same cap as the daily run).
     """
-    compute, layouts, col = BACKFILL_MARTS[name]
-    rows = visits.visit_history(t.web_sessions, t.campaign_mapping, start, end + days(7), layouts)
-    fresh = compute(t, rows, start, end)
-    table = _table(t.spark, folder, name, fresh, [col])
-    return refresh_window(table, fresh, col, start, until=end)
+    mart = DAILY_MARTS[name]
+    if rows is None and mart.layouts:
+        rows = visits.visit_history(t.web_sessions, t.campaign_mapping, start, end + days(7), mart.layouts)
+    fresh = mart.compute(t, rows, start, end)
+    return refresh_window(_table(t.spark, folder, name, fresh, [mart.date_col]), fresh, mart.date_col, start, until=end)
+
+
+def backfill_channel_results(t: Tables, folder: str, start: date, end: date) -> dict[str, StoredTable]:
+    """Recompute every channel mart for days ``[start, end)``; other days stay as they are.
+
+    The sessions are decoded once for all marts."""
+    rows = staged(visits.visit_history(t.web_sessions, t.campaign_mapping, start, end + days(7)), t.spark, "backfill-visits")
+    return {name: backfill_range(t, folder, name, start, end, rows) for name in CHANNEL_MARTS}
+
+
+def mart_totals(tables: dict[str, StoredTable]) -> DataFrame:
+    """Rows and revenue of each stored channel mart and day.
+
+    The personalised mart repeats visit revenue on each page area, so it counts once for a send."""
+    parts = []
+    for name, table in tables.items():
+        rows, day = table.read(), DAILY_MARTS[name].date_col
+        revenue = next((c for c in ("revenue", "revenue_all", "revenue_total", "visit_revenue") if c in rows.columns), None)
+        value = F.col(revenue) if revenue else F.lit(None).cast("bigint")
+        if name == "personal_daily":
+            first_area = Window.partitionBy(day, "campaign_id", "channel", "device").orderBy("area_type")
+            rows = rows.withColumn(revenue, F.when(F.row_number().over(first_area) == 1, value))
+        parts.append(rows.groupBy(F.lit(name).alias("mart"), F.col(day).alias("day"))
+                     .agg(F.count(F.lit(1)).alias("mart_rows"), F.sum(value).cast("bigint").alias("revenue")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def visit_history_batch(t: Tables, run_date: date) -> DataFrame:
@@ -99,54 +151,87 @@ def refresh_visit_history(t: Tables, folder: str, run_date: date,
     return refresh_batch_range(table, batch, "visit_time", "visit_date", retention_start(run_date))
 
 
-def refresh_daily_mart(t: Tables, folder: str, name: str, fresh: DataFrame, date_col: str,
-                       run_date: date) -> StoredTable:
-    table = _table(t.spark, folder, name, fresh, [date_col])
-    return refresh_window(table, fresh, date_col, run_date - days(8), retention_start(run_date))
-
-
 def refresh_snapshot_table(t: Tables, folder: str, name: str, fresh: DataFrame, run_date: date) -> StoredTable:
     table = _table(t.spark, folder, name, fresh, ["day"])
     return refresh_snapshot(table, fresh, "day", run_date, retention_start(run_date))
 
 
+def refresh_mail_audience(t: Tables, folder: str, run_date: date) -> StoredTable:
+    """Store the mail audience of ``run_date``."""
+    fresh = mail.mail_audience(t.member_emails, t.mail_recipients, t.mail_sends, run_date)
+    return refresh_snapshot_table(t, folder, "mail_audience", fresh, run_date)
+
+
+def active_visitors(t: Tables, folder: str, run_date: date) -> DataFrame:
+    """Visitors active through push in the year before ``run_date``, from push opens stored by day.
+
+    A run adds the days since the last one and drops those past the year, so it reads
+    one new shard day, not the whole year. For an earlier date than the last
+    run's the sessions are read.
+    """
+    start, end = push.active_period(run_date)
+    empty = push.push_open_days(t.web_sessions.limit(0), start, end)
+    table = _table(t.spark, folder, "push_open_days", empty, ["day"])
+    last = max((s["day"] for s in table.partitions()), default=None)
+    if last is not None and last > end:
+        return push.push_active_visitors(t.web_sessions, run_date)
+    since = start if last is None else min(last + days(1), end)
+    refresh_window(table, push.push_open_days(t.web_sessions, since, end), "day", since, start)
+    return table.read().select("os", "visitor_id").distinct()
+
+
+def refresh_push_audience(t: Tables, folder: str, run_date: date) -> StoredTable:
+    """Store the push audience of ``run_date``."""
+    fresh = push.push_audience(t.push_log, active_visitors(t, folder, run_date), run_date)
+    return refresh_snapshot_table(t, folder, "push_audience", fresh, run_date)
+
+
+HOURLY_SCHEMA = {"channel": "tinyint", "detail": "tinyint", "campaign_id": "bigint", "device": "tinyint", "os": "tinyint",
+                 "hour": "int", "sends": "bigint", "opens": "bigint", "clicks": "bigint", "items": "bigint"}
+
+
+def refresh_hourly(t: Tables, folder: str, channel: int, detail: int, fresh: DataFrame) -> StoredTable:
+    """Replace one channel's slice of the shared hourly mart; columns that ``fresh`` lacks are NULL."""
+    known = {"channel": F.lit(channel), "detail": F.lit(detail), **{c: F.col(c) for c in fresh.columns if c not in ("channel", "detail")}}
+    shaped = fresh.select(*[known.get(c, F.lit(None)).cast(kind).alias(c) for c, kind in HOURLY_SCHEMA.items()])
+    return refresh_slice(_table(t.spark, folder, "hourly", shaped, ["channel", "detail"]), shaped, {"channel": channel, "detail": detail})
+
+
+def refresh_new_arrival_hourly(t: Tables, folder: str, run_date: date, rows: DataFrame | None = None) -> StoredTable:
+    """Replace the new-arrival slice of the shared hourly mart."""
+    rows = rows if rows is not None else mart_visits(t, run_date, ("mail_new_arrival",))
+    return refresh_hourly(t, folder, visits.MAIL, visits.NEW_ARRIVAL,
+                          mail.new_arrival_hourly(rows, t.mail_sends, t.mail_recipients, *send_window(run_date)))
+
+
+def personal_hours(t: Tables, since: date, until: date) -> DataFrame:
+    """Hour-of-day profile of the personalised mails and LINE messages sent on ``[since, until)``."""
+    goods = (t.offer_log, t.sku_catalog, t.shop_orders, t.order_lines, t.favorite_log, since, until)
+    return items.personal_hourly(
+        items.personal_deliveries(t.offer_log, t.mail_sends, t.mail_recipients, t.member_emails, since, until),
+        items.personal_mail_item_attribution(*goods), items.personal_line_item_attribution(*goods))
+
+
 def daily_channel_results(t: Tables, folder: str, run_date: date) -> dict[str, StoredTable]:
     """The whole daily run: audience snapshots, visit history, then every
-    daily and hourly channel mart over the last eight send days."""
-    since, until = send_window(run_date)
-    spark = t.spark
-    out = {}
+    daily and hourly channel mart over its last days."""
     # Sessions are decoded once per shard range: the two-day batch feeds the
-    # history refresh and the notice mart, the eight-day window every other mart.
-    batch = staged(visit_history_batch(t, run_date), spark, "visit-batch")
-    window = staged(mart_visits(t, run_date), spark, "visit-window")
-    out["mail_audience"] = refresh_snapshot_table(
-        t, folder, "mail_audience", mail.mail_audience(t.member_emails, t.mail_recipients, t.mail_sends, run_date),
-        run_date)
-    active = push.push_active_visitors(t.web_sessions, run_date)
-    out["push_audience"] = refresh_snapshot_table(
-        t, folder, "push_audience", push.push_audience(t.push_log, active, run_date), run_date)
-    out["visit_history"] = refresh_visit_history(t, folder, run_date, batch)
-    out["mass_mail_daily"] = refresh_mass_mail(t, folder, run_date, window)
-    daily = {
-        "transactional_mail_daily": (mail.transactional_mail_daily(
-            window, t.mail_sends, t.mail_recipients, since, until), "send_date"),
-        "new_arrival_daily": (mail.new_arrival_daily(window, t.mail_sends, t.mail_recipients, since, until),
-                              "send_date"),
-        "line_daily": (line.line_daily(window, since, until), "day"),
-        "push_sends": (push.push_sends(t.push_log, since, until), "day"),
-        "push_clicks": (push.push_clicks(window, since, until), "send_date"),
-    }
-    for name, (fresh, col) in daily.items():
-        out[name] = refresh_daily_mart(t, folder, name, fresh, col, run_date)
-    notice = line.notice_visits_daily(batch.drop("visit_date"), run_date - days(2), run_date)
-    nt = _table(t.spark, folder, "notice_visits_daily", notice, ["day"])
-    out["notice_visits_daily"] = refresh_window(nt, notice, "day", run_date - days(2),
-                                                retention_start(run_date))
-    hourly = mail.new_arrival_hourly(window, t.mail_sends, t.mail_recipients, since, until).select(
-        F.lit(1).cast("tinyint").alias("channel"), F.lit(1).cast("tinyint").alias("detail"), "*")
-    ht = _table(t.spark, folder, "hourly", hourly, ["channel", "detail"])
-    out["hourly"] = refresh_slice(ht, hourly, {"channel": 1, "detail": 1})
+    # history refresh, the eight-day window every mart.
+    batch = staged(visit_history_batch(t, run_date), t.spark, "visit-batch")
+    window = staged(mart_visits(t, run_date), t.spark, "visit-window")
+    out = {"mail_audience": refresh_mail_audience(t, folder, run_date), "push_audience": refresh_push_audience(t, folder, run_date),
+           "visit_history": refresh_visit_history(t, folder, run_date, batch)}
+    for name in DAILY_MARTS:
+        out[name] = refresh_daily_mart(t, folder, name, run_date, window)
+    refresh_new_arrival_hourly(t, folder, run_date, window)
+    personal = staged(personal_hours(t, *send_window(run_date)), t.spark, "personal-hours")
+    for channel in (visits.MAIL, visits.LINE):
+        refresh_hourly(t, folder, channel, visits.PERSONAL, personal.where(F.col("channel") == channel))
+    pushes = staged(push.push_hourly(t.push_log, t.notice_log, window, *send_window(run_date)), t.spark, "push-hours")
+    for detail in (visits.NEW_ARRIVAL, visits.MASS, visits.PERSONAL):
+        refresh_hourly(t, folder, visits.PUSH, detail, pushes.where(F.col("detail") == detail))
+    # Clicks whose tag leads to no campaign have no detail.
+    out["hourly"] = refresh_hourly(t, folder, visits.PUSH, 0, pushes.where("detail is null"))
     return out
 
 
@@ -234,3 +319,13 @@ def store_identities(t: Tables, folder: str) -> StoredTable:
         "accessed_month", F.trunc("accessed_at", "month"))
     return replace_whole(t, folder, "identity_links", links, "accessed_month")
 
+
+def store_unsupported_apps(t: Tables, folder: str) -> StoredTable:
+    """Replace the list of app users on unsupported devices."""
+    return replace_whole(t, folder, "unsupported_app_devices", extracts.unsupported_app_devices(t.web_sessions), "os")
+
+
+def store_unsupported_members(t: Tables, folder: str, day: date) -> StoredTable:
+    """Replace the list of members whose newest mobile web device before ``day`` is unsupported."""
+    fresh = extracts.unsupported_web_members(t.web_sessions, extracts.two_months_before(day), day)
+    return replace_whole(t, folder, "unsupported_web_members", fresh, "os")

@@ -82,8 +82,7 @@ def visit_history(spark: SparkSession, root: str) -> DataFrame:
 def mass_mail_daily(spark: SparkSession, root: str) -> DataFrame:
     """Mass mail funnel per send day (D-8..D-1) and campaign: sends, PC opens, clickers, converters, revenue, rates."""
     t = Tables(spark, root)
-    return mail.mass_mail_daily(_mart_visits(t, ("mail_mass",)), t.mail_sends, t.mail_recipients,
-                                *_mart_args())
+    return jobs.refresh_daily_mart(t, fresh_path(spark, "marts"), "mass_mail_daily", D).read()
 
 
 def transactional_mail_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -103,14 +102,14 @@ def new_arrival_daily(spark: SparkSession, root: str) -> DataFrame:
 def new_arrival_hourly(spark: SparkSession, root: str) -> DataFrame:
     """New-arrival mail by hour of day: distinct sends, opens and clicks per campaign and edition, 24 rows each."""
     t = Tables(spark, root)
-    return mail.new_arrival_hourly(_mart_visits(t, ("mail_new_arrival",)), t.mail_sends,
-                                   t.mail_recipients, *_mart_args())
+    stored = jobs.refresh_new_arrival_hourly(t, fresh_path(spark, "marts"), D).read()
+    return stored.drop("channel", "detail", "os", "items")
 
 
 def mail_audience(spark: SparkSession, root: str) -> DataFrame:
     """Daily snapshot per mail list type: reachable subscribed addresses and openers of the past year."""
     t = Tables(spark, root)
-    return mail.mail_audience(t.member_emails, t.mail_recipients, t.mail_sends, D)
+    return jobs.refresh_mail_audience(t, fresh_path(spark, "marts"), D).read()
 
 
 # ---------------------------------------------------------------- LINE and notices
@@ -131,6 +130,12 @@ def notice_visits_daily(spark: SparkSession, root: str) -> DataFrame:
     return line.notice_visits_daily(rows, since, until + days(1))
 
 
+def notice_sends_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Notices sent on the day before the run, per campaign and notice channel, to members and devices."""
+    t = Tables(spark, root)
+    return line.notice_sends_daily(t.notice_log, t.campaign_mapping, D - days(1), D)
+
+
 # ---------------------------------------------------------------- members and tags over all channels
 
 def cross_channel_order_credit(spark: SparkSession, root: str) -> DataFrame:
@@ -193,7 +198,7 @@ def push_active_visitors(spark: SparkSession, root: str) -> DataFrame:
 def push_audience(spark: SparkSession, root: str) -> DataFrame:
     """Daily push audience per OS: opted-in members per category on their newest device, active visitors."""
     t = Tables(spark, root)
-    return push.push_audience(t.push_log, push.push_active_visitors(t.web_sessions, D), D)
+    return jobs.refresh_push_audience(t, fresh_path(spark, "marts"), D).read()
 
 
 # ---------------------------------------------------------------- item attribution
@@ -234,20 +239,32 @@ def personal_line_item_attribution(spark: SparkSession, root: str) -> DataFrame:
 def personal_daily(spark: SparkSession, root: str) -> DataFrame:
     """Personalised results per send day, campaign, channel, device and page area."""
     t = Tables(spark, root)
-    since, until = _mart_args()
-    return items.personal_daily(
-        items.personal_deliveries(t.offer_log, t.mail_sends, t.mail_recipients, t.member_emails, since, until),
-        personal_mail_item_attribution(spark, root), personal_line_item_attribution(spark, root),
-        _mart_visits(t, ("mail_personal", "line_personal")), since, until)
+    return jobs.personal_results(t, _mart_visits(t, ("mail_personal", "line_personal")), *_mart_args())
 
 
 def personal_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Personalised sends, opens, clicks and bought items by hour of day, 24 rows per key."""
+    return jobs.personal_hours(Tables(spark, root), *_mart_args())
+
+
+def new_arrival_item_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases and favourites credited to each open of a PC new-arrival mail that listed the goods, first quarter."""
+    t = Tables(spark, root)
+    return items.new_arrival_item_attribution(t.mail_sends, t.mail_recipients, t.member_emails, t.new_arrival_lists, t.shop_orders,
+                                              t.order_lines, t.sku_catalog, t.favorite_log, *config.QUARTER)
+
+
+def new_arrival_legacy_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """New-arrival deliveries for backfills: the older system's log up to the change of systems, then the current one."""
     t = Tables(spark, root)
-    return items.personal_hourly(
-        items.personal_deliveries(t.offer_log, t.mail_sends, t.mail_recipients, t.member_emails,
-                                  *send_window(D)),
-        personal_mail_item_attribution(spark, root), personal_line_item_attribution(spark, root))
+    current = mail.new_arrival_deliveries(t.mail_sends, t.mail_recipients, *config.QUARTER)
+    return mail.legacy_new_arrival_deliveries(t.legacy_log, t.campaign_mapping, current, config.QUARTER[0])
+
+
+def personal_legacy_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Personalised mails and LINE messages that the older system sent."""
+    t = Tables(spark, root)
+    return items.legacy_personal_deliveries(t.legacy_log, t.campaign_mapping, config.QUARTER[0])
 
 
 # ---------------------------------------------------------------- monthly reports
@@ -267,7 +284,8 @@ def classify_web_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def web_page_report(spark: SparkSession, root: str) -> DataFrame:
     """Monthly web page report per device and category: users, views, bounce and conversion rates."""
-    return reports.web_page_report(Tables(spark, root).web_sessions, M)
+    t = Tables(spark, root)
+    return jobs.refresh_month(t, fresh_path(spark, "reports"), "web_page_report", reports.web_page_report(t.web_sessions, M), M).read()
 
 
 def app_screen_report(spark: SparkSession, root: str) -> DataFrame:
@@ -308,13 +326,15 @@ def payment_report(spark: SparkSession, root: str) -> DataFrame:
 def shop_sales_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Last month's shop sales ranked by sales and by growth over the month before."""
     t = Tables(spark, root)
-    return reports.sales_ranking(t.shop_orders, t.order_lines, t.sku_catalog, M, "shop_name")
+    ranking = reports.sales_ranking(t.shop_orders, t.order_lines, t.sku_catalog, M, "shop_name")
+    return jobs.replace_whole(t, fresh_path(spark, "reports"), "shop_sales_ranking", ranking, "month").read()
 
 
 def brand_sales_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Last month's brand sales ranked by sales and by growth over the month before."""
     t = Tables(spark, root)
-    return reports.sales_ranking(t.shop_orders, t.order_lines, t.sku_catalog, M, "brand_name")
+    ranking = reports.sales_ranking(t.shop_orders, t.order_lines, t.sku_catalog, M, "brand_name")
+    return jobs.replace_whole(t, fresh_path(spark, "reports"), "brand_sales_ranking", ranking, "month").read()
 
 
 def web_entity_visitors(spark: SparkSession, root: str) -> DataFrame:
@@ -330,14 +350,16 @@ def app_brand_visitors(spark: SparkSession, root: str) -> DataFrame:
 def shop_visitor_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Open main-mall shops ranked by last month's web users and by growth."""
     t = Tables(spark, root)
-    return reports.shop_visitor_ranking(reports.web_entity_visitors(t.web_sessions, M), t.sku_catalog, M)
+    ranking = reports.shop_visitor_ranking(reports.web_entity_visitors(t.web_sessions, M), t.sku_catalog, M)
+    return jobs.replace_whole(t, fresh_path(spark, "reports"), "shop_visitor_ranking", ranking, "month").read()
 
 
 def brand_visitor_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Brands ranked by last month's web and app users and by growth."""
     t = Tables(spark, root)
-    return reports.brand_visitor_ranking(reports.web_entity_visitors(t.web_sessions, M),
-                                         reports.app_brand_visitors(t.web_sessions, M), t.sku_catalog, M)
+    ranking = reports.brand_visitor_ranking(reports.web_entity_visitors(t.web_sessions, M),
+                                            reports.app_brand_visitors(t.web_sessions, M), t.sku_catalog, M)
+    return jobs.replace_whole(t, fresh_path(spark, "reports"), "brand_visitor_ranking", ranking, "month").read()
 
 
 def new_visitor_report(spark: SparkSession, root: str) -> DataFrame:
@@ -381,31 +403,33 @@ def session_hits_flat(spark: SparkSession, root: str) -> DataFrame:
 
 def stitch_identities(spark: SparkSession, root: str) -> DataFrame:
     """Visitor-to-member timeline: first link and each change of member per visitor."""
-    t = Tables(spark, root)
-    return extracts.stitch_identities(t.web_sessions, t.campaign_mapping, t.member_emails)
+    return jobs.store_identities(Tables(spark, root), fresh_path(spark, "extracts")).read().drop("accessed_month")
 
 
 def ab_test_visits(spark: SparkSession, root: str) -> DataFrame:
     """Yesterday's PC new-arrival visits on their send day: revenue per send day, email and topics flag."""
-    t = Tables(spark, root)
-    return extracts.ab_test_visits(t.web_sessions, t.campaign_mapping, D - days(1))
+    return jobs.store_ab_test_visits(Tables(spark, root), fresh_path(spark, "extracts"), D).read()
 
 
 def app_error_events(spark: SparkSession, root: str) -> DataFrame:
     """Distinct app measurement-error events of the last two days with uid, version and device."""
-    return extracts.app_error_events(Tables(spark, root).web_sessions, *_daily_shards())
+    return jobs.store_app_error_events(Tables(spark, root), fresh_path(spark, "extracts"), D).read().drop("started_date")
 
 
 def unsupported_app_devices(spark: SparkSession, root: str) -> DataFrame:
     """Each app uid's newest session on an unsupported device."""
-    return extracts.unsupported_app_devices(Tables(spark, root).web_sessions)
+    return jobs.store_unsupported_apps(Tables(spark, root), fresh_path(spark, "extracts")).read()
 
 
 def unsupported_web_members(spark: SparkSession, root: str) -> DataFrame:
     """Members whose newest mobile web device of the last two months is unsupported."""
-    day = config.DEVICE_CHECK_DATE
-    return extracts.unsupported_web_members(Tables(spark, root).web_sessions,
-                                            extracts.two_months_before(day), day)
+    return jobs.store_unsupported_members(Tables(spark, root), fresh_path(spark, "extracts"), config.DEVICE_CHECK_DATE).read()
+
+
+def long_running_report(spark: SparkSession, root: str) -> DataFrame:
+    """Queries and sessions of the analytics database that had run too long when the last one in its log began."""
+    log = Tables(spark, root).db_log
+    return extracts.long_running_report(*extracts.running_in(log, as_of := log.agg(F.max("started_at")).first()[0]), as_of)
 
 
 # ---------------------------------------------------------------- stored runs and file exchange

@@ -172,7 +172,7 @@ def test_long_running_report(spark):
         (8, "bi", now - timedelta(minutes=59), "active", "y"),
         (9, "bi", now - timedelta(hours=3), "idle", "z")],
         "session_id long, user_name string, connected_at timestamp_ntz, status string, text string")
-    out = {(r.kind, r.session_id): r for r in long_running_report(queries, sessions, now, ["admin"]).collect()}
+    out = {(r.kind, r.session_id): r for r in long_running_report(queries, sessions, now, "admin").collect()}
     assert set(out) == {("query", 1), ("session", 7)}
     assert out[("query", 1)].seconds == 1200 and "\t" not in out[("query", 1)].text
     assert len(out[("session", 7)].text) == 200

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections import Counter
+from collections import Counter, defaultdict
+from datetime import datetime, timedelta
+
+from pyspark.sql import functions as F
 
 from tagtrail import config, runs
-from tagtrail.plans import jobs
+from tagtrail.plans import jobs, push
 from tagtrail.sources.tables import Tables
 
 
@@ -27,12 +30,14 @@ def test_daily_run_matches_each_mart(spark, data_root, tmp_path):
     stored = jobs.daily_channel_results(Tables(spark, root), str(tmp_path / "daily"), config.RUN_DATE)
     for name in ("mail_audience", "push_audience", "mass_mail_daily", "transactional_mail_daily",
                  "new_arrival_daily", "line_daily", "push_sends", "push_clicks", "notice_visits_daily",
-                 "visit_history"):
+                 "visit_history", "notice_sends_daily", "push_daily", "personal_daily"):
         expected = getattr(runs, name)(spark, root)
         assert _bag(stored[name].read(), expected.columns) == _bag(expected, expected.columns), name
     hourly = stored["hourly"].read()
-    expected = runs.new_arrival_hourly(spark, root)
-    assert _bag(hourly, expected.columns) == _bag(expected, expected.columns)
+    for expected, rows in ((runs.new_arrival_hourly(spark, root), hourly.where("channel = 1 and detail = 1")),
+                           (runs.personal_hourly(spark, root), hourly.where("channel < 3 and detail = 4")),
+                           (runs.push_hourly(spark, root).drop("detail"), hourly.where("channel = 3"))):
+        assert _bag(rows, expected.columns) == _bag(expected, expected.columns)
 
 
 def test_csv_exchange_returns_the_visit_history(spark, data_root):
@@ -52,7 +57,6 @@ def test_tsv_export_has_one_line_per_mart_row(spark, data_root):
 
 
 def test_hourly_profiles_are_dense_and_sum_to_window_totals(spark, data_root):
-    from collections import defaultdict
     root = os.path.join(data_root, "sf0.1")
     for name, keys in (("push_hourly", ("detail", "campaign_id", "os")),
                        ("personal_hourly", ("channel", "campaign_id", "device")),
@@ -66,7 +70,6 @@ def test_hourly_profiles_are_dense_and_sum_to_window_totals(spark, data_root):
     sends = Counter()
     for r in rows:
         sends[(r.channel, r.campaign_id, r.device)] += r.sends
-    from pyspark.sql import functions as F
     deliveries = runs.personal_deliveries(spark, root).withColumn(
         "k", F.coalesce(F.concat(F.lit("o"), F.col("offer_id").cast("string")),
                         F.concat(F.lit("e"), F.col("email_id").cast("string"))))
@@ -105,26 +108,102 @@ def test_model_inputs_round_trip(spark, data_root):
     assert published == want
 
 
-def test_personal_daily_send_measures(spark, data_root):
-    from collections import defaultdict
+def test_personal_daily_measures(spark, data_root):
     root = os.path.join(data_root, "sf0.1")
+    t = Tables(spark, root)
     per_key = defaultdict(lambda: defaultdict(lambda: [False, False, False]))
     for r in runs.personal_deliveries(spark, root).collect():
         key = (r.sent_at.date(), r.campaign_id, r.channel, r.device)
-        send = f"o{r.offer_id}" if r.offer_id is not None else f"e{r.email_id}"
-        flags = per_key[key][send]
-        flags[0] |= r.opened_at is not None
-        flags[1] |= r.clicked_at is not None
-        flags[2] |= r.converted_at is not None
-    got = {}
-    for r in runs.personal_daily(spark, root).collect():
-        got.setdefault((r.send_date, r.campaign_id, r.channel, r.device), set()).add(
-            (r.sends, r.opens, r.clicks, r.conversions))
-    assert set(got) == set(per_key)
-    for key, sends in per_key.items():
-        want = (len(sends), sum(f[0] for f in sends.values()), sum(f[1] for f in sends.values()),
-                sum(f[2] for f in sends.values()))
-        assert got[key] == {want}, key
+        flags = per_key[key][f"o{r.offer_id}" if r.offer_id is not None else f"e{r.email_id}"]
+        in_time = lambda at, sent=r.sent_at: at is not None and at.date() < sent.date() + timedelta(days=8)
+        flags[0] |= in_time(r.opened_at) and (r.channel, r.device) == (1, 2)
+        flags[1] |= in_time(r.clicked_at) and r.offer_id is not None
+        flags[2] |= in_time(r.clicked_at) and r.offer_id is not None and r.converted_at is not None
+    goods = {r.sku_id: r.goods_id for r in t.sku_catalog.select("sku_id", "goods_id").collect()}
+    shown = defaultdict(set)
+    for r in t.offer_log.where("status = '0' and sent_at >= '2024-03-07' and sent_at < '2024-03-15'").collect():
+        for c in r.contents or []:
+            if c.contents_type == "goods" and c.deleted_at is None and c.sku_id in goods:
+                area = c.area_type if r.channel == 1 else None
+                shown[r.sent_at.date(), r.campaign_id, r.channel, r.device, area].add((r.offer_id, goods[c.sku_id]))
+    bought, liked = defaultdict(set), defaultdict(set)
+    for channel, job in ((1, runs.personal_mail_item_attribution), (2, runs.personal_line_item_attribution)):
+        for r in job(spark, root).collect():
+            (bought if r.kind == "purchase" else liked)[r.campaign_id, channel, r.device].add(
+                (r.offer_id, r.area_type if channel == 1 else None, r.goods_id))
+    rows = runs.personal_daily(spark, root).collect()
+    assert {(r.send_date, r.campaign_id, r.channel, r.device) for r in rows} == set(per_key)
+    for r in rows:
+        sends = per_key[r.send_date, r.campaign_id, r.channel, r.device]
+        assert (r.sends, r.opens, r.clicks, r.conversions) == (len(sends), *(sum(f[i] for f in sends.values()) for i in range(3)))
+    areas = {(r.send_date, r.campaign_id, r.channel, r.device, r.area_type): r.items_shown for r in rows if r.items_shown}
+    assert areas == {k: len(v) for k, v in shown.items()}
+    for measure, want in (("items_bought", bought), ("items_favourited", liked)):
+        got = Counter()
+        for r in rows:
+            got[r.campaign_id, r.channel, r.device] += r[measure]
+        assert +got == Counter({k: len(v) for k, v in want.items()}), measure
+
+
+def test_active_visitors_read_new_days_only(spark, data_root, tmp_path):
+    t = Tables(spark, os.path.join(data_root, "sf0.01"))
+    want = lambda day: _bag(push.push_active_visitors(t.web_sessions, day), ["os", "visitor_id"])
+    folder, day = str(tmp_path / "marts"), config.RUN_DATE
+    assert _bag(jobs.active_visitors(t, folder, day), ["os", "visitor_id"]) == want(day)
+    # The next run only finds the sessions of its one new shard day.
+    later = Tables(spark, t.root)
+    later._frames["web_sessions"] = t.web_sessions.where(F.col("shard_date") == F.lit(day))
+    assert _bag(jobs.active_visitors(later, folder, day + timedelta(days=1)), ["os", "visitor_id"]) == want(day + timedelta(days=1))
+    assert _bag(jobs.active_visitors(t, folder, day), ["os", "visitor_id"]) == want(day)
+
+
+def test_legacy_deliveries(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    t = Tables(spark, root)
+    codes = {(r.channel, r.detail, r.parameter): r.campaign_id for r in t.campaign_mapping.collect()}
+
+    def day(text):
+        try:
+            return datetime.strptime(text, "%Y%m%d") if text and len(text) == 8 else None
+        except ValueError:
+            return None
+
+    arrivals, personal = defaultdict(bool), defaultdict(bool)
+    for r in t.legacy_log.collect():
+        sent = day(r.contact_date) if r.kind == "mail" else r.sent_at
+        if sent is None or sent >= datetime(2024, 1, 1):
+            continue
+        device = {1: 1, 2: 2, 3: 2}.get(r.channel_code)
+        if r.kind == "mail" and (campaign := codes.get((1, 1, r.campaign_code))):
+            arrivals[campaign, device, r.email_id, sent] |= bool(r.open_flag) and device == 2
+        campaign = codes.get((1, 4, r.campaign_code) if r.kind == "mail" else (2, 4, r.campaign_code))
+        key = f"email:{r.email_id}" if r.email_id else f"member:{r.member_id}" if r.member_id else None
+        if campaign and key:
+            personal[campaign, device, key, r.member_id, sent] |= bool(r.open_flag) and device == 2
+    got = runs.new_arrival_legacy_deliveries(spark, root)
+    assert {(r.campaign_id, r.device, r.email_id, r.sent_at): r.opened_at is not None
+            for r in got.where("origin = 'legacy'").collect()} == arrivals
+    assert got.where("origin = 'current'").count() > 0
+    got = runs.personal_legacy_deliveries(spark, root).collect()
+    assert {(r.campaign_id, r.device, r.send_key, r.member_id, r.sent_at): r.opened_at is not None for r in got} == personal
+    assert len(got) == len(personal)
+
+
+def test_long_running_work_in_the_database_log(spark, data_root):
+    root = os.path.join(data_root, "sf0.1")
+    log = Tables(spark, root).db_log.collect()
+    now = max(r.started_at for r in log if r.started_at)
+    users = {r.entry_id: r.user_name for r in log if r.kind == "session"}
+    exempt = lambda u: u is not None and (u in ("ADMIN", "SCHEDULER") or u.endswith("_BATCH"))
+    want = Counter()
+    for r in log:
+        if r.started_at and (r.ended_at is None or r.ended_at > now):
+            seconds = (now - r.started_at) // timedelta(seconds=1)
+            if r.kind == "query" and seconds > 900 and not exempt(users.get(r.session_id)):
+                want["query", r.session_id, seconds] += 1
+            if r.kind == "session" and r.status == "active" and seconds >= 3600 and not exempt(r.user_name):
+                want["session", r.entry_id, seconds] += 1
+    assert want and _bag(runs.long_running_report(spark, root), ["kind", "session_id", "seconds"]) == want
 
 
 def test_outcomes_credited_at_most_once_per_partition(spark, data_root):
@@ -185,8 +264,6 @@ def test_push_results_count_every_send_and_click_once(spark, data_root):
 
 
 def test_announced_campaign(spark):
-    from datetime import datetime
-
     from tagtrail.plans.push import announced_campaign
     t1, t2 = datetime(2024, 3, 1, 10), datetime(2024, 3, 1, 11)
     sends = spark.createDataFrame([(1, "S6a", t1), (1, "S6a", t2), (None, "S6a", t1), (None, "1", t1), (2, None, t1)],
