@@ -64,9 +64,13 @@ class Tokens:
         firsts = [self.encoding.encode_ordinary(r[0][1:])  for r in runs]
         if len(self.known) > REMEMBERED_RUNS:
             self.known.clear()
-        # White space starts a run, so new runs can be encoded as one text and the
-        # ids dealt back by their lengths in bytes.
-        new = list(set().union(*runs) - self.known.keys())
+        # A run starts with white space and ends with another character, so new runs can be encoded
+        # as one text and the ids dealt back by their lengths in bytes. A run of white space only,
+        # from the end of a text, would join the run after it and is encoded on its own.
+        new = set().union(*runs).difference(self.known)
+        blank = [r for r in new if r.isspace()]
+        self.known.update((r, np.array(self.encoding.encode_ordinary(r), np.uint16).tobytes()) for r in blank)
+        new = list(new.difference(blank))
         ids = np.array(self.encoding.encode_ordinary("".join(new)), np.uint16)
         lengths = np.fromiter(map(len, map(str.encode, new)), np.int64, len(new))
         ends = (np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(lengths)) * 2 + 2).tolist()

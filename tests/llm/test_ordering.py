@@ -22,6 +22,17 @@ def test_tokens_equal_whole_text_encoding():
     assert [np.frombuffer(x, np.uint16).tolist() for x in tokens.encode(texts)] == [tokens.encoding.encode_ordinary(t) for t in texts]
 
 
+def test_blank_ends_in_any_order_of_new_words():
+    """Made-up paragraphs with blank lines between and line breaks at the end, in many orders."""
+    rng, ranks = np.random.default_rng(4), read_ranks()
+    words, gaps, ends = ["p", "q", "of", "It's", "12", "é"], ["\n\n", " ", "\n", "  ", "\n\n\n"], ["\n", "\n\n", "  ", " \n", ""]
+    for _ in range(40):
+        texts = ["".join(rng.choice(words) + rng.choice(gaps) for _ in range(rng.integers(1, 9))).rstrip() + rng.choice(ends) for _ in range(30)]
+        tokens = Tokens(ranks)
+        got = [np.frombuffer(x, np.uint16).tolist() for x in tokens.encode(texts)]
+        assert got == [tokens.encoding.encode_ordinary(t) for t in texts]
+
+
 def restored(rows, encoding):
     texts = {}
     for r in sorted(rows, key=lambda r: r.window):
