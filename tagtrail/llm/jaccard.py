@@ -39,11 +39,11 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtrail.llm.components import connected_components
-from tagtrail.llm.texts import as_bytes, mixed, shingles, staged
+from tagtrail.llm.texts import as_bytes, mixed, shingles, staged, temporarily_staged
 from tagtrail.operators.lookup import bounded_broadcast
 
 SIMILARITY_PERCENT = 75
@@ -190,6 +190,19 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "shingles"])
 
 
+def _shared_entries(nodes: DataFrame) -> DataFrame:
+    """``node, n_shingles, key, side`` for each key of ``nodes`` that brings two sets together.
+
+    Most keys belong to one set alone. They are found and dropped in the one shuffle by
+    key, so only the others are ever written.
+    """
+    marked = nodes.select("node", "n_shingles", F.explode("keys").alias("_marked"))
+    of_key = Window.partitionBy("key")
+    sides = F.struct(F.count(F.lit(1)).over(of_key).alias("n"), F.min("side").over(of_key).alias("low"), F.max("side").over(of_key).alias("high"))
+    return (marked.select("node", "n_shingles", F.shiftright("_marked", 2).alias("key"), F.col("_marked").bitwiseAND(3).cast("tinyint").alias("side"))
+            .withColumn("_of", sides).where("_of.n > 1").where((F.col("_of.high") >= ALL) | (F.col("_of.low") < F.col("_of.high"))).drop("_of"))
+
+
 def _worth_verifying(met: DataFrame, percent: int) -> DataFrame:
     """The distinct pairs ``a, b`` of sets that share keys and may be alike.
 
@@ -231,18 +244,14 @@ def jaccard_groups(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> D
     keeps a null component. An empty table gives an empty result.
     """
     docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    described = staged(docs.mapInArrow(
-        _described(percent, heavy_shingles(docs)), "doc_id bigint, n_shingles bigint, digest bigint, keys array<bigint>"), "jaccard-described")
-    filled = described.where("n_shingles > 0 and doc_id is not null")
-    nodes = staged(filled.groupBy("n_shingles", "digest")
-                   .agg(F.min("doc_id").alias("node"), F.min_by("keys", "doc_id").alias("keys")), "jaccard-nodes")
-    entries = (nodes.select("node", "n_shingles", F.explode("keys").alias("_marked"))
-               .select("node", "n_shingles", F.shiftright("_marked", 2).alias("key"),
-                       F.col("_marked").bitwiseAND(3).cast("int").alias("side")))
-    shared = staged(entries.groupBy("key").agg(F.count(F.lit(1)).alias("_n"), F.min("side").alias("_low"), F.max("side").alias("_high"))
-                    .where((F.col("_n") > 1) & ((F.col("_high") >= ALL) | (F.col("_low") < F.col("_high")))).select("key"),
-                    "jaccard-shared-keys")
-    entries = staged(entries.join(shared, "key"), "jaccard-entries")
+    with_keys = docs.mapInArrow(_described(percent, heavy_shingles(docs)),
+                                "doc_id bigint, n_shingles bigint, digest bigint, keys array<bigint>")
+    filled = lambda df: df.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "digest")
+    with temporarily_staged(with_keys, "jaccard-keys") as described:
+        entries = staged(_shared_entries(
+            filled(described).agg(F.min("doc_id").alias("node"), F.min_by("keys", "doc_id").alias("keys"))), "jaccard-entries")
+        described = staged(described.drop("keys"), "jaccard-sizes")
+    nodes = filled(described).agg(F.min("doc_id").alias("node"))
 
     links, tested = None, None
     grouped = entries.withColumn("component", F.col("node"))
@@ -288,6 +297,6 @@ def jaccard_groups(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> D
         of_node = of_node.join(groups, "node", "left").withColumn("node", F.coalesce("component", "node"))
     of_node = staged(of_node.select("_n", "_digest", F.col("node").alias("_group")), "jaccard-groups")
     same = (F.col("n_shingles") == F.col("_n")) & (F.col("digest") == F.col("_digest"))
-    return (described.drop("keys").join(of_node, same, "left")
+    return (described.join(of_node, same, "left")
             .select("doc_id", "n_shingles",
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("_group", "doc_id")).alias("component_id")))
