@@ -43,7 +43,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtrail.llm.components import connected_components
-from tagtrail.llm.texts import as_bytes, mixed, shingles, staged, temporarily_staged
+from tagtrail.llm.texts import as_bytes, mixed, release_shuffles, shingles, staged, temporarily_staged
 from tagtrail.operators.lookup import bounded_broadcast
 
 SIMILARITY_PERCENT = 75
@@ -220,17 +220,19 @@ def _verified(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` that are alike, by exact intersection of the full sets."""
     ids = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "jaccard-ids")
     texts = docs.join(bounded_broadcast(ids, 1_000_000), "doc_id", "left_semi")
-    sets = staged(texts.mapInArrow(_whole_sets, "doc_id bigint, shingles array<bigint>")
-                  .dropDuplicates(["doc_id"]), "jaccard-sets")
-    # Many pairs among few sets: a size-checked copy of the sets goes to each task, not one per pair.
-    if (sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= BROADCAST_SHINGLES:
-        sets = F.broadcast(sets)
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"))
+    whole = texts.mapInArrow(_whole_sets, "doc_id bigint, shingles array<bigint>").dropDuplicates(["doc_id"])
     both = F.size(F.array_intersect("sa", "sb"))
-    return (pairs.join(left, "a").join(right, "b")
-            .select("a", "b", (F.size("sa") + F.size("sb")).alias("_sum"), both.alias("_both"))
-            .where(F.col("_both") * 100 >= (F.col("_sum") - F.col("_both")) * percent).select("a", "b"))
+    with temporarily_staged(whole, "jaccard-sets") as sets:
+        # Many pairs among few sets: a size-checked copy of the sets goes to each task, not one per pair.
+        if (sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= BROADCAST_SHINGLES:
+            sets = F.broadcast(sets)
+        left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
+        right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"))
+        links = staged(pairs.join(left, "a").join(right, "b")
+                       .select("a", "b", (F.size("sa") + F.size("sb")).alias("_sum"), both.alias("_both"))
+                       .where(F.col("_both") * 100 >= (F.col("_sum") - F.col("_both")) * percent).select("a", "b"), "jaccard-links")
+    release_shuffles(docs.sparkSession)
+    return links
 
 
 def jaccard_groups(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -251,6 +253,7 @@ def jaccard_groups(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> D
         entries = staged(_shared_entries(
             filled(described).agg(F.min("doc_id").alias("node"), F.min_by("keys", "doc_id").alias("keys"))), "jaccard-entries")
         described = staged(described.drop("keys"), "jaccard-sizes")
+    release_shuffles(documents.sparkSession)
     nodes = filled(described).agg(F.min("doc_id").alias("node"))
 
     links, tested = None, None
@@ -284,7 +287,7 @@ def jaccard_groups(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> D
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = staged(pairs, "jaccard-pairs")
         tested = pairs if tested is None else tested.union(pairs)
-        found = staged(_verified(docs, pairs, percent), "jaccard-links")
+        found = _verified(docs, pairs, percent)
         links = found if links is None else links.union(found)
         groups = connected_components(links)
         if last:

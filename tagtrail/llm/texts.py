@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from xxhash import xxh3_64_intdigest
 
 from tagtrail.session import fresh_path
@@ -69,3 +69,12 @@ def temporarily_staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
     yield spark.read.schema(df.schema).parquet(path)
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Let executors delete the shuffle files of steps whose results are staged.
+
+    Spark keeps them until the driver's garbage collector finds that no plan needs them,
+    which a driver with little to do may not run for half an hour.
+    """
+    spark._jvm.System.gc()
