@@ -180,14 +180,18 @@ def _described(percent: int, heavy: np.ndarray):
     return run
 
 
-def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [shingles(text).view(np.int64) for text in as_bytes(batch.column(1))]
-        ends = np.cumsum([0, *map(len, sets)])
-        flat = np.concatenate(sets) if sets else np.empty(0, np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int64()))],
-            ["doc_id", "shingles"])
+def _whole_sets(kind: type):
+    """``doc_id, n`` and the shingles of each text as numbers of ``kind``, cut off to their width."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            full = [shingles(text) for text in as_bytes(batch.column(1))]
+            sets = [np.unique(s.astype(kind)) for s in full]
+            ends = np.cumsum([0, *map(len, sets)])
+            flat = np.concatenate([np.empty(0, kind), *sets])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(list(map(len, full)), pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
+                ["doc_id", "n", "shingles"])
+    return run
 
 
 def _shared_entries(nodes: DataFrame) -> DataFrame:
@@ -216,23 +220,42 @@ def _worth_verifying(met: DataFrame, percent: int) -> DataFrame:
             .where((F.col("_lists") >= LEAST_LISTS) | (F.col("_small") <= small_set_limit(percent))).select("a", "b"))
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` that are alike, by exact intersection of the full sets."""
+def _compared(docs: DataFrame, pairs: DataFrame, percent: int, short: bool) -> DataFrame:
+    """``a, b, sure`` of the pairs that are alike, or may be.
+
+    ``short`` compares shingles by 32 bits. Where that leaves the answer open, as a few
+    chance matches could change it, the pair is kept and ``sure`` is false.
+    """
     ids = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "jaccard-ids")
     texts = docs.join(bounded_broadcast(ids, 1_000_000), "doc_id", "left_semi")
-    whole = texts.mapInArrow(_whole_sets, "doc_id bigint, shingles array<bigint>").dropDuplicates(["doc_id"])
-    both = F.size(F.array_intersect("sa", "sb"))
-    with temporarily_staged(whole, "jaccard-sets") as sets:
+    kind, name = (np.int32, "int") if short else (np.int64, "bigint")
+    with temporarily_staged(texts.mapInArrow(_whole_sets(kind), f"doc_id bigint, n bigint, shingles array<{name}>"), "jaccard-sets") as sets:
+        if sets.count() > ids.count():  # some doc_id stands in several rows
+            sets = sets.dropDuplicates(["doc_id"])
         # Many pairs among few sets: a size-checked copy of the sets goes to each task, not one per pair.
-        if (sets.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= BROADCAST_SHINGLES:
+        if (sets.agg(F.sum("n")).first()[0] or 0) <= BROADCAST_SHINGLES:
             sets = F.broadcast(sets)
-        left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
-        right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"))
-        links = staged(pairs.join(left, "a").join(right, "b")
-                       .select("a", "b", (F.size("sa") + F.size("sb")).alias("_sum"), both.alias("_both"))
-                       .where(F.col("_both") * 100 >= (F.col("_sum") - F.col("_both")) * percent).select("a", "b"), "jaccard-links")
+        left = sets.select(F.col("doc_id").alias("a"), F.col("n").alias("na"), F.col("shingles").alias("sa"))
+        right = sets.select(F.col("doc_id").alias("b"), F.col("n").alias("nb"), F.col("shingles").alias("sb"))
+        margin = F.size(F.array_intersect("sa", "sb")) - (F.col("na") + F.col("nb")) * percent / (100 + percent)
+        # Eight times the chance matches of 32-bit numbers to be expected, and two.
+        slack = F.col("na") * F.col("nb") / (1 << 29) + 2 if short else F.lit(0)
+        found = staged(pairs.join(left, "a").join(right, "b").select("a", "b", margin.alias("margin"), slack.alias("slack"))
+                       .where("margin >= -slack - 1e-6").select("a", "b", (F.col("margin") >= F.col("slack") - 1e-6).alias("sure")), "jaccard-links")
     release_shuffles(docs.sparkSession)
-    return links
+    return found
+
+
+def _verified(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` that are alike, by intersection of the full sets.
+
+    Sets are long, and one goes with each pair. So their shingles are compared by 32 bits first,
+    and by all 64 only where a few chance matches could decide.
+    """
+    found = _compared(docs, pairs, percent, short=True)
+    links = found.where("sure").select("a", "b")
+    close = found.where("not sure").select("a", "b")
+    return links if close.isEmpty() else links.union(_compared(docs, close, percent, short=False).select("a", "b"))
 
 
 def jaccard_groups(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:

@@ -116,3 +116,13 @@ def test_large_sets_that_are_alike_always_share_lists():
         alone = {int(k) >> 2 for k in np.r_[a, b] if k & np.uint64(3) == ALONE}
         common = {int(k) >> 2 for k in a} & {int(k) >> 2 for k in b}
         assert len(common) >= LEAST_LISTS or common & alone
+
+
+def test_pairs_at_the_exact_threshold(spark):
+    """Sets of equal size that share just enough shingles, or one too few; texts made up for the test."""
+    from tagtrail.llm.jaccard import _verified
+    text = lambda start, stop: " ".join(f"w{i}" for i in range(start, stop))
+    # 700 shingles each; 600 shared are 3/4 of 800 together.
+    docs = spark.createDataFrame([(1, text(0, 704)), (2, text(100, 804)), (3, text(101, 805)), (4, text(99, 803))], "doc_id long, text string")
+    pairs = spark.createDataFrame([(1, 2), (1, 3), (1, 4), (2, 3)], "a long, b long")
+    assert sorted(map(tuple, _verified(docs, pairs, 75).collect())) == [(1, 2), (1, 4), (2, 3)]
