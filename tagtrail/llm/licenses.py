@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -81,9 +82,14 @@ def scan(text: bytes | None, phrases: dict[bytes, str], notices: list[Notice]) -
     """Words, exact phrases and notices of one text."""
     words = (text or b"").translate(_PLAIN).split()
     plain = b" " + b" ".join(words) + b" "
-    exact = sorted((plain.count(b" ", 0, at), label) for phrase, label in phrases.items() for at in _starts(plain, phrase))
-    spans = [{"label": n.label, "first_word": plain.count(b" ", 0, a) - 1, "last_word": plain.count(b" ", 0, b) - 1,
-              "edits": edits, "likeness": 1 - edits / len(n.text)} for n in notices for a, (b, edits) in n.places(plain).items()]
+    exact = sorted((at, label) for phrase, label in phrases.items() for at in _starts(plain, phrase))
+    close = [(a, b, edits, n) for n in notices for a, (b, edits) in n.places(plain).items()]
+    # Word numbers, by one pass over the blanks of texts that hold any place.
+    blanks = np.flatnonzero(np.frombuffer(plain, np.uint8) == 32) if exact or close else np.zeros(0, int)
+    word = lambda at: np.searchsorted(blanks, np.array(at, int)).tolist()
+    exact = list(zip(word([at for at, _ in exact]), [label for _, label in exact], strict=True))
+    spans = [{"label": n.label, "first_word": first - 1, "last_word": last - 1, "edits": edits, "likeness": 1 - edits / len(n.text)}
+             for (_, _, edits, n), first, last in zip(close, word([c[0] for c in close]), word([c[1] for c in close]), strict=True)]
     return {
         "n_words": len(words), "n_base": len(exact), "first_word": exact[0][0] if exact else None,
         "last_word": exact[-1][0] if exact else None, "base_labels": ",".join(sorted({x for _, x in exact})),

@@ -36,7 +36,8 @@ def test_odd_texts(spark):
     got = check(spark, [
         (1, None, ""), (2, "", ""), (3, "MIT License", ""), (4, "mit  licence!", ""), (5, "Apache\nLicense apache-license", ""),
         (6, "CC BY cc by-nc 4.0", ""), (7, "permit license", ""), (8, "É mit license" * 2, ""), (9, "x " * 100_000 + "MIT license", ""),
-        (10, "the GNU Generl Public Lisense", ""), (11, "unrelated words only", "")])
+        (10, "the GNU Generl Public Lisense", ""), (11, "unrelated words only", ""),
+        (12, "cc by mit license " * 30_000, "")])
     assert got[4].labels == "mit" and got[4].base_labels == "" and 0 < got[4].score < 1
     assert got[10].labels == "gpl" and got[10].spans[0].edits == 2 and got[10].spans[0].first_word == 1
     assert got[7].labels == got[11].labels == "" and got[11].score == 0
