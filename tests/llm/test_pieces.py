@@ -1,9 +1,10 @@
-"""Piece encoding against a plain search over all cuts, and exact round trips."""
+"""Piece encoding against the library and plain merging, and exact round trips."""
 
 from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -18,28 +19,32 @@ def pieces():
     return Pieces(default_model())
 
 
-def plain_search(text, score, worst):
-    """Highest sum of scores over all ways to cut ``text``; the longest last piece wins ties."""
-    best = [(0.0, [])]
-    for end in range(1, len(text) + 1):
-        options = [(best[a][0] + score.get(text[a:end], worst), a) for a in range(max(0, end - 16), end)
-                   if text[a:end] in score or a == end - 1]
-        top = max(s for s, _ in options)
-        start = next(a for s, a in options if s == top)
-        best.append((top, [*best[start][1], text[start:end]]))
-    return best[-1][1]
+def test_ids_equal_the_library(pieces, spark, data_root):
+    model = SentencePieceProcessor(model_file=default_model())
+    rng = random.Random(1)
+    texts = [r.text for r in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("text").collect() if r.text]
+    texts += [t for t in ODD if BLANK not in t] + [" " * n + "a" + " " * n + "\n" for n in range(40)]
+    for letters in (" \n\tabcé漢.", "  aein the", "abcdefghijklmnopqrst ", "..--==  \r\n", "漢字日本語中国人の是我", "aab0011  ''s"):
+        texts += ["".join(rng.choices(letters, k=rng.randrange(200))) for _ in range(300)]
+    wrong = [t for t, ids, want in zip(texts, Encoder(pieces)(texts), model.encode(texts, num_threads=1), strict=True) if ids.tolist() != want]
+    assert wrong == []
 
 
-def test_words_equal_the_plain_search(pieces, spark, data_root):
+def test_pieces_follow_each_other_as_merging_leaves_them(pieces):
     model = SentencePieceProcessor(model_file=default_model())
-    score = {model.id_to_piece(i): model.get_score(i) for i in range(259, model.get_piece_size())}
-    rows = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("text").limit(60).collect()
-    texts = [r.text[:400] for r in rows if r.text] + ["a    b     c", "   x", "unhappiness  is  mine"]
-    for text, ids in zip(texts, Encoder(pieces)(texts), strict=True):
-        cut = plain_search(BLANK + text.replace(" ", BLANK), score, pieces.unknown)
-        want = [i for p in cut for i in ([model.piece_to_id(p)] if p in score else [model.piece_to_id(f"<0x{b:02X}>") for b in p.encode()])]
-        assert ids.tolist() == want
-        assert model.decode(ids.tolist()) == text
+    rank = {model.id_to_piece(i): -model.get_score(i) for i in range(model.get_piece_size()) if len(model.id_to_piece(i)) > 1}
+
+    def merge(parts):
+        while options := [(rank[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)) if a + b in rank]:
+            i = min(options)[1]
+            parts = [*parts[:i], parts[i] + parts[i + 1], *parts[i + 2:]]
+        return parts
+
+    names = [n for n in rank if BLANK not in n and n.isalpha()]
+    rng = random.Random(3)
+    pairs = [(rng.choice(names), rng.choice(names)) for _ in range(3000)] + [(n, n) for n in names[:500]]
+    ids = np.array([[model.piece_to_id(x) for x in p] for p in pairs])
+    assert pieces.may_follow(ids[:, 0], ids[:, 1]).tolist() == [merge(list(a + b)) == [a, b] for a, b in pairs]
 
 
 def test_odd_texts_are_restored(pieces):
