@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtrail import config
-from tagtrail.plans import extracts, items, jobs, line, mail, members, models, push, reports, visits
+from tagtrail.plans import extracts, interests, items, jobs, line, mail, members, models, push, reports, visits
 from tagtrail.plans.common import days, month_bounds, send_window
 from tagtrail.session import fresh_path
 from tagtrail.sources import files
@@ -298,6 +298,17 @@ def landing_page_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.landing_page_report(Tables(spark, root).web_sessions, M)
 
 
+def search_term_report(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly search terms: searching sessions, users, and sessions that go on to a product page or an order."""
+    return interests.search_term_report(Tables(spark, root).web_sessions, M)
+
+
+def related_goods(spark: SparkSession, root: str) -> DataFrame:
+    """For each goods item the ten others that its buyers bought most often, as suggestions for mails and product pages."""
+    t = Tables(spark, root)
+    return interests.related_goods(t.shop_orders, t.order_lines, t.sku_catalog)
+
+
 def price_type_visitors(spark: SparkSession, root: str) -> DataFrame:
     """Monthly product-page users per device and price type, web and app."""
     return reports.price_type_visitors(Tables(spark, root).web_sessions, M)
