@@ -309,6 +309,12 @@ def related_goods(spark: SparkSession, root: str) -> DataFrame:
     return interests.related_goods(t.shop_orders, t.order_lines, t.sku_catalog)
 
 
+def viewed_goods_reminders(spark: SparkSession, root: str) -> DataFrame:
+    """Goods that members lately viewed on the site or in the app but never bought, to fill reminder mails."""
+    t = Tables(spark, root)
+    return interests.viewed_goods_reminders(t.web_sessions, t.shop_members, t.shop_orders, t.order_lines, t.sku_catalog, D)
+
+
 def price_type_visitors(spark: SparkSession, root: str) -> DataFrame:
     """Monthly product-page users per device and price type, web and app."""
     return reports.price_type_visitors(Tables(spark, root).web_sessions, M)
