@@ -29,7 +29,9 @@ partner may lie above.
 
 Equal sets are one node from the start. Within a key, sets are compared with one
 hub instead of each other; only sets that are still in different groups
-after that are compared pair by pair. Every link is verified on the full sets.
+after that are compared pair by pair. Most pairs that share keys by chance are told from
+sketches of one or two bits for each shingle, which never rule out a pair that is alike.
+Every link is verified on the full sets.
 """
 
 from __future__ import annotations
@@ -39,7 +41,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtrail.llm.components import connected_components
@@ -160,37 +162,48 @@ def heavy_shingles(docs: DataFrame) -> np.ndarray:
     return np.sort(found.view(np.uint64))
 
 
+def sketch(s: np.ndarray) -> np.ndarray:
+    """One bit for each cell of the shingles' low bits: whether it holds an odd number of them.
+
+    There are one to two cells a shingle, 64 at least. Cells that differ between two
+    sketches hold a shingle that only one of the sets has.
+    """
+    cells = 1 << max(6, (len(s) - 1).bit_length())
+    odd = np.bincount((s & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view(np.int64)
+
+
 def _described(percent: int, heavy: np.ndarray):
     limit = small_set_limit(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, keys = [], [], []
+            sizes, digests, sketches, keys = [], [], [], []
             for text in as_bytes(batch.column(1)):
                 s = shingles(text)
                 sizes.append(len(s))
                 digests.append(int(mixed(s + np.uint64(len(s))).sum().astype(np.int64)) if len(s) else 0)
+                sketches.append(sketch(s))
                 keys.append(join_keys(s, percent, limit, heavy).view(np.int64))
-            ends = np.cumsum([0, *map(len, keys)])
-            flat = np.concatenate(keys) if keys else np.empty(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int64()))],
-                ["doc_id", "n_shingles", "digest", "keys"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), _lists(sketches, np.int64), _lists(keys, np.int64)],
+                ["doc_id", "n_shingles", "digest", "sketch", "keys"])
     return run
 
 
+def _lists(rows: list[np.ndarray], kind: type) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, rows)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, kind), *rows])))
+
+
 def _whole_sets(kind: type):
     """``doc_id, n`` and the shingles of each text as numbers of ``kind``, cut off to their width."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             full = [shingles(text) for text in as_bytes(batch.column(1))]
             sets = [np.unique(s.astype(kind)) for s in full]
-            ends = np.cumsum([0, *map(len, sets)])
-            flat = np.concatenate([np.empty(0, kind), *sets])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(list(map(len, full)), pa.int64()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
-                ["doc_id", "n", "shingles"])
+                [batch.column(0), pa.array(list(map(len, full)), pa.int64()), _lists(sets, kind)], ["doc_id", "n", "shingles"])
     return run
 
 
@@ -220,6 +233,27 @@ def _worth_verifying(met: DataFrame, percent: int) -> DataFrame:
             .where((F.col("_lists") >= LEAST_LISTS) | (F.col("_small") <= small_set_limit(percent))).select("a", "b"))
 
 
+def _least_apart(a: Column, b: Column) -> Column:
+    """How many shingles only one of two sets has, at least, by their sketches.
+
+    A sketch of twice the length is folded first; for lengths further apart the answer is 0.
+    """
+    length = F.least(F.size(a), F.size(b))
+    either = lambda x, y: x.bitwiseXOR(y)
+    folded = lambda s: (F.when(F.size(s) == length, s)
+                        .when(F.size(s) == 2 * length, F.zip_with(F.slice(s, 1, length), F.slice(s, length + 1, length), either)))
+    return F.coalesce(F.aggregate(F.zip_with(folded(a), folded(b), either), F.lit(0).cast("long"), lambda n, x: n + F.bit_count(x)), F.lit(0))
+
+
+def _not_ruled_out(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` whose sketches leave open that the sets are alike."""
+    left = described.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("na"), F.col("sketch").alias("sa"))
+    right = described.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("nb"), F.col("sketch").alias("sb"))
+    return (pairs.join(left, "a").join(right, "b")
+            .where(_least_apart(F.col("sa"), F.col("sb")) * (100 + percent) <= (F.col("na") + F.col("nb")) * (100 - percent))
+            .select("a", "b").distinct())
+
+
 def _compared(docs: DataFrame, pairs: DataFrame, percent: int, short: bool) -> DataFrame:
     """``a, b, sure`` of the pairs that are alike, or may be.
 
@@ -270,7 +304,7 @@ def jaccard_groups(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> D
     """
     docs = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     with_keys = docs.mapInArrow(_described(percent, heavy_shingles(docs)),
-                                "doc_id bigint, n_shingles bigint, digest bigint, keys array<bigint>")
+                                "doc_id bigint, n_shingles bigint, digest bigint, sketch array<bigint>, keys array<bigint>")
     filled = lambda df: df.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "digest")
     with temporarily_staged(with_keys, "jaccard-keys") as described:
         entries = staged(_shared_entries(
@@ -310,7 +344,7 @@ def jaccard_groups(documents: DataFrame, percent: int = SIMILARITY_PERCENT) -> D
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = staged(pairs, "jaccard-pairs")
         tested = pairs if tested is None else tested.union(pairs)
-        found = _verified(docs, pairs, percent)
+        found = _verified(docs, staged(_not_ruled_out(pairs, described, percent), "jaccard-likely-pairs"), percent)
         links = found if links is None else links.union(found)
         groups = connected_components(links)
         if last:

@@ -126,3 +126,23 @@ def test_pairs_at_the_exact_threshold(spark):
     docs = spark.createDataFrame([(1, text(0, 704)), (2, text(100, 804)), (3, text(101, 805)), (4, text(99, 803))], "doc_id long, text string")
     pairs = spark.createDataFrame([(1, 2), (1, 3), (1, 4), (2, 3)], "a long, b long")
     assert sorted(map(tuple, _verified(docs, pairs, 75).collect())) == [(1, 2), (1, 4), (2, 3)]
+
+
+def test_sketches_rule_out_chance_pairs_only(spark):
+    """Texts that share a passage but aren't alike go before full sets are compared; texts made up for the test."""
+    from tagtrail.llm.jaccard import _described, _not_ruled_out
+    rng = random.Random(4)
+    text = lambda size: [f"w{rng.randrange(10**6)}" for _ in range(size)]
+    rows, alike, others = [], [], []
+    for size in [8, 30, 64, 66, 130, 500, 1030, 3000]:
+        base, passage = text(size), text(size // 3)
+        longer = [*base, *text(size // 5)]
+        i = len(rows)
+        rows += [(i, base), (i + 1, longer), (i + 2, passage + text(size)), (i + 3, passage + text(size))]
+        alike.append((i, i + 1))
+        others += [(i + 2, i + 3)] * (size >= 64)
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string")
+    described = docs.mapInArrow(_described(75, np.empty(0, np.uint64)),
+                                "doc_id long, n_shingles long, digest long, sketch array<long>, keys array<long>")
+    left = _not_ruled_out(spark.createDataFrame(alike + others, "a long, b long"), described, 75)
+    assert sorted(map(tuple, left.collect())) == alike
