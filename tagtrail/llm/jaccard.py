@@ -51,9 +51,11 @@ from tagtrail.operators.lookup import bounded_broadcast
 SIMILARITY_PERCENT = 75
 # Lists of heavy shingles that a large set enters for each band of sizes it may meet.
 LISTS = 40
-# Documents that a shingle must be in to be heavy: this many, and one in so many.
+# Different texts that a shingle must be in to be heavy. The number doesn't grow with the table,
+# so neither do the pairs that one light shingle brings together.
 HEAVY_ROWS = 100
-HEAVY_SHARE = 2000
+# Most heavy shingles that are sent to the tasks (8 MB); beyond, those in the most documents count.
+MOST_HEAVY = 1_000_000
 # Share of heavy shingles from which a large set enters lists of these as well.
 HEAVY_PERCENT = 30
 # Smallest sizes of the bands of partner sizes, each 4 % above the one before.
@@ -143,11 +145,11 @@ def join_keys(s: np.ndarray, percent: int, limit: int, heavy: np.ndarray) -> np.
 
 
 def heavy_shingles(docs: DataFrame) -> np.ndarray:
-    """Sorted shingles that stand in more than ``HEAVY_ROWS`` documents, and in more than one in ``HEAVY_SHARE``.
+    """Sorted shingles that stand in more than ``HEAVY_ROWS`` texts, at most ``MOST_HEAVY``.
 
-    Their number is bounded by ``HEAVY_SHARE`` times the mean size of a set, whatever
-    the number of documents. Each batch counts first and leaves out what it has
-    seen once, by which the total falls short by one a batch at most.
+    Documents are counted, not texts, so the bound rises with the mean number of copies of
+    a text. Each batch counts first and leaves out what it has seen once, by which the
+    total falls short by one a batch at most.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,9 +158,14 @@ def heavy_shingles(docs: DataFrame) -> np.ndarray:
             often = times > 1
             yield pa.RecordBatch.from_arrays([pa.array(each[often].view(np.int64)), pa.array(times[often])], ["shingle", "n"])
 
-    least = max(HEAVY_ROWS, docs.count() // HEAVY_SHARE)
+    rows, texts = docs.agg(F.count(F.lit(1)), F.approx_count_distinct(F.xxhash64("text"))).first()
+    least = HEAVY_ROWS * max(1.0, rows / max(1, texts))
     counts = docs.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    found = counts.where(F.col("n") > least).select("shingle").toPandas()["shingle"].to_numpy(np.int64)
+    heavy = staged(counts.where(F.col("n") > least), "jaccard-heavy")
+    total = heavy.count()
+    if total > MOST_HEAVY:
+        heavy = heavy.where(F.col("n") > heavy.agg(F.percentile_approx("n", 1 - MOST_HEAVY / total)).first()[0])
+    found = heavy.select("shingle").toPandas()["shingle"].to_numpy(np.int64)
     return np.sort(found.view(np.uint64))
 
 

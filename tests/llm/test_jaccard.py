@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tagtrail.llm.jaccard import ALONE, LEAST_LISTS, jaccard_groups, join_keys, small_set_limit
 
@@ -146,3 +147,11 @@ def test_sketches_rule_out_chance_pairs_only(spark):
                                 "doc_id long, n_shingles long, digest long, sketch array<long>, keys array<long>")
     left = _not_ruled_out(spark.createDataFrame(alike + others, "a long, b long"), described, 75)
     assert sorted(map(tuple, left.collect())) == alike
+
+
+def test_a_passage_of_a_hundred_texts_is_heavy_in_any_table(spark):
+    """A passage in 150 of 400,000 texts, so that its pairs don't grow with the table; texts made up for the test."""
+    from tagtrail.llm.jaccard import heavy_shingles
+    passage = F.when(F.col("id") < 150, " one two three four five").otherwise("")
+    docs = spark.range(400_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), F.col("id").cast("string"), passage).alias("text"))
+    assert len(heavy_shingles(docs)) == 1
