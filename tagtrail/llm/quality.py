@@ -31,6 +31,8 @@ FIT_ROWS = 6000
 PENALTY = 1.0
 PASSES = 12
 KEEP_SCORE = 0.3
+# Scored rows that a task returns at once.
+ROWS_TOGETHER = 500
 
 
 @dataclass
@@ -170,14 +172,18 @@ def score_quality(documents: DataFrame, model: QualityModel, column: str = "scor
     Every column and row stays; missing and empty texts get the score of a text
     without n-grams. A column of that name is replaced.
     """
+    kept = documents.drop(column)
+    at = [c.lower() for c in kept.columns].index("text")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams = gram_finder()
         for batch in batches:
-            scores = [model.score(grams(t)) for t in as_bytes(batch.column(0))]
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(scores, pa.float64())], ["row", column])
+            # Rows go back in small parts, so that neither side holds all texts a second time.
+            for start in range(0, batch.num_rows, ROWS_TOGETHER):
+                rows = batch.column(0).slice(start, ROWS_TOGETHER)
+                scores = [model.score(grams(t)) for t in as_bytes(rows.field(at).cast(pa.string(), safe=False))]
+                yield pa.RecordBatch.from_arrays([rows, pa.array(scores, pa.float64())], ["row", column])
 
-    kept = documents.drop(column)
     row = F.struct(*[kept[c] for c in kept.columns])
     kind = kept.select(row.alias("row")).schema["row"].dataType.simpleString()
-    packed = kept.select(F.col("text").cast("string").alias("text"), row.alias("row"))
-    return packed.mapInArrow(run, f"row {kind}, `{column}` double").select("row.*", column)
+    return kept.select(row.alias("row")).mapInArrow(run, f"row {kind}, `{column}` double").select("row.*", column)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from tagtrail.llm.quality import KEEP_SCORE, fit_quality, score_quality
@@ -28,3 +30,12 @@ def test_odd_input(spark):
         assert got.columns == ["doc_id", "text", "score"]
         assert [low <= r.score <= high for r in got.collect()] == [True] * 5
     assert score_quality(docs.limit(0), fit_quality(docs.limit(0), none)).count() == 0
+
+
+def test_texts_are_sent_to_be_scored_once(spark):
+    docs = spark.createDataFrame([(i, f"text {i}" if i % 7 else None) for i in range(1200)], "doc_id long, text string").coalesce(1)
+    model = fit_quality(docs, spark.createDataFrame([(i, i % 2) for i in range(100)], "doc_id long, quality int"))
+    scored = score_quality(docs, model)
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"MapInArrow.*\n\W*Project \[struct\([^\]]*\) AS row#\d+\]", plan), plan
+    assert [(r.doc_id, r.text) for r in scored.collect()] == [tuple(r) for r in docs.collect()]
