Embedding groups: tiles bound cosines in single precision, a strip at a time

Symptom: op5_embedding_near_dedup spent most of its CPU time comparing tiles of vectors, and that time grew faster than the input.
Evidence: On 51,282 vectors the tile stage took 33 task seconds, 3 of them CPU time of the JVM; the next stage took 7. Every tile made several passes over tables of 4 million double-precision values.
Fix: The length that remains beyond the 24 leading axes is summed like one more axis, so one single-precision product bounds all pairs of a strip of 256 rows. Pairs that may link are still decided in double precision.
Effect: at 0.6 GB of input CPU 364 -> 308 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 9817 -> 2803 s, shuffle 54.50 -> 54.50 GB, spill 7.33 -> 8.65 GB, read 2.63 -> 2.63 GB, longest task 205 -> 214 s, peak JVM execution memory of a task 1242 -> 1208 MB; with hot keys, at 0.6 GB of input CPU 228 -> 285 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -2,11 +2,11 @@
 
 Vectors are scaled to length one and packed into blocks; every pair of blocks is
 one tile, compared inside one task. A tile turns its vectors to the principal
-axes and sums products over the leading axes first. What the remaining axes can
-add is at most the product of the two remaining lengths, so a pair is dropped
-as soon as that bound leaves it below the threshold. Only rows and columns with
-surviving pairs go on to the next axes, and the survivors are decided by the
-full cosine in double precision.
+axes and sums products over the leading axes. What the remaining axes can add is
+at most the product of the two remaining lengths, so that product is summed like
+one more axis and gives an upper bound of the cosine. Bounds are taken in single
+precision for a strip of rows at a time. Rows and columns of a strip with a bound
+that reaches the threshold are decided by the full cosine in double precision.
 
 Every vector meets every other one, so the work grows with the square of the
 number of *different* vectors: equal vectors are one entry with a weight.
@@ -26,8 +26,12 @@ from tagtrail.llm.texts import staged
 
 MIN_COSINE = 0.9
 BLOCK_ROWS = 2048
-# Leading axes summed before each pruning step; the last step takes all axes.
-STEPS = (12, 24)
+# Axes summed to bound the cosine of a pair.
+LEADING_AXES = 24
+# Rows of a tile bounded at once, few enough for their bounds to stay in a processor's cache.
+STRIP_ROWS = 256
+# More than rounding to single precision takes from the bound of two unit vectors.
+SINGLE_ERROR = 1e-5
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -67,21 +71,22 @@ def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
     return np.linalg.eigh(table)[1][:, ::-1]
 
 
+def _leading(x: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Places of unit vectors on the leading axes and, last, the length that remains, in single precision."""
+    p = x @ axes[:, :LEADING_AXES]
+    return np.column_stack([p, np.sqrt(np.maximum(1 - (p * p).sum(1), 0))]).astype(np.float32)
+
+
 def tile_links(x: np.ndarray, y: np.ndarray, axes: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Row and column numbers of all pairs of unit vectors with cosine >= ``least``."""
-    rows, cols = np.arange(len(x)), np.arange(len(y))
-    px, py = x @ axes, y @ axes
-    rest = lambda p, k: np.sqrt((p[:, k:] ** 2).sum(1))
-    total, done = 0.0, 0
-    for k in (k for k in STEPS if k < x.shape[1]):
-        total = total + px[rows, done:k] @ py[cols, done:k].T
-        alive = total + np.outer(rest(px, k)[rows], rest(py, k)[cols]) >= least - 1e-9
-        r, c = alive.any(1), alive.any(0)
-        rows, cols, total, done = rows[r], cols[c], total[np.ix_(r, c)], k
-        if not len(rows):
-            return rows, cols
-    i, j = np.nonzero(x[rows] @ y[cols].T >= least)
-    return rows[i], cols[j]
+    px, py = _leading(x, axes), _leading(y, axes)
+    found = []
+    for start in range(0, len(x), STRIP_ROWS):
+        alive = px[start:start + STRIP_ROWS] @ py.T >= least - SINGLE_ERROR
+        rows, cols = start + np.flatnonzero(alive.any(1)), np.flatnonzero(alive.any(0))
+        i, j = np.nonzero(x[rows] @ y[cols].T >= least)
+        found.append((rows[i], cols[j]))
+    return np.concatenate([r for r, _ in found]), np.concatenate([c for _, c in found])
 
 
 def _tiles(width: int, axes: np.ndarray, least: float):

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 
-from tagtrail.llm.embeddings import embedding_groups
+from tagtrail.llm.embeddings import embedding_groups, tile_links
 
 SCHEMA = "vec_id long, embedding array<float>, label int, node string, weight string"
 
@@ -49,3 +51,30 @@ def test_odd_vectors(spark):
     twice = spark.createDataFrame([(1, [1.0]), (1, [1.0]), (None, [1.0])], "vec_id long, embedding array<double>")
     got = {tuple(r) for r in embedding_groups(twice).collect()}
     assert got == {(1, 1, 1, True), (None, 0, None, False)}
+
+
+def test_links_at_the_threshold():
+    """Pairs just above the least cosine link and those just below don't, in vectors of any width."""
+    rng = np.random.default_rng(5)
+    for width in (2, 24, 25, 96):
+        x, away = rng.normal(size=(2, 600, width))
+        x /= np.linalg.norm(x, axis=1, keepdims=True)
+        away -= (away * x).sum(1, keepdims=True) * x
+        away /= np.linalg.norm(away, axis=1, keepdims=True)
+        cosine = 0.9 + np.tile([1e-9, -1e-9], 300)[:, None]
+        y = cosine * x + np.sqrt(1 - cosine ** 2) * away
+        axes = np.linalg.eigh(x.T @ x)[1][:, ::-1]
+        rows, cols = tile_links(x, y, axes, 0.9)
+        assert set(zip(rows, cols, strict=True)) == set(zip(*np.nonzero(x @ y.T >= 0.9), strict=True))
+        assert set(rows[rows == cols]) == set(range(0, 600, 2))
+
+
+def test_a_tile_never_holds_bounds_of_all_pairs():
+    x = np.random.default_rng(7).normal(size=(2048, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    tracemalloc.start()
+    rows, cols = tile_links(x, x, np.eye(64), 0.9)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (rows == cols).all() and len(rows) == 2048
+    assert peak < 2048 * 2048 * 4
